@@ -1,11 +1,14 @@
 """Safe pieces for SQL expressions, which wide projections use in place of Column objects."""
 
+# Spark expands ${...} even inside quotes, so the dollar sign is written as an escape too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def identifier(name: str) -> str:
-    """``name`` as a column reference, whatever characters it holds."""
+    """``name`` as a quoted column name."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def text_literal(text: str) -> str:
     """``text`` as a string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"

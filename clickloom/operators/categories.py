@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.functions.quoting import identifier, text_literal
-from clickloom.operators.lookups import Lookup, row_bytes
-from clickloom.session import broadcast_limit
+from clickloom.operators.lookups import Lookup, attach, row_bytes
 from clickloom.sources.scratch import pin_as_table
 
 COLUMN = "column_name"
 CATEGORY = "category"
 
-# A category table above this many bytes is split by column before it is read once per column.
-RESCAN_LIMIT = 64 * 1024**2
+# If reading a category table once per column would waste more bytes than this, it is split first.
+RESCAN_LIMIT = 512 * 1024**2
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -42,42 +41,30 @@ def column_position(columns: Sequence[str]) -> str:
     return f"array_position(array({', '.join(map(text_literal, columns))}), {COLUMN})"
 
 
-def category_lookups(
+def attach_categories(
+    rows: DataFrame,
     table: DataFrame,
     columns: Sequence[str],
     outputs: Mapping[str, str],
     also_on: Sequence[str] = (),
-) -> list[Lookup]:
-    """A lookup per column, from a saved or pinned category table.
+) -> DataFrame:
+    """Look up each of the row's ``columns`` in a saved or pinned category table.
 
     ``outputs`` maps the table's columns to name patterns, in which ``{}`` stands for the
-    column's name. ``also_on`` names further key columns, such as the period.
+    column's name. ``also_on`` names further key columns, such as the period. Every column is
+    measured by itself, so one large column does not keep the others from being broadcast.
     """
     table = table.where(f"{column_position(columns)} > 0").select(COLUMN, CATEGORY, *also_on, *outputs)
     sizes = dict(table.groupBy(COLUMN).agg(F.expr(f"sum({row_bytes(table.schema)})")).collect())
-    total = sum(sizes.values())
-    rest = list(map(identifier, [*also_on, *outputs]))
-
-    def lookup(column: str, entries: DataFrame, probe: str, size: int) -> Lookup:
-        names = [pattern.format(column) for pattern in outputs.values()]
-        on = {"_category": probe, **{key: identifier(key) for key in also_on}}
-        return Lookup(entries.toDF(*on, *names), on, size)
-
-    if total <= broadcast_limit(table.sparkSession):
-        # Tagging each key with its column lets all the joins reuse a single broadcast.
-        tagged = table.selectExpr(f"concat({column_position(columns)}, ':', {CATEGORY})", *rest)
-        return [
-            lookup(column, tagged, f"concat('{tag}:', string({identifier(column)}))", total)
-            for tag, column in enumerate(columns, start=1)
-        ]
-    if total > RESCAN_LIMIT and len(columns) > 1:
+    if sum(sizes.values()) * (len(columns) - 1) > RESCAN_LIMIT:
         table = pin_as_table(table, partition_by=COLUMN)
-    return [
-        lookup(
-            column,
-            table.where(f"{COLUMN} = {text_literal(column)}").selectExpr(CATEGORY, *rest),
-            f"string({identifier(column)})",
-            sizes.get(column, 0),
+
+    kinds, lookups = dict(rows.dtypes), []
+    for column in columns:
+        entries = table.where(f"{COLUMN} = {text_literal(column)}").selectExpr(
+            f"try_cast({CATEGORY} AS {kinds[column]}) AS {identifier(column)}",
+            *map(identifier, also_on),
+            *[f"{identifier(old)} AS {identifier(new.format(column))}" for old, new in outputs.items()],
         )
-        for column in columns
-    ]
+        lookups.append(Lookup(entries, [column, *also_on], sizes.get(column, 0)))
+    return attach(rows, *lookups)

@@ -18,7 +18,7 @@ from clickloom.functions.quoting import identifier, text_literal
 from clickloom.operators.categories import (
     CATEGORY,
     COLUMN,
-    category_lookups,
+    attach_categories,
     column_position,
     group_categories,
     melt,
@@ -60,7 +60,7 @@ def extend_first_seen(
 
 def encode(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by their codes. Values outside the dictionary become null."""
-    coded = attach(rows, *category_lookups(dictionary, columns, {CODE: "_code_{}"}))
+    coded = attach_categories(rows, dictionary, columns, {CODE: "_code_{}"})
     sources = [f"_code_{name}" if name in columns else name for name in rows.columns]
     return coded.selectExpr(*map(identifier, sources)).toDF(*rows.columns)
 
@@ -96,10 +96,10 @@ def dummy_columns(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
         raise ValueError(f"'{column}' has too many values for a column each; use sparse.one_hot")
     names = [f"{column}_{value}" for value in values]
     indicators = [
-        f"int(string({source}) <=> {text_literal(value)}) AS {identifier(name)}"
+        F.expr(f"int(string({source}) <=> {text_literal(value)})").alias(name)
         for value, name in zip(values, names)
     ]
-    return rows.selectExpr("*", *indicators).drop(column), names
+    return rows.select("*", *indicators).drop(column), names
 
 
 def native_order(rows: DataFrame, columns: Sequence[str]) -> list[Column | str]:

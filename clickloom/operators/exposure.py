@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.quoting import identifier, text_literal
-from clickloom.operators.categories import CATEGORY, COLUMN, category_lookups, group_categories
+from clickloom.operators.categories import CATEGORY, COLUMN, attach_categories, group_categories
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin
 
@@ -26,7 +26,7 @@ def attach_diversity(rows: DataFrame, subject: str, columns: Sequence[str]) -> D
     pairs = group_categories(rows, columns, also_by=[subject]).count()
     per_category = pin(pairs.groupBy(COLUMN, CATEGORY).agg(*_pair_totals()))
     names = [f"{subject}_{column}_{kind}" for kind in ("nunique", "count") for column in columns]
-    enriched = attach(rows, *_diversity_lookups(per_category, subject, columns))
+    enriched = _attach_totals(rows, per_category, subject, columns)
     return enriched.selectExpr(*map(identifier, [*rows.columns, *names]))
 
 
@@ -47,9 +47,7 @@ def attach_exposure(rows: DataFrame, subject: str, columns: Sequence[str]) -> Da
         .agg(F.expr("max(_rows) AS _subject_rows"), *reach_columns(subject, columns, "_pairs"))
     )
     enriched = attach(
-        rows,
-        Lookup.build(per_subject, [subject]),
-        *_diversity_lookups(per_category, subject, columns),
+        _attach_totals(rows, per_category, subject, columns), Lookup.build(per_subject, [subject])
     )
     figures = [
         figure
@@ -79,6 +77,8 @@ def _pair_totals() -> list[Column]:
     return [F.expr("count(*) AS _pairs"), F.expr("sum(`count`) AS _rows")]
 
 
-def _diversity_lookups(table: DataFrame, subject: str, columns: Sequence[str]) -> list[Lookup]:
+def _attach_totals(
+    rows: DataFrame, table: DataFrame, subject: str, columns: Sequence[str]
+) -> DataFrame:
     outputs = {"_pairs": f"{subject}_{{}}_nunique", "_rows": f"{subject}_{{}}_count"}
-    return category_lookups(table, columns, outputs)
+    return attach_categories(rows, table, columns, outputs)

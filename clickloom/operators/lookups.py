@@ -9,7 +9,7 @@ do not move. Otherwise both sides are shuffled, with hot keys split over several
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,17 +24,18 @@ from clickloom.sources.scratch import pin
 # Keys are counted in hash buckets, this many per shuffle task, to find the hot ones cheaply.
 BUCKETS_PER_TASK = 32
 
+# Spark generates one method for a chain of broadcast joins, and the JVM interprets a method that
+# is too long. Coalescing to more partitions than there are ends the method and moves no rows.
+JOINS_PER_METHOD = 9
+ANY_PARTITION_COUNT = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per key.
-
-    ``on`` maps each of its key columns to the SQL expression over the rows that must equal it,
-    and ``size`` is its measured size in bytes.
-    """
+    """A stored table with at most one row per value of ``keys``, and its ``size`` in bytes."""
 
     table: DataFrame
-    on: Mapping[str, str]
+    keys: Sequence[str]
     size: int
 
     @classmethod
@@ -46,11 +47,11 @@ class Lookup:
     def from_stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Measure a table that is already saved or pinned."""
         [(size,)] = table.selectExpr(f"sum({row_bytes(table.schema)})").collect()
-        return cls(table, {key: identifier(key) for key in keys}, size or 0)
+        return cls(table, keys, size or 0)
 
     @property
     def outputs(self) -> list[str]:
-        return [name for name in self.table.columns if name not in self.on]
+        return [name for name in self.table.columns if name not in self.keys]
 
 
 def row_bytes(schema: StructType) -> str:
@@ -85,10 +86,11 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         for number, lookup in enumerate(large):
             rows = _join_salted(rows, lookup, f"_large_{number}", crowded[number])
     # Broadcast joins come last, so that their columns are not carried through the shuffles.
-    for number, lookup in enumerate(lookups):
-        if lookup.size <= limit:
-            table, on = _with_private_keys(lookup, f"_small_{number}")
-            rows = _left_join(rows, table.hint("broadcast"), on)
+    for number, lookup in enumerate(lookup for lookup in lookups if lookup.size <= limit):
+        table, on = _with_private_keys(lookup, f"_small_{number}")
+        if number and number % JOINS_PER_METHOD == 0:
+            rows = rows.coalesce(ANY_PARTITION_COUNT)
+        rows = _left_join(rows, table.hint("broadcast"), on)
     return rows.selectExpr(*map(identifier, names))
 
 
@@ -114,19 +116,20 @@ def require_same_rows(blocks: Mapping[str, DataFrame], keys: Sequence[str]) -> N
 
 
 def _with_private_keys(lookup: Lookup, prefix: str) -> tuple[DataFrame, dict[str, str]]:
-    private = {key: f"{prefix}_key_{place}" for place, key in enumerate(lookup.on)}
+    """The table with renamed keys, and for each of those the row column it must equal."""
+    private = {key: f"{prefix}_key_{place}" for place, key in enumerate(lookup.keys)}
     table = lookup.table.toDF(*[private.get(name, name) for name in lookup.table.columns])
-    return table, {private[key]: probe for key, probe in lookup.on.items()}
+    return table, {renamed: identifier(key) for key, renamed in private.items()}
 
 
 def _left_join(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    condition = " AND ".join(f"{probe} = {key}" for key, probe in on.items())
+    condition = " AND ".join(f"{column} = {key}" for key, column in on.items())
     return rows.join(table, F.expr(condition), "left")
 
 
-def _bucket(lookup: Lookup, values: Sequence[str]) -> str:
+def _bucket(lookup: Lookup, values: Iterable[str]) -> str:
     """SQL for a key's hash bucket. Both sides hash in the lookup's types, so they agree."""
-    kinds = [lookup.table.schema[key].dataType.simpleString() for key in lookup.on]
+    kinds = [lookup.table.schema[key].dataType.simpleString() for key in lookup.keys]
     typed = ", ".join(f"try_cast({value} AS {kind})" for value, kind in zip(values, kinds))
     buckets = BUCKETS_PER_TASK * shuffle_partitions(lookup.table.sparkSession)
     return f"pmod(xxhash64({typed}), {buckets})"
@@ -138,7 +141,7 @@ def _crowded_buckets(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[in
     A bucket is crowded if it holds over half of a task's fair share of the rows. Fewer than two
     buckets per task can do so, which bounds what is collected.
     """
-    buckets = ", ".join(_bucket(lookup, list(lookup.on.values())) for lookup in lookups)
+    buckets = ", ".join(_bucket(lookup, map(identifier, lookup.keys)) for lookup in lookups)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("lookup"))
     crowded = (
         rows.selectExpr(f"posexplode(array({buckets})) AS (lookup, bucket)")
@@ -169,12 +172,12 @@ def _join_salted(
     )
     tasks = f"CASE{cases} ELSE 1 END" if cases else "1"
     copied = (
-        table.selectExpr("*", f"{_bucket(lookup, list(on))} AS _bucket")
+        table.selectExpr("*", f"{_bucket(lookup, on)} AS _bucket")
         .selectExpr("*", f"explode(sequence(0, {tasks} - 1)) AS _copy")
         .drop("_bucket")
     )
     salted = (
-        rows.selectExpr("*", f"{_bucket(lookup, list(on.values()))} AS _bucket")
+        rows.selectExpr("*", f"{_bucket(lookup, on.values())} AS _bucket")
         .selectExpr("*", f"pmod(_origin, {tasks}) AS _salt")
         .drop("_bucket")
     )

@@ -17,12 +17,11 @@ from clickloom.functions.quoting import identifier
 from clickloom.operators.categories import (
     CATEGORY,
     COLUMN,
-    category_lookups,
+    attach_categories,
     column_position,
     melt,
 )
 from clickloom.operators.encoding import native_order
-from clickloom.operators.lookups import attach
 from clickloom.operators.ordering import Numbered, number_rows
 
 INDEX = "feature_index"
@@ -103,7 +102,7 @@ def attach_indicators(
     found = [f"_index_{column}" for column in columns]
     places = ", ".join(f"coalesce({identifier(index)}, -1)" for index in found)
     return (
-        attach(rows, *category_lookups(features, columns, {INDEX: "_index_{}"}))
+        attach_categories(rows, features, columns, {INDEX: "_index_{}"})
         .withColumn(name, F.expr(f"sort_array(array_remove(array({places}), -1))"))
         .drop(*found)
     )

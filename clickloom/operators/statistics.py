@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.quoting import identifier
-from clickloom.operators.categories import category_lookups, group_categories
+from clickloom.operators.categories import attach_categories, group_categories
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.operators.ordering import running_totals
 from clickloom.sources.scratch import pin
@@ -103,7 +103,7 @@ def attach_history_statistics(
 def attach_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``{column}_count_num``: the number of rows that share the row's value."""
     counts = pin(group_categories(rows, columns).count())
-    return attach(rows, *category_lookups(counts, columns, {"count": "{}_count_num"}))
+    return attach_categories(rows, counts, columns, {"count": "{}_count_num"})
 
 
 def attach_flag_statistics(rows: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
@@ -118,7 +118,7 @@ def attach_flag_statistics(rows: DataFrame, keys: Sequence[str], flags: Sequence
             aggregates.append(F.expr(f"{formula.format(identifier(flag))} AS {kind}_{place}"))
             outputs[f"{kind}_{place}"] = f"{flag}_{{}}_{kind}"
     table = pin(group_categories(rows, keys, using=flags).agg(*aggregates))
-    return attach(rows, *category_lookups(table, keys, outputs))
+    return attach_categories(rows, table, keys, outputs)
 
 
 def _without_nan(rows: DataFrame, name: str) -> Column:

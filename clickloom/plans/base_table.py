@@ -89,5 +89,5 @@ def save_split(folder: Folder, name: str, rows: DataFrame) -> Split:
     """
     row_set = F.when(is_labelled(LABEL), "train").otherwise("score")
     marked = rows.withColumns({LABEL: filled_label(LABEL), ROW_SET: row_set})
-    saved = folder.table(name, lambda: marked, partition_by=[ROW_SET])
+    saved = folder.table(name, lambda: marked, partition_by=ROW_SET)
     return Split(saved.where(f"{ROW_SET} = 'train'"), saved.where(f"{ROW_SET} = 'score'"))

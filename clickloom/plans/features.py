@@ -50,7 +50,7 @@ def build_features(
         if stage == DESIGN:
             save_design(base, folder, ROW_KEY)
         else:
-            folder.table(stage, lambda: BLOCKS[stage](base, ROW_KEY))
+            folder.save(stage, lambda: BLOCKS[stage](base, ROW_KEY))
 
     map_concurrently(folder.spark, build, stages)
     return folder
@@ -61,8 +61,8 @@ def save_design(base: DataFrame, folder: Folder, keep: Sequence[str]) -> Design:
 
     def write(draft: Folder) -> None:
         design = baseline_design(base)
-        draft.table("features", lambda: design.features)
-        draft.table("rows", lambda: design.rows.select(*keep, INDICES))
+        draft.save("features", lambda: design.features)
+        draft.save("rows", lambda: design.rows.select(*keep, INDICES))
 
     folder.publish(DESIGN, write)
     return load_design(folder)

@@ -64,7 +64,7 @@ def land_files(path: str, folder: Folder) -> DataFrame:
 def ingest_lines(lines: DataFrame, folder: Folder) -> Ingested:
     """Parse a table of lines into ``folder``. Running it again there changes nothing."""
     folder.claim(lines)
-    return Ingested.from_sorted(folder.table("log", lambda: sort_lines(lines), [OUTCOME]))
+    return Ingested.from_sorted(folder.table("log", lambda: sort_lines(lines), OUTCOME))
 
 
 def ingest_files(path: str, folder: Folder) -> Ingested:

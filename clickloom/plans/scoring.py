@@ -88,7 +88,7 @@ def holdout_job(
     if not out.has(SCORES):
         with training_vectors(features, folding, by_holdout(seed)) as vectors:
             model = fit_holdout(vectors, LABEL, learner)
-            out.table(SCORES, lambda: model.score(vectors, SCORE).drop(FEATURES))
+            out.save(SCORES, lambda: model.score(vectors, SCORE).drop(FEATURES))
     return deliver(out, held_out_by=ROW_SET)
 
 
@@ -104,7 +104,7 @@ def fold_job(
     out.claim(features.rows, job="folds", learner=learner, folding=folding, folds=folds, seed=seed)
     if not out.has(SCORES):
         with training_vectors(features, folding, by_folds(folds, {FOLD: seed})) as vectors:
-            out.table(SCORES, lambda: _fold_scores(vectors, learner, folds))
+            out.save(SCORES, lambda: _fold_scores(vectors, learner, folds))
     return deliver(out, held_out_by=FOLD)
 
 
@@ -129,7 +129,7 @@ def multi_seed_job(
     def score_seed(vectors: DataFrame, fold: str) -> None:
         dealt = vectors.withColumnRenamed(fold, FOLD).drop(*pending)
         scores = _fold_scores(dealt, learner, folds).drop(*member_columns(folds))
-        runs[pending[fold]].table(SCORES, lambda: scores)
+        runs[pending[fold]].save(SCORES, lambda: scores)
 
     if pending:
         with training_vectors(features, folding, by_folds(folds, pending)) as vectors:
@@ -139,7 +139,7 @@ def multi_seed_job(
     names = [f"{SCORE}_{seed}" for seed in runs]
     blocks = [table.selectExpr(ROW_ID, f"{SCORE} AS `{name}`") for table, name in zip(tables, names)]
     joined = combine_blocks([tables[0].drop(FOLD, SCORE), *blocks], [ROW_ID])
-    out.table(SCORES, lambda: joined.withColumn(SCORE, mean_of(names)))
+    out.save(SCORES, lambda: joined.withColumn(SCORE, mean_of(names)))
     return deliver(out, seeds={seed: run.read_json(REPORT) for seed, run in runs.items()})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.labels import is_labelled
 from clickloom.models.learners import BoostedModel, Boosting
 from clickloom.models.vectors import FeatureSet, Folding
-from clickloom.operators.categories import CATEGORY, COLUMN, category_lookups, group_categories
+from clickloom.operators.categories import CATEGORY, COLUMN, attach_categories, group_categories
 from clickloom.operators.cleaning import fill_missing
 from clickloom.operators.encoding import CODE, fit_lexical
 from clickloom.operators.lookups import Lookup, attach
@@ -53,7 +53,7 @@ class Enricher:
                 "inner_slot_id", "smoothed_rate AS slot_rate"
             ),
         }
-        map_concurrently(folder.spark, lambda key: folder.table(key, builders[key]), cls.KEYS)
+        map_concurrently(folder.spark, lambda key: folder.save(key, builders[key]), cls.KEYS)
 
     @classmethod
     def load(cls, folder: Folder) -> Enricher:
@@ -68,7 +68,7 @@ class Enricher:
 class Scorer:
     """Scores a row from its numeric columns and the code and frequency of its 25 categories."""
 
-    lookups: Sequence[Lookup]
+    categories: DataFrame
     model: BoostedModel
 
     @staticmethod
@@ -76,25 +76,24 @@ class Scorer:
         """Save the ``categories`` and the ``model`` in ``folder``."""
         folder.claim(history, learner=learner)
 
-        def categories() -> DataFrame:
+        def count_categories() -> DataFrame:
             counts = group_categories(_cleaned(history), BASE_ROLES.categorical).count()
             return number_rows(counts, [CATEGORY], CODE, within=COLUMN).rows
 
         def train(draft: Folder) -> None:
-            with training_vectors(_features(labelled, lookups), Folding()) as vectors:
+            with training_vectors(_features(labelled, categories), Folding()) as vectors:
                 learner.fit(vectors, LABEL).save(draft.path)
 
         labelled = history.where(is_labelled(LABEL))
-        lookups = _category_lookups(folder.table("categories", categories))
+        categories = folder.table("categories", count_categories)
         folder.publish("model", train)
 
     @classmethod
     def load(cls, folder: Folder) -> Scorer:
-        lookups = _category_lookups(folder.read("categories"))
-        return cls(lookups, BoostedModel.load((folder / "model").path))
+        return cls(folder.read("categories"), BoostedModel.load((folder / "model").path))
 
     def __call__(self, log: DataFrame) -> DataFrame:
-        vectors = _features(log, self.lookups).vectors()
+        vectors = _features(log, self.categories).vectors()
         return self.model.score(vectors, SCORE).select(ID, LABEL, SCORE)
 
 
@@ -102,10 +101,9 @@ def _cleaned(log: DataFrame) -> DataFrame:
     return fill_missing(base_table(log))
 
 
-def _category_lookups(table: DataFrame) -> list[Lookup]:
-    return category_lookups(table, BASE_ROLES.categorical, {CODE: "{}_code", "count": "{}_count"})
-
-
-def _features(log: DataFrame, lookups: Sequence[Lookup]) -> FeatureSet:
-    names = [*BASE_FEATURES, *(name for lookup in lookups for name in lookup.outputs)]
-    return FeatureSet(attach(_cleaned(log), *lookups).selectExpr(ID, LABEL, *names), names)
+def _features(log: DataFrame, categories: DataFrame) -> FeatureSet:
+    columns = BASE_ROLES.categorical
+    rows = _cleaned(log).selectExpr(ID, LABEL, *BASE_FEATURES, *columns)
+    outputs = {CODE: "{}_code", "count": "{}_count"}
+    described = attach_categories(rows, categories, columns, outputs).drop(*columns)
+    return FeatureSet(described, described.drop(ID, LABEL).columns)

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import hour_of_day
-from clickloom.models.learners import DEEP_TREES, STANDARD_TREES, Forest
+from clickloom.models.learners import DEEP_TREES, STANDARD_TREES
 from clickloom.models.validation import member_columns
 from clickloom.models.vectors import FeatureSet, Folding
 from clickloom.operators.blending import blend_fold_scores
@@ -42,7 +42,7 @@ MULTI_SEED_ROUND_LIMIT = 4
 FOLDING = Folding(own_positions=128, shared_positions=32)
 STANDARD = replace(STANDARD_TREES, round_limit=ROUND_LIMIT)
 DEEP = replace(DEEP_TREES, round_limit=ROUND_LIMIT)
-BASE_LEARNERS = dict(zip(LEARNER_SCORES, (STANDARD, DEEP, Forest(tree_count=ROUND_LIMIT))))
+BASE_LEARNERS = stacking.base_learners(ROUND_LIMIT)
 
 CURVE_FEATURES = (
     "creative_width", "creative_height", "creative_type", "advert_id", "app_cate_id", "app_id",

@@ -21,7 +21,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which columns hold one value in all logs, and save the logs without them."""
     logs = all_logs(spark, data_dir).drop(SOURCE, SOURCE_NUMBER)
     profile = pin(profiling.constant_profile(logs, ATTRIBUTES))
-    Folder.scratch(spark).table("logs", lambda: profiling.drop_constants(logs, profile))
+    Folder.scratch(spark).save("logs", lambda: profiling.drop_constants(logs, profile))
     return profile
 
 

@@ -95,7 +95,7 @@ def one_hot_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight categories as one indicator vector per impression; the feature table is saved."""
     rows = fill_missing(all_logs(spark, data_dir).select(ID, *ONE_HOT_COLUMNS))
     design = one_hot(rows, ONE_HOT_COLUMNS)
-    Folder.scratch(spark).table("features", lambda: design.features)
+    Folder.scratch(spark).save("features", lambda: design.features)
     return design.rows.selectExpr(ID, f"{design.width} AS {WIDTH}", INDICES)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans.blocks import EXPOSURE_COLUMNS
-from clickloom.plans.ingest import Ingested
 from clickloom.plans.recipes import RATE_COLUMNS
 from clickloom.plans.serving import Enricher, Scorer
 from clickloom.queries.common import WITH_LABELLED_LOGS, WITH_MAIN_LOG, each, labelled_logs
@@ -20,8 +19,7 @@ from clickloom.streaming import jobs
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest tab-separated files as they arrive; return the typed rows."""
     lines = stream_table(spark, data_dir, "log_lines")
-    table = jobs.ingest_line_stream(lines, Folder.scratch(spark)).finish()
-    return Ingested.from_sorted(table).accepted.drop("line_id")
+    return jobs.ingest_line_stream(lines, Folder.scratch(spark)).finish().drop("line_id")
 
 
 STREAM_LOG_INGEST_SQL = f"SELECT * EXCLUDE (line_id) FROM ({LOG_INGEST_SQL})"

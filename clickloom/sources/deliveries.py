@@ -55,7 +55,7 @@ class DeliveryTable:
         rows, kind = changes(live).withColumn(VERSION, F.lit(version)), "changes"
         if self.keys and len(live) >= self.compact_after:
             rows, kind = self._newest(self.folder.read(*live).unionByName(rows)), "whole"
-        self.folder.table(f"{version:09d}-{kind}-{delivery}", lambda: rows)
+        self.folder.save(f"{version:09d}-{kind}-{delivery}", lambda: rows)
         return True
 
     @staticmethod

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.functions.quoting import identifier
-from clickloom.sources.scratch import scratch_path
+from clickloom.sources.scratch import is_pinned, scratch_path
 
 SCHEMA_FILE = "_schema.json"
 SETTINGS_FILE = "_settings.json"
@@ -69,21 +69,27 @@ class Folder:
                 raise OSError(f"Could not publish {entry.path}; is another job writing there?")
         return entry
 
-    def table(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """The Parquet table ``name``, built and saved first if it is not there yet."""
+    def save(
+        self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None
+    ) -> None:
+        """Build and save the Parquet table ``name``, if it is not there yet."""
 
         def write(draft: Folder) -> None:
             rows = build()
-            rows.write.parquet(draft.path, partitionBy=list(partition_by) or None)
+            rows.write.parquet(draft.path, partitionBy=partition_by)
             (draft / SCHEMA_FILE)._write_text(rows.schema.json())
 
         self.publish(name, write)
+
+    def table(
+        self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None
+    ) -> DataFrame:
+        """``save`` a table and read it back."""
+        self.save(name, build, partition_by)
         return self.read(name)
 
     def read(self, *names: str) -> DataFrame:
-        """One or several tables of the same columns, as ``table`` saved them."""
+        """One or several tables of the same columns, as ``save`` wrote them."""
         schema = StructType.fromJson((self / names[-1]).read_json(SCHEMA_FILE))
         rows = self.spark.read.schema(schema).parquet(*[(self / name).path for name in names])
         return rows.selectExpr(*map(identifier, schema.names))
@@ -106,13 +112,13 @@ class Folder:
         finally:
             stream.close()
 
-    def claim(self, *inputs: DataFrame, **settings: Any) -> None:
+    def claim(self, source: DataFrame, **settings: Any) -> None:
         """Tie this folder to one run, so that a restart cannot mix in another run's stages.
 
-        A run is known by its settings and by the names of the files behind its inputs.
+        A run is known by its settings and by the names of the lasting files behind ``source``.
         """
-        files = json.dumps([sorted(rows.inputFiles()) for rows in inputs])
-        settings["input_files"] = hashlib.sha256(files.encode()).hexdigest()
+        files = sorted(name for name in source.inputFiles() if not is_pinned(name))
+        settings["input_files"] = hashlib.sha256(json.dumps(files).encode()).hexdigest()
         wanted = json.loads(json.dumps(settings, default=repr))
         found = self.json(SETTINGS_FILE, lambda: wanted)
         changed = sorted(key for key in {*found, *wanted} if found.get(key) != wanted.get(key))

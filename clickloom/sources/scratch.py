@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+PINNED = "pinned-table"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -22,9 +24,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, purpose: str = "scratch") -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -36,6 +38,11 @@ def pin(rows: DataFrame) -> DataFrame:
 def pin_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``pin``, but as Parquet, so that a reader pays only for its columns and partitions."""
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = scratch_path(spark, PINNED)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def is_pinned(file: str) -> bool:
+    """Whether a file was written by ``pin_as_table``, and so has another name in every run."""
+    return f"/{PINNED}-" in file

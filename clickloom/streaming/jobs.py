@@ -1,11 +1,11 @@
 """Streams of impressions. None drops late rows, and all can be stopped and started again.
 
-Each job takes a streaming DataFrame from any source, and ``every`` as in ``append_stream``.
+Each job takes a streaming DataFrame from any source, and ``every`` as in ``feed_table``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from clickloom.operators.exposure import reach_columns
 from clickloom.operators.rates import PERIOD, add_counts, period_counts
 from clickloom.plans.base_table import base_table
 from clickloom.plans.blocks import EXPOSURE_COLUMNS
-from clickloom.plans.ingest import sort_lines
+from clickloom.plans.ingest import Ingested, sort_lines
 from clickloom.plans.recipes import RATE_COLUMNS, with_periods
 from clickloom.plans.serving import Enricher, Scorer
 from clickloom.schema import LABEL
@@ -24,23 +24,20 @@ from clickloom.sources.deliveries import DeliveryTable
 from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import pin
 from clickloom.sources.tsv import number_lines, read_text
-from clickloom.streaming.runner import LiveTable, append_stream, upsert_stream
+from clickloom.streaming.runner import LiveTable, append_stream, feed_table, upsert_stream
 
 RATE_KEYS = ("key_column", "key_value")
 
 
 def ingest_line_stream(lines: DataFrame, folder: Folder, every: str | None = None) -> LiveTable:
-    """Parse a stream of lines that arrive as whole files.
-
-    ``Ingested.from_sorted`` splits the table into accepted rows and quarantined lines.
-    """
-    return append_stream(lines, folder, sort_lines, every)
+    """Parse lines that arrive as whole files into the tables ``accepted`` and ``quarantined``."""
+    return _ingest(lines, lambda batch: batch, folder, every)
 
 
 def ingest_file_stream(path: str, folder: Folder, every: str | None = None) -> LiveTable:
     """Like ``ingest_line_stream``, for tab-separated files as they appear under ``path``."""
     text = read_text(folder.spark.readStream, path)
-    return append_stream(text, folder, lambda batch: sort_lines(pin(number_lines(batch))), every)
+    return _ingest(text, lambda batch: pin(number_lines(batch)), folder, every)
 
 
 def base_table_stream(log: DataFrame, folder: Folder, every: str | None = None) -> LiveTable:
@@ -108,3 +105,16 @@ def ad_exposure_stream(
         return gained.unionByName(known).groupBy("adid").agg(latest_count, *reach)
 
     return upsert_stream(seen, DeliveryTable(folder, ["adid"]), changes, every)
+
+
+def _ingest(
+    stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame], folder: Folder, every: str | None
+) -> LiveTable:
+    accepted, quarantined = (DeliveryTable(folder / name) for name in Ingested._fields)
+
+    def store(delivery: str, batch: DataFrame) -> None:
+        parsed = Ingested.from_sorted(pin(sort_lines(to_lines(batch))))
+        quarantined.append(delivery, lambda: parsed.quarantined)
+        accepted.append(delivery, lambda: parsed.accepted)
+
+    return feed_table(stream, accepted, store, every)

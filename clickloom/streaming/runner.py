@@ -32,23 +32,37 @@ class LiveTable:
         return self.table.read()
 
 
-def append_stream(
+def feed_table(
     rows: DataFrame,
-    folder: Folder,
-    transform: Callable[[DataFrame], DataFrame],
+    table: DeliveryTable,
+    store: Callable[[str, DataFrame], object],
     every: str | None = None,
+    output_mode: str = "append",
 ) -> LiveTable:
-    """Append ``transform(batch)`` to the table in ``folder``.
+    """Call ``store(delivery, batch)`` for each micro-batch of ``rows``.
 
     The query takes what has arrived and ends, unless ``every`` gives an interval such as
     ``"1 minute"`` at which it keeps looking for more.
     """
+    writer = rows.writeStream.foreachBatch(lambda batch, number: store(f"batch_{number}", batch))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    checkpoint = (table.folder / CHECKPOINT).path
+    return LiveTable(table, writer.start(outputMode=output_mode, checkpointLocation=checkpoint))
+
+
+def append_stream(
+    rows: DataFrame,
+    folder: Folder,
+    transform: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
+) -> LiveTable:
+    """Append ``transform(batch)`` to the table in ``folder``."""
     table = DeliveryTable(folder)
 
-    def store(batch: DataFrame, number: int) -> None:
-        table.append(f"batch_{number}", lambda: transform(batch))
+    def store(delivery: str, batch: DataFrame) -> None:
+        table.append(delivery, lambda: transform(batch))
 
-    return _start(rows, table, store, "append", every)
+    return feed_table(rows, table, store, every)
 
 
 def upsert_stream(
@@ -57,24 +71,11 @@ def upsert_stream(
     changes: Callable[[DataFrame | None, DataFrame], DataFrame],
     every: str | None = None,
 ) -> LiveTable:
-    """Upsert ``changes(table so far, batch)`` into ``table``; otherwise like ``append_stream``."""
+    """Upsert ``changes(table so far, batch)`` into ``table``."""
 
-    def store(batch: DataFrame, number: int) -> None:
-        stored_now = table.merge(f"batch_{number}", lambda stored: changes(stored, batch))
-        if not stored_now:
+    def store(delivery: str, batch: DataFrame) -> None:
+        if not table.merge(delivery, lambda stored: changes(stored, batch)):
             # The table has this batch already, but Spark's state advances only if it is read.
             batch.write.format("noop").mode("append").save()
 
-    return _start(rows, table, store, "update", every)
-
-
-def _start(
-    rows: DataFrame,
-    table: DeliveryTable,
-    store: Callable[[DataFrame, int], None],
-    mode: str,
-    every: str | None,
-) -> LiveTable:
-    writer = rows.writeStream.outputMode(mode).foreachBatch(store)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return LiveTable(table, writer.start(checkpointLocation=(table.folder / CHECKPOINT).path))
+    return feed_table(rows, table, store, every, output_mode="update")
