@@ -209,7 +209,9 @@ def _folds(default: int) -> ArgumentParser:
 
 def _stages(default: Sequence[str]) -> ArgumentParser:
     described = f"feature stages (default: {' '.join(default)})"
-    return _option("--stages", nargs="+", choices=features.ALL_STAGES, default=default, help=described)
+    return _option(
+        "--stages", nargs="+", choices=features.ALL_STAGES, default=default, help=described
+    )
 
 
 def _boosting(trees: Boosting) -> ArgumentParser:
@@ -235,7 +237,8 @@ def _features(spark: SparkSession, args: Namespace) -> FeatureSet:
 
 
 def _logs(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    return {path.rstrip("/"): spark.read.schema(IMPRESSION_SCHEMA).parquet(path) for path in args.logs}
+    paths = [path.rstrip("/") for path in args.logs]
+    return {path: spark.read.schema(IMPRESSION_SCHEMA).parquet(path) for path in paths}
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -8,12 +8,13 @@ from itertools import accumulate
 from typing import Protocol
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.vectors import FEATURES, SparseBlock, extend_vectors
+from clickloom.models.vectors import FEATURES, SparseBlock, assemble, vectorize_block
 from clickloom.sources.scratch import checkpoint_folder
 
 
@@ -58,9 +59,13 @@ class BoostedModel:
         *starts, width = accumulate(leaf_counts, initial=0)
         places = F.zip_with("_leaves", F.lit(starts), lambda leaf, start: leaf + start)
         placed = self.leaves(rows, "_leaves").withColumn("_leaves", places)
-        return extend_vectors(placed, [SparseBlock("_leaves", width, whole=True)]).drop("_leaves")
+        marked, added = vectorize_block(placed, SparseBlock("_leaves", width), range(width))
+        sized = VectorSizeHint(inputCol=FEATURES, size=self.trees.numFeatures).transform(marked)
+        return assemble(sized, [FEATURES, *added]).drop("_leaves")
 
-    def _transform(self, rows: DataFrame, probability: str = "_unused", leaf: str = "") -> DataFrame:
+    def _transform(
+        self, rows: DataFrame, probability: str = "_unused", leaf: str = ""
+    ) -> DataFrame:
         self.trees.setRawPredictionCol("").setPredictionCol("")
         self.trees.setProbabilityCol(probability).setLeafCol(leaf)
         return self.trees.transform(rows).drop("_unused")

@@ -21,17 +21,22 @@ from clickloom.operators.sampling import FOLD, ROW_SET
 from clickloom.session import map_concurrently, shuffle_partitions
 
 # Trees make one pass per level, and below this many rows a task is mostly overhead.
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 20_000
+FITS_AT_ONCE = 10
 
 
 @contextmanager
-def cached_for_training(vectors: DataFrame, row_count: int, key: Sequence[str]) -> Iterator[DataFrame]:
-    """Keep the vectors in memory, evenly spread, while several models pass over them.
+def cached_for_training(
+    vectors: DataFrame, key: str, row_count: int, fits: int = 1
+) -> Iterator[DataFrame]:
+    """Keep the vectors cached, evenly spread, while ``fits`` models pass over them.
 
-    Rows are ordered by ``key`` within each partition, so that seeded row sampling repeats.
+    Models that train side by side each need fewer tasks. Rows are ordered by their unique
+    ``key`` within each partition, so that seeded row sampling repeats when a task is retried.
     """
-    tasks = min(math.ceil(row_count / ROWS_PER_TASK), shuffle_partitions(vectors.sparkSession))
-    cached = vectors.repartition(max(tasks, 1), *key).sortWithinPartitions(*key).persist()
+    wanted = math.ceil(row_count / (ROWS_PER_TASK * min(fits, FITS_AT_ONCE)))
+    tasks = max(1, min(wanted, shuffle_partitions(vectors.sparkSession)))
+    cached = vectors.repartition(tasks, key).sortWithinPartitions(key).persist()
     try:
         yield cached
     finally:
@@ -69,7 +74,8 @@ def fit_folds(
         valid = vectors.where(f"{identifier(fold)} = {held_out}") if held_out in filled else None
         return learner.fit(vectors.where(f"{identifier(fold)} != {held_out}"), label, valid)
 
-    models = map_concurrently(vectors.sparkSession, fit, product(learners.values(), range(folds)))
+    tasks = product(learners.values(), range(folds))
+    models = map_concurrently(vectors.sparkSession, fit, tasks, FITS_AT_ONCE)
     return {name: models[at * folds : (at + 1) * folds] for at, name in enumerate(learners)}
 
 
@@ -89,7 +95,9 @@ def attach_fold_scores(
         member: F.expr(f"IF(coalesce({identifier(fold)}, {held_out}) = {held_out}, {member}, NULL)")
         for held_out, member in enumerate(members)
     }
-    shown = {member: F.expr(f"IF({identifier(fold)} IS NULL, {member}, NULL)") for member in members}
+    shown = {
+        member: F.expr(f"IF({identifier(fold)} IS NULL, {member}, NULL)") for member in members
+    }
     return scored.withColumns(needed).withColumns(
         {**shown, name: F.coalesce(mean_of(members), *members)}
     )

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.quoting import identifier
+from clickloom.operators.lookups import combine_blocks
+from clickloom.schema import ROW_ID
 
 FEATURES = "features"
 
@@ -48,61 +50,72 @@ class SparseBlock:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Rows to learn from and to score. Columns that are not features go along with the scores."""
+    """Rows to learn from and to score. Columns that are not features go along with the scores.
 
-    rows: DataFrame
+    ``main`` holds the ids and the label. Features may lie there too, or in ``others``: tables
+    that are joined to it on ``row_id``. They are joined last, so that steps which need only a
+    few columns do not move the whole matrix.
+    """
+
+    main: DataFrame
     numeric: Sequence[str]
     sparse: Sequence[SparseBlock] = ()
+    others: Sequence[DataFrame] = ()
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return combine_blocks([self.main, *self.others], [ROW_ID])
 
     @property
     def carried(self) -> list[str]:
         arrays = [name for block in self.sparse for name in (block.indices, block.counts)]
-        return [name for name in self.rows.columns if name not in {*self.numeric, *arrays}]
+        return [name for name in self.main.columns if name not in {*self.numeric, *arrays}]
 
     def vectors(self, folding: Folding = Folding()) -> DataFrame:
         """The carried columns and a ``features`` vector, in which a missing number is -1."""
-        numbers = [f"coalesce(nanvl(double({identifier(n)}), NULL), -1D)" for n in self.numeric]
-        dense = array_to_vector(F.expr(f"cast(array({', '.join(numbers)}) AS array<double>)"))
-        rows = self.rows.withColumn(FEATURES, dense)
-        return extend_vectors(rows, self.sparse, folding).select(*self.carried, FEATURES)
-
-
-def extend_vectors(
-    rows: DataFrame, blocks: Sequence[SparseBlock], folding: Folding = Folding()
-) -> DataFrame:
-    """Append sparse blocks to the ``features`` vector."""
-    parts, extended = [], rows
-    for number, block in enumerate(block for block in blocks if block.width):
-        own, shared = f"_own_{number}", f"_shared_{number}"
-        fits = block.whole or block.width <= folding.own_positions + folding.shared_positions
-        kept = range(block.width) if fits else _most_frequent(rows, block, folding.own_positions)
-        terms = [str(index) for index in kept]
-        if not terms:
-            continue
-        bag = f"cast({_occurrences(block)} AS array<string>)"
-        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="_bag", outputCol=own)
-        extended = counter.transform(extended.withColumn("_bag", F.expr(bag)))
-        parts.append(own)
-        if not fits:
-            rest = f"filter({_occurrences(block)}, place -> place NOT IN ({', '.join(terms)}))"
-            hasher = HashingTF(numFeatures=folding.shared_positions, inputCol="_bag", outputCol=shared)
-            extended = hasher.transform(extended.withColumn("_bag", F.expr(rest)))
-            parts.append(shared)
-    if not parts:
-        return rows
-    joined = VectorAssembler(inputCols=[FEATURES, *parts], outputCol="_joined").transform(extended)
-    return joined.drop(FEATURES, "_bag", *parts).withColumnRenamed("_joined", FEATURES)
-
-
-def _occurrences(block: SparseBlock) -> str:
-    """SQL for the row's indices, each as often as it counts."""
-    if block.counts is None:
-        return identifier(block.indices)
-    arrays = f"{identifier(block.indices)}, {identifier(block.counts)}"
-    return f"flatten(zip_with({arrays}, (place, times) -> array_repeat(place, times)))"
-
-
-def _most_frequent(rows: DataFrame, block: SparseBlock, count: int) -> list[int]:
-    frequency = rows.select(F.explode(block.indices).alias("place")).groupBy("place").count()
-    top = frequency.orderBy(F.desc("count"), "place").limit(count)
-    return sorted(place for place, _ in top.collect())
+        numbers = {
+            name: F.expr(f"coalesce(nanvl(double({identifier(name)}), NULL), -1D)")
+            for name in self.numeric
+        }
+        rows, parts = self.rows.withColumns(numbers), list(numbers)
+        for block in self.sparse:
+            own = self._own_positions(block, folding)
+            rows, added = vectorize_block(rows, block, own, folding.shared_positions)
+            parts += added
+        return assemble(rows, parts).select(*self.carried, FEATURES)
+
+    def _own_positions(self, block: SparseBlock, folding: Folding) -> Sequence[int]:
+        if block.whole or block.width <= folding.own_positions + folding.shared_positions:
+            return range(block.width)
+        table = next(table for table in (self.main, *self.others) if block.indices in table.columns)
+        frequency = table.select(F.explode(block.indices).alias("place")).groupBy("place").count()
+        top = frequency.orderBy(F.desc("count"), "place").limit(folding.own_positions)
+        return sorted(place for place, _ in top.collect())
+
+
+def vectorize_block(
+    rows: DataFrame, block: SparseBlock, own: Sequence[int], shared_positions: int = 1
+) -> tuple[DataFrame, list[str]]:
+    """Add a vector of the block's ``own`` features and one of the rest, and name those added."""
+    occurrences = identifier(block.indices)
+    if block.counts:
+        repeated = "(place, times) -> array_repeat(place, times)"
+        occurrences = f"flatten(zip_with({occurrences}, {identifier(block.counts)}, {repeated}))"
+    terms, steps = [str(place) for place in own], {}
+    if terms:
+        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="_bag")
+        steps[f"_own{block.indices}"] = counter, f"cast({occurrences} AS array<string>)"
+    if len(terms) < block.width:
+        rest = f"filter({occurrences}, place -> place NOT IN ({', '.join(terms) or -1}))"
+        hasher = HashingTF(numFeatures=shared_positions, inputCol="_bag")
+        steps[f"_shared{block.indices}"] = hasher, rest
+    for name, (step, bag) in steps.items():
+        rows = step.setOutputCol(name).transform(rows.withColumn("_bag", F.expr(bag)))
+    return rows.drop("_bag"), list(steps)
+
+
+def assemble(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Replace the number and vector columns ``parts`` by one ``features`` vector."""
+    joined = VectorAssembler(inputCols=list(parts), outputCol="_joined").transform(rows)
+    # The assembler's description of each position would travel with every training task.
+    return joined.drop(*parts).withColumnRenamed("_joined", FEATURES).withMetadata(FEATURES, {})

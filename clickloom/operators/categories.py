@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.functions.quoting import identifier, text_literal
-from clickloom.operators.lookups import Lookup, attach, row_bytes
-from clickloom.sources.scratch import pin_as_table
+from clickloom.operators.lookups import Lookup, attach, combine_blocks, row_bytes
+from clickloom.session import broadcast_limit
+from clickloom.sources.scratch import pin, pin_as_table
 
 COLUMN = "column_name"
 CATEGORY = "category"
 
-# If reading a category table once per column would waste more bytes than this, it is split first.
+# A checkpoint cannot be read in part. If reading it once per column would waste more bytes than
+# this, it is first split by column.
 RESCAN_LIMIT = 512 * 1024**2
 
+# Each column that is too large to broadcast costs a shuffle of the rows, up to this many.
+MOST_ROW_SHUFFLES = 3
+
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(*keep, column_name, category)`` row per input row and column."""
@@ -53,18 +58,57 @@ def attach_categories(
     ``outputs`` maps the table's columns to name patterns, in which ``{}`` stands for the
     column's name. ``also_on`` names further key columns, such as the period. Every column is
     measured by itself, so one large column does not keep the others from being broadcast.
+    With many large columns the rows are pinned, so pass only the columns that are needed.
     """
-    table = table.where(f"{column_position(columns)} > 0").select(COLUMN, CATEGORY, *also_on, *outputs)
-    sizes = dict(table.groupBy(COLUMN).agg(F.expr(f"sum({row_bytes(table.schema)})")).collect())
-    if sum(sizes.values()) * (len(columns) - 1) > RESCAN_LIMIT:
-        table = pin_as_table(table, partition_by=COLUMN)
-
+    table = _only(table, columns).select(COLUMN, CATEGORY, *also_on, *outputs)
+    measured = table.groupBy(COLUMN).agg(F.expr(f"sum({row_bytes(table.schema)})"))
+    sizes = dict.fromkeys(columns, 0) | dict(measured.collect())
+    total, limit = sum(sizes.values()), broadcast_limit(rows.sparkSession)
+    added = [new for column in columns for _, new in _renames(outputs, column)]
+
+    enriched, singly = rows, list(columns)
+    large = [column for column in columns if sizes[column] > limit]
+    if len(large) > MOST_ROW_SHUFFLES:
+        together = Lookup(_only(table, large), [COLUMN, CATEGORY, *also_on], total)
+        enriched = _attach_as_cells(rows, together, large, outputs, also_on)
+        singly = [column for column in columns if column not in large]
+
+    if total * (len(singly) - 1) > RESCAN_LIMIT and not table.inputFiles():
+        table = pin_as_table(_only(table, singly), partition_by=COLUMN)
     kinds, lookups = dict(rows.dtypes), []
-    for column in columns:
-        entries = table.where(f"{COLUMN} = {text_literal(column)}").selectExpr(
+    for column in singly:
+        entries = _only(table, [column]).selectExpr(
             f"try_cast({CATEGORY} AS {kinds[column]}) AS {identifier(column)}",
             *map(identifier, also_on),
-            *[f"{identifier(old)} AS {identifier(new.format(column))}" for old, new in outputs.items()],
+            *[f"{old} AS {new}" for old, new in _renames(outputs, column)],
         )
-        lookups.append(Lookup(entries, [column, *also_on], sizes.get(column, 0)))
-    return attach(rows, *lookups)
+        lookups.append(Lookup(entries, [column, *also_on], sizes[column]))
+    return attach(enriched, *lookups).selectExpr(*map(identifier, rows.columns), *added)
+
+
+def _only(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return table.where(f"{COLUMN} IN ({', '.join(map(text_literal, columns))})")
+
+
+def _renames(outputs: Mapping[str, str], column: str) -> list[tuple[str, str]]:
+    return [(identifier(old), identifier(new.format(column))) for old, new in outputs.items()]
+
+
+def _attach_as_cells(
+    rows: DataFrame,
+    lookup: Lookup,
+    columns: Sequence[str],
+    outputs: Mapping[str, str],
+    also_on: Sequence[str],
+) -> DataFrame:
+    """Look up any number of large columns with one join, on narrow (row, column, value) cells."""
+    rows = pin(rows.withColumn("_row", F.monotonically_increasing_id()))
+    cells = attach(melt(rows, columns, keep=["_row", *also_on]), lookup)
+    spread = [
+        F.expr(f"max(IF({COLUMN} = {text_literal(column)}, {old}, NULL)) AS {new}")
+        for column in columns
+        for old, new in _renames(outputs, column)
+    ]
+    # The join scatters a row's cells, so combining them before the shuffle would gain nothing.
+    found = cells.repartition("_row").groupBy("_row").agg(*spread)
+    return combine_blocks([rows, found], ["_row"]).drop("_row")

@@ -51,7 +51,7 @@ def fit_first_seen(rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 def extend_first_seen(
     dictionary: DataFrame, rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The entries to add to ``dictionary``: the new values of ``rows``, with the next free codes."""
+    """The entries that ``dictionary`` lacks for ``rows``, with the next free codes."""
     unseen = first_appearances(rows, columns, order).join(dictionary, [COLUMN, CATEGORY], "anti")
     taken = Lookup.build(dictionary.groupBy(COLUMN).agg(F.expr("count(*) AS _taken")), [COLUMN])
     entries = attach(_dictionary(unseen, [FIRST_SEEN, CATEGORY]), taken)

@@ -87,4 +87,5 @@ def running_totals(
         .drop(weight)
     )
     local = sum_before(Window.partitionBy("_part", *groups).orderBy(*order))
-    return ordered.join(carried, ["_part", *groups]).withColumn(before, F.col(before) + local).drop("_part")
+    joined = ordered.join(carried, ["_part", *groups])
+    return joined.withColumn(before, F.col(before) + local).drop("_part")

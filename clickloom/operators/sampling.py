@@ -28,7 +28,7 @@ HASH_STEPS = 2**32
 def attach_holdout(
     rows: DataFrame, key: str, label: str, seed: int = SPLIT_SEED, valid_share: float = VALID_SHARE
 ) -> DataFrame:
-    """Add ``row_set``: 'score' if unlabelled, else 'valid' for about ``valid_share``, else 'train'."""
+    """Add ``row_set``: 'score' if unlabelled, else 'train' or, for a share of ids, 'valid'."""
     if not 0 < valid_share < 1:
         raise ValueError("valid_share must lie between 0 and 1")
     held_out = F.pmod(_shuffled(F.lit(seed), key), HASH_STEPS) < valid_share * HASH_STEPS

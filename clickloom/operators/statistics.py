@@ -111,7 +111,11 @@ def attach_flag_statistics(rows: DataFrame, keys: Sequence[str], flags: Sequence
 
     The variance of a single row is 0 here, since these columns feed models directly.
     """
-    formulas = {"mean": "avg({})", "var": "coalesce(var_samp({}), 0)", "sum": "coalesce(sum({}), 0)"}
+    formulas = {
+        "mean": "avg({})",
+        "var": "coalesce(var_samp({}), 0)",
+        "sum": "coalesce(sum({}), 0)",
+    }
     aggregates, outputs = [], {}
     for place, flag in enumerate(flags):
         for kind, formula in formulas.items():
@@ -128,7 +132,8 @@ def _without_nan(rows: DataFrame, name: str) -> Column:
 
 def _medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Exact medians from running counts; Spark's own gathers a group's values in one task."""
-    counts = rows.withColumn("_value", value).groupBy(*keys, "_value").agg(F.expr("count(_value) AS _n"))
+    values = rows.withColumn("_value", value)
+    counts = values.groupBy(*keys, "_value").agg(F.expr("count(_value) AS _n"))
     # A run of equal values holds a middle value if it touches the halfway point of its group.
     return (
         running_totals(counts, keys, ["_value"], "_n")

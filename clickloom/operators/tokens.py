@@ -66,7 +66,7 @@ def attach_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> Da
 
 
 def list_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    """The long form: a row per input row and known ``token``, with its index and ``token_count``."""
+    """A row per input row and known ``token`` in it, with its index and ``token_count``."""
     entries = attach_token_counts(rows, text, vocabulary).select(
         *rows.columns,
         F.inline(F.arrays_zip(TOKEN_INDICES, TOKEN_COUNTS)).alias(TOKEN_INDEX, "token_count"),

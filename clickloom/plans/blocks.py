@@ -50,17 +50,20 @@ def code_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
 
 def exposure_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """52 counts of how widely the row's ad was shown, and how many ads its values saw."""
-    return added_columns(attach_exposure(base, "adid", EXPOSURE_COLUMNS), base, keep)
+    rows = base.selectExpr(*keep, "adid", *EXPOSURE_COLUMNS)
+    return added_columns(attach_exposure(rows, "adid", EXPOSURE_COLUMNS), rows, keep)
 
 
 def frequency_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """How often the row's value of nine categories occurs."""
-    return added_columns(attach_frequencies(base, FREQUENCY_COLUMNS), base, keep)
+    rows = base.selectExpr(*keep, *FREQUENCY_COLUMNS)
+    return added_columns(attach_frequencies(rows, FREQUENCY_COLUMNS), rows, keep)
 
 
 def flag_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """90 means, variances and sums of the three creative flags, by ten ad categories."""
-    return added_columns(attach_flag_statistics(fill_missing(base), FLAG_KEYS, FLAGS), base, keep)
+    rows = fill_missing(base.selectExpr(*keep, *FLAG_KEYS, *FLAGS))
+    return added_columns(attach_flag_statistics(rows, FLAG_KEYS, FLAGS), rows, keep)
 
 
 def hour_band_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
@@ -81,7 +84,9 @@ def cross_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     return attach_crosses(codes, CROSS_AD_COLUMNS, CROSS_SETTING_COLUMNS).drop(*crossed)
 
 
-def added_columns(enriched: DataFrame, original: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
+def added_columns(
+    enriched: DataFrame, original: DataFrame, keep: Sequence[str] = (ID,)
+) -> DataFrame:
     """The ``keep`` columns of ``enriched`` and those that ``original`` does not have."""
     return enriched.selectExpr(*keep, *[n for n in enriched.columns if n not in original.columns])
 

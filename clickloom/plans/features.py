@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.labels import filled_label
 from clickloom.models.vectors import FeatureSet, SparseBlock
-from clickloom.operators.lookups import combine_blocks, require_same_rows
+from clickloom.operators.lookups import require_same_rows
 from clickloom.operators.rates import PERIOD
 from clickloom.operators.sparse import INDICES, VALUES, WIDTH, Design, Segment, concatenate
 from clickloom.operators.tokens import TOKEN_COUNTS, TOKEN_INDICES
@@ -22,12 +22,11 @@ from clickloom.plans import recipes
 from clickloom.plans.base_table import BASE_ROLES, base_table
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import baseline_design, category_design, tag_design
-from clickloom.schema import ID, LABEL
+from clickloom.schema import ID, LABEL, ROW_ID
 from clickloom.session import map_concurrently
 from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import pin_as_table
 
-ROW_ID = "row_id"
 ROW_KEY = (ROW_ID, ID)
 
 BASE = "base"
@@ -90,9 +89,9 @@ def load_features(
         else:
             tables[stage] = folder.read(stage)
     require_same_rows(tables, ROW_KEY)
-    rows = combine_blocks(list(tables.values()), ROW_KEY)
-    not_numeric = {*ROW_KEY, *carry, LABEL, INDICES}
-    return FeatureSet(rows, [name for name in rows.columns if name not in not_numeric], sparse)
+    others = [tables[stage].drop(ID) for stage in stages]
+    numeric = [*BASE_FEATURES, *_columns(others, without=(ROW_ID, INDICES))]
+    return FeatureSet(tables[BASE], numeric, sparse, others)
 
 
 def assemble_matrix(features: FeatureSet) -> DataFrame:
@@ -121,21 +120,29 @@ def recipe_features(log: DataFrame) -> FeatureSet:
 
     Rows of the first day only serve as history, so no rate contains its own row's label.
     """
-    rows = pin_as_table(_with_row_ids(log))
-    chosen = (
-        recipes.ad_recipe,
-        recipes.media_recipe,
-        recipes.context_recipe,
-        recipes.diversity_recipe,
-        recipes.previous_rate_recipe,
-        recipes.media_rate_recipe,
-    )
-    blocks = map_concurrently(rows.sparkSession, lambda recipe: recipe(rows, [ROW_ID]), chosen)
-    labels = recipes.with_periods(rows).select(*ROW_KEY, PERIOD, filled_label(LABEL).alias(LABEL))
-    joined = combine_blocks([labels, *blocks], [ROW_ID]).drop("app_paid")
-    return FeatureSet(joined, [name for name in joined.columns if name not in labels.columns])
+    rows = pin_with_row_ids(log.withColumn(LABEL, filled_label(LABEL)))
+    carried = (*ROW_KEY, PERIOD, LABEL)
+    builders = [
+        lambda: pin_as_table(recipes.previous_rate_recipe(rows, carried)),
+        lambda: recipes.media_rate_recipe(rows, [ROW_ID]),
+        lambda: recipes.ad_recipe(rows, [ROW_ID]),
+        lambda: recipes.media_recipe(rows, [ROW_ID]).select(ROW_ID, *recipes.MEDIA_ROLES.features),
+        lambda: recipes.context_recipe(rows, [ROW_ID]),
+        lambda: recipes.diversity_recipe(rows, [ROW_ID]),
+    ]
+    main, *others = map_concurrently(rows.sparkSession, lambda build: build(), builders)
+    return FeatureSet(main, _columns([main, *others], without=carried), others=others)
+
+
+def pin_with_row_ids(rows: DataFrame) -> DataFrame:
+    """Give rows that are not from the feature job a ``row_id`` that lasts for this run."""
+    return pin_as_table(_with_row_ids(rows))
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Unique ids, which are stable only once the rows are stored."""
     return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def _columns(tables: Sequence[DataFrame], without: Sequence[str]) -> list[str]:
+    return [name for table in tables for name in table.columns if name not in without]

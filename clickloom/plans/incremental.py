@@ -26,9 +26,10 @@ DICTIONARY_COLUMNS = ("creative_id", "app_id", "make", "model")
 def merge_daily_counts(
     log: DataFrame, delivery: str, folder: Folder, key: str = "adid"
 ) -> DeliveryTable:
-    """Add a delivery's labelled rows to the counts per key and day, and refresh the earlier rates."""
+    """Add a delivery's labelled rows to the counts per key and day, and refresh the rates."""
     table = DeliveryTable(folder, keys=[key, PERIOD])
-    counts = with_periods(log.where(is_labelled(LABEL))).groupBy(key, PERIOD).agg(*label_counts(LABEL))
+    labelled = with_periods(log.where(is_labelled(LABEL)))
+    counts = labelled.groupBy(key, PERIOD).agg(*label_counts(LABEL))
     table.merge(delivery, lambda stored: add_counts(stored, counts, [key]))
     return table
 
@@ -36,7 +37,7 @@ def merge_daily_counts(
 def merge_dictionary(
     log: DataFrame, delivery: str, folder: Folder, columns: Sequence[str] = DICTIONARY_COLUMNS
 ) -> DeliveryTable:
-    """Give a delivery's new values the next free codes, by time and id. Stored codes never change."""
+    """Give a delivery's new values the next free codes, by time and id; old codes stay."""
     rows, order = fill_missing(log), [TIME, ID]
 
     def new_entries(stored: DataFrame | None) -> DataFrame:

@@ -74,12 +74,12 @@ def ingest_files(path: str, folder: Folder) -> Ingested:
 
 def validation_report(lines: DataFrame) -> DataFrame:
     """Per file: its data lines by status, and the labels and distinct ids of the accepted ones."""
-    accepted = F.col(STATUS) == ACCEPTED
+    statuses, accepted = (*REJECTIONS, ACCEPTED), F.col(STATUS) == ACCEPTED
     return (
         _parse(lines)
         .groupBy("file_name")
         .agg(
-            *[F.expr(f"count_if({STATUS} = '{name}') AS {name}") for name in (*REJECTIONS, ACCEPTED)],
+            *[F.expr(f"count_if({STATUS} = '{name}') AS {name}") for name in statuses],
             F.count_if(accepted & is_labelled(LABEL)).alias("labelled"),
             F.count_distinct(F.when(accepted, F.col(ID))).alias("distinct_ids"),
         )

@@ -34,12 +34,11 @@ from clickloom.operators.blending import mean_of
 from clickloom.operators.cleaning import append_logs
 from clickloom.operators.lookups import combine_blocks
 from clickloom.operators.sampling import FOLD, ROW_SET, SPLIT_SEED, attach_folds, attach_holdout
-from clickloom.plans.features import MODEL_STAGES, ROW_ID, build_features, load_features
+from clickloom.plans.features import MODEL_STAGES, build_features, load_features, pin_with_row_ids
 from clickloom.plans.ingest import ingest_lines
-from clickloom.schema import ID, LABEL
+from clickloom.schema import ID, LABEL, ROW_ID
 from clickloom.session import map_concurrently
 from clickloom.sources.folders import Folder
-from clickloom.sources.scratch import pin_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,15 +63,12 @@ def by_folds(folds: int, seeds: Mapping[str, int]) -> Assignment:
 
 @contextmanager
 def training_vectors(
-    features: FeatureSet, folding: Folding, assign: Assignment = lambda rows: rows
+    features: FeatureSet, folding: Folding, assign: Assignment = lambda rows: rows, fits: int = 1
 ) -> Iterator[DataFrame]:
     """The cached vectors of ``features``, with the holdout or fold columns that ``assign`` adds."""
-    rows = features.rows
-    if ROW_ID not in rows.columns:
-        rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
-    rows = pin_as_table(rows)
-    vectors = replace(features, rows=assign(rows)).vectors(folding)
-    with cached_for_training(vectors, rows.count(), [ROW_ID]) as cached:
+    main = features.main if ROW_ID in features.main.columns else pin_with_row_ids(features.main)
+    vectors = replace(features, main=assign(main)).vectors(folding)
+    with cached_for_training(vectors, ROW_ID, main.count(), fits) as cached:
         yield cached
 
 
@@ -103,7 +99,7 @@ def fold_job(
     """Fit a model per fold. Labelled rows get their out-of-fold score, the others the mean."""
     out.claim(features.rows, job="folds", learner=learner, folding=folding, folds=folds, seed=seed)
     if not out.has(SCORES):
-        with training_vectors(features, folding, by_folds(folds, {FOLD: seed})) as vectors:
+        with training_vectors(features, folding, by_folds(folds, {FOLD: seed}), folds) as vectors:
             out.save(SCORES, lambda: _fold_scores(vectors, learner, folds))
     return deliver(out, held_out_by=FOLD)
 
@@ -122,7 +118,9 @@ def multi_seed_job(
     """
     if not seeds or ROW_ID not in features.rows.columns:
         raise ValueError("The multi-seed job needs at least one seed, and features with a row_id")
-    out.claim(features.rows, job="seeds", learner=learner, folding=folding, folds=folds, seeds=seeds)
+    out.claim(
+        features.rows, job="seeds", learner=learner, folding=folding, folds=folds, seeds=seeds
+    )
     runs = {seed: out / f"seed_{seed}" for seed in seeds}
     pending = {f"{FOLD}_{seed}": seed for seed, run in runs.items() if not run.has(SCORES)}
 
@@ -132,12 +130,12 @@ def multi_seed_job(
         runs[pending[fold]].save(SCORES, lambda: scores)
 
     if pending:
-        with training_vectors(features, folding, by_folds(folds, pending)) as vectors:
+        with training_vectors(features, folding, by_folds(folds, pending), folds) as vectors:
             map_concurrently(out.spark, lambda fold: score_seed(vectors, fold), pending, at_once=2)
 
     tables = map_concurrently(out.spark, lambda run: deliver(run, held_out_by=FOLD), runs.values())
     names = [f"{SCORE}_{seed}" for seed in runs]
-    blocks = [table.selectExpr(ROW_ID, f"{SCORE} AS `{name}`") for table, name in zip(tables, names)]
+    blocks = [rows.selectExpr(ROW_ID, f"{SCORE} AS `{name}`") for rows, name in zip(tables, names)]
     joined = combine_blocks([tables[0].drop(FOLD, SCORE), *blocks], [ROW_ID])
     out.save(SCORES, lambda: joined.withColumn(SCORE, mean_of(names)))
     return deliver(out, seeds={seed: run.read_json(REPORT) for seed, run in runs.items()})

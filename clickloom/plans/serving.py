@@ -19,16 +19,24 @@ from clickloom.operators.encoding import CODE, fit_lexical
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.rates import smoothed_rates
-from clickloom.plans.base_table import BASE_ROLES, base_table
+from clickloom.plans.base_table import base_table
 from clickloom.plans.features import BASE_FEATURES
 from clickloom.plans.scoring import SCORE, training_vectors
-from clickloom.schema import ID, LABEL
+from clickloom.schema import ID, INDUSTRY, LABEL
 from clickloom.session import map_concurrently
 from clickloom.sources.folders import Folder
 
 # No rows are held out for a serving model, so it grows exactly this many trees.
 SERVING_TREES = Boosting(depth=5, round_limit=300)
 
+# The scorer looks these categories up. The others are numbers already and are used as they are.
+TEXT_CATEGORIES = ("advert_name", INDUSTRY, "f_channel", "inner_slot_id", "osv", "make", "model")
+NUMBER_CATEGORIES = (
+    "adid", "advert_id", "orderid", "campaign_id", "creative_id", "creative_type",
+    "creative_tp_dnf", "app_cate_id", "app_id", "city", "province", "carrier", "nnt", "devtype",
+    "os",
+)
+
 
 @dataclass(frozen=True)
 class Enricher:
@@ -66,7 +74,7 @@ class Enricher:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Scores a row from its numeric columns and the code and frequency of its 25 categories."""
+    """Scores a row from its own numbers, and the code and frequency of its text categories."""
 
     categories: DataFrame
     model: BoostedModel
@@ -77,7 +85,7 @@ class Scorer:
         folder.claim(history, learner=learner)
 
         def count_categories() -> DataFrame:
-            counts = group_categories(_cleaned(history), BASE_ROLES.categorical).count()
+            counts = group_categories(base_table(history), TEXT_CATEGORIES).count()
             return number_rows(counts, [CATEGORY], CODE, within=COLUMN).rows
 
         def train(draft: Folder) -> None:
@@ -97,13 +105,9 @@ class Scorer:
         return self.model.score(vectors, SCORE).select(ID, LABEL, SCORE)
 
 
-def _cleaned(log: DataFrame) -> DataFrame:
-    return fill_missing(base_table(log))
-
-
 def _features(log: DataFrame, categories: DataFrame) -> FeatureSet:
-    columns = BASE_ROLES.categorical
-    rows = _cleaned(log).selectExpr(ID, LABEL, *BASE_FEATURES, *columns)
+    inputs = (*BASE_FEATURES, *NUMBER_CATEGORIES, *TEXT_CATEGORIES)
+    rows = base_table(log).selectExpr(ID, LABEL, *inputs)
     outputs = {CODE: "{}_code", "count": "{}_count"}
-    described = attach_categories(rows, categories, columns, outputs).drop(*columns)
+    described = attach_categories(rows, categories, TEXT_CATEGORIES, outputs).drop(*TEXT_CATEGORIES)
     return FeatureSet(described, described.drop(ID, LABEL).columns)

@@ -90,7 +90,7 @@ def cross_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.cross_block(base_rows(spark, data_dir))
 
 
-_CROSSED = [name for name in blocks.CROSS_AD_COLUMNS + blocks.CROSS_SETTING_COLUMNS if name != "hour"]
+_CROSSED = sorted({*blocks.CROSS_AD_COLUMNS, *blocks.CROSS_SETTING_COLUMNS} - {"hour"})
 CROSS_FEATURES_SQL = f"""{WITH_ALL_LOGS}
     SELECT instance_id, {_crosses_sql(blocks.CROSS_AD_COLUMNS, blocks.CROSS_SETTING_COLUMNS)}
     FROM (SELECT instance_id, hour, {each(_TEXT_CODE_SQL, _CROSSED)} FROM base)"""

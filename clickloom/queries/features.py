@@ -12,12 +12,12 @@ from clickloom.plans.features import (
     ALL_STAGES,
     MODEL_STAGES,
     NUMERIC_STAGES,
-    ROW_ID,
     assemble_matrix,
     build_features,
     load_features,
 )
 from clickloom.queries.common import all_logs
+from clickloom.schema import ROW_ID
 from clickloom.sources.folders import Folder
 
 
@@ -40,7 +40,7 @@ def combine_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the training and scoring matrices, the sparse design and then 96 numbers; return both."""
+    """Save and return the training and scoring matrices: the sparse design, then 96 numbers."""
     saved = saved_features(spark, data_dir)
     matrices = save_split(saved, "matrix", assemble_matrix(load_features(saved)))
     return matrices.together().drop(ROW_ID, ROW_SET)

@@ -23,7 +23,6 @@ from clickloom.plans import diagnostics, scoring, stacking
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.features import (
     NUMERIC_STAGES,
-    ROW_ID,
     category_and_tag_features,
     load_features,
     recipe_features,
@@ -31,18 +30,18 @@ from clickloom.plans.features import (
 from clickloom.plans.scoring import SCORE
 from clickloom.queries.common import all_logs, main_log
 from clickloom.queries.features import saved_features
-from clickloom.schema import ID, LABEL, LEARNER_SCORES, TIME
+from clickloom.schema import ID, LABEL, LEARNER_SCORES, ROW_ID, TIME
 from clickloom.sources.folders import Folder
 from clickloom.sources.tables import read_table
 
 ROUND_LIMIT = 10
-# The multi-seed job averages 80 models, so each of them gets fewer trees.
-MULTI_SEED_ROUND_LIMIT = 4
+# The stack's 15 base models and the 80 of the multi-seed job each get fewer trees.
+ENSEMBLE_ROUND_LIMIT = 4
 
 FOLDING = Folding(own_positions=128, shared_positions=32)
 STANDARD = replace(STANDARD_TREES, round_limit=ROUND_LIMIT)
 DEEP = replace(DEEP_TREES, round_limit=ROUND_LIMIT)
-BASE_LEARNERS = stacking.base_learners(ROUND_LIMIT)
+BASE_LEARNERS = stacking.base_learners(ENSEMBLE_ROUND_LIMIT)
 
 CURVE_FEATURES = (
     "creative_width", "creative_height", "creative_type", "advert_id", "app_cate_id", "app_id",
@@ -65,7 +64,7 @@ def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_seed_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten fold models for each of eight fold seeds: every seed's scores, and their mean."""
-    learner = replace(STANDARD, round_limit=MULTI_SEED_ROUND_LIMIT)
+    learner = replace(STANDARD, round_limit=ENSEMBLE_ROUND_LIMIT)
     features = _model_features(spark, data_dir)
     return scoring.multi_seed_job(features, Folder.scratch(spark), learner, FOLDING).drop(ROW_ID)
 
@@ -125,8 +124,8 @@ def stack_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both levels of the stack, from the logs to the score file."""
-    features = _model_features(spark, data_dir)
-    scores = stacking.stacking_job(features, Folder.scratch(spark), BASE_LEARNERS, STANDARD, FOLDING)
+    features, out = _model_features(spark, data_dir), Folder.scratch(spark)
+    scores = stacking.stacking_job(features, out, BASE_LEARNERS, STANDARD, FOLDING)
     return scores.select(ID, LABEL, *LEARNER_SCORES, SCORE)
 
 
@@ -141,7 +140,9 @@ def stack_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr(f"IF({FOLD} IS NULL, 'score', 'valid') AS {ROW_SET}", ID, LABEL, SCORE)
 
 
-def boost_early_stop(spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT) -> DataFrame:
+def boost_early_stop(
+    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+) -> DataFrame:
     """The learning curve of boosting on nine plain columns; the best round's model is saved."""
     rows = main_log(spark, data_dir).withColumn("hour", hour_of_day(TIME))
     features = FeatureSet(rows.select(ID, LABEL, *CURVE_FEATURES), CURVE_FEATURES)

@@ -32,6 +32,12 @@ _CONSTANT_COLUMN_SQL = """
 CONSTANT_COLUMNS_SQL = WITH_ALL_LOGS + each(_CONSTANT_COLUMN_SQL, ATTRIBUTES, " UNION ALL ")
 
 
+def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appended logs without the columns that turn out to hold a single value."""
+    logs = all_logs(spark, data_dir).drop(SOURCE, SOURCE_NUMBER)
+    return profiling.drop_constants(logs, profiling.constant_profile(logs, ATTRIBUTES))
+
+
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of values of each of the 25 categories, and their order by it."""
     rows = fill_missing(base_rows(spark, data_dir))

@@ -75,7 +75,8 @@ SMOOTHED_RATE_SQL = f"""{WITH_ALL_LOGS}
 
 def rate_rank_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each impression, its ad's rank by smoothed click rate."""
-    return attach_rate_rank(all_logs(spark, data_dir).select(ID, "adid", LABEL), "adid", LABEL).drop(LABEL)
+    rows = all_logs(spark, data_dir).select(ID, "adid", LABEL)
+    return attach_rate_rank(rows, "adid", LABEL).drop(LABEL)
 
 
 RATE_RANK_ENCODE_SQL = f"""{WITH_ALL_LOGS},

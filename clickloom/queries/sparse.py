@@ -61,7 +61,7 @@ _BEST_FIRST_SQL = "round(chi2, 6) DESC NULLS LAST"
 
 
 def _cells_sql(columns: Sequence[str], place: str) -> str:
-    """A row per input row and column; the lowest ``place`` of a category orders it in its column."""
+    """A row per input row and column. Categories are ordered by their lowest ``place``."""
     cell = f"""
         SELECT row_no, click, list_position({list(columns)}, '$') AS column_no,
                '$' AS column_name, $::VARCHAR AS category, {place} AS place
@@ -243,7 +243,8 @@ def baseline_design(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BASELINE_CELLS_SQL = f"""{_cells_sql(BASELINE_COLUMNS, "row_no")}
     UNION ALL
-    SELECT DISTINCT row_no, click, {len(BASELINE_COLUMNS) + 1}, 'user_tags', token, 0 FROM frequent"""
+    SELECT DISTINCT row_no, click, {len(BASELINE_COLUMNS) + 1}, 'user_tags', token, 0
+    FROM frequent"""
 BASELINE_DESIGN_SQL = f"""{_with_indicators(_BASELINE_CELLS_SQL)},
     bags AS (
         SELECT row_no, list(feature_index ORDER BY feature_index) AS places
@@ -281,7 +282,7 @@ COOCCURRENCE_LISTS_SQL = """
 
 
 def cooccurrence_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each impression, the other ads its app showed, of those frequent and related to clicks."""
+    """For each impression, its app's other ads among those frequent and related to clicks."""
     rows = all_logs(spark, data_dir).select(ID, "app_id", "adid", LABEL)
     described, kept = attach_selected_items(rows, "app_id", "adid", LABEL, "other_adids")
     return described.selectExpr(ID, f"{len(kept)} AS {WIDTH}", "other_adids")

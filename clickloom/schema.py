@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 ID = "instance_id"
+ROW_ID = "row_id"
 TIME = "time"
 LABEL = "click"
 TAGS = "user_tags"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.sources.folders import Folder
 
 VERSION = "_version"
+COMMIT_NAME = re.compile(r"(?P<version>\d{9})-(?P<kind>changes|whole)-(?P<delivery>.*)")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class DeliveryTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished delivery."""
-        live = self._live(self.folder.entries())
+        live = _live(self._commits())
         if not live:
             raise FileNotFoundError(f"{self.folder.path} has had no delivery yet")
         return self._read(live)
@@ -45,24 +47,21 @@ class DeliveryTable:
         """Like ``append``, for ``changes(table so far)``. The first delivery gets None."""
         return self._commit(delivery, lambda live: changes(self._read(live) if live else None))
 
+    def _commits(self) -> list[re.Match]:
+        return [found for name in self.folder.entries() if (found := COMMIT_NAME.fullmatch(name))]
+
     def _commit(self, delivery: str, changes: Callable[[list[str]], DataFrame]) -> bool:
-        entries = self.folder.entries()
-        delivery = quote(delivery, safe="")
-        if any(entry.split("-", 2)[2] == delivery for entry in entries):
+        commits, delivery = self._commits(), quote(delivery, safe="")
+        if any(commit["delivery"] == delivery for commit in commits):
             return False
-        live = self._live(entries)
-        version = int(entries[-1].split("-")[0]) + 1 if entries else 0
+        live = _live(commits)
+        version = int(commits[-1]["version"]) + 1 if commits else 0
         rows, kind = changes(live).withColumn(VERSION, F.lit(version)), "changes"
         if self.keys and len(live) >= self.compact_after:
             rows, kind = self._newest(self.folder.read(*live).unionByName(rows)), "whole"
         self.folder.save(f"{version:09d}-{kind}-{delivery}", lambda: rows)
         return True
 
-    @staticmethod
-    def _live(entries: list[str]) -> list[str]:
-        whole = [place for place, entry in enumerate(entries) if entry.split("-")[1] == "whole"]
-        return entries[max(whole, default=0):]
-
     def _read(self, live: list[str]) -> DataFrame:
         rows = self.folder.read(*live)
         return (self._newest(rows) if self.keys and len(live) > 1 else rows).drop(VERSION)
@@ -70,3 +69,9 @@ class DeliveryTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def _live(commits: Sequence[re.Match]) -> list[str]:
+    """The subfolders that make up the table: the last whole one and all after it."""
+    whole = [place for place, commit in enumerate(commits) if commit["kind"] == "whole"]
+    return [commit.string for commit in commits[max(whole, default=0) :]]

@@ -91,7 +91,8 @@ def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     wanted = ", ".join(map(text_literal, names))
     return (
         lines.groupBy("file_name")
-        .agg(F.min("line_id").alias("_header_id"), F.min_by("line_text", "line_id").alias("line_text"))
+        .agg(F.min("line_id"), F.min_by("line_text", "line_id"))
+        .toDF("file_name", "_header_id", "line_text")
         .selectExpr("*", f"{_FIELDS} AS names")
         .selectExpr(
             "file_name",

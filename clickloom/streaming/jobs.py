@@ -91,12 +91,14 @@ def ad_exposure_stream(
     stamped = fill_missing(log).withColumn("batch_time", F.current_timestamp())
     # The ad is paired with itself too, and that entry counts all of its rows.
     seen = group_categories(stamped, ["adid", *columns], ["adid"], ["batch_time"]).agg(
-        F.expr("count(*) AS row_count"), F.expr("bigint(min(batch_time) = max(batch_time)) AS is_new")
+        F.expr("count(*) AS row_count"),
+        F.expr("bigint(min(batch_time) = max(batch_time)) AS is_new"),
     )
 
     def changes(stored: DataFrame | None, touched: DataFrame) -> DataFrame:
         latest_count = F.max("row_count").alias("row_count")
-        gained = touched.groupBy("adid").agg(latest_count, *reach_columns("adid", columns, "is_new"))
+        new_values = reach_columns("adid", columns, "is_new")
+        gained = touched.groupBy("adid").agg(latest_count, *new_values)
         if stored is None:
             return gained
         gained = pin(gained)

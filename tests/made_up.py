@@ -66,7 +66,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "score_impressions": [impression(dice, number) for number in range(700, 850)],
         "log_lines": _log_lines(dice),
         "past_holdout_scores": [
-            {"instance_id": number, "fold": number % 5, "click": dice.choice([0, 0, 1, -1])} | scores()
+            {"instance_id": number, "fold": number % 5, "click": dice.choice([0, 0, 1, -1])}
+            | scores()
             for number in range(300)
         ],
         "past_fold_scores": fold_scores + fold_scores[:20],
@@ -74,7 +75,9 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 
 def _log_lines(dice: random.Random) -> list[dict]:
-    corrupted = ["", "NaN", "+1", " 1", "1.0", "١", "9" * 19, "9" * 10, "yes", "TRUE", '"', "-", "1\r"]
+    corrupted = [
+        "", "NaN", "+1", " 1", "1.0", "١", "9" * 19, "9" * 10, "yes", "TRUE", '"', "-", "1\r",
+    ]
     lines = [("only_header.tsv", "instance_id\ttime"), ("no_names.tsv", ""), ("no_names.tsv", "1")]
     for file_name, ending in (("a.tsv", ""), ("b.tsv", "\r")):
         names = [*dice.sample(IMPRESSION_SCHEMA.names[2:], 28), "time", "instance_id", "x", "time"]
@@ -84,7 +87,8 @@ def _log_lines(dice: random.Random) -> list[dict]:
             fields = ["" if row.get(name) is None else str(row[name]) for name in names]
             if number % 2:
                 fields[dice.choice([dice.randrange(len(names)), -3])] = dice.choice(corrupted)
-            fields = dice.choices([fields, fields[:5], [*fields, ""], [""], names], [20, 1, 1, 1, 1])[0]
+            shapes = [fields, fields[:5], [*fields, ""], [""], names]
+            [fields] = dice.choices(shapes, [20, 1, 1, 1, 1])
             lines.append((file_name, "\t".join(fields) + ending))
     rows = [
         {"line_id": 3 * number - 50, "file_name": file_name, "line_text": text}

@@ -18,7 +18,7 @@ def rows(spark):
     [
         (encoding.fit_sorted, [1, 2, 0, 1, None]),
         (encoding.fit_lexical, [2, 0, 1, 2, None]),
-        (lambda rows, columns: encoding.fit_first_seen(rows, columns, ["seen"]), [0, 1, 2, 0, None]),
+        (lambda rows, names: encoding.fit_first_seen(rows, names, ["seen"]), [0, 1, 2, 0, None]),
     ],
     ids=["sorted", "lexical", "first_seen"],
 )
@@ -43,7 +43,8 @@ def test_a_saved_dictionary_encodes_new_rows(spark, rows, out):
 def test_crosses_collide_only_if_their_text_does(spark):
     rows = spark.createDataFrame([("a_b", "c"), ("a", "b_c"), ("a", None)], "l string, r string")
     assert_rows(encoding.attach_crosses(rows, ["l"], ["r"]).select("l_r"), [(0,), (0,), (None,)])
-    assert_rows(encoding.attach_crosses(rows, ["l"], ["r"], "|").select("l_r"), [(0,), (1,), (None,)])
+    kept_apart = encoding.attach_crosses(rows, ["l"], ["r"], "|")
+    assert_rows(kept_apart.select("l_r"), [(0,), (1,), (None,)])
 
 
 def test_dummy_columns_replace_their_source(rows):

@@ -32,7 +32,8 @@ def _assert_holds(rows, data_dir, sql) -> None:
 def test_the_saved_stages_hold_every_block(spark, awkward_dir):
     table = features.feature_job(spark, awkward_dir).cache()
     design = f"SELECT * EXCLUDE (feature_count) FROM ({sparse.BASELINE_DESIGN_SQL})"
-    for sql in (*NUMERIC_BLOCKS_SQL, statistics.FLAG_STATISTICS_SQL, encoding.CROSS_FEATURES_SQL, design):
+    optional = (statistics.FLAG_STATISTICS_SQL, encoding.CROSS_FEATURES_SQL)
+    for sql in (*NUMERIC_BLOCKS_SQL, *optional, design):
         _assert_holds(table, awkward_dir, sql)
     # Some ids stand for different rows in different logs, and their blocks must not get mixed.
     mixed = "city_count_num != adid_city_count OR hour_isin_03 != int(hour <= 3)"
@@ -45,10 +46,12 @@ def test_the_matrix_is_the_design_followed_by_96_numbers(spark, awkward_dir):
     for key, label, width, places, values in tuples(features.assemble_features(spark, awkward_dir)):
         assert places == sorted(set(places)) and 0 not in values
         entries, start = dict(zip(places, values, strict=True)), width - 96
-        designs.append((key, label, start, [at for at in places if at < start and entries[at] == 1]))
+        indicators = [at for at in places if at < start and entries[at] == 1]
+        designs.append((key, label, start, indicators))
         numbers.append((key, [int(entries.get(at, 0)) for at in range(start, width)]))
     assert_rows(designs, run_sql(awkward_dir, sparse.BASELINE_DESIGN_SQL)[1])
-    assert_rows(features.combine_blocks(spark, awkward_dir).drop("click"), [(k, *n) for k, n in numbers])
+    named = features.combine_blocks(spark, awkward_dir).drop("click")
+    assert_rows(named, [(key, *row) for key, row in numbers])
 
     start = 0
     for sql in NUMERIC_BLOCKS_SQL:
@@ -68,7 +71,8 @@ def test_a_stopped_job_builds_only_what_is_missing(spark, small_dir, out, stop_b
 
     build_features(log, out, stages)
     assert finished < set(Path(out.path).glob("[!_]*/*.parquet"))
-    assert_matches_sql(out.read("frequency").drop("row_id"), small_dir, statistics.FREQUENCY_FEATURES_SQL)
+    frequencies = out.read("frequency").drop("row_id")
+    assert_matches_sql(frequencies, small_dir, statistics.FREQUENCY_FEATURES_SQL)
 
 
 def test_a_block_that_misses_rows_is_refused(spark, small_dir, out):

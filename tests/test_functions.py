@@ -32,7 +32,8 @@ def test_days_and_hours_follow_the_given_zone(evaluate):
 
 
 def test_absurd_times_do_not_stop_a_job(evaluate):
-    assert all(1 <= day <= 31 for day in evaluate(day_of_month("x"), "bigint", [2**63 - 1, -(2**63)]))
+    days = evaluate(day_of_month("x"), "bigint", [2**63 - 1, -(2**63)])
+    assert all(1 <= day <= 31 for day in days)
 
 
 def test_days_keep_rising_over_the_month_end(evaluate):
@@ -83,7 +84,8 @@ def test_quoting_survives_any_text(spark, text):
 
 
 def test_roles_name_the_features():
-    assert [len(r) for r in (BASE_ROLES.categorical, BASE_ROLES.numeric, BASE_ROLES.flags)] == [25, 6, 3]
+    base = (BASE_ROLES.categorical, BASE_ROLES.numeric, BASE_ROLES.flags)
+    assert [len(names) for names in base] == [25, 6, 3]
     assert (len(AD_ROLES.features), len(AD_ROLES.categorical)) == (17, 14)
     assert len(MEDIA_ROLES.categorical) == 6 and "app_paid" not in MEDIA_ROLES.features
     assert len(CONTEXT_ROLES.categorical) == len(CONTEXT_ROLES.features) == 10

@@ -12,8 +12,9 @@ from tests.support import assert_rows, physical_plan, settings
 
 def test_every_row_is_kept_once(spark, either_size):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (2, None), (2**40, "a")]
-    table = spark.createDataFrame([(1, "a", 10), (None, "a", 20), (2, None, 30)], "k int, s string, v int")
-    joined = attach(spark.createDataFrame(rows, "k bigint, s string"), Lookup.build(table, ["k", "s"]))
+    entries = [(1, "a", 10), (None, "a", 20), (2, None, 30)]
+    lookup = Lookup.build(spark.createDataFrame(entries, "k int, s string, v int"), ["k", "s"])
+    joined = attach(spark.createDataFrame(rows, "k bigint, s string"), lookup)
     assert joined.columns == ["k", "s", "v"]
     assert_rows(joined, [(*row, 10 if row == (1, "a") else None) for row in rows])
 
@@ -66,7 +67,9 @@ def test_blocks_are_joined_by_key_and_checked_for_coverage(spark):
             require_same_rows({"left": left, "broken": broken}, ["id"])
 
 
-@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512", 512), ("2b", 2), ("10MB", 10 << 20)])
+@pytest.mark.parametrize(
+    ("text", "size"), [("-1", -1), ("512", 512), ("2b", 2), ("10MB", 10 << 20)]
+)
 def test_the_broadcast_limit_is_read_in_any_unit(spark, text, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert broadcast_limit(spark) == size

@@ -37,7 +37,8 @@ def test_the_estimated_area_holds_for_crowded_and_tied_scores(spark):
     scores = (
         spark.range(0, 200_000, 1, 8)
         .selectExpr("rand(1) AS plain", "rand(2) AS luck")
-        .selectExpr("int(luck < plain) y", "plain", "0.5 + plain / 1e9 crowded", "round(plain) tied")
+        .selectExpr("plain", "int(luck < plain) AS y")
+        .selectExpr("*", "0.5 + plain / 1e9 AS crowded", "round(plain) AS tied")
     )
     learners = ["plain", "crowded", "tied"]
     _assert_close_areas(
@@ -58,7 +59,8 @@ def data_dir(request):
 
 def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
     per_column = """
-        SELECT coalesce(source_log, 'all'), '$', count(*), count(DISTINCT coalesce($::VARCHAR, '-1'))
+        SELECT coalesce(source_log, 'all'), '$', count(*),
+               count(DISTINCT coalesce($::VARCHAR, '-1'))
         FROM logs GROUP BY ROLLUP (source_log)"""
     sql = WITH_ALL_LOGS + each(per_column, ["instance_id", *profiles.ATTRIBUTES], " UNION ALL ")
     estimates = sorted(tuples(profiles.approx_cardinality_profile(spark, data_dir)))
@@ -68,7 +70,8 @@ def test_estimated_cardinalities_are_within_five_percent(spark, data_dir):
 
 def test_estimated_reach_is_within_ten_percent(spark, data_dir):
     counts = each("count(DISTINCT $)", profiles.REACH_COLUMNS)
-    _, exact = run_sql(data_dir, f"{WITH_ALL_LOGS} SELECT adid, count(*), {counts} FROM base GROUP BY 1")
+    sql = f"{WITH_ALL_LOGS} SELECT adid, count(*), {counts} FROM base GROUP BY adid"
+    _, exact = run_sql(data_dir, sql)
     estimates = sorted(tuples(profiles.approx_exposure(spark, data_dir)))
     for got, wanted in zip(estimates, sorted(exact), strict=True):
         assert got[:2] == wanted[:2] and got == pytest.approx(wanted, rel=0.1)
@@ -78,7 +81,7 @@ def test_estimated_medians_have_about_half_the_rows_on_each_side(spark, data_dir
     sql = "SELECT adid, list(time) FROM impressions WHERE adid IS NOT NULL GROUP BY adid"
     times = dict(run_sql(data_dir, sql)[1])
     estimates = tuples(profiles.approx_group_median(spark, data_dir))
-    assert {ad: count for ad, count, _ in estimates} == {ad: len(all_) for ad, all_ in times.items()}
+    assert {ad: count for ad, count, _ in estimates} == {ad: len(times[ad]) for ad in times}
     for ad, count, middle in estimates:
         sides = sum(time < middle for time in times[ad]), sum(time > middle for time in times[ad])
         assert max(sides) <= math.ceil(0.51 * count)
@@ -88,3 +91,8 @@ def test_the_estimated_median_of_a_large_group(spark):
     rows = spark.range(0, 500_000, 1, 16).selectExpr("1 AS k", "id * 7919 % 500000 AS x")
     [(_, count, middle)] = tuples(profiling.estimate_medians(rows, ["k"], "x"))
     assert count == 500_000 and abs(middle - 250_000) <= 1000
+
+
+def test_only_constant_columns_are_dropped(spark, awkward_dir):
+    kept = profiles.drop_constant_columns(spark, awkward_dir).columns
+    assert set(profiles.ATTRIBUTES) - set(kept) == {"creative_is_js", "creative_is_voicead"}

@@ -40,7 +40,8 @@ def test_folding_keeps_frequent_features_apart_and_drops_none(spark):
 
 
 @pytest.mark.parametrize(
-    ("losses", "stop"), [([3, 2, 1], None), ([3, 2, 2, 2, 0], 4), ([1, 2, 0, 2], None), ([1, 2, 3], 3)]
+    ("losses", "stop"),
+    [([3, 2, 1], None), ([3, 2, 2, 2, 0], 4), ([1, 2, 0, 2], None), ([1, 2, 3], 3)],
 )
 def test_patience_counts_from_the_earliest_lowest_loss(losses, stop):
     assert stalled_after(losses, patience=2) == stop
@@ -48,7 +49,8 @@ def test_patience_counts_from_the_earliest_lowest_loss(losses, stop):
 
 def test_boosting_stops_early_and_keeps_the_best_trees(noisy, out):
     train, valid = noisy.where("id < 400"), noisy.where("id >= 400")
-    curve = Boosting(depth=2, rate=0.3, round_limit=500, patience=3).learning_curve(train, "y", valid)
+    learner = Boosting(depth=2, rate=0.3, round_limit=500, patience=3)
+    curve = learner.learning_curve(train, "y", valid)
     best = curve.valid_losses.index(min(curve.valid_losses)) + 1
     assert 1 < best == curve.model.tree_count
     assert len(curve.train_losses) == len(curve.valid_losses) == best + 3

@@ -13,11 +13,13 @@ SCHEMA = "grp string, value int, weight int"
 def _rows() -> list[tuple]:
     dice = random.Random(3)
     values = dice.sample(range(-5000, 5000), 900)
-    return [(dice.choice("aaaaaabcd"), value, dice.randrange(4)) for value in values] + [("e", 9999, 1)]
+    rows = [(dice.choice("aaaaaabcd"), value, dice.randrange(4)) for value in values]
+    return [*rows, ("e", 9999, 1)]
 
 
 def test_positions_run_across_partitions(spark, either_size):
-    numbered, total = number_rows(spark.createDataFrame(_rows(), SCHEMA), [F.desc("value")], "place")
+    table = spark.createDataFrame(_rows(), SCHEMA)
+    numbered, total = number_rows(table, [F.desc("value")], "place")
     ordered = sorted(_rows(), key=lambda row: -row[1])
     assert total == len(ordered)
     assert_rows(numbered, [(*row, place) for place, row in enumerate(ordered)])
@@ -25,7 +27,8 @@ def test_positions_run_across_partitions(spark, either_size):
 
 def test_positions_start_again_in_each_group(spark, either_size):
     rows = _rows()
-    numbered = number_rows(spark.createDataFrame(rows, SCHEMA), ["value"], "place", within="grp").rows
+    table = spark.createDataFrame(rows, SCHEMA)
+    numbered = number_rows(table, ["value"], "place", within="grp").rows
     assert_rows(numbered, [(*row, sum(r[0] == row[0] and r < row for r in rows)) for row in rows])
 
 

@@ -39,7 +39,8 @@ def test_splits_depend_on_the_seed_and_on_nothing_else(spark):
 
 
 def test_rows_of_one_id_share_a_fold_even_if_their_labels_differ(spark):
-    rows = spark.createDataFrame([(n, y) for n in range(20) for y in (0, 1, 1, -1)], "id int, y int")
+    pairs = [(key, label) for key in range(20) for label in (0, 1, 1, -1)]
+    rows = spark.createDataFrame(pairs, "id int, y int")
     dealt = tuples(attach_folds(rows, "id", "y", 4, {"fold": 9}))
     assert len(dealt) == 80
     assert all((fold is None) == (label == -1) for _, label, fold in dealt)

@@ -71,7 +71,8 @@ def test_fold_jobs(spark, medium_dir, folders, query):
     assert_predictive(labelled.click, labelled.predicted_score)
 
     report = _assert_delivered(scores, folders[-1])
-    losses = [mean_log_loss(part.click, part.predicted_score) for _, part in labelled.groupby("fold")]
+    parts = [part for _, part in labelled.groupby("fold")]
+    losses = [mean_log_loss(part.click, part.predicted_score) for part in parts]
     assert report["log_loss"] == pytest.approx(dict(zip("01234", losses, strict=True)))
     assert report["mean_log_loss"] == pytest.approx(np.mean(losses))
 
@@ -197,7 +198,9 @@ def test_raw_lines_are_scored_end_to_end(spark, medium_dir, folders):
     _assert_delivered(scores, folders[-1])
 
 
-def test_the_raw_log_job_resumes_from_its_saved_stages(spark, awkward_dir, out, stop_before, monkeypatch):
+def test_the_raw_log_job_resumes_from_its_saved_stages(
+    spark, awkward_dir, out, stop_before, monkeypatch
+):
     def run():
         lines = read_table(spark, awkward_dir, "log_lines")
         return scoring.raw_log_job(lines, out, TINY_TREES, Folding(8, 4), folds=2)

@@ -67,21 +67,22 @@ def test_a_rows_own_item_is_left_out_of_its_list(spark):
 @pytest.mark.parametrize("keep_all_up_to", [8, 100])
 def test_items_are_selected_as_if_every_list_had_been_built(spark, keep_all_up_to):
     dice = random.Random(11)
-    rows = [
-        (dice.choice([None, 0, 0, 0, *range(12)]), dice.choice([None, *range(25)]), dice.choice([0, 1, -1]))
-        for _ in range(200)
-    ]
+    choices = ([None, 0, 0, 0, *range(12)], [None, *range(25)], [0, 1, -1])
+    rows = [tuple(map(dice.choice, choices)) for _ in range(200)]
     lists = [
         {item for group, item, _ in rows if group == own_group and group is not None} - {own, None}
         for own_group, own, _ in rows
     ]
-    seen = {y: Counter(i for row, items in zip(rows, lists) if row[2] == y for i in items) for y in (0, 1, -1)}
+    seen = {label: Counter() for label in (0, 1, -1)}
+    for row, items in zip(rows, lists):
+        seen[row[2]].update(items)
     labels = Counter(row[2] for row in rows)
     share = labels[1] / (labels[0] + labels[1])
 
     def rank(item):
         total = seen[0][item] + seen[1][item]
-        return round((seen[1][item] - total * share) ** 2 / (total * share * (1 - share)), 6), str(item)
+        chi2 = (seen[1][item] - total * share) ** 2 / (total * share * (1 - share))
+        return round(chi2, 6), str(item)
 
     wanted = [item for item, count in (seen[0] + seen[1] + seen[-1]).items() if count >= 70]
     assert 8 < len(wanted) < 25
@@ -89,6 +90,8 @@ def test_items_are_selected_as_if_every_list_had_been_built(spark, keep_all_up_t
         wanted = sorted(wanted, key=rank)[-5:]
 
     table = spark.createDataFrame(rows, "g int, item int, y int")
-    described, kept = attach_selected_items(table, "g", "item", "y", "others", 70, keep_all_up_to, 5)
+    described, kept = attach_selected_items(
+        table, "g", "item", "y", "others", min_rows=70, keep_all_up_to=keep_all_up_to, keep_best=5
+    )
     assert kept == sorted(wanted)
     assert_rows(described, [(*row, sorted(items & set(wanted))) for row, items in zip(rows, lists)])

@@ -15,8 +15,10 @@ from tests.support import assert_rows, tuples
 
 KINDS = ("count", "nunique", "sum", "mean", "median", "min", "max", "var", "std")
 ALL = [Statistic(kind, "x") for kind in KINDS]
-ROWS = [("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", 6.0), ("a", float("nan")), ("b", 5.0), ("c", None),
-        (None, 9.0)]
+ROWS = [
+    ("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", 6.0), ("a", float("nan")),
+    ("b", 5.0), ("c", None), (None, 9.0),
+]
 EXPECTED = {
     "a": (4, 3, 12.0, 3.0, 2.5, 1.0, 6.0, 6.0, 6**0.5),
     "b": (1, 1, 5.0, 5.0, 5.0, 5.0, 5.0, None, None),
@@ -25,7 +27,8 @@ EXPECTED = {
 
 
 def test_rows_get_their_own_groups_statistics(spark, either_size):
-    enriched = attach_group_statistics(spark.createDataFrame(ROWS, "k string, x double"), ["k"], *ALL)
+    rows = spark.createDataFrame(ROWS, "k string, x double")
+    enriched = attach_group_statistics(rows, ["k"], *ALL)
     assert_rows(enriched.drop("x"), [(key, *EXPECTED.get(key, [None] * 9)) for key, _ in ROWS])
 
 
