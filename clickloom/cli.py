@@ -21,6 +21,7 @@ from clickloom.plans.serving import SERVING_TREES, Enricher, Scorer
 from clickloom.schema import IMPRESSION_SCHEMA
 from clickloom.session import get_session
 from clickloom.sources.folders import Folder
+from clickloom.sources.tables import stream_log
 from clickloom.streaming import jobs
 
 Command = Callable[[SparkSession, Namespace, Folder], object]
@@ -208,9 +209,13 @@ def _folds(default: int) -> ArgumentParser:
 
 
 def _stages(default: Sequence[str]) -> ArgumentParser:
-    described = f"feature stages (default: {' '.join(default)})"
     return _option(
-        "--stages", nargs="+", choices=features.ALL_STAGES, default=default, help=described
+        "--stages",
+        nargs="+",
+        metavar="STAGE",
+        choices=features.ALL_STAGES,
+        default=default,
+        help=f"any of %(choices)s (default: {' '.join(default)})",
     )
 
 
@@ -242,4 +247,4 @@ def _logs(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.readStream.schema(IMPRESSION_SCHEMA).parquet(args.arrivals)
+    return stream_log(spark, args.arrivals)

@@ -35,6 +35,7 @@ def frequent_tokens(
     totals = label_counts("_label") if label else []
     # With repeats, a row lists its distinct tokens to be counted, then all of them to be totalled.
     listed = "concat(_once, _all)" if repeats else "_once"
+    # An inner explode would make Spark add a filter that tokenises every text a second time.
     found = bags.withColumn("_distinct", F.size("_once")).selectExpr(
         "*", f"posexplode_outer({listed}) AS (_place, {TOKEN})"
     )

@@ -89,5 +89,11 @@ def save_split(folder: Folder, name: str, rows: DataFrame) -> Split:
     """
     row_set = F.when(is_labelled(LABEL), "train").otherwise("score")
     marked = rows.withColumns({LABEL: filled_label(LABEL), ROW_SET: row_set})
-    saved = folder.table(name, lambda: marked, partition_by=ROW_SET)
+    folder.save(name, lambda: marked, partition_by=ROW_SET)
+    return load_split(folder, name)
+
+
+def load_split(folder: Folder, name: str) -> Split:
+    """The two tables that ``save_split`` wrote."""
+    saved = folder.read(name)
     return Split(saved.where(f"{ROW_SET} = 'train'"), saved.where(f"{ROW_SET} = 'score'"))

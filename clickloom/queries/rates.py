@@ -21,14 +21,14 @@ from clickloom.sources.tables import LABELLED_LOGS, read_logs
 
 
 def _rate_sql(days: str) -> str:
-    return f"""coalesce(
-        avg(nullif(click, -1)) OVER (PARTITION BY $ ORDER BY day RANGE BETWEEN {days}), 0)"""
+    return f"""(SELECT coalesce(avg(past.click), 0) FROM base AS past
+                WHERE past.$ = base.$ AND past.click >= 0 AND past.day {days})"""
 
 
-_PREVIOUS_SQL = _rate_sql("1 PRECEDING AND 1 PRECEDING")
-EARLIER_RATE_SQL = _rate_sql("UNBOUNDED PRECEDING AND 1 PRECEDING")
+_PREVIOUS_SQL = _rate_sql("= base.day - 1")
+EARLIER_RATE_SQL = _rate_sql("< base.day")
 _EXPANDING_SQL = f"""
-    CASE WHEN day = min(day) OVER () THEN {_rate_sql("CURRENT ROW AND CURRENT ROW")}
+    CASE WHEN day = min(day) OVER () THEN {_rate_sql("= base.day")}
          ELSE {EARLIER_RATE_SQL} END AS $_rate"""
 
 

@@ -12,6 +12,7 @@ from clickloom.operators import tokens
 from clickloom.operators.categories import CATEGORY, COLUMN, group_categories
 from clickloom.operators.cleaning import fill_missing
 from clickloom.operators.cooccurrence import attach_other_items, attach_selected_items
+from clickloom.operators.ordering import Numbered
 from clickloom.operators.sampling import ROW_SET
 from clickloom.operators.selection import CHI2, attach_chi2, click_share, keep_percent, keep_top
 from clickloom.operators.sparse import (
@@ -106,7 +107,7 @@ ONE_HOT_SPARSE_SQL = f"""{_with_indicators(_cells_sql(ONE_HOT_COLUMNS, _SORTED_P
     GROUP BY row_no, instance_id"""
 
 
-def _tag_vocabulary(rows: DataFrame) -> tokens.Numbered:
+def _tag_vocabulary(rows: DataFrame) -> Numbered:
     return tokens.build_vocabulary(tokens.frequent_tokens(rows, TAGS, MIN_TAG_ROWS))
 
 

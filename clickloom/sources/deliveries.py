@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.sources.folders import Folder
 
 VERSION = "_version"
+KEYS_FILE = "_keys.json"
 COMMIT_NAME = re.compile(r"(?P<version>\d{9})-(?P<kind>changes|whole)-(?P<delivery>.*)")
 
 
@@ -25,7 +26,8 @@ class DeliveryTable:
 
     Without ``keys``, deliveries append. With ``keys``, they upsert: a delivery holds only the
     rows it changes and the newest version of a key wins. After ``compact_after`` such
-    deliveries the next one saves the whole table, which keeps reads short.
+    deliveries the next one saves the whole table, which keeps reads short. The table remembers
+    its keys, so a reader need not give them.
     """
 
     folder: Folder
@@ -54,21 +56,25 @@ class DeliveryTable:
         commits, delivery = self._commits(), quote(delivery, safe="")
         if any(commit["delivery"] == delivery for commit in commits):
             return False
+        keys = self.folder.json(KEYS_FILE, lambda: list(self.keys))
+        if keys != list(self.keys):
+            raise ValueError(f"{self.folder.path} holds a table with the keys {keys}")
         live = _live(commits)
         version = int(commits[-1]["version"]) + 1 if commits else 0
         rows, kind = changes(live).withColumn(VERSION, F.lit(version)), "changes"
-        if self.keys and len(live) >= self.compact_after:
-            rows, kind = self._newest(self.folder.read(*live).unionByName(rows)), "whole"
+        if keys and len(live) >= self.compact_after:
+            rows, kind = _newest(self.folder.read(*live).unionByName(rows), keys), "whole"
         self.folder.save(f"{version:09d}-{kind}-{delivery}", lambda: rows)
         return True
 
     def _read(self, live: list[str]) -> DataFrame:
-        rows = self.folder.read(*live)
-        return (self._newest(rows) if self.keys and len(live) > 1 else rows).drop(VERSION)
+        rows, keys = self.folder.read(*live), self.folder.read_json(KEYS_FILE)
+        return (_newest(rows, keys) if keys and len(live) > 1 else rows).drop(VERSION)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(VERSION)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _live(commits: Sequence[re.Match]) -> list[str]:

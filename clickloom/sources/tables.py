@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clickloom.schema import FOLD_SCORE_SCHEMA, HOLDOUT_SCORE_SCHEMA, IMPRESSION_SCHEMA, LINE_SCHEMA
 
@@ -18,6 +19,8 @@ SCHEMAS = {
     "past_fold_scores": FOLD_SCORE_SCHEMA,
 }
 
+FILES_PER_BATCH = 5000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. Columns match by name, and absent ones are null."""
@@ -31,7 +34,21 @@ def read_logs(
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def stream_log(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet impression files that arrive under ``path``, as a stream."""
+    return limited_stream(spark).schema(IMPRESSION_SCHEMA).parquet(path)
+
+
+def limited_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works through a backlog in batches, so that a stop loses little work."""
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    path = f"{data_dir}/{{{name}}}.parquet"
+    if name in ALL_LOGS:
+        return stream_log(spark, path)
+    # A delivered file's lines may lie in several Parquet files, which one batch must then hold.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)

@@ -23,6 +23,7 @@ from clickloom.schema import LABEL
 from clickloom.sources.deliveries import DeliveryTable
 from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import pin
+from clickloom.sources.tables import limited_stream
 from clickloom.sources.tsv import number_lines, read_text
 from clickloom.streaming.runner import LiveTable, append_stream, feed_table, upsert_stream
 
@@ -36,7 +37,7 @@ def ingest_line_stream(lines: DataFrame, folder: Folder, every: str | None = Non
 
 def ingest_file_stream(path: str, folder: Folder, every: str | None = None) -> LiveTable:
     """Like ``ingest_line_stream``, for tab-separated files as they appear under ``path``."""
-    text = read_text(folder.spark.readStream, path)
+    text = read_text(limited_stream(folder.spark), path)
     return _ingest(text, lambda batch: pin(number_lines(batch)), folder, every)
 
 

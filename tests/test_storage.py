@@ -63,9 +63,11 @@ def test_the_newest_version_of_a_key_wins_across_compactions(spark, out):
         rows = spark.createDataFrame([(key, step) for key in keys], "k int, v int")
         assert table.append(f"logs/day-{step} *", lambda: rows)
         expected |= dict.fromkeys(keys, step)
-        assert_rows(table.read(), list(expected.items()))
+        assert_rows(DeliveryTable(out).read(), list(expected.items()))
     assert sum("-whole-" in entry for entry in out.entries()) == 2
     assert not table.append("logs/day-0 *", lambda: pytest.fail("stored twice"))
+    with pytest.raises(ValueError, match="keys"):
+        DeliveryTable(out, keys=["v"]).append("another", lambda: rows)
 
 
 def test_counts_depend_on_neither_the_order_nor_repeats_of_deliveries(spark, awkward_dir, out):
