@@ -22,7 +22,7 @@ from clickloom.session import map_concurrently, shuffle_partitions
 
 # Trees make one pass per level, and below this many rows a task is mostly overhead.
 ROWS_PER_TASK = 20_000
-FITS_AT_ONCE = 10
+MOST_FITS_AT_ONCE = 10
 
 
 @contextmanager
@@ -34,7 +34,7 @@ def cached_for_training(
     Models that train side by side each need fewer tasks. Rows are ordered by their unique
     ``key`` within each partition, so that seeded row sampling repeats when a task is retried.
     """
-    wanted = math.ceil(row_count / (ROWS_PER_TASK * min(fits, FITS_AT_ONCE)))
+    wanted = math.ceil(row_count / (ROWS_PER_TASK * min(fits, MOST_FITS_AT_ONCE)))
     tasks = max(1, min(wanted, shuffle_partitions(vectors.sparkSession)))
     cached = vectors.repartition(tasks, key).sortWithinPartitions(key).persist()
     try:
@@ -43,6 +43,15 @@ def cached_for_training(
         cached.unpersist()
 
 
+def fits_at_once(vectors: DataFrame) -> int:
+    """How many distributed fits it takes to keep the cores busy between their passes.
+
+    Each fit caches its own binned copy of the rows, so a large matrix gets one at a time.
+    """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(2 * cores / max(vectors.rdd.getNumPartitions(), 1)), MOST_FITS_AT_ONCE)
+
+
 def holdout_sets(vectors: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The 'train' and 'valid' rows, by ``row_set``; the second is None if there are none."""
     present = _values(vectors, ROW_SET)
@@ -61,10 +70,7 @@ def fit_holdout(vectors: DataFrame, label: str, learner: Learner) -> Model:
 def fit_folds(
     vectors: DataFrame, label: str, learners: Mapping[str, Learner], folds: int, fold: str = FOLD
 ) -> dict[str, list[Model]]:
-    """Per learner, a model for each fold that trains outside it and stops by it.
-
-    Each fit is distributed, and several run at once to keep the cluster busy between passes.
-    """
+    """Per learner, a model for each fold that trains outside it and stops by it."""
     filled = _values(vectors, fold) - {None}
     if len(filled) < 2:
         raise ValueError("There are too few labelled rows to fill two folds")
@@ -75,7 +81,7 @@ def fit_folds(
         return learner.fit(vectors.where(f"{identifier(fold)} != {held_out}"), label, valid)
 
     tasks = product(learners.values(), range(folds))
-    models = map_concurrently(vectors.sparkSession, fit, tasks, FITS_AT_ONCE)
+    models = map_concurrently(vectors.sparkSession, fit, tasks, fits_at_once(vectors))
     return {name: models[at * folds : (at + 1) * folds] for at, name in enumerate(learners)}
 
 

@@ -27,8 +27,8 @@ FEATURES = "features"
 class Folding:
     """How many positions a sparse block may take. Blocks that fit are not folded at all."""
 
-    own_positions: int = 2048
-    shared_positions: int = 256
+    own_positions: int = 1024
+    shared_positions: int = 128
 
     def __post_init__(self) -> None:
         if min(self.own_positions, self.shared_positions) < 1:

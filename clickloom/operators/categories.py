@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from clickloom.functions.quoting import identifier, text_literal
 from clickloom.operators.lookups import Lookup, attach, combine_blocks, row_bytes
@@ -75,14 +76,19 @@ def attach_categories(
 
     if total * (len(singly) - 1) > RESCAN_LIMIT and not table.inputFiles():
         table = pin_as_table(_only(table, singly), partition_by=COLUMN)
-    kinds, lookups = dict(rows.dtypes), []
+    lookups = []
     for column in singly:
+        key, kind = column, rows.schema[column].dataType
+        # Integers join fastest as they are, but other types may not survive a cast from text.
+        if not isinstance(kind, (IntegralType, StringType)):
+            key, kind = f"_text_{column}", StringType()
+            enriched = enriched.withColumn(key, F.expr(f"string({identifier(column)})"))
         entries = _only(table, [column]).selectExpr(
-            f"try_cast({CATEGORY} AS {kinds[column]}) AS {identifier(column)}",
+            f"try_cast({CATEGORY} AS {kind.simpleString()}) AS {identifier(key)}",
             *map(identifier, also_on),
             *[f"{old} AS {new}" for old, new in _renames(outputs, column)],
         )
-        lookups.append(Lookup(entries, [column, *also_on], sizes[column]))
+        lookups.append(Lookup(entries, [key, *also_on], sizes[column]))
     return attach(enriched, *lookups).selectExpr(*map(identifier, rows.columns), *added)
 
 

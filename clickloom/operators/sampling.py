@@ -54,9 +54,12 @@ def stratified_folds(
         .selectExpr("*", f"2 * _deal + int({identifier(label)}) AS _deck")
     )
     dealt = number_rows(decks, [_shuffled(F.col("_seed"), key), key], "_card", within="_deck").rows
+    fold = f"int(_card % {folds})"
+    if len(seeds) == 1:
+        return dealt.select(key, label, F.expr(fold).alias(*seeds))
     return dealt.groupBy(key, label).agg(
         *[
-            F.expr(f"max(IF(_deal = {deal}, int(_card % {folds}), NULL)) AS {identifier(name)}")
+            F.expr(f"max(IF(_deal = {deal}, {fold}, NULL)) AS {identifier(name)}")
             for deal, name in enumerate(seeds)
         ]
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.labels import label_counts
+from clickloom.functions.labels import known_label
 from clickloom.operators.ordering import number_rows
 
 CHI2 = "chi2"
@@ -20,21 +20,20 @@ CHI2 = "chi2"
 SCORE_DECIMALS = 6
 
 
-def click_share(rows: DataFrame, label: str) -> float:
-    """The share of clicks among the labelled rows; 0 if there are none."""
-    [(labelled, clicks)] = rows.agg(*label_counts(label)).collect()
-    return clicks / labelled if labelled else 0.0
+def click_share(rows: DataFrame, label: str) -> Column:
+    """The share of clicks among the labelled rows, as a scalar subquery."""
+    return rows.agg(F.avg(known_label(label))).scalar()
 
 
-def attach_chi2(candidates: DataFrame, share: float) -> DataFrame:
+def attach_chi2(candidates: DataFrame, share: Column | float) -> DataFrame:
     """Add ``chi2``: how far a feature's clicks are from what the overall click ``share`` predicts.
 
     It is null for a feature without labelled rows, or if only one class occurs. This tests a
     feature's counts; MLlib's selector tests a contingency table and ranks features differently.
     """
-    expected = f"labelled_rows * {share!r}D"
-    score = f"try_divide(pow(clicks - {expected}, 2), {expected} * (1 - {share!r}D))"
-    return candidates.selectExpr("*", f"{score} AS {CHI2}")
+    expected = "labelled_rows * _share"
+    score = F.expr(f"try_divide(pow(clicks - {expected}, 2), {expected} * (1 - _share))")
+    return candidates.withColumn("_share", F.lit(share)).withColumn(CHI2, score).drop("_share")
 
 
 def best_first() -> Column:

@@ -73,3 +73,13 @@ def test_blocks_are_joined_by_key_and_checked_for_coverage(spark):
 def test_the_broadcast_limit_is_read_in_any_unit(spark, text, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert broadcast_limit(spark) == size
+
+
+def test_values_that_do_not_survive_a_cast_to_text_match_once(spark, either_size):
+    # Both zeros are equal as numbers, and the clocks of the session's zone show this hour twice.
+    rows = spark.range(2).selectExpr(
+        "IF(id = 0, 0D, double('-0.0')) AS category",
+        "timestamp_seconds(1743859800 + 3600 * id) AS shown",
+    )
+    counted = attach_frequencies(rows, rows.columns).drop(*rows.columns)
+    assert counted.count() == counted.dropna().count() == 2
