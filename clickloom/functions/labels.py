@@ -15,8 +15,8 @@ SMALLEST_PROBABILITY = 1e-15
 
 
 def is_labelled(label: str) -> Column:
-    """True or false, never null."""
-    return F.expr(f"coalesce({identifier(label)} IN (0, 1), false)")
+    """True or false, never null, and in a form that can be pushed down to a scan."""
+    return F.expr(f"{identifier(label)} IS NOT NULL AND {identifier(label)} IN (0, 1)")
 
 
 def known_label(label: str) -> Column:

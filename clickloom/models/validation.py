@@ -1,4 +1,4 @@
-"""Holdout and cross-validated scoring: every labelled row gets a score it can be judged by.
+"""Holdout and cross-validated scoring: models are measured on rows they did not train on.
 
 The rows that pick a model's best round are also the ones its loss is measured on, so that loss
 is slightly optimistic.

@@ -27,6 +27,7 @@ from clickloom.models.validation import (
     cached_for_training,
     fit_folds,
     fit_holdout,
+    fits_at_once,
     member_columns,
 )
 from clickloom.models.vectors import FEATURES, FeatureSet, Folding
@@ -54,10 +55,12 @@ Assignment = Callable[[DataFrame], DataFrame]
 
 
 def by_holdout(seed: int = SPLIT_SEED) -> Assignment:
+    """Assign rows to 'train', 'valid' or 'score'."""
     return lambda rows: attach_holdout(rows, ID, LABEL, seed)
 
 
 def by_folds(folds: int, seeds: Mapping[str, int]) -> Assignment:
+    """Assign labelled rows to folds, in one column per name and seed."""
     return lambda rows: attach_folds(rows, ID, LABEL, folds, seeds)
 
 
@@ -127,11 +130,15 @@ def multi_seed_job(
     def score_seed(vectors: DataFrame, fold: str) -> None:
         dealt = vectors.withColumnRenamed(fold, FOLD).drop(*pending)
         scores = _fold_scores(dealt, learner, folds).drop(*member_columns(folds))
-        runs[pending[fold]].save(SCORES, lambda: scores)
+        run = runs[pending[fold]]
+        run.save(SCORES, lambda: scores)
+        deliver(run, held_out_by=FOLD)
 
     if pending:
         with training_vectors(features, folding, by_folds(folds, pending), folds) as vectors:
-            map_concurrently(out.spark, lambda fold: score_seed(vectors, fold), pending, at_once=2)
+            # With cores to spare, one seed trains while another is being scored and written.
+            at_once = min(2, fits_at_once(vectors))
+            map_concurrently(out.spark, lambda fold: score_seed(vectors, fold), pending, at_once)
 
     tables = map_concurrently(out.spark, lambda run: deliver(run, held_out_by=FOLD), runs.values())
     names = [f"{SCORE}_{seed}" for seed in runs]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickloom.sources.folders import Folder
 from tests import made_up
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -73,6 +73,20 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def pinned_plans(spark, monkeypatch) -> list[str]:
+    """The plans of the results that get checkpointed, which a query's final plan does not show."""
+    frame = type(spark.range(0))
+    plans, checkpoint = [], frame.checkpoint
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", record)
+    return plans
+
+
 @pytest.fixture
 def stop_before():
     """Stop a job at its worst moment: an entry's draft is written, but not yet published."""

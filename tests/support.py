@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from clickloom.sources.tables import SCHEMAS
 
+WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+
 
 def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))

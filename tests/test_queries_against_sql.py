@@ -5,11 +5,12 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 
 import pytest
 
 import clickloom.queries
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import WINDOW_IN_ONE_TASK, assert_matches_sql, physical_plan
 
 
 def _queries_with_sql():
@@ -24,17 +25,20 @@ def _queries_with_sql():
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 
 
-def test_on_the_sample_tables(spark, small_dir, query, sql):
+def test_on_the_sample_tables(spark, small_dir, pinned_plans, query, sql):
     result = query(spark, small_dir)
     assert_matches_sql(result, small_dir, sql)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_step not in physical_plan(result)
+    for plan in (*pinned_plans, physical_plan(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert not re.search(WINDOW_IN_ONE_TASK, plan)
 
 
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, query, sql):
+def test_on_awkward_rows_without_broadcasts(
+    spark, awkward_dir, as_if_large, pinned_plans, query, sql
+):
     result = query(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, sql)
-    assert "Broadcast" not in physical_plan(result)
+    assert not any("Broadcast" in plan for plan in (*pinned_plans, physical_plan(result)))
 
 
 def test_on_empty_tables(spark, empty_dir, query, sql):

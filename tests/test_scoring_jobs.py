@@ -1,4 +1,4 @@
-"""The model queries, judged by their held-out accuracy and by the files they leave."""
+"""The model queries, checked by their held-out accuracy and by the files they leave."""
 
 from __future__ import annotations
 
