@@ -44,7 +44,8 @@ def build_features(spark: SparkSession, args: Namespace, out: Folder) -> None:
 
 def score(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with one model of deep trees per fold."""
-    scoring.fold_job(_features(spark, args), out, _learner(args), _folding(args), args.folds)
+    rows, learner = _features(spark, args), _learner(args)
+    scoring.fold_job(rows, out, learner, _folding(args), args.folds, keep_models=True)
 
 
 def score_holdout(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -54,8 +55,8 @@ def score_holdout(spark: SparkSession, args: Namespace, out: Folder) -> None:
 
 def score_seeds(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with fold models for several fold seeds, and average them."""
-    rows, learner = _features(spark, args), _learner(args)
-    scoring.multi_seed_job(rows, out, learner, _folding(args), args.folds, args.seeds)
+    rows, learner, folding = _features(spark, args), _learner(args), _folding(args)
+    scoring.multi_seed_job(rows, out, learner, folding, args.folds, args.seeds, keep_models=True)
 
 
 def score_leaves(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -66,14 +67,14 @@ def score_leaves(spark: SparkSession, args: Namespace, out: Folder) -> None:
 def score_stack(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with three learners and a second level that combines them."""
     learners = stacking.base_learners(args.round_limit, args.patience)
-    rows = _features(spark, args)
-    stacking.stacking_job(rows, out, learners, _learner(args), _folding(args), args.folds)
+    rows, meta_learner, folding = _features(spark, args), _learner(args), _folding(args)
+    stacking.stacking_job(rows, out, learners, meta_learner, folding, args.folds, keep_models=True)
 
 
 def run(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Run everything from tab-separated files to the score file."""
     lines = land_files(args.files, out / "landing")
-    scoring.raw_log_job(lines, out, _learner(args), _folding(args), args.folds)
+    scoring.raw_log_job(lines, out, _learner(args), _folding(args), args.folds, keep_models=True)
 
 
 def ablate(spark: SparkSession, args: Namespace, out: Folder) -> None:

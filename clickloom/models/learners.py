@@ -22,11 +22,17 @@ class Model(Protocol):
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's click probability as the column ``name``."""
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+
 
 class Learner(Protocol):
     def fit(self, train: DataFrame, label: str, valid: DataFrame | None = None) -> Model:
         """Learn from ``train``. ``valid`` may be used to decide when to stop."""
 
+    def load(self, path: str) -> Model:
+        """Read a saved model of this learner."""
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -109,6 +115,9 @@ class Boosting:
         trees, losses = self._grow_until_stalled(train, label, valid)
         return _best_model(train.sparkSession, trees, losses)
 
+    def load(self, path: str) -> BoostedModel:
+        return BoostedModel.load(path)
+
     def learning_curve(self, train: DataFrame, label: str, valid: DataFrame) -> LearningCurve:
         """Like ``fit``, but also measures both sets after every tree."""
         trees, losses = self._grow_until_stalled(train, label, valid)
@@ -157,6 +166,9 @@ class ForestModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         return self.trees.setPredictionCol(name).transform(rows)
 
+    def save(self, path: str) -> None:
+        self.trees.save(path)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -179,6 +191,9 @@ class Forest:
         )
         return ForestModel(forest.fit(train))
 
+    def load(self, path: str) -> ForestModel:
+        return ForestModel(RandomForestRegressionModel.load(path))
+
 
 # MLlib grows trees level by level, so depth 5 is the deepest that stays within 48 leaves.
 STANDARD_TREES = Boosting(depth=5)

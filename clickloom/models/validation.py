@@ -19,6 +19,7 @@ from clickloom.models.learners import Learner, Model
 from clickloom.operators.blending import mean_of
 from clickloom.operators.sampling import FOLD, ROW_SET
 from clickloom.session import map_concurrently, shuffle_partitions
+from clickloom.sources.folders import Folder
 
 # Trees make one pass per level, and below this many rows a task is mostly overhead.
 ROWS_PER_TASK = 20_000
@@ -68,20 +69,37 @@ def fit_holdout(vectors: DataFrame, label: str, learner: Learner) -> Model:
 
 
 def fit_folds(
-    vectors: DataFrame, label: str, learners: Mapping[str, Learner], folds: int, fold: str = FOLD
+    vectors: DataFrame,
+    label: str,
+    learners: Mapping[str, Learner],
+    folds: int,
+    saved_in: Folder | None = None,
+    fold: str = FOLD,
 ) -> dict[str, list[Model]]:
-    """Per learner, a model for each fold that trains outside it and stops by it."""
+    """Per learner, a model for each fold that trains outside it and stops by it.
+
+    With ``saved_in``, each model is saved there once fitted, and is not fitted again.
+    """
     filled = _values(vectors, fold) - {None}
     if len(filled) < 2:
         raise ValueError("There are too few labelled rows to fill two folds")
 
-    def fit(task: tuple[Learner, int]) -> Model:
-        learner, held_out = task
+    def fit(learner: Learner, held_out: int) -> Model:
         valid = vectors.where(f"{identifier(fold)} = {held_out}") if held_out in filled else None
         return learner.fit(vectors.where(f"{identifier(fold)} != {held_out}"), label, valid)
 
-    tasks = product(learners.values(), range(folds))
-    models = map_concurrently(vectors.sparkSession, fit, tasks, fits_at_once(vectors))
+    def fit_or_load(task: tuple[str, int]) -> Model:
+        name, held_out = task
+        learner = learners[name]
+        if saved_in is None:
+            return fit(learner, held_out)
+        saved = saved_in.publish(
+            f"{name}_fold_{held_out}", lambda draft: fit(learner, held_out).save(draft.path)
+        )
+        return learner.load(saved.path)
+
+    tasks = product(learners, range(folds))
+    models = map_concurrently(vectors.sparkSession, fit_or_load, tasks, fits_at_once(vectors))
     return {name: models[at * folds : (at + 1) * folds] for at, name in enumerate(learners)}
 
 

@@ -6,7 +6,8 @@ Each job leaves three things in its output folder:
 - ``submission``: CSV files of ``instance_id,predicted_score`` for the unlabelled rows;
 - ``report.json``: the held-out log losses and the mean score of the unlabelled rows.
 
-A job that is started again on the same folder carries on after what it had finished.
+A job that is started again on the same folder carries on after what it had finished. With
+``keep_models``, that includes each fold's model, which is then saved under ``models``.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ SCORE = "predicted_score"
 SCORES = "scores"
 SUBMISSION = "submission"
 REPORT = "report.json"
+MODELS = "models"
 
 # The fold seeds of the multi-seed job.
 FOLD_SEEDS = (1000, 2018, 3036, 4096, 5000, 6666, 7096, 8888)
@@ -98,12 +100,14 @@ def fold_job(
     folding: Folding = Folding(),
     folds: int = 5,
     seed: int = SPLIT_SEED,
+    keep_models: bool = False,
 ) -> DataFrame:
     """Fit a model per fold. Labelled rows get their out-of-fold score, the others the mean."""
     out.claim(features.rows, job="folds", learner=learner, folding=folding, folds=folds, seed=seed)
     if not out.has(SCORES):
         with training_vectors(features, folding, by_folds(folds, {FOLD: seed}), folds) as vectors:
-            out.save(SCORES, lambda: _fold_scores(vectors, learner, folds))
+            saved_in = out / MODELS if keep_models else None
+            out.save(SCORES, lambda: _fold_scores(vectors, learner, folds, saved_in))
     return deliver(out, held_out_by=FOLD)
 
 
@@ -114,6 +118,7 @@ def multi_seed_job(
     folding: Folding = Folding(),
     folds: int = 10,
     seeds: Sequence[int] = FOLD_SEEDS,
+    keep_models: bool = False,
 ) -> DataFrame:
     """Repeat ``fold_job`` on saved features with new folds per seed, and average the seeds.
 
@@ -128,10 +133,9 @@ def multi_seed_job(
     pending = {f"{FOLD}_{seed}": seed for seed, run in runs.items() if not run.has(SCORES)}
 
     def score_seed(vectors: DataFrame, fold: str) -> None:
-        dealt = vectors.withColumnRenamed(fold, FOLD).drop(*pending)
-        scores = _fold_scores(dealt, learner, folds).drop(*member_columns(folds))
-        run = runs[pending[fold]]
-        run.save(SCORES, lambda: scores)
+        run, dealt = runs[pending[fold]], vectors.withColumnRenamed(fold, FOLD).drop(*pending)
+        scores = _fold_scores(dealt, learner, folds, run / MODELS if keep_models else None)
+        run.save(SCORES, lambda: scores.drop(*member_columns(folds)))
         deliver(run, held_out_by=FOLD)
 
     if pending:
@@ -154,11 +158,13 @@ def raw_log_job(
     learner: Learner = DEEP_TREES,
     folding: Folding = Folding(),
     folds: int = 5,
+    keep_models: bool = False,
 ) -> DataFrame:
     """From a table of tab-separated lines to scores, by way of ``ingest`` and ``features``."""
     accepted = ingest_lines(lines, out / "ingest").accepted
     saved = build_features(append_logs({"ingested": accepted}), out / "features", MODEL_STAGES)
-    return fold_job(load_features(saved, carry=["line_id"]), out, learner, folding, folds)
+    features = load_features(saved, carry=["line_id"])
+    return fold_job(features, out, learner, folding, folds, keep_models=keep_models)
 
 
 def deliver(out: Folder, held_out_by: str | None = None, **details: object) -> DataFrame:
@@ -170,8 +176,10 @@ def deliver(out: Folder, held_out_by: str | None = None, **details: object) -> D
     return scores
 
 
-def _fold_scores(vectors: DataFrame, learner: Learner, folds: int) -> DataFrame:
-    models = fit_folds(vectors, LABEL, {SCORE: learner}, folds)[SCORE]
+def _fold_scores(
+    vectors: DataFrame, learner: Learner, folds: int, saved_in: Folder | None
+) -> DataFrame:
+    models = fit_folds(vectors, LABEL, {SCORE: learner}, folds, saved_in)[SCORE]
     return attach_fold_scores(vectors, models, SCORE).drop(FEATURES)
 
 

@@ -98,6 +98,20 @@ def test_no_row_is_scored_by_a_model_that_trained_on_it(spark):
     )
 
 
+def test_a_restart_fits_only_the_missing_fold_models(noisy, out, stop_before, monkeypatch):
+    rows = noisy.withColumn("fold", F.col("id") % 2)
+    learners = {"boosted": Boosting(depth=2, round_limit=3), "forest": Forest(2, tree_count=2)}
+    unsaved = fit_folds(rows, "y", learners, 2)
+    with stop_before("forest_fold_1"):
+        fit_folds(rows, "y", learners, 2, saved_in=out)
+    assert out.entries() == ["boosted_fold_0", "boosted_fold_1", "forest_fold_0"]
+
+    monkeypatch.setattr(Boosting, "fit", lambda *args: pytest.fail("fitted again"))
+    for name, models in fit_folds(rows, "y", learners, 2, saved_in=out).items():
+        resumed, direct = (attach_fold_scores(rows, each, "p") for each in (models, unsaved[name]))
+        assert_rows(resumed.select("id", "p"), direct.select("id", "p"))
+
+
 def test_training_without_labels_is_refused(spark):
     rows = spark.createDataFrame([(1, None, "score")], "id int, fold int, row_set string")
     with pytest.raises(ValueError, match="labelled"):
