@@ -77,7 +77,7 @@ class Folder:
         def write(draft: Folder) -> None:
             rows = build()
             rows.write.parquet(draft.path, partitionBy=partition_by)
-            (draft / SCHEMA_FILE)._write_text(rows.schema.json())
+            (draft / SCHEMA_FILE)._write(rows.schema.json().encode())
 
         self.publish(name, write)
 
@@ -98,9 +98,13 @@ class Folder:
         """Save ``rows`` as a folder of CSV files with headers, if it is not there yet."""
         self.publish(name, lambda draft: rows.write.csv(draft.path, header=True))
 
+    def file(self, name: str, content: bytes) -> Folder:
+        """Save the small file ``name``, if it is not there yet."""
+        return self.publish(name, lambda draft: draft._write(content))
+
     def json(self, name: str, build: Callable[[], Any]) -> Any:
         """The small JSON document ``name``, built and saved first if it is not there yet."""
-        self.publish(name, lambda draft: draft._write_text(json.dumps(build(), indent=2)))
+        self.publish(name, lambda draft: draft._write(json.dumps(build(), indent=2).encode()))
         return self.read_json(name)
 
     def read_json(self, name: str) -> Any:
@@ -127,9 +131,9 @@ class Folder:
                 f"{self.path} holds a run with other {', '.join(changed)}; choose a new folder"
             )
 
-    def _write_text(self, text: str) -> None:
+    def _write(self, content: bytes) -> None:
         stream = self._files.create(self._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
