@@ -1,0 +1,21 @@
+"""Joining decisions back to a corpus without moving its texts, where that is possible."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickloom.operators.lookups import Lookup
+from clickloom.session import broadcast_limit
+
+# Shuffling whole texts is so dear that it pays to broadcast more than Spark would by itself.
+MOST_BROADCAST_BYTES = 64 << 20
+
+
+def beside_corpus(stored: DataFrame) -> DataFrame:
+    """Measure a stored narrow table, and mark it for broadcast only if it is small enough.
+
+    A larger one is joined by shuffle, as is every table if the session forbids broadcasts.
+    """
+    allowed = broadcast_limit(stored.sparkSession)
+    fits = allowed >= 0 and Lookup.from_stored(stored, []).size <= max(allowed, MOST_BROADCAST_BYTES)
+    return stored.hint("broadcast" if fits else "merge")
