@@ -68,17 +68,18 @@ def row_bytes(schema: StructType) -> str:
     return " + ".join(parts)
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, limit: int | None = None) -> DataFrame:
     """Add the lookups' columns to ``rows``, keeping every row exactly once.
 
-    A row whose key is null or not in a lookup gets nulls from it.
+    A row whose key is null or not in a lookup gets nulls from it. ``limit`` replaces the session's
+    limit on the bytes of one broadcast.
     """
     names = [*rows.columns, *(name for lookup in lookups for name in lookup.outputs)]
     if len(set(names)) < len(names):
         clashes = sorted({name for name in names if names.count(name) > 1})
         raise ValueError(f"Lookup columns would clash with existing ones: {clashes}")
 
-    limit = broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession) if limit is None else limit
     large = [lookup for lookup in lookups if lookup.size > limit]
     if large:
         crowded = _crowded_buckets(rows, large)
