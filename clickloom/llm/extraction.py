@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import markup
-from clickloom.llm.tasks import Batches, annotate, map_batches, text_of, text_slices
+from clickloom.llm.frames import text_of
+from clickloom.llm.tasks import Batches, annotate, map_batches, text_slices
 
 INLINE_TAG = "#inline"
 

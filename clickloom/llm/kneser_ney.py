@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.tasks import count_keys, text_of
+from clickloom.llm.frames import text_of
+from clickloom.llm.tasks import count_keys
 from clickloom.llm.texts import Ragged, factorize, mix, ranges
 from clickloom.llm.vocabulary import Vocabulary, fit_vocabulary
 from clickloom.sources.scratch import pin_as_table

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.tasks import Batches, annotate, column, count_keys, map_batches, text_of
+from clickloom.llm.frames import column, text_of
+from clickloom.llm.tasks import Batches, annotate, count_keys, map_batches
 from clickloom.llm.texts import Ragged, byte_grams, factorize, mix, text_bytes
 from clickloom.sources.scratch import pin_as_table
 

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.joins import beside_corpus
+from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, text_of
 from clickloom.llm.kneser_ney import KneserNeyModel, Shard
-from clickloom.llm.tasks import annotate, column, text_of, unused_name
+from clickloom.llm.tasks import annotate
 from clickloom.llm.texts import GOLDEN, Ragged, byte_set, factorize, ranges, shingles, split_words
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
@@ -42,7 +42,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    lower_reach: float = 4.0
+    lower_reach: float = 3.5
     upper_reach: float = 4.0
     min_range_bits: float = 0.25
     min_band_documents: int = 20
@@ -112,10 +112,9 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged. Ids may be null or repeated."""
     verdicts = judge_quality(documents, model, rules, doc_id, text, language)
-    name = unused_name(documents, "rejected")
-    rejected = pin_as_table(verdicts.where("NOT kept").select("fingerprint").distinct().toDF(name))
-    matches = _fingerprint(doc_id, text, language) == F.col(name)
-    return documents.join(beside_corpus(rejected), matches, "left_anti")
+    rejected = pin_as_table(verdicts.where("NOT kept").select("fingerprint", "kept").distinct())
+    rows = set_aside(documents, _fingerprint(doc_id, text, language).alias("fingerprint"))
+    return restore(attach_to_corpus(rows, rejected, "fingerprint").where("kept IS NULL"))
 
 
 def text_statistics(texts: pa.Array) -> Sequence:

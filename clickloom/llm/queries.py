@@ -6,13 +6,26 @@ html) and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.extraction import extract_main_text, fit_token_weights
 from clickloom.llm.kneser_ney import fit_kneser_ney
 from clickloom.llm.language import fit_language_filters, identify_languages
+from clickloom.llm.near_duplicates import near_duplicate_classes
+from clickloom.llm.pivot_index import link_embeddings
+from clickloom.llm.pseudo_likelihood import fit_masked_model, score_texts
 from clickloom.llm.quality import judge_quality
+from clickloom.llm.url_filter import ALLOW, BLOCK, declared_links, judge_urls
+
+# The host, path and verdict of each rule that ``url_verdicts`` applies.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -40,3 +53,26 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, its perplexity within the corpus, and whether it stays."""
     documents = read_corpus_table(spark, data_dir)
     return judge_quality(documents, fit_kneser_ney(documents)).drop("fingerprint")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by its own rule, or else by those of its aliases."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
+    return judge_urls(pages.select("page_id", "url"), rules, declared_links(pages)).drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, and its component."""
+    return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on the corpus predicts each document's words from both sides."""
+    documents = read_corpus_table(spark, data_dir)
+    return score_texts(documents, fit_masked_model(documents), keep=["doc_id"])

@@ -16,42 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from clickloom.functions.quoting import identifier
+from clickloom.llm.frames import column, other_columns, text_of
 from clickloom.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
+Group = dict[str, np.ndarray]
 
 # Text is handled in slices of about this size, so that the arrays made from it stay small.
 SLICE_BYTES = 1 << 19
+LEAST_ROW_BYTES = 256
 # A task hands its counts to the shuffle once it holds this many different keys.
 MOST_HELD_KEYS = 1 << 20
 
 PACKAGE_ARCHIVE = "clickloom-tasks.zip"
 
 
-def column(name: str) -> Column:
-    """The column ``name``, even if it has dots or backticks."""
-    return F.col(identifier(name))
-
-
-def text_of(name: str) -> Column:
-    """The column ``name`` as valid UTF-8 called ``text``, with null read as empty."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit(""))).alias("text")
-
-
-def other_columns(names: Iterable[str], added: Iterable[str]) -> list[str]:
-    """The ``names`` that Spark would not confuse with one of the ``added`` ones."""
-    taken = {name.lower() for name in added}
-    return [name for name in names if name.lower() not in taken]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    while not other_columns([name], rows.columns):
-        name += "_"
-    return name
-
-
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
@@ -91,11 +70,42 @@ def annotate(
 def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that a slice holds ``size`` bytes of ``text`` plus one row."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        lengths = np.maximum(pc.binary_length(batch["text"]).to_numpy(), LEAST_ROW_BYTES)
         for start, stop in pairwise(run_bounds((np.cumsum(lengths) - lengths) // size)):
             yield batch.slice(start, stop - start)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    work: Callable[[Group], Sequence[np.ndarray]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each group of rows with equal integer ``keys``, sorted by ``order``.
+
+    The caller must bound the groups' size. Many small groups share one Arrow batch, which makes
+    this much cheaper than ``applyInArrow``.
+    """
+
+    def run(batches: Batches) -> Iterator[Sequence]:
+        held = None
+        for batch in batches:
+            table = {name: batch[name].to_numpy(False) for name in batch.schema.names}
+            if held:
+                table = {name: np.concatenate([held[name], table[name]]) for name in table}
+            *whole, held = (
+                {name: values[start:stop] for name, values in table.items()}
+                for start, stop in pairwise(run_bounds(*(table[key] for key in keys)))
+            )
+            if whole:
+                yield [np.concatenate(parts) for parts in zip(*map(work, whole))]
+        if held:
+            yield work(held)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and where the last one ends."""
     edge = np.ones(len(keys[0]) + 1, bool)

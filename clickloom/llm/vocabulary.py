@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.tasks import count_keys, text_of
+from clickloom.llm.frames import text_of
+from clickloom.llm.tasks import count_keys
 from clickloom.llm.texts import Ragged, byte_set, split_words
 from clickloom.sources.scratch import pin_as_table
 
