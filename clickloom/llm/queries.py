@@ -6,6 +6,8 @@ html) and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
+from itertools import cycle, islice
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,24 @@ from pyspark.sql import functions as F
 from clickloom.llm.extraction import extract_main_text, fit_token_weights
 from clickloom.llm.kneser_ney import fit_kneser_ney
 from clickloom.llm.language import fit_language_filters, identify_languages
+from clickloom.llm.mixing import Recipe, mix_sources
 from clickloom.llm.near_duplicates import near_duplicate_classes
+from clickloom.llm.packing import pack_pieces
 from clickloom.llm.pivot_index import link_embeddings
 from clickloom.llm.pseudo_likelihood import fit_masked_model, score_texts
 from clickloom.llm.quality import judge_quality
+from clickloom.llm.surrogates import replace_personal_data
+from clickloom.llm.tokenizing import token_pieces
 from clickloom.llm.url_filter import ALLOW, BLOCK, declared_links, judge_urls
+from clickloom.operators.lookups import Lookup, attach
+
+SEQUENCE_TOKENS = 2048
+# Sources in code point order weigh 5, 2 and 1 in turn.
+MIX_RECIPE = Recipe(lambda sources: list(islice(cycle((5, 2, 1)), len(sources))), scale=1.5)
+
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.clickloom.surrogate.secret"
+PUBLIC_SURROGATE_KEY = "clickloom"
 
 # The host, path and verdict of each rule that ``url_verdicts`` applies.
 URL_RULES = (
@@ -33,6 +48,34 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and only good for trials."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, PUBLIC_SURROGATE_KEY)
+
+
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """Each piece's place in its sequence, with a checksum in place of its token ids."""
+    pieces = token_pieces(documents, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data and secrets, and their number."""
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return replace_personal_data(documents, surrogate_key(spark))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150% of the corpus takes from each document, and to which shards."""
+    mix = mix_sources(read_corpus_table(spark, data_dir), MIX_RECIPE)
+    places = F.sort_array(F.collect_set(F.struct("epoch", "shard")))
+    uses = mix.documents.groupBy("mix_key").agg(places["shard"].alias("shards"))
+    taken = "size * coalesce(array_size(shards), 0) AS taken"
+    return attach(mix.sizes, Lookup.build(uses, ["mix_key"])).selectExpr(
+        "doc_id", "size", "source_size", "target", taken, "source", "shards"
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the ids is held out of training."""
     remainder = F.expr("crc32(string(doc_id)) % 4")
@@ -67,6 +110,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, data_dir))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of 2,048 tokens as best fit finds."""
+    return packing_layout(read_corpus_table(spark, data_dir))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links at a cosine of 0.9 or more, and its component."""
     return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
