@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models.learners import DEEP_TREES, STANDARD_TREES, Boosting
-from clickloom.models.vectors import FeatureSet, Folding
+from clickloom.models.vectors import FeatureSet
 from clickloom.operators.cleaning import append, append_logs
 from clickloom.plans import diagnostics, features, incremental, scoring, stacking
 from clickloom.plans.ingest import ingest_files, land_files, validation_report
@@ -45,36 +45,36 @@ def build_features(spark: SparkSession, args: Namespace, out: Folder) -> None:
 def score(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with one model of deep trees per fold."""
     rows, learner = _features(spark, args), _learner(args)
-    scoring.fold_job(rows, out, learner, _folding(args), args.folds, keep_models=True)
+    scoring.fold_job(rows, out, learner, args.folds, keep_models=True)
 
 
 def score_holdout(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with a single model, holding out 15% of the labelled rows."""
-    scoring.holdout_job(_features(spark, args), out, _learner(args), _folding(args))
+    scoring.holdout_job(_features(spark, args), out, _learner(args))
 
 
 def score_seeds(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with fold models for several fold seeds, and average them."""
-    rows, learner, folding = _features(spark, args), _learner(args), _folding(args)
-    scoring.multi_seed_job(rows, out, learner, folding, args.folds, args.seeds, keep_models=True)
+    rows, learner = _features(spark, args), _learner(args)
+    scoring.multi_seed_job(rows, out, learner, args.folds, args.seeds, keep_models=True)
 
 
 def score_leaves(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with a single model that also sees the leaves of ten boosted trees."""
-    stacking.leaf_scoring_job(_features(spark, args), out, _learner(args), _folding(args))
+    stacking.leaf_scoring_job(_features(spark, args), out, _learner(args))
 
 
 def score_stack(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Score with three learners and a second level that combines them."""
-    learners = stacking.base_learners(args.round_limit, args.patience)
-    rows, meta_learner, folding = _features(spark, args), _learner(args), _folding(args)
-    stacking.stacking_job(rows, out, learners, meta_learner, folding, args.folds, keep_models=True)
+    rows, meta_learner = _features(spark, args), _learner(args)
+    learners = stacking.base_learners(meta_learner)
+    stacking.stacking_job(rows, out, learners, meta_learner, args.folds, keep_models=True)
 
 
 def run(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Run everything from tab-separated files to the score file."""
     lines = land_files(args.files, out / "landing")
-    scoring.raw_log_job(lines, out, _learner(args), _folding(args), args.folds, keep_models=True)
+    scoring.raw_log_job(lines, out, _learner(args), args.folds, keep_models=True, zone=args.zone)
 
 
 def ablate(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -88,7 +88,7 @@ def ablate(spark: SparkSession, args: Namespace, out: Folder) -> None:
 def merge_counts(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Merge logs into stored daily counts per ad. A log is known by its path."""
     for path, log in _logs(spark, args).items():
-        incremental.merge_daily_counts(log, path, out)
+        incremental.merge_daily_counts(log, path, out, zone=args.zone)
 
 
 def merge_dictionary(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -104,7 +104,7 @@ def fit_lookups(spark: SparkSession, args: Namespace, out: Folder) -> None:
 
 def fit_scorer(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Save the model and lookups for stream-scores."""
-    Scorer.fit(append(_logs(spark, args).values()), out, _learner(args))
+    Scorer.fit(append(_logs(spark, args).values()), out, _learner(args), args.zone)
 
 
 def stream_ingest(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -114,12 +114,14 @@ def stream_ingest(spark: SparkSession, args: Namespace, out: Folder) -> None:
 
 def stream_base(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Append arriving impressions to a base table."""
-    jobs.base_table_stream(_arrivals(spark, args), out, args.every).query.awaitTermination()
+    live = jobs.base_table_stream(_arrivals(spark, args), out, args.every, args.zone)
+    live.query.awaitTermination()
 
 
 def stream_rates(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Keep daily counts and historical click rates current."""
-    jobs.daily_rate_stream(_arrivals(spark, args), out, args.every).query.awaitTermination()
+    live = jobs.daily_rate_stream(_arrivals(spark, args), out, args.every, args.zone)
+    live.query.awaitTermination()
 
 
 def stream_exposure(spark: SparkSession, args: Namespace, out: Folder) -> None:
@@ -148,11 +150,7 @@ def build_parser() -> ArgumentParser:
     every = _option("--every", help="keep running at this interval, such as '1 minute'")
     zone = _option("--zone", default="UTC", help="time zone of day and hour (default: UTC)")
     seeds = _option("--seeds", type=int, nargs="+", default=scoring.FOLD_SEEDS, help="fold seeds")
-    folding = [
-        _count("--own-positions", Folding.own_positions, "sparse features kept apart"),
-        _count("--shared-positions", Folding.shared_positions, "positions for the rarer ones"),
-    ]
-    matrix = [saved, _stages(features.MODEL_STAGES), *folding]
+    matrix = [saved, _stages(features.MODEL_STAGES)]
     commands: dict[Command, list[ArgumentParser]] = {
         ingest: [files],
         validate: [files],
@@ -162,15 +160,15 @@ def build_parser() -> ArgumentParser:
         score_seeds: [*matrix, _boosting(STANDARD_TREES), _folds(10), seeds],
         score_leaves: [*matrix, _boosting(STANDARD_TREES)],
         score_stack: [*matrix, _boosting(STANDARD_TREES), _folds(5)],
-        run: [files, *folding, _boosting(DEEP_TREES), _folds(5)],
+        run: [files, _boosting(DEEP_TREES), _folds(5), zone],
         ablate: [saved, _boosting(STANDARD_TREES)],
-        merge_counts: [logs],
+        merge_counts: [logs, zone],
         merge_dictionary: [logs],
         fit_lookups: [logs],
-        fit_scorer: [logs, _boosting(SERVING_TREES)],
+        fit_scorer: [logs, _boosting(SERVING_TREES), zone],
         stream_ingest: [files, every],
-        stream_base: [arrivals, every],
-        stream_rates: [arrivals, every],
+        stream_base: [arrivals, every, zone],
+        stream_rates: [arrivals, every, zone],
         stream_exposure: [arrivals, every],
         stream_features: [arrivals, fitted, every],
         stream_scores: [arrivals, fitted, every],
@@ -224,6 +222,8 @@ def _boosting(trees: Boosting) -> ArgumentParser:
     limits = [
         _count("--round-limit", trees.round_limit, "most trees per model"),
         _count("--patience", trees.patience, "trees without a better loss before stopping"),
+        _count("--bins", trees.bins, "most ranges into which a tree cuts a feature"),
+        _count("--fit-rows", trees.fit_rows, "most labelled rows to fit a model on"),
     ]
     parser = ArgumentParser(add_help=False, parents=limits)
     parser.set_defaults(trees=trees)
@@ -231,11 +231,8 @@ def _boosting(trees: Boosting) -> ArgumentParser:
 
 
 def _learner(args: Namespace) -> Boosting:
-    return replace(args.trees, round_limit=args.round_limit, patience=args.patience)
-
-
-def _folding(args: Namespace) -> Folding:
-    return Folding(args.own_positions, args.shared_positions)
+    limits = ("round_limit", "patience", "bins", "fit_rows")
+    return replace(args.trees, **{name: getattr(args, name) for name in limits})
 
 
 def _features(spark: SparkSession, args: Namespace) -> FeatureSet:

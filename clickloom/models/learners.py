@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from typing import Protocol
 
@@ -14,11 +15,22 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.models.vectors import FEATURES, SparseBlock, assemble, vectorize_block
+from clickloom.models.vectors import BINS, FEATURES, SparseBlock, assemble
+from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import checkpoint_folder
 
+# Each fit caches four bytes per row and vector position, so it takes a sample of larger sets.
+FIT_ROWS = 20_000_000
+
+PATIENCE, ROUND_LIMIT = "patience", "round_limit"
+FIT_FILE = "fit.json"
+
 
 class Model(Protocol):
+    @property
+    def record(self) -> dict[str, object]:
+        """How the training went, for a report."""
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's click probability as the column ``name``."""
 
@@ -27,32 +39,59 @@ class Model(Protocol):
 
 
 class Learner(Protocol):
+    bins: int
+
     def fit(self, train: DataFrame, label: str, valid: DataFrame | None = None) -> Model:
         """Learn from ``train``. ``valid`` may be used to decide when to stop."""
 
+    def informed_by(self, model: Model) -> Learner:
+        """A learner with the same results, which saves work by what a similar fit has shown."""
+
     def load(self, path: str) -> Model:
         """Read a saved model of this learner."""
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted boosted trees."""
+    """Fitted boosted trees, whose odds of a click are multiplied by ``odds_factor``."""
 
     trees: GBTClassificationModel
+    valid_losses: Sequence[float] = ()
+    stopped_by: str = ROUND_LIMIT
+    odds_factor: float = 1.0
 
     @classmethod
     def load(cls, path: str) -> BoostedModel:
-        return cls(GBTClassificationModel.load(path))
+        fit = Folder(SparkSession.active(), path).read_json(FIT_FILE)
+        return cls(GBTClassificationModel.load(path), **fit)
 
     def save(self, path: str) -> None:
         self.trees.save(path)
+        Folder(SparkSession.active(), path).json(FIT_FILE, self._fit)
 
     @property
     def tree_count(self) -> int:
         return self.trees.getNumTrees
 
+    @property
+    def record(self) -> dict[str, object]:
+        return {"best_round": self.tree_count, **self._fit()}
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        return self._transform(rows, probability=name).withColumn(name, vector_to_array(name)[1])
+        scored = self._transform(rows, probability=name).withColumn(name, vector_to_array(name)[1])
+        raised = self.odds_factor * F.col(name)
+        return scored.withColumn(name, raised / (raised + (1 - F.col(name))))
+
+    def levelled(self, train: DataFrame, label: str) -> BoostedModel:
+        """Scale the odds so that the mean score comes to the click share of ``train``.
+
+        MLlib starts from even odds, not from the click share. If clicks are rare, trees that were
+        cut off by the round limit therefore score all rows too high.
+        """
+        scored = self.score(train, "_score")
+        rows, clicks, mean = scored.agg(F.count("*"), F.sum(label), F.avg("_score")).first()
+        odds = (clicks + 0.5) / (rows - clicks + 0.5)
+        return replace(self, odds_factor=self.odds_factor * odds * (1 - mean) / mean)
 
     def leaves(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array with the 0-based leaf that the row reaches in each tree."""
@@ -64,10 +103,14 @@ class BoostedModel:
         leaf_counts = [(tree.numNodes + 1) // 2 for tree in self.trees.trees]
         *starts, width = accumulate(leaf_counts, initial=0)
         places = F.zip_with("_leaves", F.lit(starts), lambda leaf, start: leaf + start)
-        placed = self.leaves(rows, "_leaves").withColumn("_leaves", places)
-        marked, added = vectorize_block(placed, SparseBlock("_leaves", width), range(width))
+        ones = F.array_repeat(F.lit(1), len(starts))
+        placed = self.leaves(rows, "_leaves").withColumns({"_leaves": places, "_ones": ones})
+        marked = SparseBlock("_leaves", width, "_ones").attach_vector(placed, "_reached")
         sized = VectorSizeHint(inputCol=FEATURES, size=self.trees.numFeatures).transform(marked)
-        return assemble(sized, [FEATURES, *added]).drop("_leaves")
+        return assemble(sized, [FEATURES, "_reached"]).drop("_leaves", "_ones")
+
+    def _fit(self) -> dict[str, object]:
+        return {name: value for name, value in vars(self).items() if name != "trees"}
 
     def _transform(
         self, rows: DataFrame, probability: str = "_unused", leaf: str = ""
@@ -91,7 +134,8 @@ class Boosting:
     """Gradient-boosted trees with early stopping.
 
     Boosting ends at ``round_limit`` trees, or once ``patience`` trees in a row bring no new
-    lowest validation loss. The model keeps the trees up to and including the best one.
+    lowest validation loss. The model keeps the trees up to and including the best one. Of more
+    than ``fit_rows`` training rows, a seeded sample of about that many is used.
     """
 
     depth: int
@@ -101,28 +145,34 @@ class Boosting:
     column_share: float = 1.0
     round_limit: int = 3000
     patience: int = 100
-    bins: int = 32
+    bins: int = BINS
+    fit_rows: int = FIT_ROWS
     seed: int = 1000
+    expected_rounds: int = field(default=0, repr=False)
 
     def __post_init__(self) -> None:
-        if min(self.round_limit, self.patience) < 1:
-            raise ValueError("round_limit and patience must be at least 1")
+        if min(self.round_limit, self.patience, self.fit_rows, self.bins - 1) < 1:
+            raise ValueError("round_limit, patience and fit_rows must be at least 1, and bins 2")
 
     def fit(self, train: DataFrame, label: str, valid: DataFrame | None = None) -> BoostedModel:
         """Without ``valid``, all ``round_limit`` trees are grown and kept."""
+        train = _at_most(train, self.fit_rows, self.seed)
         if valid is None:
-            return BoostedModel(self._grow(train, label, self.round_limit))
-        trees, losses = self._grow_until_stalled(train, label, valid)
-        return _best_model(train.sparkSession, trees, losses)
+            model = BoostedModel(self._grow(train, label, self.round_limit))
+        else:
+            _, model = self._grow_until_stalled(train, label, valid)
+        return model.levelled(train, label) if model.stopped_by == ROUND_LIMIT else model
+
+    def informed_by(self, model: BoostedModel) -> Boosting:
+        return replace(self, expected_rounds=max(self.expected_rounds, len(model.valid_losses)))
 
     def load(self, path: str) -> BoostedModel:
         return BoostedModel.load(path)
 
     def learning_curve(self, train: DataFrame, label: str, valid: DataFrame) -> LearningCurve:
-        """Like ``fit``, but also measures both sets after every tree."""
-        trees, losses = self._grow_until_stalled(train, label, valid)
-        best = _best_model(train.sparkSession, trees, losses)
-        return LearningCurve(_losses(trees, train)[: len(losses)], losses, best)
+        """Boost until it stalls, and measure both sets after every tree."""
+        grown, best = self._grow_until_stalled(_at_most(train, self.fit_rows, self.seed), label, valid)
+        return LearningCurve(_losses(grown, train)[: len(best.valid_losses)], best.valid_losses, best)
 
     def _grow(self, train: DataFrame, label: str, tree_count: int) -> GBTClassificationModel:
         # MLlib cuts its lineage every ten trees, provided that there is a checkpoint folder.
@@ -142,19 +192,23 @@ class Boosting:
 
     def _grow_until_stalled(
         self, train: DataFrame, label: str, valid: DataFrame
-    ) -> tuple[GBTClassificationModel, list[float]]:
-        """MLlib has no patience and cannot resume a fit, so each try grows twice as many trees.
+    ) -> tuple[GBTClassificationModel, BoostedModel]:
+        """All trees that were grown, and the model of the best round.
 
-        The work then stays in proportion to where boosting stalls, not to ``round_limit``.
+        MLlib has no patience and cannot resume a fit. So the first try grows a quarter more trees
+        than are expected, and each further one twice as many.
         """
-        tree_count = min(self.round_limit, 2 * self.patience)
+        tree_count = math.ceil(1.25 * (self.expected_rounds or 2 * self.patience))
         while True:
+            # A try so near the limit would save little, and might have to be repeated.
+            tree_count = self.round_limit if 1.5 * tree_count >= self.round_limit else tree_count
             trees = self._grow(train, label, tree_count)
             losses = _losses(trees, valid)
             stalled = stalled_after(losses, self.patience)
             if stalled or tree_count == self.round_limit:
-                return trees, losses[:stalled]
-            tree_count = min(self.round_limit, 2 * tree_count)
+                best = _best_trees(train.sparkSession, trees, losses[:stalled])
+                return trees, BoostedModel(best, losses[:stalled], PATIENCE if stalled else ROUND_LIMIT)
+            tree_count *= 2
 
 
 @dataclass(frozen=True)
@@ -163,6 +217,10 @@ class ForestModel:
 
     trees: RandomForestRegressionModel
 
+    @property
+    def record(self) -> dict[str, object]:
+        return {"trees": self.trees.getNumTrees}
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         return self.trees.setPredictionCol(name).transform(rows)
 
@@ -175,8 +233,10 @@ class Forest:
     """A random forest that regresses on the 0/1 label, so that it predicts the click share."""
 
     depth: int = 8
-    tree_count: int = 100
+    tree_count: int = 40
     min_leaf_rows: int = 10
+    bins: int = BINS
+    fit_rows: int = FIT_ROWS
     seed: int = 1000
 
     def fit(self, train: DataFrame, label: str, valid: DataFrame | None = None) -> ForestModel:
@@ -185,11 +245,15 @@ class Forest:
             labelCol=label,
             numTrees=self.tree_count,
             maxDepth=self.depth,
+            maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )
-        return ForestModel(forest.fit(train))
+        return ForestModel(forest.fit(_at_most(train, self.fit_rows, self.seed)))
+
+    def informed_by(self, model: ForestModel) -> Forest:
+        return self
 
     def load(self, path: str) -> ForestModel:
         return ForestModel(RandomForestRegressionModel.load(path))
@@ -212,23 +276,27 @@ def stalled_after(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
+def _at_most(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    count = rows.count()
+    return rows if count <= limit else rows.sample(limit / count, seed)
+
+
 def _losses(trees: GBTClassificationModel, rows: DataFrame) -> list[float]:
     # MLlib reports the deviance, which is twice the log loss.
     return [deviance / 2 for deviance in trees.evaluateEachIteration(rows)]
 
 
-def _best_model(
+def _best_trees(
     spark: SparkSession, trees: GBTClassificationModel, losses: Sequence[float]
-) -> BoostedModel:
+) -> GBTClassificationModel:
     """The trees up to the earliest lowest loss. Only the JVM has a constructor for that."""
     count = losses.index(min(losses)) + 1
     if count == trees.getNumTrees:
-        return BoostedModel(trees)
+        return trees
     gateway, fitted = spark.sparkContext._gateway, trees._java_obj
     ml = gateway.jvm.org.apache.spark.ml
     kept = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
     weights = gateway.new_array(gateway.jvm.double, count)
     gateway.jvm.System.arraycopy(fitted.trees(), 0, kept, 0, count)
     gateway.jvm.System.arraycopy(fitted.treeWeights(), 0, weights, 0, count)
-    shortened = ml.classification.GBTClassificationModel(trees.uid, kept, weights)
-    return BoostedModel(GBTClassificationModel(shortened))
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(trees.uid, kept, weights))

@@ -7,7 +7,7 @@ is slightly optimistic.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, MutableMapping, Sequence
 from contextlib import contextmanager
 from itertools import product
 
@@ -71,32 +71,35 @@ def fit_holdout(vectors: DataFrame, label: str, learner: Learner) -> Model:
 def fit_folds(
     vectors: DataFrame,
     label: str,
-    learners: Mapping[str, Learner],
+    learners: MutableMapping[str, Learner],
     folds: int,
     saved_in: Folder | None = None,
     fold: str = FOLD,
 ) -> dict[str, list[Model]]:
     """Per learner, a model for each fold that trains outside it and stops by it.
 
-    With ``saved_in``, each model is saved there once fitted, and is not fitted again.
+    With ``saved_in``, each model is saved there once fitted, and is not fitted again. Each
+    entry of ``learners`` is informed by its models, so later fits know how far to boost.
     """
     filled = _values(vectors, fold) - {None}
     if len(filled) < 2:
         raise ValueError("There are too few labelled rows to fill two folds")
 
-    def fit(learner: Learner, held_out: int) -> Model:
+    def fit(name: str, held_out: int) -> Model:
+        train = vectors.where(f"{identifier(fold)} != {held_out}")
         valid = vectors.where(f"{identifier(fold)} = {held_out}") if held_out in filled else None
-        return learner.fit(vectors.where(f"{identifier(fold)} != {held_out}"), label, valid)
+        model = learners[name].fit(train, label, valid)
+        learners[name] = learners[name].informed_by(model)
+        return model
 
     def fit_or_load(task: tuple[str, int]) -> Model:
         name, held_out = task
-        learner = learners[name]
         if saved_in is None:
-            return fit(learner, held_out)
+            return fit(name, held_out)
         saved = saved_in.publish(
-            f"{name}_fold_{held_out}", lambda draft: fit(learner, held_out).save(draft.path)
+            f"{name}_fold_{held_out}", lambda draft: fit(name, held_out).save(draft.path)
         )
-        return learner.load(saved.path)
+        return learners[name].load(saved.path)
 
     tasks = product(learners, range(folds))
     models = map_concurrently(vectors.sparkSession, fit_or_load, tasks, fits_at_once(vectors))

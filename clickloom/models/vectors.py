@@ -1,9 +1,10 @@
 """From feature tables to the vectors that MLlib's trees learn from.
 
-MLlib's trees keep one bin number per row and vector position, zeros included, so their cost
-grows with the vector's width. A one-hot design grows with the log and cannot be fed to them as
-it is. A wide sparse block is therefore folded: its most frequent features keep a position of
-their own, and the others are hashed into a few shared positions. The choice uses no labels.
+MLlib's trees keep one bin number per row and vector position, zeros included, so a one-hot design
+cannot be fed to them as it is. Its indicators are packed instead, without any loss. Those of one
+category exclude each other, so a position holds the number of the one that is set. Other
+indicators become the bits of a position. Either way a position takes no more different values than
+the trees have bins, so that every value can get a bin, and a leaf, of its own.
 """
 
 from __future__ import annotations
@@ -11,41 +12,80 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.functions.quoting import identifier
 from clickloom.operators.lookups import combine_blocks
 from clickloom.schema import ROW_ID
 
 FEATURES = "features"
+BINS = 425
 
 
-@dataclass(frozen=True)
-class Folding:
-    """How many positions a sparse block may take. Blocks that fit are not folded at all."""
+class Run(NamedTuple):
+    """Neighbouring ``features`` that fill the positions from ``position`` on, ``each`` in one."""
 
-    own_positions: int = 1024
-    shared_positions: int = 128
+    features: range
+    exclusive: bool
+    position: int
+    each: int
 
-    def __post_init__(self) -> None:
-        if min(self.own_positions, self.shared_positions) < 1:
-            raise ValueError("A folded block needs at least one own and one shared position")
+    @property
+    def next_position(self) -> int:
+        return self.position + len(self.features[:: self.each])
 
 
 @dataclass(frozen=True)
 class SparseBlock:
-    """Array columns with a row's feature ``indices`` below ``width`` and, if not all 1, ``counts``.
+    """Array columns with a row's ascending feature ``indices`` below ``width``, and their ``counts``.
 
-    A block whose width does not grow with the data can be kept ``whole``.
+    Without counts the features are indicators, and a row sets at most one in each of the
+    ``exclusive`` ranges. With counts, every feature keeps a position of its own.
     """
 
     indices: str
     width: int
     counts: str | None = None
-    whole: bool = False
+    exclusive: Sequence[range] = ()
+
+    def runs(self, bins: int) -> list[Run]:
+        """Where the features go, if a position may take ``bins`` different values."""
+        edges = sorted({0, self.width}.union(*((run.start, run.stop) for run in self.exclusive)))
+        runs: list[Run] = []
+        for features in map(range, edges, edges[1:]):
+            exclusive = features in self.exclusive
+            each = 1 if self.counts else bins - 1 if exclusive else bins.bit_length() - 1
+            runs.append(Run(features, exclusive, runs[-1].next_position if runs else 0, each))
+        return runs
+
+    def attach_vector(self, rows: DataFrame, name: str, bins: int = BINS) -> DataFrame:
+        """Add the packed block as the vector column ``name``."""
+        runs, cases = self.runs(bins), []
+        for run in runs:
+            offset = f"(index - {run.features.start})"
+            value = f"1 + {offset} % {run.each}" if run.exclusive else f"1 << {offset} % {run.each}"
+            value = f"{identifier(self.counts)}[place]" if self.counts else value
+            entry = f"struct({run.position} + {offset} DIV {run.each} AS at, {value} AS value)"
+            cases.append(f"WHEN index < {run.features.stop} THEN {entry}")
+        entries = f"transform({identifier(self.indices)}, (index, place) -> CASE {' '.join(cases)} END)"
+        total = "aggregate(_entries, 0, (sum, entry) -> IF(entry.at = at, sum + entry.value, sum))"
+        fields = f"""struct(0 AS type, {runs[-1].next_position} AS size, _positions AS indices,
+                            transform(_positions, at -> {total}) AS values) AS vector"""
+        # Parsing is the one built-in way to turn arrays into a sparse vector.
+        vector = F.from_json(F.expr(f"to_json(struct({fields}))"), StructType().add("vector", VectorUDT()))
+        packed = (
+            rows.withColumn("_entries", F.expr(entries))
+            .withColumn("_positions", F.array_distinct("_entries.at"))
+            .withColumn(name, vector["vector"])
+        )
+        sized = VectorSizeHint(inputCol=name, size=runs[-1].next_position, handleInvalid="optimistic")
+        return sized.transform(packed.drop("_entries", "_positions"))
 
 
 @dataclass(frozen=True)
@@ -71,47 +111,17 @@ class FeatureSet:
         arrays = [name for block in self.sparse for name in (block.indices, block.counts)]
         return [name for name in self.main.columns if name not in {*self.numeric, *arrays}]
 
-    def vectors(self, folding: Folding = Folding()) -> DataFrame:
-        """The carried columns and a ``features`` vector, in which a missing number is -1."""
+    def vectors(self, bins: int = BINS) -> DataFrame:
+        """The carried columns and ``features``: the numbers, -1 if missing, then the packed blocks."""
         numbers = {
             name: F.expr(f"coalesce(nanvl(double({identifier(name)}), NULL), -1D)")
             for name in self.numeric
         }
-        rows, parts = self.rows.withColumns(numbers), list(numbers)
-        for block in self.sparse:
-            own = self._own_positions(block, folding)
-            rows, added = vectorize_block(rows, block, own, folding.shared_positions)
-            parts += added
-        return assemble(rows, parts).select(*self.carried, FEATURES)
-
-    def _own_positions(self, block: SparseBlock, folding: Folding) -> Sequence[int]:
-        if block.whole or block.width <= folding.own_positions + folding.shared_positions:
-            return range(block.width)
-        table = next(table for table in (self.main, *self.others) if block.indices in table.columns)
-        frequency = table.select(F.explode(block.indices).alias("place")).groupBy("place").count()
-        top = frequency.orderBy(F.desc("count"), "place").limit(folding.own_positions)
-        return sorted(place for place, _ in top.collect())
-
-
-def vectorize_block(
-    rows: DataFrame, block: SparseBlock, own: Sequence[int], shared_positions: int = 1
-) -> tuple[DataFrame, list[str]]:
-    """Add a vector of the block's ``own`` features and one of the rest, and name those added."""
-    occurrences = identifier(block.indices)
-    if block.counts:
-        repeated = "(place, times) -> array_repeat(place, times)"
-        occurrences = f"flatten(zip_with({occurrences}, {identifier(block.counts)}, {repeated}))"
-    terms, steps = [str(place) for place in own], {}
-    if terms:
-        counter = CountVectorizerModel.from_vocabulary(terms, inputCol="_bag")
-        steps[f"_own{block.indices}"] = counter, f"cast({occurrences} AS array<string>)"
-    if len(terms) < block.width:
-        rest = f"filter({occurrences}, place -> place NOT IN ({', '.join(terms) or -1}))"
-        hasher = HashingTF(numFeatures=shared_positions, inputCol="_bag")
-        steps[f"_shared{block.indices}"] = hasher, rest
-    for name, (step, bag) in steps.items():
-        rows = step.setOutputCol(name).transform(rows.withColumn("_bag", F.expr(bag)))
-    return rows.drop("_bag"), list(steps)
+        rows = self.rows.withColumns(numbers)
+        blocks = {f"_packed{block.indices}": block for block in self.sparse if block.width}
+        for name, block in blocks.items():
+            rows = block.attach_vector(rows, name, bins)
+        return assemble(rows, [*numbers, *blocks]).select(*self.carried, FEATURES)
 
 
 def assemble(rows: DataFrame, parts: Sequence[str]) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from clickloom.functions.quoting import identifier, text_literal
-from clickloom.operators.lookups import Lookup, attach, combine_blocks, row_bytes
-from clickloom.session import broadcast_limit
+from clickloom.operators.lookups import Lookup, attach, combine_blocks, fit_for_broadcast, row_bytes
 from clickloom.sources.scratch import pin, pin_as_table
 
 COLUMN = "column_name"
@@ -64,11 +63,11 @@ def attach_categories(
     table = _only(table, columns).select(COLUMN, CATEGORY, *also_on, *outputs)
     measured = table.groupBy(COLUMN).agg(F.expr(f"sum({row_bytes(table.schema)})"))
     sizes = dict.fromkeys(columns, 0) | dict(measured.collect())
-    total, limit = sum(sizes.values()), broadcast_limit(rows.sparkSession)
+    total, fits = sum(sizes.values()), fit_for_broadcast(rows.sparkSession, list(sizes.values()))
     added = [new for column in columns for _, new in _renames(outputs, column)]
 
     enriched, singly = rows, list(columns)
-    large = [column for column in columns if sizes[column] > limit]
+    large = [column for column, fit in zip(sizes, fits) if not fit]
     if len(large) > MOST_ROW_SHUFFLES:
         together = Lookup(_only(table, large), [COLUMN, CATEGORY, *also_on], total)
         enriched = _attach_as_cells(rows, together, large, outputs, also_on)

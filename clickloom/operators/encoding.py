@@ -29,7 +29,7 @@ from clickloom.operators.ordering import number_rows
 CODE = "code"
 FIRST_SEEN = "first_seen"
 
-# More indicator columns than this make a plan too wide to run; sparse one-hot has no such limit.
+# More indicator columns than this make a plan too wide to run; the long form has no such limit.
 MOST_DUMMY_COLUMNS = 10_000
 
 
@@ -93,7 +93,7 @@ def dummy_columns(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     found = distinct.orderBy(source).limit(MOST_DUMMY_COLUMNS + 1).selectExpr(f"string({source})")
     values = [value for (value,) in found.collect()]
     if len(values) > MOST_DUMMY_COLUMNS:
-        raise ValueError(f"'{column}' has too many values for a column each; use sparse.one_hot")
+        raise ValueError(f"'{column}' has too many values for a column each; use list_dummies")
     names = [f"{column}_{value}" for value in values]
     indicators = [
         F.expr(f"int(string({source}) <=> {text_literal(value)})").alias(name)
@@ -102,6 +102,26 @@ def dummy_columns(rows: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     return rows.select("*", *indicators).drop(column), names
 
 
+def list_dummies(rows: DataFrame, column: str) -> DataFrame:
+    """``dummy_columns`` in long form, for any number of values: a row per input row and value.
+
+    It has the indicator's ``column_name`` and ``column_position``, and the 0/1 ``indicator``.
+    """
+    dictionary, source = fit_sorted(rows, [column]), identifier(column)
+    count = dictionary.count()
+    names = dictionary.selectExpr(
+        f"int({CODE}) AS column_position", f"{text_literal(f'{column}_')} || {CATEGORY} AS {COLUMN}"
+    )
+    positions = f"slice(sequence(0, {count}), 1, {count})"
+    cells = encode(rows, dictionary, [column]).selectExpr("*", f"explode({positions}) column_position")
+    return attach(cells, Lookup.from_stored(names, ["column_position"])).selectExpr(
+        *(identifier(name) for name in rows.columns if name != column),
+        COLUMN,
+        "column_position",
+        f"int({source} <=> column_position) AS indicator",
+    )
+
+
 def native_order(rows: DataFrame, columns: Sequence[str]) -> list[Column | str]:
     """Sort keys that put each column's categories back in the order of the column's own type."""
     by_type: dict[str, list[str]] = {}

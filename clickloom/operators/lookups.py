@@ -3,8 +3,9 @@
 Nearly every feature is "aggregate per key, then give each row its key's result". The aggregate
 is safe on hot keys, since Spark combines it before the shuffle. The join back is not: one key
 may hold a third of the rows, and the lookup may grow with the log. So a lookup is stored and
-measured first. If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the rows
-do not move. Otherwise both sides are shuffled, with hot keys split over several tasks.
+measured first. If it fits ``spark.sql.autoBroadcastJoinThreshold``, and all lookups together fit
+``spark.clickloom.broadcastBudget``, it is broadcast and the rows do not move. Otherwise both sides
+are shuffled, with hot keys split over several tasks.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from clickloom.functions.quoting import identifier
-from clickloom.session import broadcast_limit, shuffle_partitions
+from clickloom.session import broadcast_budget, broadcast_limit, shuffle_partitions
 from clickloom.sources.scratch import pin
 
 # Keys are counted in hash buckets, this many per shuffle task, to find the hot ones cheaply.
@@ -68,6 +70,16 @@ def row_bytes(schema: StructType) -> str:
     return " + ".join(parts)
 
 
+def fit_for_broadcast(
+    spark: SparkSession, sizes: Sequence[int], limit: int | None = None
+) -> list[bool]:
+    """Which tables to broadcast: the smallest, while each fits the limit and all fit the budget."""
+    limit, budget = broadcast_limit(spark) if limit is None else limit, broadcast_budget(spark)
+    rising = sorted(range(len(sizes)), key=sizes.__getitem__)
+    totals = dict(zip(rising, accumulate(sorted(sizes))))
+    return [size <= limit and totals[place] <= budget for place, size in enumerate(sizes)]
+
+
 def attach(rows: DataFrame, *lookups: Lookup, limit: int | None = None) -> DataFrame:
     """Add the lookups' columns to ``rows``, keeping every row exactly once.
 
@@ -79,15 +91,16 @@ def attach(rows: DataFrame, *lookups: Lookup, limit: int | None = None) -> DataF
         clashes = sorted({name for name in names if names.count(name) > 1})
         raise ValueError(f"Lookup columns would clash with existing ones: {clashes}")
 
-    limit = broadcast_limit(rows.sparkSession) if limit is None else limit
-    large = [lookup for lookup in lookups if lookup.size > limit]
+    fits = fit_for_broadcast(rows.sparkSession, [lookup.size for lookup in lookups], limit)
+    small = [lookup for lookup, fit in zip(lookups, fits) if fit]
+    large = [lookup for lookup, fit in zip(lookups, fits) if not fit]
     if large:
         crowded = _crowded_buckets(rows, large)
         rows = rows.withColumn("_origin", F.spark_partition_id())
         for number, lookup in enumerate(large):
             rows = _join_salted(rows, lookup, f"_large_{number}", crowded[number])
     # Broadcast joins come last, so that their columns are not carried through the shuffles.
-    for number, lookup in enumerate(lookup for lookup in lookups if lookup.size <= limit):
+    for number, lookup in enumerate(small):
         table, on = _with_private_keys(lookup, f"_small_{number}")
         if number and number % JOINS_PER_METHOD == 0:
             rows = rows.coalesce(ANY_PARTITION_COUNT)

@@ -1,6 +1,6 @@
 """Bags of tokens from a text column.
 
-A *vocabulary* is a table of ``token`` and ``token_index``, the indices running without gaps.
+A *vocabulary* is a table of ``token`` and ``token_index``, both unique. Indices may have gaps.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.labels import label_counts
 from clickloom.functions.text import tokens
-from clickloom.operators.lookups import Lookup, attach
+from clickloom.operators.lookups import Lookup, attach, fit_for_broadcast, row_bytes
 from clickloom.operators.ordering import Numbered
 from clickloom.operators.sparse import index_features
-from clickloom.session import broadcast_limit
 from clickloom.sources.scratch import pin
 
 TOKEN = "token"
@@ -22,6 +21,9 @@ TOKEN_INDEX = "token_index"
 TOKEN_INDICES = "token_indices"
 TOKEN_COUNTS = "token_counts"
 
+# About what the filler for an unused index takes in a broadcast vocabulary.
+FILLER_BYTES = 56
+
 
 def frequent_tokens(
     rows: DataFrame, text: str, min_rows: int, label: str | None = None, repeats: bool = False
@@ -60,10 +62,15 @@ def attach_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> Da
     Both are empty if it has none. ``vocabulary`` must be saved or pinned. If it is small enough
     to broadcast, the rows are encoded where they are; otherwise by joins.
     """
-    lookup = Lookup.from_stored(vocabulary.select(TOKEN, TOKEN_INDEX), [TOKEN])
-    if 0 < lookup.size <= broadcast_limit(rows.sparkSession):
-        return _count_in_place(rows, text, lookup)
-    return _count_by_joins(rows, text, lookup)
+    table = vocabulary.select(TOKEN, TOKEN_INDEX)
+    [(count, first, last, size)] = table.selectExpr(
+        "count(*)", f"min({TOKEN_INDEX})", f"max({TOKEN_INDEX})", f"sum({row_bytes(table.schema)})"
+    ).collect()
+    if count:
+        indices = range(first, last + 1)
+        if all(fit_for_broadcast(rows.sparkSession, [size + FILLER_BYTES * (len(indices) - count)])):
+            return _count_in_place(rows, text, table, indices)
+    return _count_by_joins(rows, text, Lookup(table, [TOKEN], size or 0))
 
 
 def list_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
@@ -75,19 +82,26 @@ def list_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> Data
     return attach(entries, Lookup.from_stored(vocabulary.select(TOKEN, TOKEN_INDEX), [TOKEN_INDEX]))
 
 
-def _count_in_place(rows: DataFrame, text: str, vocabulary: Lookup) -> DataFrame:
-    entries = sorted(vocabulary.table.select(TOKEN_INDEX, TOKEN).collect())
-    first_index = entries[0][TOKEN_INDEX]
-    counter = CountVectorizerModel.from_vocabulary(
-        [entry[TOKEN] for entry in entries], inputCol="_tokens", outputCol="_vector"
-    )
-    shifted = f"transform(_bag.indices, place -> place + {first_index})"
+def _count_in_place(rows: DataFrame, text: str, vocabulary: DataFrame, indices: range) -> DataFrame:
+    """Encode with MLlib's hash lookup, whose terms go from the table to it within the JVM.
+
+    It numbers the terms in order, so an unused index gets a filler that is no token.
+    """
+    spark = rows.sparkSession
+    fillers = spark.range(indices.start, indices.stop, 1, 1).selectExpr("' ' || id", "int(id)")
+    # A filler starts with a space, and so sorts before any token of the same index.
+    terms = vocabulary.union(fillers).coalesce(1).groupBy(TOKEN_INDEX).agg(F.max(TOKEN).alias(TOKEN))
+    java = spark._jvm.org.apache.spark
+    strings = getattr(terms.orderBy(TOKEN_INDEX).select(TOKEN)._jdf, "as")(java.sql.Encoders.STRING())
+    counter = CountVectorizerModel(java.ml.feature.CountVectorizerModel(strings.collect()))
+    counter.setInputCol("_tokens").setOutputCol("_vector")
+    shifted = f"transform(_bag.indices, place -> place + {indices.start})"
     return (
         counter.transform(rows.withColumn("_tokens", tokens(text)))
         .withColumn("_bag", F.unwrap_udt("_vector"))
         .selectExpr(
             "*",
-            f"{shifted if first_index else '_bag.indices'} AS {TOKEN_INDICES}",
+            f"{shifted if indices.start else '_bag.indices'} AS {TOKEN_INDICES}",
             f"cast(_bag.values AS array<int>) AS {TOKEN_COUNTS}",
         )
         .drop("_tokens", "_vector", "_bag")

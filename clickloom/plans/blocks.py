@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import band_flags
 from clickloom.operators.cleaning import fill_missing
-from clickloom.operators.encoding import attach_crosses, encode, fit_lexical
+from clickloom.operators.crosses import attach_code_crosses
+from clickloom.operators.encoding import encode, fit_lexical
 from clickloom.operators.exposure import attach_exposure
 from clickloom.operators.statistics import attach_flag_statistics, attach_frequencies
 from clickloom.schema import FLAGS, ID, INDUSTRY, INDUSTRY_FIRST, INDUSTRY_SECOND
-from clickloom.sources.scratch import pin
 
 # The columns behind each block, in the order in which their features enter the matrix.
 CODED_COLUMNS = (
@@ -80,8 +80,8 @@ def cross_block(base: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     crossed = CROSS_AD_COLUMNS + CROSS_SETTING_COLUMNS
     categories = [name for name in crossed if name != "hour"]
     rows = base.selectExpr(*keep, *crossed)
-    codes = pin(encode(rows, fit_lexical(rows, categories), categories))
-    return attach_crosses(codes, CROSS_AD_COLUMNS, CROSS_SETTING_COLUMNS).drop(*crossed)
+    codes = encode(rows, fit_lexical(rows, categories), categories)
+    return attach_code_crosses(codes, CROSS_AD_COLUMNS, CROSS_SETTING_COLUMNS).drop(*crossed)
 
 
 def added_columns(

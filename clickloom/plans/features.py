@@ -2,11 +2,13 @@
 
 The job saves the base table, the numeric blocks and the sparse design as tables of one folder.
 ``instance_id`` repeats, so every row gets a ``row_id`` when the base table is written. All other
-tables are derived from the saved base table and joined on that id, never by position.
+tables are derived from the saved base table and joined on that id, never by position. They all
+share its buckets, so a trainer reads them side by side without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,17 +16,18 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.labels import filled_label
 from clickloom.models.vectors import FeatureSet, SparseBlock
+from clickloom.operators.categories import COLUMN
 from clickloom.operators.lookups import require_same_rows
 from clickloom.operators.rates import PERIOD
-from clickloom.operators.sparse import INDICES, VALUES, WIDTH, Design, Segment, concatenate
+from clickloom.operators.sparse import INDEX, INDICES, VALUES, WIDTH, Design, Segment, concatenate
 from clickloom.operators.tokens import TOKEN_COUNTS, TOKEN_INDICES
 from clickloom.plans import recipes
 from clickloom.plans.base_table import BASE_ROLES, base_table
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import baseline_design, category_design, tag_design
-from clickloom.schema import ID, LABEL, ROW_ID
-from clickloom.session import map_concurrently
-from clickloom.sources.folders import Folder
+from clickloom.schema import ID, LABEL, ROW_ID, TAGS
+from clickloom.session import map_concurrently, shuffle_partitions
+from clickloom.sources.folders import Buckets, Folder
 from clickloom.sources.scratch import pin_as_table
 
 ROW_KEY = (ROW_ID, ID)
@@ -37,31 +40,43 @@ ALL_STAGES = (DESIGN, *BLOCKS)
 NUMERIC_STAGES = ("codes", "exposure", "frequency", "hour_bands")
 MODEL_STAGES = (DESIGN, *NUMERIC_STAGES)
 
+# There is a bucket per shuffle partition, unless they would hold fewer rows than this.
+LEAST_BUCKET_ROWS = 32_000
+
 
 def build_features(
     log: DataFrame, folder: Folder, stages: Sequence[str] = ALL_STAGES, zone: str = "UTC"
 ) -> Folder:
     """Save the base table of an ``append_logs`` log and the given stages; skip what is saved."""
     folder.claim(log, zone=zone)
-    base = folder.table(BASE, lambda: _with_row_ids(base_table(log, zone)))
+    if not folder.has(BASE):
+        count = min(math.ceil(log.count() / LEAST_BUCKET_ROWS) or 1, shuffle_partitions(folder.spark))
+        folder.save_bucketed(BASE, lambda: _with_row_ids(base_table(log, zone)), Buckets(ROW_ID, count))
+    base, buckets = folder.read(BASE), folder.buckets(BASE)
 
     def build(stage: str) -> None:
         if stage == DESIGN:
-            save_design(base, folder, ROW_KEY)
+            save_design(base, folder, ROW_KEY, buckets)
         else:
-            folder.save(stage, lambda: BLOCKS[stage](base, ROW_KEY))
+            folder.save_bucketed(stage, lambda: BLOCKS[stage](base, ROW_KEY), buckets)
 
     map_concurrently(folder.spark, build, stages)
     return folder
 
 
-def save_design(base: DataFrame, folder: Folder, keep: Sequence[str]) -> Design:
+def save_design(
+    base: DataFrame, folder: Folder, keep: Sequence[str], buckets: Buckets | None = None
+) -> Design:
     """Save the baseline design's rows together with the table of its features, and load them."""
 
     def write(draft: Folder) -> None:
         design = baseline_design(base)
         draft.save("features", lambda: design.features)
-        draft.save("rows", lambda: design.rows.select(*keep, INDICES))
+        rows = design.rows.select(*keep, INDICES)
+        if buckets:
+            draft.save_bucketed("rows", lambda: rows, buckets)
+        else:
+            draft.save("rows", lambda: rows)
 
     folder.publish(DESIGN, write)
     return load_design(folder)
@@ -84,8 +99,9 @@ def load_features(
     sparse = []
     for stage in stages:
         if stage == DESIGN:
-            tables[stage], _, width = load_design(folder)
-            sparse.append(SparseBlock(INDICES, width))
+            design = load_design(folder)
+            tables[stage] = design.rows
+            sparse.append(_indicator_block(design))
         else:
             tables[stage] = folder.read(stage)
     require_same_rows(tables, ROW_KEY)
@@ -101,21 +117,18 @@ def assemble_matrix(features: FeatureSet) -> DataFrame:
     return matrix.select(*features.carried, WIDTH, INDICES, VALUES)
 
 
-def category_and_tag_features(log: DataFrame) -> FeatureSet:
+def category_and_tag_features(log: DataFrame, zone: str = "UTC") -> FeatureSet:
     """Six numeric columns, the selected one-hot categories and the selected tag counts."""
-    tags = tag_design(base_table(log))
+    tags = tag_design(base_table(log, zone))
     categories = category_design(tags.rows)
     rows = categories.rows.selectExpr(
         ID, LABEL, *BASE_ROLES.numeric, INDICES, TOKEN_INDICES, TOKEN_COUNTS
     )
-    sparse = [
-        SparseBlock(INDICES, categories.width),
-        SparseBlock(TOKEN_INDICES, tags.width, TOKEN_COUNTS, whole=True),
-    ]
+    sparse = [_indicator_block(categories), SparseBlock(TOKEN_INDICES, tags.width, TOKEN_COUNTS)]
     return FeatureSet(rows, BASE_ROLES.numeric, sparse)
 
 
-def recipe_features(log: DataFrame) -> FeatureSet:
+def recipe_features(log: DataFrame, zone: str = "UTC") -> FeatureSet:
     """The ad, media and context recipes, ad diversity and historical click rates.
 
     Rows of the first day only serve as history, so no rate contains its own row's label.
@@ -123,10 +136,10 @@ def recipe_features(log: DataFrame) -> FeatureSet:
     rows = pin_with_row_ids(log.withColumn(LABEL, filled_label(LABEL)))
     carried = (*ROW_KEY, PERIOD, LABEL)
     builders = [
-        lambda: pin_as_table(recipes.previous_rate_recipe(rows, carried)),
-        lambda: recipes.media_rate_recipe(rows, [ROW_ID]),
+        lambda: pin_as_table(recipes.previous_rate_recipe(rows, carried, zone)),
+        lambda: recipes.media_rate_recipe(rows, [ROW_ID], zone),
         lambda: recipes.ad_recipe(rows, [ROW_ID]),
-        lambda: recipes.media_recipe(rows, [ROW_ID]).select(ROW_ID, *recipes.MEDIA_ROLES.features),
+        lambda: recipes.media_recipe(rows, [ROW_ID], zone).drop("app_paid"),
         lambda: recipes.context_recipe(rows, [ROW_ID]),
         lambda: recipes.diversity_recipe(rows, [ROW_ID]),
     ]
@@ -139,6 +152,13 @@ def pin_with_row_ids(rows: DataFrame) -> DataFrame:
     return pin_as_table(_with_row_ids(rows))
 
 
+def _indicator_block(design: Design) -> SparseBlock:
+    """A design's indicators, in which those of each column but the tags exclude each other."""
+    one_hot = design.features.where(f"{COLUMN} != '{TAGS}'").groupBy(COLUMN)
+    spans = one_hot.agg(F.min(INDEX), F.max(INDEX) + 1).collect()
+    return SparseBlock(INDICES, design.width, exclusive=[range(*span) for _, *span in spans])
+
+
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Unique ids, which are stable only once the rows are stored."""
     return rows.withColumn(ROW_ID, F.monotonically_increasing_id())

@@ -24,11 +24,12 @@ DICTIONARY_COLUMNS = ("creative_id", "app_id", "make", "model")
 
 
 def merge_daily_counts(
-    log: DataFrame, delivery: str, folder: Folder, key: str = "adid"
+    log: DataFrame, delivery: str, folder: Folder, key: str = "adid", zone: str = "UTC"
 ) -> DeliveryTable:
     """Add a delivery's labelled rows to the counts per key and day, and refresh the rates."""
+    folder.claim(zone=zone)
     table = DeliveryTable(folder, keys=[key, PERIOD])
-    labelled = with_periods(log.where(is_labelled(LABEL)))
+    labelled = with_periods(log.where(is_labelled(LABEL)), zone)
     counts = labelled.groupBy(key, PERIOD).agg(*label_counts(LABEL))
     table.merge(delivery, lambda stored: add_counts(stored, counts, [key]))
     return table

@@ -4,7 +4,8 @@ Each job leaves three things in its output folder:
 
 - ``scores``: a Parquet table with a score for every row, held out where the row is labelled;
 - ``submission``: CSV files of ``instance_id,predicted_score`` for the unlabelled rows;
-- ``report.json``: the held-out log losses and the mean score of the unlabelled rows.
+- ``report.json``: the held-out log losses, the mean score of the unlabelled rows, and for each
+  model its losses by round, its best round, why it stopped and its own mean score.
 
 A job that is started again on the same folder carries on after what it had finished. With
 ``keep_models``, that includes each fold's model, which is then saved under ``models``.
@@ -13,7 +14,7 @@ A job that is started again on the same folder carries on after what it had fini
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, MutableMapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from statistics import fmean
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import is_labelled, row_log_loss
-from clickloom.models.learners import DEEP_TREES, STANDARD_TREES, Learner
+from clickloom.models.learners import DEEP_TREES, STANDARD_TREES, Learner, Model
 from clickloom.models.validation import (
     attach_fold_scores,
     cached_for_training,
@@ -31,7 +32,7 @@ from clickloom.models.validation import (
     fits_at_once,
     member_columns,
 )
-from clickloom.models.vectors import FEATURES, FeatureSet, Folding
+from clickloom.models.vectors import FEATURES, FeatureSet
 from clickloom.operators.blending import mean_of
 from clickloom.operators.cleaning import append_logs
 from clickloom.operators.lookups import combine_blocks
@@ -49,6 +50,7 @@ SCORES = "scores"
 SUBMISSION = "submission"
 REPORT = "report.json"
 MODELS = "models"
+TRAINING = "_training.json"
 
 # The fold seeds of the multi-seed job.
 FOLD_SEEDS = (1000, 2018, 3036, 4096, 5000, 6666, 7096, 8888)
@@ -68,11 +70,11 @@ def by_folds(folds: int, seeds: Mapping[str, int]) -> Assignment:
 
 @contextmanager
 def training_vectors(
-    features: FeatureSet, folding: Folding, assign: Assignment = lambda rows: rows, fits: int = 1
+    features: FeatureSet, bins: int, assign: Assignment = lambda rows: rows, fits: int = 1
 ) -> Iterator[DataFrame]:
     """The cached vectors of ``features``, with the holdout or fold columns that ``assign`` adds."""
     main = features.main if ROW_ID in features.main.columns else pin_with_row_ids(features.main)
-    vectors = replace(features, main=assign(main)).vectors(folding)
+    vectors = replace(features, main=assign(main)).vectors(bins)
     with cached_for_training(vectors, ROW_ID, main.count(), fits) as cached:
         yield cached
 
@@ -81,15 +83,14 @@ def holdout_job(
     features: FeatureSet,
     out: Folder,
     learner: Learner = STANDARD_TREES,
-    folding: Folding = Folding(),
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Fit one model on 85% of the labelled ids, stop it by the other 15%, and score every row."""
-    out.claim(features.rows, job="holdout", learner=learner, folding=folding, seed=seed)
+    out.claim(features.rows, job="holdout", learner=learner, seed=seed)
     if not out.has(SCORES):
-        with training_vectors(features, folding, by_holdout(seed)) as vectors:
+        with training_vectors(features, learner.bins, by_holdout(seed)) as vectors:
             model = fit_holdout(vectors, LABEL, learner)
-            out.save(SCORES, lambda: model.score(vectors, SCORE).drop(FEATURES))
+            save_scores(out, model.score(vectors, SCORE), {SCORE: model})
     return deliver(out, held_out_by=ROW_SET)
 
 
@@ -97,17 +98,16 @@ def fold_job(
     features: FeatureSet,
     out: Folder,
     learner: Learner = STANDARD_TREES,
-    folding: Folding = Folding(),
     folds: int = 5,
     seed: int = SPLIT_SEED,
     keep_models: bool = False,
 ) -> DataFrame:
     """Fit a model per fold. Labelled rows get their out-of-fold score, the others the mean."""
-    out.claim(features.rows, job="folds", learner=learner, folding=folding, folds=folds, seed=seed)
+    out.claim(features.rows, job="folds", learner=learner, folds=folds, seed=seed)
     if not out.has(SCORES):
-        with training_vectors(features, folding, by_folds(folds, {FOLD: seed}), folds) as vectors:
-            saved_in = out / MODELS if keep_models else None
-            out.save(SCORES, lambda: _fold_scores(vectors, learner, folds, saved_in))
+        dealt = by_folds(folds, {FOLD: seed})
+        with training_vectors(features, learner.bins, dealt, folds) as vectors:
+            _score_by_folds(vectors, out, {SCORE: learner}, folds, keep_models)
     return deliver(out, held_out_by=FOLD)
 
 
@@ -115,7 +115,6 @@ def multi_seed_job(
     features: FeatureSet,
     out: Folder,
     learner: Learner = STANDARD_TREES,
-    folding: Folding = Folding(),
     folds: int = 10,
     seeds: Sequence[int] = FOLD_SEEDS,
     keep_models: bool = False,
@@ -126,20 +125,17 @@ def multi_seed_job(
     """
     if not seeds or ROW_ID not in features.rows.columns:
         raise ValueError("The multi-seed job needs at least one seed, and features with a row_id")
-    out.claim(
-        features.rows, job="seeds", learner=learner, folding=folding, folds=folds, seeds=seeds
-    )
-    runs = {seed: out / f"seed_{seed}" for seed in seeds}
+    out.claim(features.rows, job="seeds", learner=learner, folds=folds, seeds=seeds)
+    runs, learners = {seed: out / f"seed_{seed}" for seed in seeds}, {SCORE: learner}
     pending = {f"{FOLD}_{seed}": seed for seed, run in runs.items() if not run.has(SCORES)}
 
     def score_seed(vectors: DataFrame, fold: str) -> None:
         run, dealt = runs[pending[fold]], vectors.withColumnRenamed(fold, FOLD).drop(*pending)
-        scores = _fold_scores(dealt, learner, folds, run / MODELS if keep_models else None)
-        run.save(SCORES, lambda: scores.drop(*member_columns(folds)))
+        _score_by_folds(dealt, run, learners, folds, keep_models)
         deliver(run, held_out_by=FOLD)
 
     if pending:
-        with training_vectors(features, folding, by_folds(folds, pending), folds) as vectors:
+        with training_vectors(features, learner.bins, by_folds(folds, pending), folds) as vectors:
             # With cores to spare, one seed trains while another is being scored and written.
             at_once = min(2, fits_at_once(vectors))
             map_concurrently(out.spark, lambda fold: score_seed(vectors, fold), pending, at_once)
@@ -147,7 +143,8 @@ def multi_seed_job(
     tables = map_concurrently(out.spark, lambda run: deliver(run, held_out_by=FOLD), runs.values())
     names = [f"{SCORE}_{seed}" for seed in runs]
     blocks = [rows.selectExpr(ROW_ID, f"{SCORE} AS `{name}`") for rows, name in zip(tables, names)]
-    joined = combine_blocks([tables[0].drop(FOLD, SCORE), *blocks], [ROW_ID])
+    carried = tables[0].drop(FOLD, SCORE, *member_columns(folds))
+    joined = combine_blocks([carried, *blocks], [ROW_ID])
     out.save(SCORES, lambda: joined.withColumn(SCORE, mean_of(names)))
     return deliver(out, seeds={seed: run.read_json(REPORT) for seed, run in runs.items()})
 
@@ -156,40 +153,57 @@ def raw_log_job(
     lines: DataFrame,
     out: Folder,
     learner: Learner = DEEP_TREES,
-    folding: Folding = Folding(),
     folds: int = 5,
     keep_models: bool = False,
+    zone: str = "UTC",
 ) -> DataFrame:
     """From a table of tab-separated lines to scores, by way of ``ingest`` and ``features``."""
-    accepted = ingest_lines(lines, out / "ingest").accepted
-    saved = build_features(append_logs({"ingested": accepted}), out / "features", MODEL_STAGES)
+    log = append_logs({"ingested": ingest_lines(lines, out / "ingest").accepted})
+    saved = build_features(log, out / "features", MODEL_STAGES, zone)
     features = load_features(saved, carry=["line_id"])
-    return fold_job(features, out, learner, folding, folds, keep_models=keep_models)
+    return fold_job(features, out, learner, folds, keep_models=keep_models)
+
+
+def save_scores(out: Folder, scored: DataFrame, models: Mapping[str, Model]) -> None:
+    """Save the ``scores`` of ``out``, and the record of the model behind each score column."""
+    out.json(TRAINING, lambda: {column: model.record for column, model in models.items()})
+    out.save(SCORES, lambda: scored.drop(FEATURES))
 
 
 def deliver(out: Folder, held_out_by: str | None = None, **details: object) -> DataFrame:
     """Write the submission and the report for the saved ``scores`` of ``out``, and return those."""
     scores = out.read(SCORES)
     out.csv(SUBMISSION, scores.where(~is_labelled(LABEL)).select(ID, SCORE))
-    report = out.json(REPORT, lambda: {**_summary(scores, held_out_by), **details})
-    logger.info("Scores in %s: %s", out.path, report)
+    records = out.read_json(TRAINING) if out.has(TRAINING) else {}
+    report = out.json(REPORT, lambda: {**_summary(scores, held_out_by, records), **details})
+    logger.info("Scores in %s have a held-out log loss of %s", out.path, report["mean_log_loss"])
     return scores
 
 
-def _fold_scores(
-    vectors: DataFrame, learner: Learner, folds: int, saved_in: Folder | None
-) -> DataFrame:
-    models = fit_folds(vectors, LABEL, {SCORE: learner}, folds, saved_in)[SCORE]
-    return attach_fold_scores(vectors, models, SCORE).drop(FEATURES)
-
-
-def _summary(scores: DataFrame, held_out_by: str | None) -> dict[str, object]:
-    """The log loss of each held-out part, their plain mean, and the mean unlabelled score."""
+def _score_by_folds(
+    vectors: DataFrame,
+    out: Folder,
+    learners: MutableMapping[str, Learner],
+    folds: int,
+    keep_models: bool,
+) -> None:
+    models = fit_folds(vectors, LABEL, learners, folds, out / MODELS if keep_models else None)[SCORE]
+    scored = attach_fold_scores(vectors, models, SCORE)
+    save_scores(out, scored, dict(zip(member_columns(folds), models)))
+
+
+def _summary(
+    scores: DataFrame, held_out_by: str | None, records: Mapping[str, dict]
+) -> dict[str, object]:
+    """The log loss of each held-out part, their plain mean, and the mean unlabelled scores."""
     part = F.when(is_labelled(LABEL), F.col(held_out_by) if held_out_by else "all")
-    parts = scores.groupBy(part).agg(F.avg(row_log_loss(LABEL, SCORE)), F.avg(SCORE)).collect()
-    losses = {name: loss for name, loss, _ in parts if name not in (None, "train")}
+    columns = [SCORE, *records]
+    parts = scores.groupBy(part).agg(F.avg(row_log_loss(LABEL, SCORE)), *map(F.avg, columns)).collect()
+    losses = {name: loss for name, loss, *_ in parts if name not in (None, "train")}
+    means = next((dict(zip(columns, means)) for name, _, *means in parts if name is None), {})
     return {
         "log_loss": dict(sorted(losses.items())),
         "mean_log_loss": fmean(losses.values()) if losses else None,
-        "mean_predicted_score": next((mean for name, _, mean in parts if name is None), None),
+        "mean_predicted_score": means.get(SCORE),
+        "models": [{"mean_score": means.get(name), **record} for name, record in records.items()],
     }

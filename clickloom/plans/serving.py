@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.labels import is_labelled
 from clickloom.models.learners import BoostedModel, Boosting
-from clickloom.models.vectors import FeatureSet, Folding
+from clickloom.models.vectors import FeatureSet
 from clickloom.operators.categories import CATEGORY, COLUMN, attach_categories, group_categories
 from clickloom.operators.cleaning import fill_missing
 from clickloom.operators.encoding import CODE, fit_lexical
@@ -24,7 +24,7 @@ from clickloom.plans.features import BASE_FEATURES
 from clickloom.plans.scoring import SCORE, training_vectors
 from clickloom.schema import ID, INDUSTRY, LABEL
 from clickloom.session import map_concurrently
-from clickloom.sources.folders import Folder
+from clickloom.sources.folders import SETTINGS_FILE, Folder
 
 # No rows are held out for a serving model, so it grows exactly this many trees.
 SERVING_TREES = Boosting(depth=5, round_limit=300)
@@ -78,18 +78,21 @@ class Scorer:
 
     categories: DataFrame
     model: BoostedModel
+    zone: str
 
     @staticmethod
-    def fit(history: DataFrame, folder: Folder, learner: Boosting = SERVING_TREES) -> None:
-        """Save the ``categories`` and the ``model`` in ``folder``."""
-        folder.claim(history, learner=learner)
+    def fit(
+        history: DataFrame, folder: Folder, learner: Boosting = SERVING_TREES, zone: str = "UTC"
+    ) -> None:
+        """Save the ``categories`` and the ``model`` in ``folder``, which remembers the zone."""
+        folder.claim(history, learner=learner, zone=zone)
 
         def count_categories() -> DataFrame:
             counts = group_categories(base_table(history), TEXT_CATEGORIES).count()
             return number_rows(counts, [CATEGORY], CODE, within=COLUMN).rows
 
         def train(draft: Folder) -> None:
-            with training_vectors(_features(labelled, categories), Folding()) as vectors:
+            with training_vectors(_features(labelled, categories, zone), learner.bins) as vectors:
                 learner.fit(vectors, LABEL).save(draft.path)
 
         labelled = history.where(is_labelled(LABEL))
@@ -98,16 +101,17 @@ class Scorer:
 
     @classmethod
     def load(cls, folder: Folder) -> Scorer:
-        return cls(folder.read("categories"), BoostedModel.load((folder / "model").path))
+        model = BoostedModel.load((folder / "model").path)
+        return cls(folder.read("categories"), model, folder.read_json(SETTINGS_FILE)["zone"])
 
     def __call__(self, log: DataFrame) -> DataFrame:
-        vectors = _features(log, self.categories).vectors()
+        vectors = _features(log, self.categories, self.zone).vectors()
         return self.model.score(vectors, SCORE).select(ID, LABEL, SCORE)
 
 
-def _features(log: DataFrame, categories: DataFrame) -> FeatureSet:
+def _features(log: DataFrame, categories: DataFrame, zone: str) -> FeatureSet:
     inputs = (*BASE_FEATURES, *NUMBER_CATEGORIES, *TEXT_CATEGORIES)
-    rows = base_table(log).selectExpr(ID, LABEL, *inputs)
+    rows = base_table(log, zone).selectExpr(ID, LABEL, *inputs)
     outputs = {CODE: "{}_code", "count": "{}_count"}
     described = attach_categories(rows, categories, TEXT_CATEGORIES, outputs).drop(*TEXT_CATEGORIES)
     return FeatureSet(described, described.drop(ID, LABEL).columns)

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of Parquet tables.
 
 Where SQL can state a query's result, a ``*_SQL`` constant beside the query does so in DuckDB's
-dialect, and the tests compare the two. Queries that save something do so in a new scratch
-folder; the jobs in ``clickloom.plans`` take a lasting folder instead.
+dialect, and the tests compare the two. Queries that save something do so in the folder
+``out``, or in a new scratch folder if none is given.
 """

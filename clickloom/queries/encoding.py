@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.quoting import identifier, text_literal
 from clickloom.operators import encoding
 from clickloom.operators.cleaning import fill_missing
 from clickloom.plans import blocks, recipes
@@ -67,9 +66,9 @@ ENCODE_FIRST_SEEN_SQL = f"""{WITH_ALL_LOGS},
     SELECT instance_id, {each(_SORTED_CODE_SQL, FIRST_SEEN_COLUMNS)} FROM firsts"""
 
 
-def dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def dictionary_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The stored first-seen dictionary after the three logs were merged into it one by one."""
-    folder = Folder.scratch(spark)
+    folder = Folder.at(spark, out)
     for name, log in read_logs(spark, data_dir).items():
         dictionary = merge_dictionary(log, name, folder)
     return dictionary.read()
@@ -108,13 +107,7 @@ CONTEXT_MEDIA_CROSSES_SQL = f"""{WITH_ALL_LOGS}
 
 def dummy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the network type by a 0/1 column per value, and list those columns row by row."""
-    wide, names = encoding.dummy_columns(main_log(spark, data_dir), "nnt")
-    cells = ", ".join(
-        f"struct({text_literal(name)}, {place}, {identifier(name)} AS indicator)"
-        for place, name in enumerate(names)
-    )
-    cell_type = "struct<column_name: string, column_position: int, indicator: int>"
-    return wide.selectExpr(ID, f"inline(cast(array({cells}) AS array<{cell_type}>))")
+    return encoding.list_dummies(main_log(spark, data_dir).select(ID, "nnt"), "nnt")
 
 
 DUMMY_COLUMNS_SQL = """

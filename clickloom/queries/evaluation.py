@@ -66,9 +66,9 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.estimate_roc_auc(scores, LABEL, LEARNER_SCORES, by=[FOLD])
 
 
-def average_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Blend saved scores over folds and then runs, and write a score file per model."""
-    return blend_job(read_table(spark, data_dir, "past_fold_scores"), Folder.scratch(spark))
+    return blend_job(read_table(spark, data_dir, "past_fold_scores"), Folder.at(spark, out))
 
 
 _BLEND_SQL = f"""
@@ -80,9 +80,11 @@ _BLEND_SQL = f"""
 AVERAGE_SCORES_SQL = each(_BLEND_SQL, LEARNER_SCORES, " UNION ALL ")
 
 
-def score_sink(spark: SparkSession, data_dir: str, learner: str = "pred_1") -> DataFrame:
+def score_sink(
+    spark: SparkSession, data_dir: str, learner: str = "pred_1", out: str | None = None
+) -> DataFrame:
     """One model's blended scores as a consumer gets them: read back from the written CSV files."""
-    out = Folder.scratch(spark)
+    out = Folder.at(spark, out)
     blend_job(read_table(spark, data_dir, "past_fold_scores"), out, [learner])
     files = (out / SUBMISSION / learner).path
     return spark.read.csv(files, f"{ID} bigint, {SCORE} double", header=True, enforceSchema=False)

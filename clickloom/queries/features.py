@@ -22,25 +22,26 @@ from clickloom.sources.folders import Folder
 
 
 def saved_features(
-    spark: SparkSession, data_dir: str, stages: Sequence[str] = MODEL_STAGES
+    spark: SparkSession, data_dir: str, stages: Sequence[str] = MODEL_STAGES, out: str | None = None
 ) -> Folder:
-    """Run the feature job on the three logs, into a scratch folder."""
-    return build_features(all_logs(spark, data_dir), Folder.scratch(spark), stages)
+    """Run the feature job on the three logs, into ``out`` or a scratch folder."""
+    return build_features(all_logs(spark, data_dir), Folder.at(spark, out), stages)
 
 
-def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the base table, all six blocks and the sparse design; return them side by side."""
-    return load_features(saved_features(spark, data_dir, ALL_STAGES), ALL_STAGES).rows.drop(ROW_ID)
+    saved = saved_features(spark, data_dir, ALL_STAGES, out)
+    return load_features(saved, ALL_STAGES).rows.drop(ROW_ID)
 
 
-def combine_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_blocks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The 96 numeric model features as named columns, joined from their saved blocks."""
-    saved = saved_features(spark, data_dir, NUMERIC_STAGES)
+    saved = saved_features(spark, data_dir, NUMERIC_STAGES, out)
     return load_features(saved, NUMERIC_STAGES).rows.drop(ROW_ID)
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save and return the training and scoring matrices: the sparse design, then 96 numbers."""
-    saved = saved_features(spark, data_dir)
+    saved = saved_features(spark, data_dir, MODEL_STAGES, out)
     matrices = save_split(saved, "matrix", assemble_matrix(load_features(saved)))
     return matrices.together().drop(ROW_ID, ROW_SET)

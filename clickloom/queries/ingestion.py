@@ -41,9 +41,9 @@ _WITH_PARSED_LINES = f"""
         FROM typed)"""
 
 
-def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the usable lines as typed rows and the others in quarantine; return the typed rows."""
-    return ingest_lines(read_table(spark, data_dir, "log_lines"), Folder.scratch(spark)).accepted
+    return ingest_lines(read_table(spark, data_dir, "log_lines"), Folder.at(spark, out)).accepted
 
 
 LOG_INGEST_SQL = f"""{_WITH_PARSED_LINES}

@@ -1,20 +1,23 @@
 """Training and scoring, from the logs to the score files.
 
-These queries run the jobs of ``clickloom.plans`` with a small budget: few trees, and a narrow
-folding of the sparse design. They train on every labelled row and score every row. The command
-line runs the same jobs with up to 3,000 trees.
+Every query trains on all features and scores every row. It writes to ``out``, and takes the
+``limits`` of ``Boosting`` by name: ``round_limit``, ``patience``, ``bins`` and ``fit_rows``. These
+default as on the command line, except for the round limit. MLlib runs a Spark job per level of each
+tree, so a query that is to answer within minutes stops sooner; pass ``round_limit=3000`` to boost
+until the loss stalls. ``report.json`` says why each model stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import hour_of_day
-from clickloom.models.learners import DEEP_TREES, STANDARD_TREES
+from clickloom.models.learners import DEEP_TREES, LEAF_TREES, STANDARD_TREES, Boosting
 from clickloom.models.validation import member_columns
-from clickloom.models.vectors import FeatureSet, Folding
+from clickloom.models.vectors import FeatureSet
 from clickloom.operators.blending import blend_fold_scores
 from clickloom.operators.cleaning import Split
 from clickloom.operators.rates import PERIOD
@@ -22,6 +25,7 @@ from clickloom.operators.sampling import FOLD, ROW_SET
 from clickloom.plans import diagnostics, scoring, stacking
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.features import (
+    MODEL_STAGES,
     NUMERIC_STAGES,
     category_and_tag_features,
     load_features,
@@ -34,14 +38,9 @@ from clickloom.schema import ID, LABEL, LEARNER_SCORES, ROW_ID, TIME
 from clickloom.sources.folders import Folder
 from clickloom.sources.tables import read_table
 
-ROUND_LIMIT = 10
-# The stack's 15 base models and the 80 of the multi-seed job each get fewer trees.
-ENSEMBLE_ROUND_LIMIT = 4
-
-FOLDING = Folding(own_positions=128, shared_positions=32)
-STANDARD = replace(STANDARD_TREES, round_limit=ROUND_LIMIT)
-DEEP = replace(DEEP_TREES, round_limit=ROUND_LIMIT)
-BASE_LEARNERS = stacking.base_learners(ENSEMBLE_ROUND_LIMIT)
+ROUND_LIMIT = 40
+# The default for the queries that fit 15 to 80 models.
+ENSEMBLE_ROUND_LIMIT = 15
 
 CURVE_FEATURES = (
     "creative_width", "creative_height", "creative_type", "advert_id", "app_cate_id", "app_id",
@@ -52,104 +51,144 @@ HOLDOUT_COLUMNS = (ID, LABEL, ROW_SET, SCORE)
 FOLD_COLUMNS = (ID, LABEL, FOLD, *member_columns(5), SCORE)
 
 
-def _model_features(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return load_features(saved_features(spark, data_dir))
+def trees(preset: Boosting, limits: Mapping[str, int], round_limit: int = ROUND_LIMIT) -> Boosting:
+    """The learner of a query: ``preset`` with the caller's ``limits``."""
+    return replace(preset, **{"round_limit": round_limit, **limits})
 
 
-def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Five fold models of deep trees on the saved features, averaged into a score file."""
-    features = _model_features(spark, data_dir)
-    return scoring.fold_job(features, Folder.scratch(spark), DEEP, FOLDING).select(*FOLD_COLUMNS)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    return scoring.fold_job(features, folder, trees(DEEP_TREES, limits)).select(*FOLD_COLUMNS)
 
 
-def multi_seed_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_seed_scoring_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Ten fold models for each of eight fold seeds: every seed's scores, and their mean."""
-    learner = replace(STANDARD, round_limit=ENSEMBLE_ROUND_LIMIT)
-    features = _model_features(spark, data_dir)
-    return scoring.multi_seed_job(features, Folder.scratch(spark), learner, FOLDING).drop(ROW_ID)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    learner = trees(STANDARD_TREES, limits, ENSEMBLE_ROUND_LIMIT)
+    return scoring.multi_seed_job(features, folder, learner).drop(ROW_ID)
 
 
-def raw_log_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_log_scoring_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Everything from the tab-separated files to the score file."""
     lines = read_table(spark, data_dir, "log_lines")
-    scores = scoring.raw_log_job(lines, Folder.scratch(spark), DEEP, FOLDING)
+    scores = scoring.raw_log_job(lines, Folder.at(spark, out), trees(DEEP_TREES, limits))
     return scores.select("line_id", ID, LABEL, SCORE)
 
 
-def holdout_score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_score_table(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """A quick baseline: one model on the 96 numeric features, with a 15% holdout."""
-    features = load_features(saved_features(spark, data_dir, NUMERIC_STAGES), NUMERIC_STAGES)
-    return scoring.holdout_job(features, Folder.scratch(spark), STANDARD).select(*HOLDOUT_COLUMNS)
+    features, folder = _features_and_folder(spark, data_dir, out, NUMERIC_STAGES)
+    scores = scoring.holdout_job(features, folder, trees(STANDARD_TREES, limits))
+    return scores.select(*HOLDOUT_COLUMNS)
 
 
-def holdout_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_score_vectors(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """One model on the sparse design and the numeric features, with a 15% holdout."""
-    features = _model_features(spark, data_dir)
-    scores = scoring.holdout_job(features, Folder.scratch(spark), STANDARD, FOLDING)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    scores = scoring.holdout_job(features, folder, trees(STANDARD_TREES, limits))
     return scores.select(*HOLDOUT_COLUMNS)
 
 
-def kfold_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def kfold_score(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Five fold models on one-hot categories, numeric columns and selected tag counts."""
     features = category_and_tag_features(all_logs(spark, data_dir))
-    scores = scoring.fold_job(features, Folder.scratch(spark), STANDARD, FOLDING)
+    scores = scoring.fold_job(features, Folder.at(spark, out), trees(STANDARD_TREES, limits))
     return scores.select(*FOLD_COLUMNS)
 
 
-def recipe_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def recipe_scoring(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Five fold models on the ad, media and context recipes, ad diversity and click rates."""
     features = recipe_features(all_logs(spark, data_dir))
-    scores = scoring.fold_job(features, Folder.scratch(spark), STANDARD)
+    scores = scoring.fold_job(features, Folder.at(spark, out), trees(STANDARD_TREES, limits))
     return scores.select(ID, PERIOD, LABEL, SCORE)
 
 
-def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaf_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """The leaf that each impression reaches in each of ten boosted trees."""
-    return stacking.tree_leaves(_model_features(spark, data_dir), folding=FOLDING).drop(ROW_ID)
+    features, _ = _features_and_folder(spark, data_dir, out)
+    return stacking.tree_leaves(features, replace(LEAF_TREES, **limits)).drop(ROW_ID)
 
 
-def leaf_feature_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaf_feature_scoring(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """A second model on the usual features and the one-hot leaves of ten boosted trees."""
-    features = _model_features(spark, data_dir)
-    scores = stacking.leaf_scoring_job(features, Folder.scratch(spark), STANDARD, FOLDING)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    scores = stacking.leaf_scoring_job(features, folder, trees(STANDARD_TREES, limits))
     return scores.select(*HOLDOUT_COLUMNS)
 
 
-def stack_base_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_base_models(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Three learners on shared folds: their saved out-of-fold and fold-averaged predictions."""
-    features = _model_features(spark, data_dir)
-    predictions = stacking.base_level(features, Folder.scratch(spark), BASE_LEARNERS, FOLDING)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    learners = stacking.base_learners(trees(STANDARD_TREES, limits, ENSEMBLE_ROUND_LIMIT))
+    predictions = stacking.base_level(features, folder, learners)
     return predictions.together().select(ID, LABEL, FOLD, *LEARNER_SCORES)
 
 
-def stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacking_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Both levels of the stack, from the logs to the score file."""
-    features, out = _model_features(spark, data_dir), Folder.scratch(spark)
-    scores = stacking.stacking_job(features, out, BASE_LEARNERS, STANDARD, FOLDING)
+    features, folder = _features_and_folder(spark, data_dir, out)
+    learner = trees(STANDARD_TREES, limits, ENSEMBLE_ROUND_LIMIT)
+    scores = stacking.stacking_job(features, folder, stacking.base_learners(learner), learner)
     return scores.select(ID, LABEL, *LEARNER_SCORES, SCORE)
 
 
-def stack_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_meta_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Learn to combine the saved predictions of three outside models."""
     fold_scores = read_table(spark, data_dir, "past_fold_scores")
     predictions = Split(
         read_table(spark, data_dir, "past_holdout_scores"),
         blend_fold_scores(fold_scores, ID, "run_no", FOLD, LEARNER_SCORES),
     )
-    scores = stacking.meta_level(predictions, Folder.scratch(spark), STANDARD)
+    scores = stacking.meta_level(predictions, Folder.at(spark, out), trees(STANDARD_TREES, limits))
     return scores.selectExpr(f"IF({FOLD} IS NULL, 'score', 'valid') AS {ROW_SET}", ID, LABEL, SCORE)
 
 
 def boost_early_stop(
-    spark: SparkSession, data_dir: str, round_limit: int = ROUND_LIMIT
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
 ) -> DataFrame:
-    """The learning curve of boosting on nine plain columns; the best round's model is saved."""
+    """The learning curve on nine plain columns, until it stalls; the best model is saved."""
     rows = main_log(spark, data_dir).withColumn("hour", hour_of_day(TIME))
     features = FeatureSet(rows.select(ID, LABEL, *CURVE_FEATURES), CURVE_FEATURES)
-    learner = replace(STANDARD_TREES, round_limit=round_limit)
-    return diagnostics.learning_curve_job(features, Folder.scratch(spark), learner)
+    learner = replace(STANDARD_TREES, **limits)
+    return diagnostics.learning_curve_job(features, Folder.at(spark, out), learner)
 
 
-def feature_block_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_block_ablation(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """What each feature block adds: the validation log loss with and without it."""
-    return diagnostics.block_ablation(saved_features(spark, data_dir, list(BLOCKS)), STANDARD)
+    saved = saved_features(spark, data_dir, list(BLOCKS), out)
+    return diagnostics.block_ablation(saved, trees(STANDARD_TREES, limits))
+
+
+def _features_and_folder(
+    spark: SparkSession, data_dir: str, out: str | None, stages: tuple[str, ...] = MODEL_STAGES
+) -> tuple[FeatureSet, Folder]:
+    folder = Folder.at(spark, out)
+    saved = saved_features(spark, data_dir, stages, (folder / "features").path)
+    return load_features(saved, stages), folder

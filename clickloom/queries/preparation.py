@@ -43,10 +43,10 @@ def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPROCESS_SQL = f"{WITH_ALL_LOGS} SELECT * EXCLUDE (source_no) FROM base"
 
 
-def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_labelled(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the logs as a training table and a table to score, and list what went where."""
     logs = all_logs(spark, data_dir).drop(SOURCE_NUMBER)
-    saved = save_split(Folder.scratch(spark), "logs", logs)
+    saved = save_split(Folder.at(spark, out), "logs", logs)
     return saved.together().select(ID, TIME, SOURCE, ROW_SET, LABEL)
 
 

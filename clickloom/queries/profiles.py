@@ -17,11 +17,11 @@ ATTRIBUTES = tuple(name for name in IMPRESSION_SCHEMA.names if name not in (ID,
 REACH_COLUMNS = ("user_tags", "model", "city", "app_id", "inner_slot_id")
 
 
-def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def constant_columns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Report which columns hold one value in all logs, and save the logs without them."""
     logs = all_logs(spark, data_dir).drop(SOURCE, SOURCE_NUMBER)
     profile = pin(profiling.constant_profile(logs, ATTRIBUTES))
-    Folder.scratch(spark).save("logs", lambda: profiling.drop_constants(logs, profile))
+    Folder.at(spark, out).save("logs", lambda: profiling.drop_constants(logs, profile))
     return profile
 
 

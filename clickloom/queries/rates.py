@@ -108,9 +108,9 @@ RATE_BACKTEST_SQL = f"""{WITH_LABELLED_LOGS},
     FROM ranked GROUP BY key_column, period"""
 
 
-def daily_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The stored daily counts and rates per ad, after the two deliveries were merged in turn."""
-    folder = Folder.scratch(spark)
+    folder = Folder.at(spark, out)
     for name, log in read_logs(spark, data_dir, LABELLED_LOGS).items():
         counts = merge_daily_counts(log, name, folder)
     return counts.read()

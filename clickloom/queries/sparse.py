@@ -92,11 +92,11 @@ def _with_indicators(cells: str, column_order: str = "column_no") -> str:
 _SORTED_PLACE_SQL = "dense_rank() OVER (ORDER BY $)"
 
 
-def one_hot_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_sparse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Eight categories as one indicator vector per impression; the feature table is saved."""
     rows = fill_missing(all_logs(spark, data_dir).select(ID, *ONE_HOT_COLUMNS))
     design = one_hot(rows, ONE_HOT_COLUMNS)
-    Folder.scratch(spark).save("features", lambda: design.features)
+    Folder.at(spark, out).save("features", lambda: design.features)
     return design.rows.selectExpr(ID, f"{design.width} AS {WIDTH}", INDICES)
 
 
@@ -124,11 +124,11 @@ TOKEN_COUNTS_SQL = f"""{_WITH_TOKENS}
     FROM frequent GROUP BY row_no, instance_id, token"""
 
 
-def token_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_presence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the vocabulary of frequent tag tokens, then list each impression's tokens from it."""
     rows = all_logs(spark, data_dir).select(ID, TAGS)
     vocabulary, size = _tag_vocabulary(rows)
-    saved = Folder.scratch(spark).table("vocabulary", lambda: vocabulary)
+    saved = Folder.at(spark, out).table("vocabulary", lambda: vocabulary)
     encoded = tokens.attach_token_counts(rows, TAGS, saved)
     return encoded.selectExpr(ID, f"{size} AS vocabulary_size", TOKEN_INDICES)
 
@@ -191,11 +191,11 @@ SELECT_PERCENTILE_SQL = f"""{_with_indicators(_cells_sql(PERCENTILE_COLUMNS, _SO
     SELECT * FROM best_percent"""
 
 
-def tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the training and scoring matrices of the 500 most telling tag tokens; return both."""
     rows = tag_design(base_rows(spark, data_dir).select(ID, LABEL, TAGS)).rows
     matrix = rows.selectExpr(ID, LABEL, f"{TOKEN_INDICES} AS {INDICES}", TOKEN_COUNTS)
-    return save_split(Folder.scratch(spark), "matrix", matrix).together().drop(ROW_SET)
+    return save_split(Folder.at(spark, out), "matrix", matrix).together().drop(ROW_SET)
 
 
 TAG_FEATURES_SQL = f"""{_WITH_TOKENS},
@@ -213,12 +213,12 @@ TAG_FEATURES_SQL = f"""{_WITH_TOKENS},
     FROM numbered LEFT JOIN bags USING (row_no)"""
 
 
-def one_hot_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_design(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the matrices of six numbers and the best 95% of 25 one-hot categories; return both."""
     design = category_design(base_rows(spark, data_dir))
     segments = [Segment.numeric(DESIGN_NUMBERS), Segment.sparse(design.width)]
     matrix = concatenate(design.rows, segments).select(ID, LABEL, INDICES, VALUES)
-    return save_split(Folder.scratch(spark), "matrix", matrix).together().drop(ROW_SET)
+    return save_split(Folder.at(spark, out), "matrix", matrix).together().drop(ROW_SET)
 
 
 ONE_HOT_DESIGN_SQL = f"""
@@ -236,9 +236,9 @@ ONE_HOT_DESIGN_SQL = f"""
     GROUP BY row_no, instance_id, click"""
 
 
-def baseline_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_design(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the sparse design of one-hot categories and tag presence, and read its rows back."""
-    design = save_design(base_rows(spark, data_dir), Folder.scratch(spark), [ID, LABEL])
+    design = save_design(base_rows(spark, data_dir), Folder.at(spark, out), [ID, LABEL])
     return design.rows.selectExpr(ID, LABEL, f"{design.width} AS {WIDTH}", INDICES)
 
 
@@ -255,9 +255,9 @@ BASELINE_DESIGN_SQL = f"""{_with_indicators(_BASELINE_CELLS_SQL)},
     FROM numbered LEFT JOIN bags USING (row_no)"""
 
 
-def matrix_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the sparse design, and list what each position means and how many saved rows set it."""
-    design = save_design(base_rows(spark, data_dir), Folder.scratch(spark), [ID])
+    design = save_design(base_rows(spark, data_dir), Folder.at(spark, out), [ID])
     usage = design.rows.select(F.explode(INDICES).alias(INDEX)).groupBy(INDEX).count()
     return design.features.join(usage, INDEX).withColumnRenamed("count", "row_count")
 

@@ -77,7 +77,8 @@ GROUP_MEAN_SQL = _within_sql(["inner_slot_id"], "avg(creative_height)", "height_
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each impression, the pixels that its ad served on its network type."""
-    log = main_log(spark, data_dir).withColumn("area", F.expr("creative_width * creative_height"))
+    area = F.try_multiply("creative_width", "creative_height")
+    log = main_log(spark, data_dir).withColumn("area", area)
     return _within(log, ["adid", "nnt"], Statistic("sum", "area", "area_sum"))
 
 

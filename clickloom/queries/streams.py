@@ -4,40 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.models.learners import STANDARD_TREES
 from clickloom.plans.blocks import EXPOSURE_COLUMNS
 from clickloom.plans.recipes import RATE_COLUMNS
 from clickloom.plans.serving import Enricher, Scorer
 from clickloom.queries.common import WITH_LABELLED_LOGS, WITH_MAIN_LOG, each, labelled_logs
 from clickloom.queries.ingestion import LOG_INGEST_SQL
-from clickloom.queries.models import STANDARD
+from clickloom.queries.models import trees
 from clickloom.queries.rates import EARLIER_RATE_SQL
 from clickloom.sources.folders import Folder
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.streaming import jobs
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest tab-separated files as they arrive; return the typed rows."""
     lines = stream_table(spark, data_dir, "log_lines")
-    return jobs.ingest_line_stream(lines, Folder.scratch(spark)).finish().drop("line_id")
+    return jobs.ingest_line_stream(lines, Folder.at(spark, out)).finish().drop("line_id")
 
 
 STREAM_LOG_INGEST_SQL = f"SELECT * EXCLUDE (line_id) FROM ({LOG_INGEST_SQL})"
 
 
-def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_preprocess(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The base table, kept up to date from a stream of impressions."""
     log = stream_table(spark, data_dir, "impressions")
-    return jobs.base_table_stream(log, Folder.scratch(spark)).finish()
+    return jobs.base_table_stream(log, Folder.at(spark, out)).finish()
 
 
 STREAM_PREPROCESS_SQL = f"{WITH_MAIN_LOG} SELECT * EXCLUDE (source_no) FROM base"
 
 
-def stream_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_rates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Daily counts and earlier click rates of nine categories, kept current from a stream."""
     log = stream_table(spark, data_dir, "impressions")
-    return jobs.daily_rate_stream(log, Folder.scratch(spark)).finish()
+    return jobs.daily_rate_stream(log, Folder.at(spark, out)).finish()
 
 
 _DAILY_SQL = f"""
@@ -48,10 +49,10 @@ _DAILY_SQL = f"""
 STREAM_DAILY_RATES_SQL = WITH_MAIN_LOG + each(_DAILY_SQL, RATE_COLUMNS, " UNION ALL ")
 
 
-def stream_ad_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_exposure(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each ad's impressions and exact reach over 13 columns, kept current from a stream."""
     log = stream_table(spark, data_dir, "impressions")
-    return jobs.ad_exposure_stream(log, Folder.scratch(spark)).finish()
+    return jobs.ad_exposure_stream(log, Folder.at(spark, out)).finish()
 
 
 STREAM_AD_EXPOSURE_SQL = f"""{WITH_MAIN_LOG}
@@ -60,9 +61,9 @@ STREAM_AD_EXPOSURE_SQL = f"""{WITH_MAIN_LOG}
     FROM base GROUP BY adid"""
 
 
-def stream_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Enrich the rows to score as they arrive, from lookups saved from the labelled logs."""
-    folder = Folder.scratch(spark)
+    folder = Folder.at(spark, out)
     Enricher.fit(labelled_logs(spark, data_dir), folder / "lookups")
     log = stream_table(spark, data_dir, "score_impressions")
     return jobs.enriched_stream(log, folder / "lookups", folder / "enriched").finish()
@@ -79,9 +80,12 @@ STREAM_FEATURE_LOOKUP_SQL = f"""{WITH_LABELLED_LOGS}
                FROM base WHERE click >= 0 GROUP BY inner_slot_id) USING (inner_slot_id)"""
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
     """Score impressions as they arrive, with a model trained on the first delivery and saved."""
-    folder = Folder.scratch(spark)
-    Scorer.fit(read_table(spark, data_dir, "early_impressions"), folder / "scorer", STANDARD)
+    folder = Folder.at(spark, out)
+    history = read_table(spark, data_dir, "early_impressions")
+    Scorer.fit(history, folder / "scorer", trees(STANDARD_TREES, limits))
     log = stream_table(spark, data_dir, "impressions")
     return jobs.scored_stream(log, folder / "scorer", folder / "scores").finish()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -19,11 +21,12 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+BROADCAST_BUDGET = "spark.clickloom.broadcastBudget"
+
+_jobs_at_once: ContextVar[int] = ContextVar("jobs_at_once", default=1)
+
 
 def get_session() -> SparkSession:
     """Start a session. Whatever ``spark-submit`` or the cluster sets wins over the defaults."""
@@ -36,9 +39,23 @@ def get_session() -> SparkSession:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes the session allows one broadcast to hold; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes for all the broadcasts of one step. Steps that run at once share it."""
+    return _size_in_bytes(spark.conf.get(BROADCAST_BUDGET, "512m")) // _jobs_at_once.get()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings another value inside this block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -53,9 +70,23 @@ def map_concurrently(
 
     The threads inherit the caller's job group, tags and pool. Results keep the items' order.
     """
+    items = list(items)
+
+    def share(item: Item) -> Result:
+        _jobs_at_once.set(_jobs_at_once.get() * min(at_once, len(items)))
+        return work(item)
+
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(share), item)
+            for item in items
+        ]
         try:
             return [task.result() for task in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _size_in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

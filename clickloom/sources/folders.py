@@ -8,22 +8,33 @@ that renames folders atomically, and one job per folder at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.functions.quoting import identifier
+from clickloom.functions.quoting import identifier, text_literal
 from clickloom.sources.scratch import is_pinned, scratch_path
 
 SCHEMA_FILE = "_schema.json"
 SETTINGS_FILE = "_settings.json"
+BUCKETS_FILE = "_buckets.json"
+
+
+class Buckets(NamedTuple):
+    """A layout in ``count`` sorted buckets by ``key``. Such tables join on it without a shuffle."""
+
+    key: str
+    count: int
 
 
 @dataclass(frozen=True)
@@ -38,6 +49,11 @@ class Folder:
         """A new folder under the cluster's shared checkpoint folder."""
         return cls(spark, scratch_path(spark))
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None) -> Folder:
+        """The folder ``path``, or a scratch folder if the caller names none."""
+        return cls(spark, path) if path else cls.scratch(spark)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -81,6 +97,25 @@ class Folder:
 
         self.publish(name, write)
 
+    def save_bucketed(self, name: str, build: Callable[[], DataFrame], buckets: Buckets) -> None:
+        """Like ``save``, with one sorted file per bucket."""
+
+        def write(draft: Folder) -> None:
+            key, count = buckets
+            rows = build().repartition(count, key).sortWithinPartitions(key)
+            with _catalog_name(self.spark) as table:
+                writer = rows.write.bucketBy(count, key).sortBy(key)
+                writer.saveAsTable(table, format="parquet", path=draft.path)
+            (draft / SCHEMA_FILE)._write(rows.schema.json().encode())
+            (draft / BUCKETS_FILE)._write(json.dumps(buckets).encode())
+
+        self.publish(name, write)
+
+    def buckets(self, name: str) -> Buckets | None:
+        """The layout of the table ``name``, if it was saved with one."""
+        table = self / name
+        return Buckets(*table.read_json(BUCKETS_FILE)) if table.has(BUCKETS_FILE) else None
+
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None
     ) -> DataFrame:
@@ -89,8 +124,10 @@ class Folder:
         return self.read(name)
 
     def read(self, *names: str) -> DataFrame:
-        """One or several tables of the same columns, as ``save`` wrote them."""
+        """One or several tables of the same columns, as they were saved."""
         schema = StructType.fromJson((self / names[-1]).read_json(SCHEMA_FILE))
+        if len(names) == 1 and (buckets := self.buckets(*names)):
+            return (self / names[0])._read_bucketed(schema, buckets)
         rows = self.spark.read.schema(schema).parquet(*[(self / name).path for name in names])
         return rows.selectExpr(*map(identifier, schema.names))
 
@@ -116,13 +153,13 @@ class Folder:
         finally:
             stream.close()
 
-    def claim(self, source: DataFrame, **settings: Any) -> None:
+    def claim(self, source: DataFrame | None = None, **settings: Any) -> None:
         """Tie this folder to one run, so that a restart cannot mix in another run's stages.
 
-        A run is known by its settings and by the names of the lasting files behind ``source``.
+        A run is known by its settings and by the lasting files behind ``source``: their names,
+        sizes and times of change.
         """
-        files = sorted(name for name in source.inputFiles() if not is_pinned(name))
-        settings["input_files"] = hashlib.sha256(json.dumps(files).encode()).hexdigest()
+        settings["input_files"] = None if source is None else _file_checksum(source)
         wanted = json.loads(json.dumps(settings, default=repr))
         found = self.json(SETTINGS_FILE, lambda: wanted)
         changed = sorted(key for key in {*found, *wanted} if found.get(key) != wanted.get(key))
@@ -131,9 +168,42 @@ class Folder:
                 f"{self.path} holds a run with other {', '.join(changed)}; choose a new folder"
             )
 
+    def _read_bucketed(self, schema: StructType, buckets: Buckets) -> DataFrame:
+        key = identifier(buckets.key)
+        with _catalog_name(self.spark) as table:
+            self.spark.sql(
+                f"""CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet
+                    CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS
+                    LOCATION {text_literal(self.path)}"""
+            )
+            return self.spark.table(table)
+
     def _write(self, content: bytes) -> None:
         stream = self._files.create(self._location, False)
         try:
             stream.write(content)
         finally:
             stream.close()
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, since only the catalog can tell Spark of buckets.
+
+    Dropping the name leaves the files, and the DataFrames that read them, as they are.
+    """
+    name = f"clickloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _file_checksum(source: DataFrame) -> int | None:
+    paths = [unquote(name) for name in source.inputFiles() if not is_pinned(name)]
+    if not paths:
+        return None
+    unglobbed = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    # Without the content column, this format only lists the files.
+    files = source.sparkSession.read.format("binaryFile").load(unglobbed)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

@@ -2,35 +2,63 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 PINNED = "pinned-table"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It gets a temporary folder until Python ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="clickloom-"))
+        if not shared:
+            temporary = tempfile.TemporaryDirectory(prefix="clickloom-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            shared = temporary.name
+        context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str = "scratch") -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_folder.get() or checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what is pinned inside this block into a new folder, and remove that folder at the end.
+
+    This keeps a long-running stream from leaving something behind for every batch.
+    """
+    folder = scratch_path(spark)
+    outer = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(outer)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which later steps read."""
+    if _passing_folder.get():
+        return pin_as_table(rows)
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 

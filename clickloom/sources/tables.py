@@ -47,8 +47,4 @@ def limited_stream(spark: SparkSession) -> DataStreamReader:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    path = f"{data_dir}/{{{name}}}.parquet"
-    if name in ALL_LOGS:
-        return stream_log(spark, path)
-    # A delivered file's lines may lie in several Parquet files, which one batch must then hold.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+    return limited_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")

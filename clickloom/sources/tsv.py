@@ -86,17 +86,22 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str]) -
     )
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file. It is found by id alone, so no other text is moved or sorted."""
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    headers = attach(lines, Lookup.build(firsts, ["file_name"])).where("line_id = _first")
+    return headers.select("line_id", "file_name", "line_text").distinct()
+
+
 def _headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per file: its header's id and size, and the 0-based place of each name (-1 if absent)."""
     wanted = ", ".join(map(text_literal, names))
     return (
-        lines.groupBy("file_name")
-        .agg(F.min("line_id"), F.min_by("line_text", "line_id"))
-        .toDF("file_name", "_header_id", "line_text")
+        header_lines(lines)
         .selectExpr("*", f"{_FIELDS} AS names")
         .selectExpr(
             "file_name",
-            "_header_id",
+            "line_id AS _header_id",
             "size(names) AS _header_size",
             f"transform(array({wanted}), name -> int(array_position(names, name)) - 1) AS _places",
         )

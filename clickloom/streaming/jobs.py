@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.categories import CATEGORY, COLUMN, group_categories
+from clickloom.operators.categories import CATEGORY, COLUMN, melt
 from clickloom.operators.cleaning import fill_missing
 from clickloom.operators.exposure import reach_columns
 from clickloom.operators.rates import PERIOD, add_counts, period_counts
@@ -24,26 +24,41 @@ from clickloom.sources.deliveries import DeliveryTable
 from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import pin
 from clickloom.sources.tables import limited_stream
-from clickloom.sources.tsv import number_lines, read_text
+from clickloom.sources.tsv import header_lines, number_lines, read_text
 from clickloom.streaming.runner import LiveTable, append_stream, feed_table, upsert_stream
 
 RATE_KEYS = ("key_column", "key_value")
 
 
 def ingest_line_stream(lines: DataFrame, folder: Folder, every: str | None = None) -> LiveTable:
-    """Parse lines that arrive as whole files into the tables ``accepted`` and ``quarantined``."""
-    return _ingest(lines, lambda batch: batch, folder, every)
+    """Parse arriving lines into the tables ``accepted`` and ``quarantined``.
+
+    A file may span batches, if its header comes in the first of them: headers are remembered.
+    """
+    headers = DeliveryTable(folder / "headers", ["file_name"])
+
+    def with_headers(delivery: str, batch: DataFrame) -> DataFrame:
+        firsts = pin(header_lines(batch))
+        headers.merge(
+            delivery, lambda known: firsts if known is None else firsts.join(known, "file_name", "anti")
+        )
+        return batch.unionByName(headers.read().join(firsts, "file_name", "semi"))
+
+    return _ingest(lines, with_headers, folder, every)
 
 
 def ingest_file_stream(path: str, folder: Folder, every: str | None = None) -> LiveTable:
     """Like ``ingest_line_stream``, for tab-separated files as they appear under ``path``."""
     text = read_text(limited_stream(folder.spark), path)
-    return _ingest(text, lambda batch: pin(number_lines(batch)), folder, every)
+    return _ingest(text, lambda delivery, batch: pin(number_lines(batch)), folder, every)
 
 
-def base_table_stream(log: DataFrame, folder: Folder, every: str | None = None) -> LiveTable:
+def base_table_stream(
+    log: DataFrame, folder: Folder, every: str | None = None, zone: str = "UTC"
+) -> LiveTable:
     """Append the cleaned impressions to a base table."""
-    return append_stream(log, folder, base_table, every)
+    folder.claim(zone=zone)
+    return append_stream(log, folder, lambda batch: base_table(batch, zone), every)
 
 
 def enriched_stream(
@@ -61,16 +76,21 @@ def scored_stream(
 
 
 def daily_rate_stream(
-    log: DataFrame, folder: Folder, every: str | None = None, columns: Sequence[str] = RATE_COLUMNS
+    log: DataFrame,
+    folder: Folder,
+    every: str | None = None,
+    zone: str = "UTC",
+    columns: Sequence[str] = RATE_COLUMNS,
 ) -> LiveTable:
     """Keep the counts and the earlier click rate of every category and day.
 
     The table itself is the state: a batch's counts are added to it, whatever their day, and
     the rates of the categories it touches are worked out again.
     """
+    folder.claim(zone=zone)
 
     def changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        counts = period_counts(with_periods(batch), columns, LABEL)
+        counts = period_counts(with_periods(batch, zone), columns, LABEL)
         renamed = counts.withColumnsRenamed(dict(zip((COLUMN, CATEGORY), RATE_KEYS)))
         return add_counts(stored, renamed, RATE_KEYS)
 
@@ -85,18 +105,21 @@ def ad_exposure_stream(
 ) -> LiveTable:
     """Keep each ad's ``row_count`` and its exact number of distinct values of ``columns``.
 
-    Spark's state holds an entry per (ad, column, value) rather than a set per ad, so a hot ad
-    spreads over all partitions. An entry is new if every row of it came in the current batch.
+    Spark's state holds a count per (ad, column, digest of the value) rather than a set per ad, so
+    a hot ad spreads over all partitions. An entry is new if the batch brought all of its rows.
     Unlike ``dropDuplicates``, the aggregate combines repeats before they are shuffled.
     """
-    stamped = fill_missing(log).withColumn("batch_time", F.current_timestamp())
     # The ad is paired with itself too, and that entry counts all of its rows.
-    seen = group_categories(stamped, ["adid", *columns], ["adid"], ["batch_time"]).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("bigint(min(batch_time) = max(batch_time)) AS is_new"),
-    )
+    cells = melt(fill_missing(log), ["adid", *columns], ["adid"])
+    cells = cells.withColumn(CATEGORY, F.unhex(F.md5(CATEGORY)))
+    totals = cells.groupBy(cells.columns).agg(F.expr("count(*) AS row_count"))
+    seen = totals.unionByName(cells, allowMissingColumns=True)
 
-    def changes(stored: DataFrame | None, touched: DataFrame) -> DataFrame:
+    def changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        touched = batch.groupBy("adid", COLUMN, CATEGORY).agg(
+            F.expr("max(row_count) AS row_count"),
+            F.expr("bigint(max(row_count) = count_if(row_count IS NULL)) AS is_new"),
+        )
         latest_count = F.max("row_count").alias("row_count")
         new_values = reach_columns("adid", columns, "is_new")
         gained = touched.groupBy("adid").agg(latest_count, *new_values)
@@ -111,12 +134,15 @@ def ad_exposure_stream(
 
 
 def _ingest(
-    stream: DataFrame, to_lines: Callable[[DataFrame], DataFrame], folder: Folder, every: str | None
+    stream: DataFrame,
+    to_lines: Callable[[str, DataFrame], DataFrame],
+    folder: Folder,
+    every: str | None,
 ) -> LiveTable:
     accepted, quarantined = (DeliveryTable(folder / name) for name in Ingested._fields)
 
     def store(delivery: str, batch: DataFrame) -> None:
-        parsed = Ingested.from_sorted(pin(sort_lines(to_lines(batch))))
+        parsed = Ingested.from_sorted(pin(sort_lines(to_lines(delivery, batch))))
         quarantined.append(delivery, lambda: parsed.quarantined)
         accepted.append(delivery, lambda: parsed.accepted)
 

@@ -13,11 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.session import setting
 from clickloom.sources.deliveries import DeliveryTable
 from clickloom.sources.folders import Folder
+from clickloom.sources.scratch import passing_scratch
 
 CHECKPOINT = "_checkpoint"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+OFF_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -42,12 +47,18 @@ def feed_table(
     """Call ``store(delivery, batch)`` for each micro-batch of ``rows``.
 
     The query takes what has arrived and ends, unless ``every`` gives an interval such as
-    ``"1 minute"`` at which it keeps looking for more.
+    ``"1 minute"`` at which it keeps looking for more. Any state lies in RocksDB, off the heap,
+    and what a batch pins is removed once the batch is stored.
     """
-    writer = rows.writeStream.foreachBatch(lambda batch, number: store(f"batch_{number}", batch))
+
+    def store_batch(batch: DataFrame, number: int) -> None:
+        with passing_scratch(batch.sparkSession):
+            store(f"batch_{number}", batch)
+
+    writer = rows.writeStream.foreachBatch(store_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    checkpoint = (table.folder / CHECKPOINT).path
-    return LiveTable(table, writer.start(outputMode=output_mode, checkpointLocation=checkpoint))
+    with setting(rows.sparkSession, STATE_STORE, OFF_HEAP_STORE):
+        return LiveTable(table, writer.start(checkpointLocation=(table.folder / CHECKPOINT).path))
 
 
 def append_stream(

@@ -11,7 +11,7 @@ from clickloom.sources.tables import ALL_LOGS, read_table
 from tests import made_up
 from tests.support import read_csv_folder
 
-QUICK = ["--round-limit", "1", "--own-positions", "8", "--shared-positions", "2"]
+QUICK = ["--round-limit", "1", "--bins", "64"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,9 @@ def test_files_are_validated_ingested_and_scored(spark, small_dir, tmp_path, out
     files = made_up.write_files(tmp_path / "files", small_dir)
     cli.main(["validate", files, (out / "checked").path], spark)
     cli.main(["ingest", files, (out / "checked").path], spark)
-    cli.main(["run", files, (out / "run").path, "--folds", "2", *QUICK], spark)
+    cli.main(["run", files, (out / "run").path, "--folds", "2", "--zone", "+08:00", *QUICK], spark)
+    base = (out / "run" / "features").read("base")
+    assert base.where("hour != pmod(time DIV 3600 + 8, 24)").isEmpty()
     report = read_csv_folder((out / "checked" / "validation").path)
     accepted = spark.read.parquet(f"{out.path}/checked/log/outcome=accepted").count()
     assert sum(int(file["accepted"]) for file in report) == accepted

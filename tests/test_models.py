@@ -5,9 +5,14 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.models.learners import BoostedModel, Boosting, Forest, stalled_after
+from clickloom.models.learners import STANDARD_TREES, BoostedModel, Boosting, Forest, stalled_after
 from clickloom.models.validation import attach_fold_scores, fit_folds, fit_holdout
-from clickloom.models.vectors import FeatureSet, Folding, SparseBlock
+from clickloom.models.vectors import FeatureSet, SparseBlock
+from clickloom.plans.features import assemble_matrix, load_features
+from clickloom.plans.scoring import holdout_job
+from clickloom.queries import models
+from clickloom.queries.common import labelled_logs
+from clickloom.queries.features import saved_features
 from tests.support import assert_rows, mean_log_loss, tuples
 
 
@@ -31,12 +36,30 @@ def test_a_narrow_block_is_kept_exactly_and_missing_numbers_become_minus_one(spa
     assert _dense(vectors) == [[-1, 1, 0, 3], [-1, 0, 0, 0], [2.5, 0, 2, 0]]
 
 
-def test_folding_keeps_frequent_features_apart_and_drops_none(spark):
-    rows = [(0, [5, 70, 900]), (1, [70, 900, 901]), (2, [70])]
+def test_one_hot_features_become_numbers_and_other_indicators_bits(spark):
+    rows = [(0, [0, 5, 6, 7]), (1, [2, 6]), (2, [4]), (3, [])]
     table = spark.createDataFrame(rows, "id int, places array<int>")
-    folded = _dense(FeatureSet(table, [], [SparseBlock("places", 1000)]).vectors(Folding(2, 4)))
-    assert [vector[:2] for vector in folded] == [[1, 1], [1, 1], [1, 0]]
-    assert [(len(vector), sum(vector)) for vector in folded] == [(6, 3), (6, 3), (6, 1)]
+    block = SparseBlock("places", 8, exclusive=[range(5)])
+    packed = _dense(FeatureSet(table, [], [block]).vectors(bins=4))
+    assert packed == [[1, 0, 3, 1], [3, 0, 2, 0], [0, 2, 0, 0], [0, 0, 0, 0]]
+
+
+def test_training_vectors_decode_to_the_rows_of_the_assembled_matrix(spark, small_dir):
+    features = load_features(saved_features(spark, small_dir))
+    [block], numbers = features.sparse, len(features.numeric)
+    decoded = []
+    for row_id, vector in features.vectors(bins=32).select("row_id", "features").collect():
+        values, entries = vector.toArray().tolist(), {}
+        for run in block.runs(32):
+            for first, value in zip(run.features[:: run.each], values[numbers + run.position :]):
+                assert value < 32
+                for place in range(run.each):
+                    if value == place + 1 if run.exclusive else int(value) >> place & 1:
+                        entries[first + place] = 1.0
+        entries |= {block.width + at: value for at, value in enumerate(values[:numbers]) if value}
+        decoded.append((row_id, list(entries), list(entries.values())))
+    matrix = assemble_matrix(features).select("row_id", "feature_indices", "feature_values")
+    assert_rows(matrix, decoded)
 
 
 @pytest.mark.parametrize(
@@ -61,6 +84,35 @@ def test_boosting_stops_early_and_keeps_the_best_trees(noisy, out):
     assert mean_log_loss(*zip(*tuples(scored))) == pytest.approx(min(curve.valid_losses))
 
 
+def test_a_later_fit_is_sized_by_where_the_first_one_stalled(noisy, monkeypatch):
+    tries, grow = [], Boosting._grow
+    monkeypatch.setattr(Boosting, "_grow", lambda *args: tries.append(args[-1]) or grow(*args))
+    sets = noisy.where("id < 400"), "y", noisy.where("id >= 400")
+    learner = Boosting(depth=1, rate=0.2, round_limit=500, patience=1)
+    first = learner.fit(*sets)
+    blind_tries = len(tries)
+    second = learner.informed_by(first).fit(*sets)
+    assert blind_tries > 1 and len(tries) == blind_tries + 1
+    assert second.record == first.record and first.stopped_by == "patience"
+
+
+def test_a_large_training_set_is_sampled(noisy):
+    model = Boosting(depth=3, round_limit=1, min_leaf_rows=100, fit_rows=150).fit(noisy, "y")
+    assert model.trees.totalNumNodes == 1
+    assert model.score(noisy, "p").where("p IS NOT NULL").count() == 600
+
+
+def test_the_queries_learner_beats_the_constant_when_clicks_are_rare(spark, large_dir, out):
+    thinned = "click = 0 OR click = 1 AND pmod(xxhash64(instance_id), 12) = 0"
+    columns = models.CURVE_FEATURES[:-1]
+    rows = labelled_logs(spark, large_dir).where(thinned).select("instance_id", "click", *columns)
+    scores = holdout_job(FeatureSet(rows, columns), out, models.trees(STANDARD_TREES, {}))
+    valid = scores.where("row_set = 'valid'").toPandas()
+    assert 0.015 < valid.click.mean() < 0.025
+    constant = mean_log_loss(valid.click, valid.click.mean())
+    assert mean_log_loss(valid.click, valid.predicted_score) < constant
+
+
 def test_each_tree_adds_exactly_one_leaf_indicator(noisy):
     model = Boosting(depth=2, round_limit=3).fit(noisy, "y")
     indicators = [vector[2:] for vector in _dense(model.append_leaf_indicators(noisy))]
@@ -83,6 +135,9 @@ class Memoriser:
     def fit(self, train, label, valid=None):
         return Memoriser(tuple(key for (key,) in train.select("id").collect()))
 
+    def informed_by(self, model):
+        return self
+
     def score(self, rows, name):
         return rows.withColumn(name, F.col("id").isin(*self.ids).cast("double"))
 
@@ -90,9 +145,9 @@ class Memoriser:
 def test_no_row_is_scored_by_a_model_that_trained_on_it(spark):
     rows = [(0, 0), (1, 1), (2, 2), (3, 0), (1, None), (9, None)]
     table = spark.createDataFrame(rows, "id int, fold int")
-    models = fit_folds(table, "y", {"p": Memoriser()}, folds=4)["p"]
+    fitted = fit_folds(table, "y", {"p": Memoriser()}, folds=4)["p"]
     assert_rows(
-        attach_fold_scores(table, models, "p"),
+        attach_fold_scores(table, fitted, "p"),
         [(*row, None, None, None, None, 0.0) for row in rows[:4]]
         + [(1, None, 1.0, 0.0, 1.0, 1.0, 0.75), (9, None, 0.0, 0.0, 0.0, 0.0, 0.0)],
     )
@@ -107,8 +162,8 @@ def test_a_restart_fits_only_the_missing_fold_models(noisy, out, stop_before, mo
     assert out.entries() == ["boosted_fold_0", "boosted_fold_1", "forest_fold_0"]
 
     monkeypatch.setattr(Boosting, "fit", lambda *args: pytest.fail("fitted again"))
-    for name, models in fit_folds(rows, "y", learners, 2, saved_in=out).items():
-        resumed, direct = (attach_fold_scores(rows, each, "p") for each in (models, unsaved[name]))
+    for name, fitted in fit_folds(rows, "y", learners, 2, saved_in=out).items():
+        resumed, direct = (attach_fold_scores(rows, each, "p") for each in (fitted, unsaved[name]))
         assert_rows(resumed.select("id", "p"), direct.select("id", "p"))
 
 

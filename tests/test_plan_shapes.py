@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from clickloom.operators.lookups import Lookup, attach
+from clickloom.plans.features import load_features
 from clickloom.queries import encoding, evaluation, preparation, rates, sparse, statistics
+from clickloom.queries.features import saved_features
+from clickloom.queries.ingestion import log_validation_report
+from clickloom.session import BROADCAST_BUDGET, map_concurrently
 from tests.support import WINDOW_IN_ONE_TASK, physical_plan
 
 SHUFFLE = r"(?<!Broadcast)(?<!Reused)Exchange "
@@ -42,6 +47,39 @@ def test_many_large_dictionaries_share_their_joins(spark, small_dir, as_if_large
     assert physical_plan(encoding.encode_lexical(spark, small_dir)).count("Join") == 2
 
 
+def test_saved_features_are_put_side_by_side_without_a_shuffle(spark, small_dir):
+    plan = physical_plan(load_features(saved_features(spark, small_dir)).rows)
+    assert plan.count("SortMergeJoin") == 5 and "Exchange" not in plan
+    assert not spark.catalog.listTables(pattern="clickloom*")
+
+
+def test_large_crosses_are_joined_on_integers(spark, small_dir, as_if_large):
+    plan = physical_plan(encoding.cross_features(spark, small_dir))
+    assert plan.count("Join") == 2 and "_pair" in plan
+    assert "string" not in plan and "concat" not in plan
+
+
+def test_headers_are_found_without_sorting_lines(spark, small_dir, pinned_plans):
+    log_validation_report(spark, small_dir)
+    assert pinned_plans and not any("Sort" in plan for plan in pinned_plans)
+
+
+def test_lookups_share_one_broadcast_budget_also_across_concurrent_steps(spark):
+    megabyte, rows = 2**20, spark.range(4)
+    lookups = [Lookup(rows.selectExpr("id", f"id AS v{n}"), ["id"], 9 * megabyte) for n in range(8)]
+
+    def broadcasts(_=None) -> int:
+        return physical_plan(attach(rows, *lookups)).count("BroadcastHashJoin")
+
+    assert broadcasts() == 8
+    spark.conf.set(BROADCAST_BUDGET, "60m")
+    try:
+        assert broadcasts() == 6
+        assert map_concurrently(spark, broadcasts, range(3)) == [2, 2, 2]
+    finally:
+        spark.conf.unset(BROADCAST_BUDGET)
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_dir, pinned_plans):
     joined = physical_plan(statistics.group_count(spark, small_dir))
     assert "ReadSchema: struct<adid:bigint,f_channel:string>" in pinned_plans[0]

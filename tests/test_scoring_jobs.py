@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from clickloom.models.learners import BoostedModel, Boosting
-from clickloom.models.vectors import Folding
 from clickloom.plans import scoring
 from clickloom.plans.features import build_features, load_features
 from clickloom.queries import models
@@ -24,24 +23,12 @@ from tests.support import (
 )
 
 ALL_ROWS_SQL = f"{WITH_ALL_LOGS} SELECT instance_id, click FROM base"
+FEW_ROUNDS = 5
 TINY_TREES = Boosting(depth=2, round_limit=2)
 PROBS = [f"prob_{fold}" for fold in range(5)]
 PREDS = ["pred_1", "pred_2", "pred_3"]
 
 
-@pytest.fixture
-def folders(monkeypatch) -> list[Folder]:
-    """The scratch folders that queries take, in order; the last holds a query's outputs."""
-    taken, scratch = [], Folder.scratch
-
-    def remember(spark):
-        taken.append(scratch(spark))
-        return taken[-1]
-
-    monkeypatch.setattr(Folder, "scratch", remember)
-    return taken
-
-
 def _records(table, *columns) -> list[tuple]:
     return list(table[list(columns)].itertuples(index=False, name=None))
 
@@ -61,8 +48,8 @@ def _assert_delivered(scores, out: Folder) -> dict:
 
 
 @pytest.mark.parametrize("query", [models.scoring_job, models.kfold_score])
-def test_fold_jobs(spark, medium_dir, folders, query):
-    scores = query(spark, medium_dir).toPandas()
+def test_fold_jobs(spark, medium_dir, out, query):
+    scores = query(spark, medium_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
     assert_rows(_records(scores, "instance_id", "click"), run_sql(medium_dir, ALL_ROWS_SQL)[1])
     labelled, others = scores[scores.click >= 0], scores[scores.click < 0]
     assert labelled[PROBS].isna().all(axis=None) and others.fold.isna().all()
@@ -70,61 +57,68 @@ def test_fold_jobs(spark, medium_dir, folders, query):
     assert labelled.groupby("instance_id").fold.nunique().eq(1).all()
     assert_predictive(labelled.click, labelled.predicted_score)
 
-    report = _assert_delivered(scores, folders[-1])
+    report = _assert_delivered(scores, out)
     parts = [part for _, part in labelled.groupby("fold")]
     losses = [mean_log_loss(part.click, part.predicted_score) for part in parts]
     assert report["log_loss"] == pytest.approx(dict(zip("01234", losses, strict=True)))
     assert report["mean_log_loss"] == pytest.approx(np.mean(losses))
+    for model, column in zip(report["models"], PROBS, strict=True):
+        assert model["mean_score"] == pytest.approx(others[column].mean())
+        assert model["best_round"] == np.argmin(model["valid_losses"]) + 1
+        assert (len(model["valid_losses"]), model["stopped_by"]) == (FEW_ROUNDS, "round_limit")
 
 
 @pytest.mark.parametrize(
     "query", [models.holdout_score_table, models.holdout_score_vectors, models.leaf_feature_scoring]
 )
-def test_holdout_jobs(spark, medium_dir, folders, query):
-    scores = query(spark, medium_dir).toPandas()
+def test_holdout_jobs(spark, medium_dir, out, query):
+    scores = query(spark, medium_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
     assert_rows(_records(scores, "instance_id", "click"), run_sql(medium_dir, ALL_ROWS_SQL)[1])
     assert ((scores.row_set == "score") == (scores.click == -1)).all()
     valid = scores[scores.row_set == "valid"]
     assert_predictive(valid.click, valid.predicted_score)
     loss = mean_log_loss(valid.click, valid.predicted_score)
-    assert _assert_delivered(scores, folders[-1])["log_loss"] == pytest.approx({"valid": loss})
+    report = _assert_delivered(scores, out)
+    assert report["log_loss"] == pytest.approx({"valid": loss})
+    if query is models.leaf_feature_scoring:
+        assert 0.65 < report["leaf_roc_auc"]["valid"] < report["leaf_roc_auc"]["train"]
 
 
-def test_recipe_scoring_leaves_out_the_first_day(spark, medium_dir, folders):
-    scores = models.recipe_scoring(spark, medium_dir).toPandas()
+def test_recipe_scoring_leaves_out_the_first_day(spark, medium_dir, out):
+    scores = models.recipe_scoring(spark, medium_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
     expected = run_sql(medium_dir, f"{ALL_ROWS_SQL} QUALIFY day > min(day) OVER ()")[1]
     assert_rows(_records(scores, "instance_id", "click"), expected)
     labelled = scores[scores.click >= 0]
     assert_predictive(labelled.click, labelled.predicted_score)
-    _assert_delivered(scores, folders[-1])
+    _assert_delivered(scores, out)
 
 
-def test_the_stack_combines_three_different_learners(spark, medium_dir, folders):
-    scores = models.stacking_job(spark, medium_dir).toPandas()
-    saved = (folders[-1] / "base_level").read("predictions").select("instance_id", "click", *PREDS)
+def test_the_stack_combines_three_different_learners(spark, medium_dir, out):
+    scores = models.stacking_job(spark, medium_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
+    saved = (out / "base_level").read("predictions").select("instance_id", "click", *PREDS)
     assert_rows(saved, _records(scores, "instance_id", "click", *PREDS))
     labelled = scores[scores.click >= 0]
     for name in (*PREDS, "predicted_score"):
         assert_predictive(labelled.click, labelled[name])
     assert len({tuple(labelled[name]) for name in PREDS}) == 3
-    assert len(_assert_delivered(scores, folders[-1])["log_loss"]) == 5
+    assert len(_assert_delivered(scores, out)["log_loss"]) == 5
 
 
 def test_base_models_score_every_awkward_row(spark, awkward_dir):
-    scores = models.stack_base_models(spark, awkward_dir).toPandas()
+    scores = models.stack_base_models(spark, awkward_dir, round_limit=2).toPandas()
     assert_rows(_records(scores, "instance_id", "click"), run_sql(awkward_dir, ALL_ROWS_SQL)[1])
     assert all(scores[name].between(0, 1).all() for name in PREDS)
     assert (scores.fold.isna() == (scores.click == -1)).all()
 
 
-def test_the_meta_model_scores_rows_with_missing_predictions_too(spark, medium_dir, folders):
-    scores = models.stack_meta_model(spark, medium_dir).toPandas()
+def test_the_meta_model_scores_rows_with_missing_predictions_too(spark, medium_dir, out):
+    scores = models.stack_meta_model(spark, medium_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
     sql = """SELECT 'valid', instance_id, click FROM past_holdout_scores
              UNION SELECT 'score', instance_id, -1 FROM past_fold_scores"""
     assert_rows(_records(scores, "row_set", "instance_id", "click"), run_sql(medium_dir, sql)[1])
     valid = scores[scores.row_set == "valid"]
     assert_predictive(valid.click, valid.predicted_score)
-    _assert_delivered(scores, folders[-1])
+    _assert_delivered(scores, out)
 
 
 def test_leaves_group_rows_by_their_click_rate(spark, medium_dir):
@@ -137,17 +131,19 @@ def test_leaves_group_rows_by_their_click_rate(spark, medium_dir):
     assert 0.65 <= pairwise_auc(labelled.click, shares) <= 0.95
 
 
-def test_the_learning_curve_comes_with_its_best_model(spark, medium_dir, folders):
-    curve = models.boost_early_stop(spark, medium_dir, round_limit=12).toPandas()
-    assert list(curve.round_no) == list(range(1, 13)) and set(curve.round_limit) == {12}
+def test_the_learning_curve_ends_by_patience_and_comes_with_its_best_model(spark, medium_dir, out):
+    curve = models.boost_early_stop(spark, medium_dir, out.path, patience=3).toPandas()
+    assert list(curve.round_no) == list(range(1, curve.valid_loss.idxmin() + 5))
+    assert set(curve.round_limit) == {3000}
     assert list(curve.index[curve.is_best]) == [curve.valid_loss.idxmin()]
     assert curve.train_loss.is_monotonic_decreasing and curve.valid_loss.min() < 0.48
-    model = BoostedModel.load((folders[-1] / "fit" / "model").path)
-    assert model.tree_count == curve.valid_loss.idxmin() + 1
+    model = BoostedModel.load((out / "fit" / "model").path)
+    assert (model.tree_count, model.stopped_by) == (curve.valid_loss.idxmin() + 1, "patience")
 
 
 def test_ablation_compares_each_block_with_the_base(spark, medium_dir):
-    found = models.feature_block_ablation(spark, medium_dir).toPandas().set_index("variant")
+    found = models.feature_block_ablation(spark, medium_dir, round_limit=FEW_ROUNDS)
+    found = found.toPandas().set_index("variant")
     assert found.feature_count.to_dict() == {
         "base": 30, "exposure": 82, "frequency": 39, "flag_statistics": 120, "hour_bands": 35,
         "crosses": 54,
@@ -158,13 +154,15 @@ def test_ablation_compares_each_block_with_the_base(spark, medium_dir):
     assert (found.valid_loss < mean_log_loss(labels, np.mean(labels))).all()
 
 
-def test_the_multi_seed_query_averages_eight_seeds(spark, small_dir, folders):
-    scores = models.multi_seed_scoring_job(spark, small_dir).toPandas()
-    assert_rows(_records(scores, "instance_id", "click"), run_sql(small_dir, ALL_ROWS_SQL)[1])
+def test_the_multi_seed_query_averages_eight_seeds(spark, small_dir, out):
+    scores = models.multi_seed_scoring_job(spark, medium_dir, out.path, round_limit=1).toPandas()
+    assert_rows(_records(scores, "instance_id", "click"), run_sql(medium_dir, ALL_ROWS_SQL)[1])
+    labelled = scores[scores.click >= 0]
+    assert_predictive(labelled.click, labelled.predicted_score)
     per_seed = scores.filter(like="predicted_score_")
     assert len({tuple(per_seed[name]) for name in per_seed}) == 8
     assert np.allclose(per_seed.mean(axis=1, skipna=False), scores.predicted_score)
-    report = _assert_delivered(scores, folders[-1])
+    report = _assert_delivered(scores, out)
     assert [len(run["log_loss"]) for run in report["seeds"].values()] == [10] * 8
 
 
@@ -189,13 +187,13 @@ def test_a_restart_redoes_no_finished_seed(spark, medium_dir, out, stop_before,
         _assert_delivered(own, out / "run" / f"seed_{seed}")
 
 
-def test_raw_lines_are_scored_end_to_end(spark, medium_dir, folders):
-    scores = models.raw_log_scoring_job(spark, medium_dir).toPandas()
-    expected = run_sql(medium_dir, f"SELECT line_id, instance_id FROM ({LOG_INGEST_SQL})")[1]
+def test_raw_lines_are_scored_end_to_end(spark, large_dir, out):
+    scores = models.raw_log_scoring_job(spark, large_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
+    expected = run_sql(large_dir, f"SELECT line_id, instance_id FROM ({LOG_INGEST_SQL})")[1]
     assert_rows(_records(scores, "line_id", "instance_id"), expected)
     labelled = scores[scores.click >= 0]
-    assert 0.6 <= pairwise_auc(labelled.click, labelled.predicted_score) <= 0.95
-    _assert_delivered(scores, folders[-1])
+    assert_predictive(labelled.click, labelled.predicted_score)
+    _assert_delivered(scores, out)
 
 
 def test_the_raw_log_job_resumes_from_its_saved_stages(
@@ -203,7 +201,7 @@ def test_the_raw_log_job_resumes_from_its_saved_stages(
 ):
     def run():
         lines = read_table(spark, awkward_dir, "log_lines")
-        return scoring.raw_log_job(lines, out, TINY_TREES, Folding(8, 4), folds=2)
+        return scoring.raw_log_job(lines, out, TINY_TREES, folds=2)
 
     with stop_before("submission"):
         run()

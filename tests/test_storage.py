@@ -40,6 +40,17 @@ def test_someone_elses_files_are_left_alone(spark, out):
     assert foreign.read_text() == "keep me"
 
 
+def test_a_folder_refuses_an_input_file_that_has_changed(spark, tmp_path, out):
+    file = tmp_path / "in box" / "log [1].txt"
+    file.parent.mkdir()
+    file.write_text("one\n")
+    out.claim(spark.read.text(str(file.parent)))
+    out.claim(spark.read.text(str(file.parent)))
+    file.write_text("one\ntwo\n")
+    with pytest.raises(ValueError, match="input_files"):
+        out.claim(spark.read.text(str(file.parent)))
+
+
 def test_a_folder_refuses_another_run(spark, small_dir, out):
     early, main, _ = read_logs(spark, small_dir).values()
     out.claim(early, seeds=(1, 2))

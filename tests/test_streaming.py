@@ -12,10 +12,12 @@ from clickloom.plans.serving import Enricher, Scorer
 from clickloom.queries import streams
 from clickloom.queries.common import labelled_logs, main_log
 from clickloom.queries.ingestion import LOG_VALIDATION_REPORT_SQL
-from clickloom.schema import IMPRESSION_SCHEMA
+from clickloom.schema import IMPRESSION_SCHEMA, LINE_SCHEMA
 from clickloom.sources.deliveries import DeliveryTable
+from clickloom.sources.scratch import checkpoint_folder, pin
 from clickloom.sources.tables import read_table
 from clickloom.streaming import jobs
+from clickloom.streaming.runner import append_stream
 from tests import made_up
 from tests.support import assert_matches_sql, assert_predictive, assert_rows, run_sql, tuples
 
@@ -105,6 +107,41 @@ def test_arriving_files_are_ingested_once(awkward_dir, tmp_path, out, stop_befor
     assert DeliveryTable(out / "quarantined").read().count() == rejected > 0
 
 
+def test_a_file_that_spans_batches_loses_no_line(spark, awkward_dir, tmp_path, out, stop_before):
+    lines = pq.read_table(f"{awkward_dir}/log_lines.parquet").sort_by("line_id").to_pylist()
+
+    def deliver(name, rows):
+        made_up.write_rows(tmp_path / "inbox" / f"{name}.parquet", rows, "log_lines")
+        stream = spark.readStream.schema(LINE_SCHEMA).parquet(str(tmp_path / "inbox"))
+        return jobs.ingest_line_stream(stream, out).finish().drop("line_id")
+
+    deliver("first", lines[:60])
+    with stop_before("accepted/000000001"):
+        deliver("second", lines[60:180])
+    assert_matches_sql(deliver("third", lines[180:]), awkward_dir, streams.STREAM_LOG_INGEST_SQL)
+
+
+def test_exposure_state_lies_off_the_heap(spark, small_dir, tmp_path, out):
+    rows = pq.read_table(f"{small_dir}/impressions.parquet").to_pylist()
+    made_up.write_rows(tmp_path / "inbox" / "first.parquet", rows[:10])
+    log = spark.readStream.schema(IMPRESSION_SCHEMA).parquet(str(tmp_path / "inbox"))
+    live = jobs.ad_exposure_stream(log, out)
+    live.finish()
+    [state] = live.query.lastProgress["stateOperators"]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
+def test_fifty_batches_leave_no_scratch_behind(spark, tmp_path, out):
+    (tmp_path / "inbox").mkdir()
+    for number in range(50):
+        (tmp_path / "inbox" / f"{number}.txt").write_text("line")
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(str(tmp_path / "inbox"))
+    assert append_stream(lines, out, pin).finish().count() == len(out.entries()) == 50
+    assert set(scratch.iterdir()) <= before
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, small_dir, tmp_path, out):
     rows = pq.read_table(f"{small_dir}/impressions.parquet").to_pylist()
     made_up.write_rows(tmp_path / "inbox" / "first.parquet", rows[:10])
