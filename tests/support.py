@@ -9,13 +9,22 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickloom.sources.tables import SCHEMAS
 
 WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
 
 
+def table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A table that, unlike one from ``createDataFrame(rows)``, needs no Python worker to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.table(list(zip(*rows)) or [[]] * len(schema), schema=schema))
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
