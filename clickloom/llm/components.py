@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nodes.where("NOT settled").isEmpty():
             return nodes.drop("settled")
         parents = [
-            Lookup.from_stored(nodes.selectExpr(f"node AS {end}", f"component AS above_{end}"), [end])
+            Lookup.from_stored(nodes.drop("settled").toDF(end, f"above_{end}"), [end])
             for end in ("high", "low")
         ]
         moved = attach(edges, *parents)

@@ -60,7 +60,8 @@ FORMS = (
     ),
     Form(
         "secret",
-        r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?""",
+        r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
+        r"""["']? ?[:=] ?["']?""",
         r"""[^\s"']{5,}[A-Za-z0-9]""",
     ),
     Form("secret", "(?:AKIA|ASIA|gh[oprsu]_|sk-|sk_live_|xox[abp]-|Bearer )", r"[\w-]{16,}+"),
@@ -119,7 +120,8 @@ def _parse(mention: Column, persons: Column) -> Column:
             F.regexp_extract(mention, pattern, group).alias(name)
             for group, name in enumerate(Form._fields[1:], 1)
         ]
-        return mention.rlike(pattern), F.struct(F.lit(form.kind).cast("string").alias("kind"), *parts)
+        kind = F.lit(form.kind).cast("string").alias("kind")
+        return mention.rlike(pattern), F.struct(kind, *parts)
 
     person = F.array_contains(persons, mention)
     _, given = read_as(Form(GIVEN_NAME, "", ".*"))

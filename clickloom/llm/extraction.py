@@ -25,13 +25,15 @@ INLINE_TAG = "#inline"
 # The share of each kind of token that is assumed to lie in the content before any page is seen.
 PRIOR_SHARES = {
     markup.WORD: 0.9,
+    markup.BOX_WORD: 0.4,
     markup.LINK_WORD: 0.03,
     INLINE_TAG: 0.9,
     markup.FURNITURE: 0.9,
     markup.INNER_BOX: 0.8,
     markup.TEXT_BOX: 0.5,
     **dict.fromkeys(markup.TEXT_BLOCKS, 0.95),
-    **dict.fromkeys(markup.BOXES, 0.15),
+    **dict.fromkeys(markup.BOXES, 0.07),
+    "section": 0.3,
     **dict.fromkeys(markup.LANDMARKS, 0.001),
 }
 # The prior counts as this many tokens, and always keeps this much of the say, because pages that
@@ -54,8 +56,9 @@ def fit_token_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
     for kind, inside, total in counts:
         trust = (1 - LEAST_PRIOR_WEIGHT) * total / (total + PRIOR_TOKENS)
         shares[kind] += trust * (inside / total - shares[kind])
-    words = (markup.WORD, markup.LINK_WORD)
-    return {kind: share if kind in words else 1 - 1 / share for kind, share in shares.items()}
+    return {
+        kind: share if kind in markup.WORDS else 1 - 1 / share for kind, share in shares.items()
+    }
 
 
 def extract_main_text(

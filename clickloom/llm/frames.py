@@ -37,7 +37,7 @@ def set_aside(rows: DataFrame, *working: Column) -> DataFrame:
 
 
 def restore(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns that were set aside, and the ``added`` ones: in their namesake's place or last."""
+    """The columns that were set aside, with the ``added`` ones in place of namesakes or last."""
     remaining = {name.lower(): F.col(name) for name in added}
     names = rows.schema["row"].dataType.names
     columns = [remaining.pop(name.lower(), F.col("row")[name].alias(name)) for name in names]

@@ -190,7 +190,8 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     for length in reversed(range(1, order)):
         suffix = F.expr(f"key % {BASE**length} + {BASE**length}").alias("key")
         starts_text = f"(key >> {WORD_BITS * (length - 1)}) % {BASE} = {START}"
-        shorter = levels[-1].groupBy(suffix).agg(F.sum("seen").alias("seen"), F.count("*").alias("n"))
+        shorter = levels[-1].groupBy(suffix).agg(F.expr("sum(seen) seen"), F.expr("count(*) n"))
         adjusted = f"IF({starts_text}, seen, n) AS adjusted"
-        levels.append(pin_as_table(shorter.selectExpr(f"{length} AS length", "key", "seen", adjusted)))
+        level = shorter.selectExpr(f"{length} AS length", "key", "seen", adjusted)
+        levels.append(pin_as_table(level))
     return reduce(DataFrame.union, levels)

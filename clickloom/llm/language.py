@@ -38,7 +38,7 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bloom filters of ``languages``: bit ``b`` of ``planes[p, slot]`` is language ``8 * p + b``'s."""
+    """A filter per language: bit ``b`` of ``planes[p, slot]`` belongs to language ``8p + b``."""
 
     languages: Sequence[str]
     planes: np.ndarray
@@ -55,7 +55,8 @@ class LanguageFilters:
                 mask_counts = np.bincount(rows + masks, minlength=256 * len(texts))
                 hits[:, number] += mask_counts.reshape(-1, 256) @ _BITS_OF_BYTE
             total += grams.sizes
-        seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(total, 1)[:, None]
+        popcounts = hits.reshape(len(texts), -1)[:, : len(self.languages)]
+        seen = popcounts / np.maximum(total, 1)[:, None]
         return np.clip((seen - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
 
 
@@ -93,7 +94,8 @@ def fit_language_filters(
 
     planes = np.zeros((-(-len(languages) // 8), 2**SLOT_BITS), np.uint8)
     rates = np.zeros(len(languages))
-    for number, packed in map_batches(profiles, _bloom_filters, "language int, bits binary").collect():
+    filters = map_batches(profiles, _bloom_filters, "language int, bits binary")
+    for number, packed in filters.collect():
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         planes[number // 8] |= bits << number % 8
         rates[number] = bits.mean() ** HASHES

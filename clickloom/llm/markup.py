@@ -9,8 +9,8 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Kinds of token, besides the names of tags.
-WORD, LINK_WORD = "#word", "#link-word"
+# Kinds of token, besides the names of tags. A box word stands in a box without any paragraph.
+WORD, BOX_WORD, LINK_WORD = WORDS = "#word", "#box-word", "#link-word"
 FURNITURE, TEXT_BOX, INNER_BOX = "#furniture", "#text-box", "#inner-box"
 
 # HTML elements by their part in a page's layout. All others flow within a line of text.
@@ -35,6 +35,9 @@ FURNITURE_HINTS = frozenset(
 )
 CONTENT_HINTS = frozenset("article content main post entry story".split())
 
+# Short tags recur and are read only once. Long ones may hold whole images.
+LONGEST_CACHED_TAG = 200
+
 _TOKEN = re.compile(
     r"""((?:[^<]++|<(?![a-z/!?]))++)
       | <!--.*?(?:-->|\Z)
@@ -76,16 +79,19 @@ def page_items(html: str) -> list[Item]:
         pieces.clear()
         tokens.clear()
 
-    last = None
+    last, word = None, WORD
     for element, opens, text, inside in _visible_tokens(html):
         if element is None:
             pieces.append(text)
             if words := len(text.split()):
-                last, in_article = LINK_WORD if in_link else WORD, inside
+                last, in_article = LINK_WORD if in_link else word, inside
                 tokens[last] = tokens.get(last, 0) + words
         elif element.name in BLOCKS or element.name == last == "br":
             end_block()
             items.append(Item({element.kind: 1}, "", inside))
+            if element.name != "br":
+                bare = opens and element.name in BOXES and not element.in_content
+                word = BOX_WORD if bare else WORD
         else:
             last, in_article = element.kind, inside
             tokens[last] = tokens.get(last, 0) + 1
@@ -126,7 +132,8 @@ def _visible_tokens(html: str) -> Iterator[tuple[_Element | None, bool, str, boo
             close(stack[-1].name)
         parent = stack[-1]
         starts_with_text = html[token.end() : token.end() + 80].lstrip()[:1] not in "<"
-        element = _open(name, attributes, parent, starts_with_text)
+        read = _open if len(attributes) < LONGEST_CACHED_TAG else _open.__wrapped__
+        element = read(name, attributes, parent, starts_with_text)
         if not (parent.skipped and element.skipped):
             yield element, True, "", parent.in_article
         if name not in VOID_TAGS and not (attributes.endswith("/") and name != "a"):

@@ -76,7 +76,8 @@ def mix_sources(
     name = column(source).cast("string").alias("source")
     key = F.xxhash64(F.lit(recipe.seed), column(doc_id), column(text), name).alias("mix_key")
     size = F.coalesce(F.regexp_count(column(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    measured = pin_as_table(documents.select(column(doc_id).alias("doc_id"), name, key, size.alias("size")))
+    identity = column(doc_id).alias("doc_id")
+    measured = pin_as_table(documents.select(identity, size.alias("size"), name, key))
     sources, total = _plan_sources(measured, recipe)
 
     def in_blocks(rows: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def mix_sources(
     )
     counts = [row.quota for row in sorted(quotas.select("number", "quota").collect())]
     shards = max(recipe.min_shards, math.ceil(total / recipe.shard_words))
-    use = "struct(shard, int(draw DIV blocks) AS epoch, IF(draw = quota - 1, chosen, NULL) AS chosen)"
+    use = """struct(shard, int(draw DIV blocks) AS epoch,
+                    IF(draw = quota - 1, chosen, NULL) AS chosen)"""
     draws = pin_as_table(
         deal_quotas(spark, counts, shards, recipe.seed)
         .join(F.broadcast(quotas), "number")
@@ -108,7 +110,7 @@ def mix_sources(
         .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
         .sortWithinPartitions("shard", F.xxhash64("mix_key", "epoch"))
     )
-    sizes = in_blocks(measured).select("doc_id", "size", "source", "source_size", "target", "mix_key")
+    sizes = in_blocks(measured).select(*measured.columns, "source_size", "target")
     return Mix(restore(mixed, "shard", "epoch", "mix_key"), sizes)
 
 
@@ -123,7 +125,8 @@ def capped_targets(
     targets = [Fraction(0)] * len(sizes)
     # The sources that reach their cap soonest come first, so one sweep settles all.
     for number in sorted(shares, key=lambda number: sizes[number] / shares[number]):
-        targets[number] = min(words * shares[number] / weight_left, Fraction(max_repeats * sizes[number]))
+        cap = Fraction(max_repeats * sizes[number])
+        targets[number] = min(words * shares[number] / weight_left, cap)
         words -= targets[number]
         weight_left -= shares[number]
     return targets
@@ -149,7 +152,8 @@ def _plan_sources(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, float
         "remainder": [round(target) % max(row.size, 1) for row, target in zip(found, targets)],
     }
     types = dict.fromkeys(plan, pa.int64()) | {"name": pa.string(), "target": pa.float64()}
-    return measured.sparkSession.createDataFrame(pa.table(plan, pa.schema(types))), float(sum(targets))
+    sources = measured.sparkSession.createDataFrame(pa.table(plan, pa.schema(types)))
+    return sources, float(sum(targets))
 
 
 def _last_blocks(rows: DataFrame) -> DataFrame:

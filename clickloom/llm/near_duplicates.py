@@ -23,7 +23,7 @@ from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, t
 from clickloom.llm.probminhash import Bags
 from clickloom.llm.tasks import annotate
 from clickloom.llm.texts import GOLDEN, WORD_PATTERN, mix
-from clickloom.llm.tiles import join_places, shared_groups, spanning_links
+from clickloom.llm.tiles import Places, join_places, shared_groups, spanning_links
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
 
@@ -58,16 +58,19 @@ class NearDuplicateSearch:
         bands = placed.reshape(len(texts), self.bands, -1).sum(axis=2).view(np.int64)
         return list(bands), [digest.tobytes() for digest in placed.astype(np.uint8)]
 
-    def connect_digests(self, payloads: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def connect_digests(self, payloads: np.ndarray, left: Places, right: Places) -> Places:
+        """Join the digests that agree well enough for their texts to be worth comparing."""
         digests = np.frombuffer(b"".join(payloads), np.uint8).reshape(len(payloads), -1)
         error = math.sqrt(self.threshold * (1 - self.threshold) / self.registers)
         needed = self.registers * (self.threshold - SKETCH_MARGIN * error)
         if (digests == digests[0]).sum(axis=1).min() >= needed:
             return np.zeros(len(payloads), np.int64)
         agreeing = (digests[left, None] == digests[right]).sum(axis=2, dtype=np.uint16)
-        return join_places(len(payloads), left, right, (agreeing >= needed) & (left[:, None] != right))
+        close = (agreeing >= needed) & (left[:, None] != right)
+        return join_places(len(payloads), left, right, close)
 
-    def connect_texts(self, payloads: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def connect_texts(self, payloads: np.ndarray, left: Places, right: Places) -> Places:
+        """Join the texts whose exact similarity reaches the threshold."""
         bags = Bags.of_texts(pa.array(payloads, pa.binary()), self.shingle_words)
         needed = self.threshold - ROUNDING
         possible = bags.similarity_bounds(left, right) >= needed
@@ -114,11 +117,14 @@ def _identity(doc_id: str, text: str) -> list[Column]:
     return [column(doc_id).cast("long").alias("id"), F.xxhash64(column(text)).alias("text_key")]
 
 
-def _classes(documents: DataFrame, search: NearDuplicateSearch, doc_id: str, text: str) -> DataFrame:
+def _classes(
+    documents: DataFrame, search: NearDuplicateSearch, doc_id: str, text: str
+) -> DataFrame:
     """A stored table with the ``class_id`` of each ``text_key`` that has a copy or a link."""
     rows = documents.select(*_identity(doc_id, text), text_of(text))
     rows = rows.where(F.col("text").rlike(WORD_PATTERN))
-    sketched = annotate(rows, "text", search.sketch, "bands array<long>, payload binary", ["id", "text_key"])
+    sketch_schema = "bands array<long>, payload binary"
+    sketched = annotate(rows, "text", search.sketch, sketch_schema, ["id", "text_key"])
     texts = pin_as_table(
         sketched.groupBy("text_key")
         .agg(

@@ -93,7 +93,8 @@ def pack_pieces(
     )
     state = stored.where(F.col("size").between(1, capacity))
     state = state.selectExpr("id", "tie", "size", "false AS is_gap")
-    placed, sequences = [state.where("false").selectExpr("id", "tie", "size", "id AS sequence_id")], 0
+    placed = [state.limit(0).selectExpr("id", "tie", "size", "id AS sequence_id")]
+    sequences = 0
     while (census := Census.of(state, capacity)).pieces.any():
         if over_half := census.pieces[capacity // 2 + 1 :].sum():
             most = over_half
@@ -108,9 +109,10 @@ def pack_pieces(
         changes = state.where("is_gap").select("id", "size")
         changes = changes.union(placed[-1].selectExpr("sequence_id", "-size"))
         gap = F.expr(f"int(sum(size) + IF(id < {sequences}, 0, {capacity})) AS size")
-        gaps = changes.groupBy("id").agg(gap).where("size > 0").selectExpr("id", "id", "size", "true")
-        waiting = swept.where("sequence_id IS NULL").selectExpr("id", "tie", "size", "false AS is_gap")
-        state, sequences = waiting.union(pin_as_table(gaps.toDF(*waiting.columns))), sequences + sum(openings.values())
+        gaps = pin_as_table(changes.groupBy("id").agg(gap).where("size > 0"))
+        waiting = swept.where("sequence_id IS NULL").selectExpr("id", "tie", "size", "false is_gap")
+        state = waiting.union(gaps.selectExpr("id", "id AS tie", "size", "true AS is_gap"))
+        sequences += sum(openings.values())
 
     # A sequence holds at most ``capacity`` pieces, so these windows are small.
     order = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "tie", "id")
@@ -120,7 +122,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """The training rows of packed ``token_pieces``: each sequence's ``ids`` and piece ``offsets``."""
+    """The training rows of packed ``token_pieces``: a sequence's ``ids`` and piece ``offsets``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")
@@ -139,7 +141,8 @@ def _sweep(state: DataFrame, census: Census, openings: dict[int, int], first_new
     rows = (
         state.where(f"size >= {smallest}")
         .withColumn("slots", F.when(F.col("is_gap"), _by_size(census.slots)).otherwise(1))
-        .selectExpr("id", "tie", "is_gap", "explode(array_repeat(int(size DIV slots), int(slots))) AS size")
+        .withColumn("size", F.expr("explode(array_repeat(int(size DIV slots), int(slots)))"))
+        .drop("slots")
     )
     ranked = number_rows(rows, [F.desc("size"), F.desc("is_gap"), "tie", "id"], "rank").rows
 

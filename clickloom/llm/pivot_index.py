@@ -11,7 +11,7 @@ not on the data, so it can be measured on simulated pairs before the index is bu
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.components import connected_components
 from clickloom.llm.frames import column
 from clickloom.llm.tasks import Batches, Group, map_batches
-from clickloom.llm.tiles import join_places, map_tiles
+from clickloom.llm.tiles import Places, join_places, map_tiles
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
 
@@ -78,7 +78,7 @@ class PivotIndex:
             found.append(np.take_along_axis(near, order, axis=1).astype(np.int32))
         return np.concatenate(found)
 
-    def link_tile(self, rows: Group, left: np.ndarray, right: np.ndarray) -> Sequence[np.ndarray]:
+    def link_tile(self, rows: Group, left: Places, right: Places) -> Sequence[np.ndarray]:
         """For the vectors with links in a tile: key, id, the rows linked, and a common root."""
         described, own_pivot = np.stack(rows["pivots"]), rows["group"][0] % 2**32
         pivots, places, uses = np.unique(described, return_inverse=True, return_counts=True)
@@ -89,7 +89,8 @@ class PivotIndex:
             incidence = listed[:, chosen & (uses > 1)].astype(np.float32)
             return incidence[left] @ incidence[right].T
 
-        linked = (shared(pivots < own_pivot) == 0) & (shared(pivots >= own_pivot) >= self.min_shared)
+        linked = shared(pivots < own_pivot) == 0
+        linked &= shared(pivots >= own_pivot) >= self.min_shared
         vectors = unit_vectors(np.stack(rows["vector"]))
         linked &= vectors[left] @ vectors[right].T >= self.threshold
         if np.array_equal(left, right):
@@ -134,7 +135,8 @@ def link_embeddings(
     compared = map_tiles(listed, index.link_tile, "key long, id long, links long, root long")
     in_cores = vectors.where("part IS NOT NULL")
     cores = in_cores.groupBy("part").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
-    implied = in_cores.join(F.broadcast(cores), "part").selectExpr("key", "id", "total - copies", "root")
+    in_cores = in_cores.join(F.broadcast(cores), "part")
+    implied = in_cores.selectExpr("key", "id", "total - copies", "root")
     copies = vectors.where("copies > 1").selectExpr("key", "id", "copies - 1", "id")
     found = pin_as_table(compared.union(implied).union(copies))
 
@@ -200,8 +202,10 @@ def _mark_cores(vectors: DataFrame, index: PivotIndex) -> DataFrame:
     return _add_column(vectors, "part long", core_of)
 
 
-def _add_column(vectors: DataFrame, field: str, compute) -> DataFrame:
-    """Store the rows with one more column, computed from unit vectors of one dimension at a time."""
+def _add_column(
+    vectors: DataFrame, field: str, compute: Callable[[np.ndarray], Sequence]
+) -> DataFrame:
+    """Store the rows with one more column, computed from the unit vectors of each dimension."""
 
     def work(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:

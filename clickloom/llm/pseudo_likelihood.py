@@ -113,7 +113,8 @@ class MaskedModel:
         reach, edge = self.network.reach, self.network.inputs
         places = np.arange(len(words.values)) + reach * (words.owners + 1)
         padded = np.full(len(places) + reach * len(words.bounds), edge)
-        padded[places] = np.where(words.values < edge, words.values, self.vocabulary.shapes[words.values])
+        numbers = words.values
+        padded[places] = np.where(numbers < edge, numbers, self.vocabulary.shapes[numbers])
         return padded[places[:, None] + [step for step in range(-reach, reach + 1) if step]]
 
     def log_probabilities(self, words: Ragged) -> np.ndarray:
@@ -192,7 +193,7 @@ def _train_step(model: MaskedModel, texts: DataFrame, rate: float, seed: int) ->
             windows, targets = start.windows(words)[order], start.classes[words.values[order]]
             for first in range(0, len(order), BATCH_WORDS):
                 batch = slice(first, first + BATCH_WORDS)
-                # The tiny term keeps the averages of unused weights out of the slow subnormal range.
+                # The tiny term keeps the averages of unused weights from becoming slow subnormals.
                 gradient = start.network.gradient(weights, windows[batch], targets[batch]) + 1e-15
                 updates += 1
                 mean += 0.1 * (gradient - mean)

@@ -177,7 +177,8 @@ def _quartiles(measured: DataFrame, min_documents: int) -> DataFrame:
     """
     histogram = (
         measured.where("NOT base_failed")
-        .selectExpr("language", "round(entropy, 2) AS entropy", "round(log2(n_words + 1), 1) AS size")
+        .withColumn("entropy", F.round("entropy", 2))
+        .withColumn("size", F.expr("round(log2(n_words + 1), 1)"))
         .groupBy("language", "entropy", "size")
         .count()
     )

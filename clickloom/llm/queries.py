@@ -82,7 +82,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir)
     filters = fit_language_filters(documents.where(remainder != 2))
     predicted = identify_languages(documents, filters, keep=["doc_id"])
-    return predicted.select("doc_id", remainder.eqNullSafe(2).alias("held_out"), "lang_pred", "score")
+    held_out = remainder.eqNullSafe(2).alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

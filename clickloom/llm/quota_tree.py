@@ -27,7 +27,7 @@ _NODE_SCHEMA = "first long, shards long, starts array<long>, counts array<long>"
 
 
 class Node(NamedTuple):
-    """``shards`` shards from ``first`` on, which hold each source's ``counts`` draws at ``starts``."""
+    """``shards`` shards from ``first`` on, with each source's ``counts`` draws from ``starts``."""
 
     first: int
     shards: int
@@ -48,7 +48,9 @@ class Node(NamedTuple):
         yield from rest.descend(levels - 1, seed)
 
 
-def deal_quotas(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int = 0) -> DataFrame:
+def deal_quotas(
+    spark: SparkSession, quotas: Sequence[int], shards: int, seed: int = 0
+) -> DataFrame:
     """For source ``number`` and each ``draw`` below its quota, the one ``shard`` that gets it."""
     sizes = np.array(quotas, np.int64)
 

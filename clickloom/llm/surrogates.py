@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.quoting import identifier
 from clickloom.llm import entities
 from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside
 from clickloom.operators.lookups import Lookup, attach
@@ -42,7 +43,7 @@ ALPHABETS = (
 HEX_LETTERS = "abcdef"
 # In these kinds only letters and digits identify the entity, not the separators between them.
 GROUPED_KINDS = ("phone", "card", "ssn", "iban")
-# An entity that has used up its draws gets this many more digits, which no other can have taken.
+# An entity that has used up its draws gets up to this many more digits, from its digest.
 OVERFLOW_DIGITS = 18
 
 
@@ -83,8 +84,8 @@ def replace_personal_data(
     )
     rewritten = F.when(F.size("mentions") > 0, F.array_join(pieces, "")).otherwise(original)
     count = F.expr("coalesce(array_size(filter(mentions, m -> m.kind IS NOT NULL)), 0)")
-    fields = [(rewritten if name == text else F.col("row")[name]).alias(name) for name in documents.columns]
-    return restore(found.select(F.struct(*fields).alias("row"), count.alias("n_entities")), "n_entities")
+    row = F.col("row").withField(identifier(text), rewritten)
+    return restore(found.select(row.alias("row"), count.alias("n_entities")), "n_entities")
 
 
 def _with_mentions(rows: DataFrame, text: Column) -> DataFrame:
@@ -105,7 +106,8 @@ def _redrawn(found: DataFrame, secret: str, draws: int) -> DataFrame:
     # The first surrogate has the shape of the real value, so later draws can start from it.
     waiting = pin_as_table(occurrences.drop("text_key").dropDuplicates(["digest"]))
     given = found.sparkSession.range(1).select(F.explode(_word_list(entities.ALL_GIVEN_NAMES)))
-    taken = waiting.select("digest").union(given.select(_digest(F.lit(entities.NAME), F.col("col"), secret)))
+    reserved = given.select(_digest(F.lit(entities.NAME), F.col("col"), secret))
+    taken = waiting.select("digest").union(reserved)
 
     losers = []
     for draw in range(draws):
@@ -128,7 +130,8 @@ def _redrawn(found: DataFrame, secret: str, draws: int) -> DataFrame:
 def _digest(kind: Column, body: Column, secret: str) -> Column:
     """128 keyed bits that all spellings of an entity share."""
     identity = _let(
-        F.lower(body), lambda low: F.when(kind.isin(*GROUPED_KINDS), _unseparated(low)).otherwise(low)
+        F.lower(body),
+        lambda low: F.when(kind.isin(*GROUPED_KINDS), _unseparated(low)).otherwise(low),
     )
     return F.substring(F.sha2(F.concat_ws(":", F.lit(secret), kind, identity), 256), 1, 32)
 
@@ -141,26 +144,28 @@ def _generate(kind: Column, body: Column, digest: Column, draw: Column) -> Colum
 
     def octet(old: Column, place: Column) -> Column:
         digits = F.length(old)
-        lowest, count = F.element_at(F.lit([1, 10, 100]), digits), F.element_at(F.lit([9, 90, 155]), digits)
+        lowest, count = (F.lit(by_digits)[digits - 1] for by_digits in ([1, 10, 100], [9, 90, 155]))
         return (lowest + number_below(count, place)).cast("string")
 
     def scramble(hexadecimal: Column) -> Column:
         def character(old: Column, index: Column) -> Column:
-            place = F.when(kind.isin(*GROUPED_KINDS), F.length(_unseparated(F.left(body, index))))
+            unseparated_index = F.length(_unseparated(F.left(body, index)))
+            place = F.when(kind.isin(*GROUPED_KINDS), unseparated_index).otherwise(index)
             low = F.lower(old)
             alphabet = F.when(hexadecimal & low.rlike("[a-f]"), HEX_LETTERS)
             for pattern, letters in ALPHABETS:
                 alphabet = alphabet.when(low.rlike(pattern), letters)
             new = _let(
                 alphabet.otherwise(low),
-                lambda pool: F.substring(pool, 1 + number_below(F.length(pool), place.otherwise(index)), 1),
+                lambda pool: F.substring(pool, 1 + number_below(F.length(pool), place), 1),
             )
             return _let(new, lambda letter: F.when(old == low, letter).otherwise(F.upper(letter)))
 
         return F.array_join(F.transform(F.split(body, ""), character), "")
 
     hexadecimal = kind.isin("secret", "ipv6") & body.rlike("^[0-9A-Fa-f:-]+$")
-    return F.when(kind == "ipv4", F.array_join(F.transform(F.split(body, r"\."), octet), ".")).otherwise(
+    address = F.array_join(F.transform(F.split(body, r"\."), octet), ".")
+    return F.when(kind == "ipv4", address).otherwise(
         _let(
             _let(hexadecimal, scramble),
             lambda new: F.when(kind == "card", _valid_card(body, new)).otherwise(new),
@@ -173,7 +178,8 @@ def _valid_card(old: Column, new: Column) -> Column:
     start = F.concat(F.left(old, F.lit(1)), F.substring(new, 2, F.length(new) - 2))
     digits = F.reverse(F.split(_unseparated(start), "")).cast("array<int>")
     terms = F.transform(digits, lambda digit, place: digit * (2 - place % 2))
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term % 10 + (term > 9).cast("int"))
+    digit_sums = F.transform(terms, lambda term: F.when(term > 9, term - 9).otherwise(term))
+    total = F.aggregate(digit_sums, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(start, F.pmod(-total, F.lit(10)).cast("string"))
 
 

@@ -114,7 +114,7 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """The ``count`` of each 64-bit ``key`` that ``keys_of`` finds in slices of rows with a ``text``.
+    """The ``count`` of each 64-bit ``key`` that ``keys_of`` finds in the ``text_slices`` of rows.
 
     Tasks add up their own keys first, so a frequent key is shuffled once per task.
     """

@@ -20,8 +20,9 @@ from clickloom.llm.tasks import Group, map_groups
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
 
+Places = np.ndarray
 # Given payloads and the places of a tile's two sides, the first place in each one's component.
-Connector = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Connector = Callable[[np.ndarray, Places, Places], Places]
 
 # About this many members of a large group visit all its blocks, to tie their components together.
 ANCHORS = 16
@@ -31,7 +32,7 @@ LEAST_PART_SHARE = 1 / 16
 
 def map_tiles(
     members: DataFrame,
-    work: Callable[[Group, np.ndarray, np.ndarray], Sequence[np.ndarray]],
+    work: Callable[[Group, Places, Places], Sequence[np.ndarray]],
     schema: str,
 ) -> DataFrame:
     """Call ``work(rows, left, right)`` for each tile of the stored ``members``, sorted by id.
@@ -86,7 +87,7 @@ def spanning_links(members: DataFrame, connect: Connector) -> DataFrame:
         payload = np.where(rows["continues"], rows["payload"], None)
         return rows["group"], rows["id"], rows["id"][first], part, rows["load"], payload
 
-    def connect_tile(rows: Group, left: np.ndarray, right: np.ndarray) -> Sequence[np.ndarray]:
+    def connect_tile(rows: Group, left: Places, right: Places) -> Sequence[np.ndarray]:
         roots = rows["id"][connect(rows["payload"], left, right)]
         return rows["id"][roots != rows["id"]], roots[roots != rows["id"]]
 
@@ -97,7 +98,8 @@ def spanning_links(members: DataFrame, connect: Connector) -> DataFrame:
         .selectExpr("* EXCEPT (size, blocks)", f"blocks > 1 AND block = {home} AS continues")
     )
     schema = "group long, id long, root long, in_part boolean, load double, payload binary"
-    connected = map_groups(blocks, ["group", "block"], [F.desc("anchor"), "id"], connect_block, schema)
+    anchors_first = [F.desc("anchor"), "id"]
+    connected = map_groups(blocks, ["group", "block"], anchors_first, connect_block, schema)
     local = pin_as_table(connected.where("id != root OR payload IS NOT NULL"))
     links = local.select("id", "root")
     crowded = local.where("payload IS NOT NULL").selectExpr(
@@ -110,11 +112,11 @@ def spanning_links(members: DataFrame, connect: Connector) -> DataFrame:
 
 def join_places(
     count: int,
-    left: np.ndarray,
-    right: np.ndarray,
+    left: Places,
+    right: Places,
     candidates: np.ndarray,
     confirm: Callable[[int, int], bool] | None = None,
-) -> np.ndarray:
+) -> Places:
     """For each of ``count`` places, the first place that it is linked with, however indirectly.
 
     ``candidates[i, j]`` proposes to link ``left[i]`` and ``right[j]``. ``confirm`` has the last

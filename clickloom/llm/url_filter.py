@@ -71,6 +71,7 @@ def _rule_lookups(rules: DataFrame) -> list[Lookup]:
         .agg(F.collect_set(entry).alias("rules"))
         .withColumn("labels", F.size(F.split("host", r"\.")))
     )
+    depths = {row.labels for row in by_host.select("labels").distinct().collect()}
     return [
         Lookup.from_stored(
             by_host.where(F.col("labels") == labels).selectExpr(
@@ -78,7 +79,7 @@ def _rule_lookups(rules: DataFrame) -> list[Lookup]:
             ),
             [f"suffix_{labels}"],
         )
-        for labels in sorted({1, *(row.labels for row in by_host.select("labels").distinct().collect())})
+        for labels in sorted(depths | {1})
     ]
 
 
@@ -91,13 +92,14 @@ def _classify(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         for lookup in by_suffix
         for key in lookup.keys
     }
-    parts = {"host": urls.host_of(url), "path": urls.path_of(url), "address": urls.normal_address(url)}
+    parts = {"host": urls.host_of(url), "path": urls.path_of(url)}
+    parsed = rows.withColumns(parts).withColumns({**suffixes, "address": urls.normal_address(url)})
     lists = [name for lookup in by_suffix for name in lookup.outputs]
     fitting = F.filter(
-        F.flatten(F.array_compact(F.array(*lists))), lambda rule: F.col("path").startswith(rule.path)
+        F.flatten(F.array_compact(F.array(*lists))), lambda rule: F.startswith("path", rule.path)
     )
     return (
-        attach(rows.withColumns(parts).withColumns(suffixes), *lookups)
+        attach(parsed, *lookups)
         .withColumn("best", F.array_max(fitting))
         .selectExpr(
             *rows.columns,

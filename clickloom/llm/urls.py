@@ -68,7 +68,8 @@ def declared_alias(tag: Column) -> Column:
     """Where a canonical link or a refresh redirect points, or null for any other tag."""
     canonical = _attribute(tag, "rel").rlike(r"(?i)\bcanonical\b")
     refresh = _attribute(tag, "http-equiv").rlike("(?i)^refresh$")
-    destination = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
+    content = _attribute(tag, "content")
+    destination = F.regexp_extract(content, r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
     target = F.when(canonical, _attribute(tag, "href")).when(refresh, destination)
     return F.nullif(F.trim(F.replace(target, F.lit("&amp;"), F.lit("&"))), F.lit(""))
 

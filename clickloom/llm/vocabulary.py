@@ -67,7 +67,8 @@ def fit_vocabulary(documents: DataFrame, min_share: float, text: str = "text") -
     for shape, seen, different in by_shape.collect():
         occurrences[shape], words[shape] = seen, different
 
-    frequent = counts.where(F.col("count") >= max(2.0, min_share * int(occurrences.sum()))).toArrow()
+    least = max(2.0, min_share * int(occurrences.sum()))
+    frequent = counts.where(F.col("count") >= least).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
     keys, seen = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     np.subtract.at(occurrences, keys % SHAPES, seen)

@@ -21,7 +21,8 @@ ODD_TEXTS = [None, "", " \n\t ", "x", "12 34", "\u00a0\u3000", "𠮷 \x00 \x1c 
 @cache
 def _lexicon(language: str) -> list[str]:
     dice = random.Random(language)
-    return ["".join(dice.choices(SYLLABLES[language], k=1 + n.bit_length() // 3)) for n in range(600)]
+    lengths = (1 + rank.bit_length() // 3 for rank in range(600))
+    return ["".join(dice.choices(SYLLABLES[language], k=length)) for length in lengths]
 
 
 def prose(seed: int, words: int, language: str = "aa") -> str:

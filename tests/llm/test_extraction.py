@@ -30,7 +30,7 @@ PAGES = {
     f"<header>{OTHER}</header><div>{BODY}</div><div id=comments><p>{OTHER * 5}</div>": BOTH,
     f"<article>{BODY}</article><div><p>{OTHER}</p></div>": BOTH,
     f"<article><p>{FIRST}<div class='ad-slot'><div>{OTHER}</div></div><p>{SECOND}</article>": BOTH,
-    f"<article><header><h1>Title</h1></header>{BODY}<p>End.</p></article>": f"Title\n\n{BOTH}\n\nEnd.",
+    f"<article><header><h1>Title</h1></header>{BODY}<p>End.</article>": f"Title\n\n{BOTH}\n\nEnd.",
     f"<main><div>{FIRST}</div><form><p>{OTHER}</form><div>{SECOND}</div></main>": BOTH,
     f"<form><nav>{MENU}</nav><article class='has-sidebar'>{BODY}</article></form>": BOTH,
     f"<p title='a > b'><a href=/x/>Linked</a> {FIRST}<p hidden>{OTHER}": f"Linked {FIRST}",
@@ -58,7 +58,8 @@ def test_weights_carry_over_to_held_out_pages_without_their_marks(spark, medium_
     pages, articles = queries.read_corpus_table(spark, medium_dir, "pages"), {}
     for key, page in tuples(pages.select("page_id", "html")):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        articles[key] = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+        texts = (" ".join(html.unescape(block).split()) for block in blocks)
+        articles[key] = "\n\n".join(filter(None, texts))
     found = tuples(queries.main_text(spark, medium_dir))
     assert {row[0]: row[2:] for row in found} == {key: (t, len(t)) for key, t in articles.items()}
 

@@ -44,7 +44,7 @@ def test_false_positives_of_a_full_filter_do_not_count():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    train = [(prose(n, 300, name), name) for n, name in enumerate([*SYLLABLES, "bb"])]
+    train = [(prose(n, 300, name), name) for n, name in enumerate([*SYLLABLES, "bb", "bb"])]
     train += [(None, "aa"), (prose(9, 300, "cc"), None)]
     filters = fit_language_filters(table(spark, train, "text string, lang string"))
     late_majority = prose(5, 2_000, "aa") + " " + prose(6, 150_000, "cc")

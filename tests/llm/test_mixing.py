@@ -20,7 +20,9 @@ def _reshared(sizes: list[int], weights: list[int]) -> list[float]:
     while True:
         words = 1.5 * sum(sizes) - sum(2 * sizes[n] for n in capped)
         weight = sum(w for n, w in enumerate(weights) if n not in capped)
-        targets = [2 * sizes[n] if n in capped else words * w / weight for n, w in enumerate(weights)]
+        targets = [
+            2 * sizes[n] if n in capped else words * own / weight for n, own in enumerate(weights)
+        ]
         if not (above := {n for n, target in enumerate(targets) if target > 2 * sizes[n]}):
             return targets
         capped |= above
@@ -36,7 +38,8 @@ def test_targets_equal_those_of_resharing_again_and_again(sources):
 def test_every_draw_goes_to_exactly_one_of_equal_shards(spark):
     quotas = [3000, 0, 1, 999]
     dealt = tuples(deal_quotas(spark, quotas, shards=100))
-    assert sorted(row[:2] for row in dealt) == [(n, d) for n, q in enumerate(quotas) for d in range(q)]
+    draws = [(number, draw) for number, quota in enumerate(quotas) for draw in range(quota)]
+    assert sorted(row[:2] for row in dealt) == draws
     assert Counter(shard for *_, shard in dealt) == dict.fromkeys(range(100), 40)
     assert abs(np.corrcoef([row[1:] for row in dealt if row[0] == 0], rowvar=False)[0, 1]) < 0.1
 
@@ -52,9 +55,11 @@ def test_the_query_meets_its_targets(spark, medium_dir):
     mix = queries.source_mix(spark, medium_dir).toPandas()
     assert dict(zip(mix.doc_id, mix["size"])) == {key: len(words_of(t)) for key, t in texts.items()}
     assert set(mix.taken / mix["size"]) == {0, 1, 2}
-    sources = mix.groupby(["source", "source_size", "target"], as_index=False)[["size", "taken"]].sum()
+    by_source = mix.groupby(["source", "source_size", "target"], as_index=False)
+    sources = by_source[["size", "taken"]].sum()
     assert (sources["size"] == sources.source_size).all()
-    assert list(sources.target) == pytest.approx(_reshared(list(sources["size"]), ([5, 2, 1] * 7)[:20]))
+    weights = ([5, 2, 1] * len(sources))[: len(sources)]
+    assert list(sources.target) == pytest.approx(_reshared(list(sources["size"]), weights))
     assert np.allclose(sources.taken, sources.target, rtol=0.01)
 
 

@@ -41,7 +41,8 @@ def test_registers_agree_by_the_weighted_similarity_whatever_the_batch():
     texts = [plain, plain + " echo" * 100, "one", ""]
     sketches = Bags.of_texts(pa.array(texts), 5).sketches(4096)
     weighted = float(probability_jaccard(*map(shingle_bag, texts[:2])))
-    assert (sketches[0] == sketches[1]).mean() == pytest.approx(weighted, abs=0.03) and weighted < 0.6
+    assert weighted < 0.6
+    assert (sketches[0] == sketches[1]).mean() == pytest.approx(weighted, abs=0.03)
     assert (Bags.of_texts(pa.array(texts[1:2]), 5).sketches(4096) == sketches[1]).all()
     assert len(set(sketches[2])) == 1
 
@@ -62,7 +63,8 @@ def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(spark, as
     links = [
         (a, b)
         for a, b in combinations(range(len(texts)), 2)
-        if bags[a].keys() & bags[b].keys() and probability_jaccard(bags[a], bags[b]) >= Fraction(4, 5)
+        if bags[a].keys() & bags[b].keys()
+        and probability_jaccard(bags[a], bags[b]) >= Fraction(4, 5)
     ]
     expected = smallest_reachable(range(len(texts)), links)
     found = near_duplicate_classes(documents(spark, texts), NearDuplicateSearch(block_rows=12))
@@ -71,7 +73,7 @@ def test_classes_equal_those_of_all_pairs_when_groups_span_many_blocks(spark, as
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(5, 120_000)
-    staying = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (30, long), (40, "a b"), (None, "alone")]
+    staying = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (30, long), (40, "a b"), (None, "lone")]
     going = [(31, long + " more"), (30, long), (41, "a \n b"), (None, "a b"), (50, "x")]
     rows = table(spark, staying + going, "doc_id long, text string")
     rows = with_clashes(rows, "class_id", "text_key")

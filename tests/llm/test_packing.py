@@ -18,7 +18,7 @@ from clickloom.llm.tokenizing import DEFAULT_TOKENIZER, CachingEncoder, token_pi
 from tests.llm.prose import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, table, tuples
 
-PARTS = [" ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "the", "'s", "é", "7", "!"]
+PARTS = [*" \n\r\t\u00a0\u2003\x1c\x85é7!", "  ", "the", "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,8 @@ def test_sequences_give_back_odd_and_repeated_documents(spark, encoder):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, prose(1, 500)]
     rows = with_clashes(documents(spark, texts), "length", "ids")
     packed = pack_pieces(token_pieces(rows.union(rows.where("doc_id = 3")), 64), 64)
-    sequences = {key: np.frombuffer(ids, "<u4") for key, ids, _ in tuples(assemble_sequences(packed))}
+    assembled = tuples(assemble_sequences(packed))
+    sequences = {key: np.frombuffer(ids, "<u4") for key, ids, _ in assembled}
     found = [[] for _ in texts]
     for row in packed.orderBy("doc_id", "piece").drop("ids").collect():
         found[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()
@@ -99,7 +100,8 @@ def test_few_sweeps_pack_as_tightly_as_sequential_best_fit(spark, monkeypatch, l
 
 def test_unfit_lengths_get_nulls_and_the_partitioning_does_not_matter(spark, as_if_large):
     lengths = [None, 0, 11, 2**40, *[6, 4, 3] * 5]
-    rows = with_clashes(table(spark, list(enumerate(lengths)), "n int, length long"), "offset", "tie")
+    rows = table(spark, list(enumerate(lengths)), "n int, length long")
+    rows = with_clashes(rows, "offset", "tie")
     first, second = (
         sorted(tuples(pack_pieces(part, 10).select("n", "sequence_id", "offset", "tie")))
         for part in (rows, rows.repartition(3))

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     junk = [(80 + n, text, "aa", "a") for n, text in enumerate([*ODD_TEXTS, "spam " * 50])]
     docs, results = _corpus(table(spark, clean + copies + junk, DOCUMENT_SCHEMA)), []
     for _, stage in corpus_pipeline.STAGES:
-        results.append(pin_as_table(stage(spark, with_clashes(results[-1] if results else docs), "")))
+        given = with_clashes(results[-1] if results else docs)
+        results.append(pin_as_table(stage(spark, given, "")))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
     filtered, unique, masked, mixed, packed = map(tuples, results)

@@ -19,14 +19,17 @@ def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) ->
 
 def _linked(spark, vectors: np.ndarray, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
     found = link_embeddings(table(spark, list(enumerate(vectors.tolist())), SCHEMA), index)
-    return np.array(sorted(tuples(found))), (vectors @ vectors.T >= 0.9) ^ np.eye(len(vectors), dtype=bool)
+    truth = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(truth, False)
+    return np.array(sorted(tuples(found))), truth
 
 
 @pytest.mark.parametrize("dimension", [6, 64])
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark, dimension):
     random = np.random.default_rng(5)
     base = unit_vectors(random.normal(size=(900, dimension)))
-    vectors = np.vstack([base, _turned(base[:600], 0.901, random), _turned(base[600:], 0.899, random)])
+    above, below = _turned(base[:600], 0.901, random), _turned(base[600:], 0.899, random)
+    vectors = np.vstack([base, above, below])
     found, truth = _linked(spark, vectors, PivotIndex())
     assert (found[:, 1] <= truth.sum(axis=1)).all()
     assert found[:, 1].sum() >= 0.95 * truth.sum()
@@ -35,7 +38,7 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark, di
 def test_hot_groups_of_near_and_exact_copies_are_counted_exactly(spark, as_if_large):
     random = np.random.default_rng(6)
     base = unit_vectors(random.normal(size=(40, 16)))
-    near = [_turned(base[[0] * count], cosine, random) for count, cosine in ((150, 0.997), (12, 0.92))]
+    near = [_turned(base[[0] * 150], 0.997, random), _turned(base[[0] * 12], 0.92, random)]
     vectors = random.permutation(np.vstack([base, *near, base[[1] * 100], near[0][:5]]))
     found, truth = _linked(spark, vectors, PivotIndex(block_rows=16, recall=1.0))
     assert found[:, 1].tolist() == truth.sum(axis=1).tolist()

@@ -34,7 +34,8 @@ def test_the_gradient_equals_finite_differences():
         *_, odds = network.forward(at, windows)
         return -np.log(odds[range(9), targets] / odds.sum(axis=1)).mean()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    steps = np.eye(len(weights)) * 1e-6
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
     assert network.gradient(weights, windows, targets) == pytest.approx(slopes, abs=1e-6)
 
 
@@ -77,4 +78,5 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_an_empty_corpus(spark):
     empty = fit_masked_model(documents(spark, []))
     assert not tuples(score_texts(documents(spark, []), empty))
-    assert -math.inf < score_texts(documents(spark, ["new"]), empty).first().pseudo_log_likelihood < 0
+    unseen = score_texts(documents(spark, ["new"]), empty).first()
+    assert -math.inf < unseen.pseudo_log_likelihood < 0

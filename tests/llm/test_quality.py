@@ -28,7 +28,8 @@ def model(spark):
 def _statistics(text: str) -> tuple[int, ...]:
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    repeated = {at + n for at, seen in enumerate(windows) if windows.count(seen) > 1 for n in range(5)}
+    starts = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+    repeated = {at + step for at in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

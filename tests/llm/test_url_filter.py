@@ -33,7 +33,7 @@ def test_the_longest_fitting_rule_decides(spark, rules):
         ("https://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("x://net/", "net", "/", "net/", "block"),
         ("https://internet/", "internet", "/", None, "allow"),
-        ("https://É.example.com/de/a://b\n", "É.example.com", "/de/a://b\n", "example.com/de/", "block"),
+        ("x://É.example.com/de/://b\n", "É.example.com", "/de/://b\n", "example.com/de/", "block"),
         ("https://example.com/de", "example.com", "/de", None, "allow"),
         ("https://a.net?/", "a.net", "", None, "allow"),
         ("https://tie.org/a", "tie.org", "/a", "tie.org/", "allow"),
@@ -63,14 +63,16 @@ def test_blocks_spread_to_aliases_but_not_past_an_allow_rule(spark, rules, eithe
     ]
     pages = table(spark, [case[:2] for case in cases], PAGE_SCHEMA)
     redirects = [("https://short.com/4", "https://b.com/deep/3"), (None, "https://d.com/6")]
-    judged = judge_urls(pages, rules, declared_links(pages).union(table(spark, redirects, LINK_SCHEMA)))
+    links = declared_links(pages).union(table(spark, redirects, LINK_SCHEMA))
+    judged = judge_urls(pages, rules, links)
     assert_rows(judged.select("url", "verdict", "blocked_by"), [(c[0], *c[2:]) for c in cases])
 
 
 def test_references_resolve_as_in_a_browser(spark):
     bases = ["https://a.com", "https://a.com/", "http://a.com/b/c.html?q=/1#f"]
     references = ["http://z.org/y", "//z.org/y", "/y", "y/z", "?p=2", "#top"]
-    pages = table(spark, [(base, _canonical(ref)) for base in bases for ref in references], PAGE_SCHEMA)
+    rows = [(base, _canonical(reference)) for base in bases for reference in references]
+    pages = table(spark, rows, PAGE_SCHEMA)
     assert_rows(declared_links(pages), [(b, urljoin(b, ref)) for b in bases for ref in references])
 
 
@@ -89,5 +91,6 @@ def test_the_query_equals_plain_matching(spark, medium_dir):
             for name, start, verdict in queries.URL_RULES
             if f".{host}".endswith(f".{name}") and path.startswith(start)
         ]
-        expected.append((key, host, path, *max(fitting, key=lambda r: len(r[0]), default=(None, "allow"))))
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((key, host, path, *longest))
     assert_rows(queries.url_verdicts(spark, medium_dir).drop("resource", "blocked_by"), expected)
