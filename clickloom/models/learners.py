@@ -171,8 +171,10 @@ class Boosting:
 
     def learning_curve(self, train: DataFrame, label: str, valid: DataFrame) -> LearningCurve:
         """Boost until it stalls, and measure both sets after every tree."""
-        grown, best = self._grow_until_stalled(_at_most(train, self.fit_rows, self.seed), label, valid)
-        return LearningCurve(_losses(grown, train)[: len(best.valid_losses)], best.valid_losses, best)
+        sample = _at_most(train, self.fit_rows, self.seed)
+        grown, best = self._grow_until_stalled(sample, label, valid)
+        train_losses = _losses(grown, train)[: len(best.valid_losses)]
+        return LearningCurve(train_losses, best.valid_losses, best)
 
     def _grow(self, train: DataFrame, label: str, tree_count: int) -> GBTClassificationModel:
         # MLlib cuts its lineage every ten trees, provided that there is a checkpoint folder.
@@ -207,7 +209,8 @@ class Boosting:
             stalled = stalled_after(losses, self.patience)
             if stalled or tree_count == self.round_limit:
                 best = _best_trees(train.sparkSession, trees, losses[:stalled])
-                return trees, BoostedModel(best, losses[:stalled], PATIENCE if stalled else ROUND_LIMIT)
+                reason = PATIENCE if stalled else ROUND_LIMIT
+                return trees, BoostedModel(best, losses[:stalled], reason)
             tree_count *= 2
 
 
@@ -299,4 +302,5 @@ def _best_trees(
     weights = gateway.new_array(gateway.jvm.double, count)
     gateway.jvm.System.arraycopy(fitted.trees(), 0, kept, 0, count)
     gateway.jvm.System.arraycopy(fitted.treeWeights(), 0, weights, 0, count)
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(trees.uid, kept, weights))
+    shortened = ml.classification.GBTClassificationModel(trees.uid, kept, weights)
+    return GBTClassificationModel(shortened)

@@ -43,7 +43,7 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class SparseBlock:
-    """Array columns with a row's ascending feature ``indices`` below ``width``, and their ``counts``.
+    """Array columns with a row's ascending feature ``indices`` below ``width``, and ``counts``.
 
     Without counts the features are indicators, and a row sets at most one in each of the
     ``exclusive`` ranges. With counts, every feature keeps a position of its own.
@@ -67,24 +67,27 @@ class SparseBlock:
     def attach_vector(self, rows: DataFrame, name: str, bins: int = BINS) -> DataFrame:
         """Add the packed block as the vector column ``name``."""
         runs, cases = self.runs(bins), []
+        size = runs[-1].next_position
         for run in runs:
             offset = f"(index - {run.features.start})"
             value = f"1 + {offset} % {run.each}" if run.exclusive else f"1 << {offset} % {run.each}"
             value = f"{identifier(self.counts)}[place]" if self.counts else value
             entry = f"struct({run.position} + {offset} DIV {run.each} AS at, {value} AS value)"
             cases.append(f"WHEN index < {run.features.stop} THEN {entry}")
-        entries = f"transform({identifier(self.indices)}, (index, place) -> CASE {' '.join(cases)} END)"
+        placed = f"(index, place) -> CASE {' '.join(cases)} END"
+        entries = f"transform({identifier(self.indices)}, {placed})"
         total = "aggregate(_entries, 0, (sum, entry) -> IF(entry.at = at, sum + entry.value, sum))"
-        fields = f"""struct(0 AS type, {runs[-1].next_position} AS size, _positions AS indices,
+        fields = f"""struct(0 AS type, {size} AS size, _positions AS indices,
                             transform(_positions, at -> {total}) AS values) AS vector"""
         # Parsing is the one built-in way to turn arrays into a sparse vector.
-        vector = F.from_json(F.expr(f"to_json(struct({fields}))"), StructType().add("vector", VectorUDT()))
+        schema = StructType().add("vector", VectorUDT())
+        vector = F.from_json(F.expr(f"to_json(struct({fields}))"), schema)
         packed = (
             rows.withColumn("_entries", F.expr(entries))
             .withColumn("_positions", F.array_distinct("_entries.at"))
             .withColumn(name, vector["vector"])
         )
-        sized = VectorSizeHint(inputCol=name, size=runs[-1].next_position, handleInvalid="optimistic")
+        sized = VectorSizeHint(inputCol=name, size=size, handleInvalid="optimistic")
         return sized.transform(packed.drop("_entries", "_positions"))
 
 
@@ -112,7 +115,7 @@ class FeatureSet:
         return [name for name in self.main.columns if name not in {*self.numeric, *arrays}]
 
     def vectors(self, bins: int = BINS) -> DataFrame:
-        """The carried columns and ``features``: the numbers, -1 if missing, then the packed blocks."""
+        """The carried columns and ``features``: the numbers, -1 if missing, then packed blocks."""
         numbers = {
             name: F.expr(f"coalesce(nanvl(double({identifier(name)}), NULL), -1D)")
             for name in self.numeric

@@ -35,8 +35,9 @@ def attach_code_crosses(rows: DataFrame, left: Sequence[str], right: Sequence[st
     sizes = dict.fromkeys(range(len(packed)), 0) | dict(measured.collect())
     if all(fit_for_broadcast(rows.sparkSession, list(sizes.values()))):
         keys = {f"_pair_{name}": F.expr(pair) for name, pair in packed.items()}
+        entries = dictionary.select("_pair", "_code")
         lookups = [
-            Lookup(dictionary.where(f"_cross = {number}").drop("_cross").toDF(key, name), [key], size)
+            Lookup(entries.where(f"_cross = {number}").toDF(key, name), [key], size)
             for (number, size), key, name in zip(sizes.items(), keys, packed)
         ]
         return attach(numbered.withColumns(keys), *lookups).drop("_row", *keys)

@@ -113,7 +113,8 @@ def list_dummies(rows: DataFrame, column: str) -> DataFrame:
         f"int({CODE}) AS column_position", f"{text_literal(f'{column}_')} || {CATEGORY} AS {COLUMN}"
     )
     positions = f"slice(sequence(0, {count}), 1, {count})"
-    cells = encode(rows, dictionary, [column]).selectExpr("*", f"explode({positions}) column_position")
+    coded = encode(rows, dictionary, [column])
+    cells = coded.selectExpr("*", f"explode({positions}) AS column_position")
     return attach(cells, Lookup.from_stored(names, ["column_position"])).selectExpr(
         *(identifier(name) for name in rows.columns if name != column),
         COLUMN,

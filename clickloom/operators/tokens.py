@@ -68,7 +68,8 @@ def attach_token_counts(rows: DataFrame, text: str, vocabulary: DataFrame) -> Da
     ).collect()
     if count:
         indices = range(first, last + 1)
-        if all(fit_for_broadcast(rows.sparkSession, [size + FILLER_BYTES * (len(indices) - count)])):
+        filled_size = size + FILLER_BYTES * (len(indices) - count)
+        if all(fit_for_broadcast(rows.sparkSession, [filled_size])):
             return _count_in_place(rows, text, table, indices)
     return _count_by_joins(rows, text, Lookup(table, [TOKEN], size or 0))
 
@@ -90,9 +91,10 @@ def _count_in_place(rows: DataFrame, text: str, vocabulary: DataFrame, indices:
     spark = rows.sparkSession
     fillers = spark.range(indices.start, indices.stop, 1, 1).selectExpr("' ' || id", "int(id)")
     # A filler starts with a space, and so sorts before any token of the same index.
-    terms = vocabulary.union(fillers).coalesce(1).groupBy(TOKEN_INDEX).agg(F.max(TOKEN).alias(TOKEN))
+    by_index = vocabulary.union(fillers).coalesce(1).groupBy(TOKEN_INDEX)
+    terms = by_index.agg(F.max(TOKEN).alias(TOKEN)).orderBy(TOKEN_INDEX).select(TOKEN)
     java = spark._jvm.org.apache.spark
-    strings = getattr(terms.orderBy(TOKEN_INDEX).select(TOKEN)._jdf, "as")(java.sql.Encoders.STRING())
+    strings = getattr(terms._jdf, "as")(java.sql.Encoders.STRING())
     counter = CountVectorizerModel(java.ml.feature.CountVectorizerModel(strings.collect()))
     counter.setInputCol("_tokens").setOutputCol("_vector")
     shifted = f"transform(_bag.indices, place -> place + {indices.start})"

@@ -50,8 +50,9 @@ def build_features(
     """Save the base table of an ``append_logs`` log and the given stages; skip what is saved."""
     folder.claim(log, zone=zone)
     if not folder.has(BASE):
-        count = min(math.ceil(log.count() / LEAST_BUCKET_ROWS) or 1, shuffle_partitions(folder.spark))
-        folder.save_bucketed(BASE, lambda: _with_row_ids(base_table(log, zone)), Buckets(ROW_ID, count))
+        wanted = math.ceil(log.count() / LEAST_BUCKET_ROWS) or 1
+        layout = Buckets(ROW_ID, min(wanted, shuffle_partitions(folder.spark)))
+        folder.save_bucketed(BASE, lambda: _with_row_ids(base_table(log, zone)), layout)
     base, buckets = folder.read(BASE), folder.buckets(BASE)
 
     def build(stage: str) -> None:

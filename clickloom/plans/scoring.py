@@ -187,7 +187,8 @@ def _score_by_folds(
     folds: int,
     keep_models: bool,
 ) -> None:
-    models = fit_folds(vectors, LABEL, learners, folds, out / MODELS if keep_models else None)[SCORE]
+    saved_in = out / MODELS if keep_models else None
+    models = fit_folds(vectors, LABEL, learners, folds, saved_in)[SCORE]
     scored = attach_fold_scores(vectors, models, SCORE)
     save_scores(out, scored, dict(zip(member_columns(folds), models)))
 
@@ -198,7 +199,8 @@ def _summary(
     """The log loss of each held-out part, their plain mean, and the mean unlabelled scores."""
     part = F.when(is_labelled(LABEL), F.col(held_out_by) if held_out_by else "all")
     columns = [SCORE, *records]
-    parts = scores.groupBy(part).agg(F.avg(row_log_loss(LABEL, SCORE)), *map(F.avg, columns)).collect()
+    figures = [row_log_loss(LABEL, SCORE), *columns]
+    parts = scores.groupBy(part).agg(*map(F.avg, figures)).collect()
     losses = {name: loss for name, loss, *_ in parts if name not in (None, "train")}
     means = next((dict(zip(columns, means)) for name, _, *means in parts if name is None), {})
     return {

@@ -40,7 +40,8 @@ def ingest_line_stream(lines: DataFrame, folder: Folder, every: str | None = Non
     def with_headers(delivery: str, batch: DataFrame) -> DataFrame:
         firsts = pin(header_lines(batch))
         headers.merge(
-            delivery, lambda known: firsts if known is None else firsts.join(known, "file_name", "anti")
+            delivery,
+            lambda known: firsts if known is None else firsts.join(known, "file_name", "anti"),
         )
         return batch.unionByName(headers.read().join(firsts, "file_name", "semi"))
 

@@ -20,7 +20,7 @@ WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
 
 
 def table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A table that, unlike one from ``createDataFrame(rows)``, needs no Python worker to be read."""
+    """Like ``createDataFrame(rows, ddl)``, but no Python worker is needed to read the table."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return spark.createDataFrame(pa.table(list(zip(*rows)) or [[]] * len(schema), schema=schema))
 

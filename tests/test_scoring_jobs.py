@@ -188,7 +188,8 @@ def test_a_restart_redoes_no_finished_seed(spark, medium_dir, out, stop_before,
 
 
 def test_raw_lines_are_scored_end_to_end(spark, large_dir, out):
-    scores = models.raw_log_scoring_job(spark, large_dir, out.path, round_limit=FEW_ROUNDS).toPandas()
+    scores = models.raw_log_scoring_job(spark, large_dir, out.path, round_limit=FEW_ROUNDS)
+    scores = scores.toPandas()
     expected = run_sql(large_dir, f"SELECT line_id, instance_id FROM ({LOG_INGEST_SQL})")[1]
     assert_rows(_records(scores, "line_id", "instance_id"), expected)
     labelled = scores[scores.click >= 0]

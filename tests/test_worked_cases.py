@@ -59,8 +59,8 @@ def test_exposure(spark, worked_dir):
 
 def test_ad_diversity(spark, worked_dir):
     result = statistics.ad_diversity_features(spark, worked_dir)
-    keys = """advert_id orderid advert_industry_inner advert_name campaign_id creative_id app_cate_id
-        app_id inner_slot_id city province nnt make osv""".split()
+    keys = """advert_id orderid advert_industry_inner advert_name campaign_id creative_id
+        app_cate_id app_id inner_slot_id city province nnt make osv""".split()
     names = [f"adid_{key}_{figure}" for figure in ("nunique", "count") for key in keys]
     assert result.dtypes[1:] == [(name, "bigint") for name in names]
     found = _columns(result)
@@ -73,7 +73,8 @@ def test_flag_statistics(spark, worked_dir):
         creative_id advert_industry_inner_first advert_name creative_tp_dnf""".split()
     flags = ("creative_is_jump", "creative_is_download", "creative_has_deeplink")
     figures = ("mean", "var", "sum")
-    assert list(found) == [f"{flag}_{key}_{what}" for key in keys for flag in flags for what in figures]
+    names = [f"{flag}_{key}_{figure}" for key in keys for flag in flags for figure in figures]
+    assert list(found) == names
     assert found["creative_is_jump_adid_mean"] == pytest.approx([1 / 3, 1 / 3, 0, 1 / 3])
     assert found["creative_is_jump_adid_var"] == pytest.approx([1 / 3, 1 / 3, 0, 1 / 3])
     assert found["creative_is_jump_orderid_sum"] == [1, 1, 1, 1]
@@ -84,7 +85,8 @@ def test_the_three_recipes(spark, worked_dir):
     assert ad.dtypes == _types(
         """instance_id bigint, adid bigint, advert_id bigint, orderid bigint,
         advert_industry_inner bigint, advert_name bigint, campaign_id bigint, creative_id bigint,
-        creative_tp_dnf bigint, ad_industry_one bigint, ad_industry_two bigint, creative_type bigint,
+        creative_tp_dnf bigint, ad_industry_one bigint, ad_industry_two bigint,
+        creative_type bigint,
         creative_is_jump int, creative_is_download int, creative_has_deeplink int,
         creative_height bigint, creative_area bigint, creative_width bigint"""
     )
