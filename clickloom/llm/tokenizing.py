@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import batched
@@ -21,61 +22,70 @@ from clickloom.llm.texts import Ragged, byte_set, ranges, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-SLICE_BYTES = 4 << 20
-CACHE_BYTES = 32 << 20
+SLICE_BYTES = 2 << 20
+CACHE_BYTES = 12 << 20
 LONGEST_CACHED_BYTES = 48
 
 # The first bytes of all characters that Unicode counts as white space.
 _MAY_BE_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_LETTERS = byte_set(string.ascii_letters.encode())
+_PUNCTUATION = byte_set(string.punctuation.encode())
 
 
 class CachingEncoder:
     """Gives a tokenizer's own ids, but encodes each frequent word only once.
 
-    A byte-level tokenizer never merges across the last blank before a word, so texts can be cut
-    there. Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the last blank before a word, nor a letter with the
+    punctuation after it, so texts can be cut there. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        splitter = self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
         cuttable = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not (splitter.add_prefix_space or self.tokenizer.normalizer)
             and not any(token.rstrip or len(token.content.split()) != 1 for token in added)
         )
-        no_start = _MAY_BE_SPACE + bytes(token.content.encode()[0] for token in added)
-        self.starts_word = ~byte_set(no_start) & cuttable
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        # Added tokens are matched before the text is split, so no cut may touch one.
+        special = [token.content.encode() for token in added]
+        self.starts_word = cuttable & ~byte_set(_MAY_BE_SPACE + bytes(text[0] for text in special))
+        self.ends_word = cuttable & _PUNCTUATION & ~byte_set(b"".join(special))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens."""
         data = text_bytes(texts)
-        blank = (data.values == ord(" ")) | (data.values == ord("\n"))
-        cut = np.zeros(len(blank) + 1, bool)
-        cut[:-2] = blank[:-1] & self.starts_word.take(data.values[1:])
+        this, following = data.values[:-1], data.values[1:]
+        cut = np.zeros(len(data.values) + 1, bool)
+        cut[:-2] = ((this == ord(" ")) | (this == ord("\n"))) & self.starts_word[following]
+        cut[1:-1] |= _LETTERS[this] & self.ends_word[following]
         cut[data.bounds] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data.values)
         words = pa.StringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, data.bounds)])
+        ids = self._look_up(words.dictionary, np.bincount(words.indices)).take(words.indices)
+        first_words = np.searchsorted(cuts, data.bounds)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array, uses: np.ndarray) -> pa.Array:
+        """The ids of distinct words. Short ones that are used again enter the cache."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        encoded = [
-            pa.array([one.ids for one in self.tokenizer.encode_batch_fast(some, False, False)], self.ids.type)
-            for some in batched(new.to_pylist(), 4096)
-        ]
-        ids = pa.concat_arrays([self.ids, *encoded])
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self.words) + np.arange(len(missing))
+        new, lists = words.take(missing), [self.ids]
+        for some in batched(new.to_pylist(), 1024):
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists.append(pa.array([one.ids for one in encoded], self.ids.type))
+        ids = pa.concat_arrays(lists).take(places)
         if self.words.nbytes + self.ids.nbytes < CACHE_BYTES:
-            known = pa.concat_arrays([self.words, new])
-            short = pc.less_equal(pc.binary_length(known), LONGEST_CACHED_BYTES)
-            self.words, self.ids = known.filter(short), ids.filter(short)
-        return ids.take(places)
+            short = pc.binary_length(new).to_numpy() <= LONGEST_CACHED_BYTES
+            admitted = missing[short & (uses[missing] > 1)]
+            self.words = pa.concat_arrays([self.words, words.take(admitted)])
+            self.ids = pa.concat_arrays([self.ids, ids.take(admitted)])
+        return ids
 
 
 def token_pieces(
