@@ -62,6 +62,8 @@ class CachingEncoder:
         cut = np.zeros(len(data.values) + 1, bool)
         cut[:-2] = ((this == ord(" ")) | (this == ord("\n"))) & self.starts_word[following]
         cut[1:-1] |= _LETTERS[this] & self.ends_word[following]
+        # What follows a text's last byte belongs to the next text.
+        cut[data.bounds - 1] = False
         cut[data.bounds] = True
         cuts = np.flatnonzero(cut).astype(np.int32)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data.values)

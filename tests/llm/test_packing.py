@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import packing, queries
@@ -49,6 +49,7 @@ def _assert_well_packed(packed, capacity: int) -> None:
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from([*PARTS, "<|endoftext|>"])).map("".join), min_size=1))
+@example(texts=["\n\n", "a"])
 def test_cached_words_give_the_tokenizers_own_ids(encoder, texts):
     found = encoder.encode(pa.array(texts))
     parts = np.split(found.values, found.bounds[1:-1])
