@@ -5,7 +5,12 @@ Rare words are predicted as their shape, a finer form of the usual unknown-word
 large for one task is cut into shards by the word before the predicted one. All that a position
 needs lies in one shard, so the shards' results add up to the exact total.
 
-An n-gram's key is a 1 bit followed by its word numbers, so a shift gives the key of its context.
+The model judges the corpus that it is counted from, so it must not learn passages by heart, or a
+good text with many copies would look like spam. A hash of the words around each position puts it
+in one of two halves, which are modelled apart, and the position is predicted by the other half.
+All copies of a passage fall alike, so none vouches for another.
+
+An n-gram's key is a 1 bit, its half and its word numbers, so a shift gives the key of its context.
 """
 
 from __future__ import annotations
@@ -24,12 +29,14 @@ from pyspark.sql import functions as F
 from clickloom.llm.frames import text_of
 from clickloom.llm.tasks import count_keys
 from clickloom.llm.texts import Ragged, factorize, mix, ranges
-from clickloom.llm.vocabulary import Vocabulary, fit_vocabulary
+from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, fit_vocabulary, word_keys
 from clickloom.sources.scratch import pin_as_table
 
 WORD_BITS = 15
 BASE = 2**WORD_BITS
 START, END = BASE - 2, BASE - 1
+# This many words on each side of a position decide its half.
+REACH = 3
 # The discounts for counts of 1, 2 and more, where the corpus is too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -67,21 +74,23 @@ class Shard:
     backoffs: HashArray
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word after the ones before it."""
+        """The probability of each n-gram's last word after the others, in its own half."""
+        halves = grams >> WORD_BITS * self.order
         chance = np.full(len(grams), 1 / (len(self.vocabulary) + 1))
         for length in range(1, self.order + 1):
-            keys = grams & BASE**length - 1 | BASE**length
+            keys = grams & BASE**length - 1 | halves << WORD_BITS * length
             backoffs = self.backoffs.get(keys >> WORD_BITS, 1.0)
             chance = self.shares.get(keys, 0.0) + backoffs * chance
         return chance
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """Per text, the information in those of its words that this shard predicts."""
-        grams = word_grams(self.vocabulary.encode(texts), self.order)
+        grams = word_grams(texts, self.vocabulary, self.order)
         previous = grams.values >> WORD_BITS & BASE - 1
         own = (previous >= self.previous.start) & (previous < self.previous.stop)
         bits = np.zeros(len(own))
-        bits[own] = -np.log2(self.probabilities(grams.values[own]))
+        in_other_half = grams.values[own] ^ BASE**self.order
+        bits[own] = -np.log2(self.probabilities(in_other_half))
         return grams.totals(bits)
 
 
@@ -123,25 +132,26 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count every n-gram of every text, and smooth the counts. A null text counts as empty.
 
-    Words under ``min_word_share`` of the corpus count as their shape. An n-gram seen under
-    ``min_count`` times gives its whole mass to the shorter contexts, which keeps an odd text from
-    vouching for itself when the model scores its own corpus.
+    Words under ``min_word_share`` of either half count as their shape. An n-gram seen under
+    ``min_count`` times is not stored, and gives its whole mass to the shorter contexts.
     """
     if not 2 <= order <= 4 or min_word_share < 1 / 32_000:
         raise ValueError("The order must be 2, 3 or 4, and min_word_share at least 1 / 32000")
-    vocabulary = fit_vocabulary(documents, min_word_share, text)
+    vocabulary = _common_vocabulary(documents, min_word_share, text)
     longest = count_keys(
         documents.select(text_of(text)),
-        lambda part: word_grams(vocabulary.encode(part["text"]), order).values,
+        lambda part: word_grams(part["text"], vocabulary, order).values,
     )
     counts = _adjusted_counts(longest, order)
 
-    spectra = {length: {} for length in range(1, order + 1)}
-    rare = counts.where("adjusted <= 4").groupBy("length", "adjusted").count()
-    for length, adjusted, grams in rare.collect():
-        spectra[length][adjusted] = grams
-    by_length = F.array(*(F.lit(list(discounts(spectrum))) for spectrum in spectra.values()))
-    usual = by_length[F.col("length") - 1][F.expr("int(least(adjusted, 3)) - 1")]
+    # Each half has its own discounts for each length.
+    group = F.expr(f"int(2 * (length - 1) + (key >> {WORD_BITS} * length) % 2)")
+    spectra = [{} for _ in range(2 * order)]
+    rare = counts.where("adjusted <= 4").groupBy(group, "adjusted").count()
+    for number, adjusted, grams in rare.collect():
+        spectra[number][adjusted] = grams
+    by_group = F.array(*(F.lit(list(discounts(spectrum))) for spectrum in spectra))
+    usual = by_group[group][F.expr("int(least(adjusted, 3)) - 1")]
     kept = F.col("seen") >= min_count
     discount = F.when(kept, usual).otherwise(F.col("adjusted"))
 
@@ -166,17 +176,35 @@ def discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def word_grams(words: Ragged, order: int) -> Ragged:
+def word_grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Ragged:
     """The key of the n-gram that ends in each word of a text, and of the one at its end."""
-    firsts = words.bounds[:-1] + np.arange(len(words.sizes)) * order + order - 1
-    framed = np.full(len(words.values) + len(words.sizes) * order, START)
-    framed[ranges(firsts, words.sizes)] = words.values
-    framed[firsts + words.sizes] = END
-    lasts = ranges(firsts, words.sizes + 1)
-    keys = np.ones(len(lasts), np.int64)
+    words = word_keys(texts)
+    ended = Ragged.of_sizes(np.insert(words.values, words.bounds[1:], 0), words.sizes + 1)
+    numbers = vocabulary.number(ended)
+    numbers.values[numbers.bounds[1:] - 1] = END
+    framed, places = numbers.padded(order - 1, START)
+    keys = 2 + _halves(ended).astype(np.int64)
     for back in reversed(range(order)):
-        keys = keys << WORD_BITS | framed[lasts - back]
-    return Ragged.of_sizes(keys, words.sizes + 1)
+        keys = keys << WORD_BITS | framed[places - back]
+    return Ragged(keys, ended.bounds)
+
+
+def _halves(words: Ragged) -> np.ndarray:
+    """0 or 1 for each word: the parity of one hash bit of every word within reach."""
+    marks, places = Ragged((words.values >> 8).astype(np.uint8), words.bounds).padded(REACH, 0)
+    bits = [np.roll(marks, step) >> step + REACH for step in range(-REACH, REACH + 1)]
+    return np.bitwise_xor.reduce(bits)[places] & 1
+
+
+def _common_vocabulary(documents: DataFrame, min_share: float, text: str) -> Vocabulary:
+    """The words that are frequent in both halves, and so not just in one much copied place."""
+
+    def keys_by_half(texts: pa.Array) -> Ragged:
+        words = word_keys(texts)
+        return Ragged(words.values | _halves(words) * SPARE_BIT, words.bounds)
+
+    keys = fit_vocabulary(documents, min_share / 2, text, keys_by_half).keys
+    return Vocabulary(keys[(keys & SPARE_BIT == 0) & np.isin(keys | SPARE_BIT, keys)])
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
@@ -188,7 +216,8 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     top = longest.selectExpr(f"{order} AS length", "key", "count AS seen", "count AS adjusted")
     levels = [pin_as_table(top)]
     for length in reversed(range(1, order)):
-        suffix = F.expr(f"key % {BASE**length} + {BASE**length}").alias("key")
+        half = f"(key >> {WORD_BITS * (length + 1)})"
+        suffix = F.expr(f"{half} * {BASE**length}L + key % {BASE**length}").alias("key")
         starts_text = f"(key >> {WORD_BITS * (length - 1)}) % {BASE} = {START}"
         shorter = levels[-1].groupBy(suffix).agg(F.expr("sum(seen) seen"), F.expr("count(*) n"))
         adjusted = f"IF({starts_text}, seen, n) AS adjusted"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.frames import text_of
 from clickloom.llm.tasks import Batches, annotate, map_batches, text_slices
 from clickloom.llm.texts import Ragged
-from clickloom.llm.vocabulary import SHAPES, Vocabulary, fit_vocabulary
+from clickloom.llm.vocabulary import SHAPES, CountedVocabulary, fit_vocabulary
 
 # The commonest words are classes of their own. All others are classed by shape, and by whether
 # they have an embedding, are merely in the vocabulary, or are rare.
@@ -86,7 +86,7 @@ class WindowNetwork:
 class MaskedModel:
     """A ``network`` with its ``weights``, over the words of a ``vocabulary``."""
 
-    vocabulary: Vocabulary
+    vocabulary: CountedVocabulary
     network: WindowNetwork
     weights: np.ndarray
 
@@ -110,11 +110,9 @@ class MaskedModel:
 
     def windows(self, words: Ragged) -> np.ndarray:
         """The embedding rows of each word's neighbours; the last row stands for a text's edge."""
-        reach, edge = self.network.reach, self.network.inputs
-        places = np.arange(len(words.values)) + reach * (words.owners + 1)
-        padded = np.full(len(places) + reach * len(words.bounds), edge)
-        numbers = words.values
-        padded[places] = np.where(numbers < edge, numbers, self.vocabulary.shapes[numbers])
+        reach, edge, numbers = self.network.reach, self.network.inputs, words.values
+        rows = np.where(numbers < edge, numbers, self.vocabulary.shapes[numbers])
+        padded, places = Ragged(rows, words.bounds).padded(reach, edge)
         return padded[places[:, None] + [step for step in range(-reach, reach + 1) if step]]
 
     def log_probabilities(self, words: Ragged) -> np.ndarray:

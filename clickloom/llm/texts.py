@@ -38,6 +38,13 @@ class Ragged(NamedTuple):
         """The text that each value belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
 
+    def padded(self, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
+        """The values with ``gap`` fillers before and after each text, and their new places."""
+        places = ranges(self.bounds[:-1] + gap * np.arange(1, len(self.bounds)), self.sizes)
+        spread = np.full(len(places) + gap * len(self.bounds), filler, self.values.dtype)
+        spread[places] = self.values
+        return spread, places
+
     def totals(self, amounts: np.ndarray) -> np.ndarray:
         """Per text, the sum of ``amounts``, which has one entry for each value."""
         sums = np.zeros(len(self.bounds) - 1, np.result_type(amounts, np.int64))
@@ -102,15 +109,13 @@ def split_words(texts: pa.Array) -> Words:
 
 def shingles(words: Ragged, width: int) -> Ragged:
     """A hash for each run of ``width`` words. A shorter text with words is one shingle."""
-    owners, sizes = words.owners, words.sizes
-    padded = np.zeros(len(owners) + (len(sizes) + 1) * width, np.uint64)
-    padded[np.arange(len(owners)) + owners * width] = words.values
+    (padded, _), sizes = words.padded(width, 0), words.sizes
     rolled = padded[:-width].copy()
     for step in range(1, width):
         rolled *= GOLDEN
         rolled += padded[step : step - width]
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
-    firsts = words.bounds[:-1] + np.arange(len(sizes)) * width
+    firsts = words.bounds[:-1] + width * np.arange(1, len(sizes) + 1)
     return Ragged.of_sizes(mix(rolled[ranges(firsts, counts)]), counts)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from clickloom.sources.scratch import pin_as_table
 _LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
 _FIRST_BYTES = string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), _LETTERS
 _LAST_BYTES = _LETTERS, b".!?", b",;:"
-SHAPES = 16
+SHAPES = SPARE_BIT = 16
 
 _FIRST_CLASS, _LAST_CLASS = (
     np.select(list(map(byte_set, classes)), [1, 2, 3]).astype(np.uint8)
@@ -30,18 +31,12 @@ _FIRST_CLASS, _LAST_CLASS = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers for words: the first ``SHAPES`` stand for rare words, then come the frequent ones.
-
-    ``keys`` lists the frequent words, commonest first. ``counts`` says how often each number
-    occurs in the corpus, and ``rare_words`` how many different words each shape stands for.
-    """
+    """Numbers for words: first the ``SHAPES`` of rare ones, then the frequent ones in ``keys``."""
 
     keys: np.ndarray
-    counts: np.ndarray
-    rare_words: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.counts)
+        return SHAPES + len(self.keys)
 
     @property
     def shapes(self) -> np.ndarray:
@@ -50,17 +45,43 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The number of every word of the texts."""
-        words = word_keys(texts)
+        return self.number(word_keys(texts))
+
+    def number(self, words: Ragged) -> Ragged:
+        """The numbers for the result of ``word_keys``."""
         rank = pc.index_in(words.values, pa.array(self.keys)).fill_null(-1).to_numpy()
         return Ragged(np.where(rank < 0, words.values & SHAPES - 1, rank + SHAPES), words.bounds)
 
 
-def fit_vocabulary(documents: DataFrame, min_share: float, text: str = "text") -> Vocabulary:
+@dataclass(frozen=True)
+class CountedVocabulary(Vocabulary):
+    """Also how often each number occurs, and how many ``rare_words`` each shape stands for."""
+
+    counts: np.ndarray
+    rare_words: np.ndarray
+
+
+def word_keys(texts: pa.Array) -> Ragged:
+    """Each word as a signed 64-bit hash that ends in the unset ``SPARE_BIT`` and its shape."""
+    words = split_words(texts)
+    data = words.data.values
+    shapes = 4 * _FIRST_CLASS.take(data[words.starts]) + _LAST_CLASS.take(data[words.ends - 1])
+    keys = words.hashes.values * (2 * SPARE_BIT) + shapes
+    return Ragged(keys.view(np.int64), words.hashes.bounds)
+
+
+def fit_vocabulary(
+    documents: DataFrame,
+    min_share: float,
+    text: str = "text",
+    keys_of: Callable[[pa.Array], Ragged] = word_keys,
+) -> CountedVocabulary:
     """Count all words of all texts. Frequent ones occur twice and make up ``min_share`` or more.
 
-    So there are never over ``1 / min_share`` of them, however large the corpus is.
+    So there are never over ``1 / min_share`` of them, however large the corpus is. The commonest
+    come first.
     """
-    counted = count_keys(documents.select(text_of(text)), lambda part: word_keys(part["text"])[0])
+    counted = count_keys(documents.select(text_of(text)), lambda part: keys_of(part["text"]).values)
     counts = pin_as_table(counted)
     occurrences, words = np.zeros((2, SHAPES), np.int64)
     by_shape = counts.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("count"), F.count("*"))
@@ -73,12 +94,4 @@ def fit_vocabulary(documents: DataFrame, min_share: float, text: str = "text") -
     keys, seen = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     np.subtract.at(occurrences, keys % SHAPES, seen)
     np.subtract.at(words, keys % SHAPES, 1)
-    return Vocabulary(keys, np.concatenate([occurrences, seen]), words)
-
-
-def word_keys(texts: pa.Array) -> Ragged:
-    """Each word as a signed 64-bit hash whose lowest four bits are its shape."""
-    words = split_words(texts)
-    data = words.data.values
-    shapes = 4 * _FIRST_CLASS.take(data[words.starts]) + _LAST_CLASS.take(data[words.ends - 1])
-    return Ragged((words.hashes.values * SHAPES + shapes).view(np.int64), words.hashes.bounds)
+    return CountedVocabulary(keys, np.concatenate([occurrences, seen]), words)

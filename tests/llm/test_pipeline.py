@@ -30,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row[:4] for row in unique) == Counter(clean)
     [changed] = set(masked) - set(unique)
     assert len(masked) == len(unique) and changed[0] == 60 and "ida.berg" not in changed[1]
-    assert set(mixed) < set(masked) and set(Counter(mixed).values()) == {1, 2}
+    assert set(mixed) == set(masked) and set(Counter(mixed).values()) == {1, 2}
     assert Counter(row[0] for row in packed if row[1] == 0) == Counter(row[0] for row in mixed)
 
 

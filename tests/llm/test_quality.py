@@ -1,8 +1,9 @@
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from statistics import geometric_mean
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import queries
-from clickloom.llm.kneser_ney import BASE, END, START, fit_kneser_ney
+from clickloom.llm.kneser_ney import BASE, END, START, fit_kneser_ney, word_grams
 from clickloom.llm.quality import drop_low_quality, judge_quality, text_statistics
+from clickloom.llm.vocabulary import fit_vocabulary
 from tests.llm.brute_force import words_of
 from tests.llm.prose import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, table, tuples
@@ -34,10 +36,8 @@ def _statistics(text: str) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def _textbook_perplexities(texts: list[list[int]], outcomes: int) -> list[float]:
-    framed = [[START, START, *text, END] for text in texts]
-    trigrams = [[tuple(text[at : at + 3]) for at in range(len(text) - 2)] for text in framed]
-    seen = Counter(gram[cut:] for text in trigrams for gram in text for cut in range(3))
+def _textbook_model(trigrams: list[tuple], outcomes: int) -> Callable[[tuple], float]:
+    seen = Counter(gram[cut:] for gram in trigrams for cut in range(3))
     extensions = Counter(gram[1:] for gram in seen)
     counts = {g: seen[g] if len(g) == 3 or g[0] == START else extensions[g] for g in seen}
     spectrum = Counter((len(gram), count) for gram, count in counts.items())
@@ -57,9 +57,21 @@ def _textbook_perplexities(texts: list[list[int]], outcomes: int) -> list[float]
 
     def chance(gram: tuple) -> float:
         lower = chance(gram[1:]) if len(gram) > 1 else 1 / outcomes
-        return (counts[gram] - discount(gram) + freed[gram[:-1]] * lower) / totals[gram[:-1]]
+        own = counts[gram] - discount(gram) if gram in counts else 0
+        return (own + freed[gram[:-1]] * lower) / totals[gram[:-1]] if totals[gram[:-1]] else lower
 
-    return [math.exp(-np.mean([math.log(chance(gram)) for gram in text])) for text in trigrams]
+    return chance
+
+
+def _textbook_perplexities(vocabulary) -> list[float]:
+    texts = []
+    for text in (pa.array([text or ""]) for text in TEXTS):
+        framed = [START, START, *vocabulary.encode(text).values.tolist(), END]
+        halves = word_grams(text, vocabulary, 3).values // BASE**3 % 2
+        texts.append(list(zip(halves, zip(framed, framed[1:], framed[2:]), strict=True)))
+    others = [[gram for text in texts for half, gram in text if half != own] for own in (0, 1)]
+    models = [_textbook_model(trigrams, len(vocabulary) + 1) for trigrams in others]
+    return [1 / geometric_mean(models[half](gram) for half, gram in text) for text in texts]
 
 
 PARTS = ["a ", "a a a ", "é\n", "\n", " \r\n", "#<", "\u00a0", "\x1c", "\x00", "abcdefghi", "𠮷\v"]
@@ -74,31 +86,30 @@ def test_statistics_equal_plain_counting(texts):
 @pytest.mark.parametrize("shard_entries", [10**6, 900])
 def test_perplexities_equal_the_textbook_model_in_any_number_of_shards(spark, model, shard_entries):
     assert (len(list(model.shards(shard_entries))) > 1) == (shard_entries == 900)
-    words = model.vocabulary.encode(pa.array([text or "" for text in TEXTS]))
-    numbers = [part.tolist() for part in np.split(words.values, words.bounds[1:-1])]
     judged = judge_quality(documents(spark, TEXTS), model, shard_entries=shard_entries)
     found = [value for _, value in sorted(tuples(judged.select("doc_id", "perplexity")))]
-    assert found == pytest.approx(_textbook_perplexities(numbers, len(model.vocabulary) + 1), 1e-5)
+    assert found == pytest.approx(_textbook_perplexities(model.vocabulary), 1e-5)
 
 
-def test_the_vocabulary_counts_every_word(model):
+def test_the_vocabulary_counts_every_word(spark):
+    vocabulary = fit_vocabulary(documents(spark, TEXTS), 1e-5)
     counts = Counter(word for text in TEXTS for word in words_of(text))
     frequent = [count for _, count in counts.most_common() if count > 1]
-    assert model.vocabulary.counts[-len(frequent) :].tolist() == frequent
-    assert model.vocabulary.counts.sum() == counts.total()
+    assert vocabulary.counts[-len(frequent) :].tolist() == frequent
+    assert vocabulary.counts.sum() == counts.total()
 
 
 @pytest.mark.parametrize("context", [(START, START), (16, 17), (3, 200)])
 def test_probabilities_sum_to_one(model, context):
     [shard], outcomes = model.shards(10**6), np.array([*range(len(model.vocabulary)), END])
-    grams = ((BASE + context[0]) * BASE + context[1]) * BASE + outcomes
+    grams = ((2 * BASE + context[0]) * BASE + context[1]) * BASE + outcomes
     assert shard.probabilities(grams).sum() == pytest.approx(1, 1e-5)
 
 
 def test_each_language_has_its_own_two_bands(spark):
     def chant(seed: int) -> str:
         dice = random.Random(seed)
-        return " ".join(f"la {dice.randrange(12)} {dice.randrange(12)}" for _ in range(70))
+        return " ".join(f"la {dice.randrange(20)} {dice.randrange(20)}" for _ in range(70))
 
     # The junk is made up: one text is far too predictable for its language, one far too random.
     lexicon = sorted({word for seed in range(60) for word in prose(seed, 200).split()})
@@ -114,6 +125,14 @@ def test_each_language_has_its_own_two_bands(spark):
     assert_rows(kept.select(rows.columns[:4]), clean)
 
 
+def test_a_clean_text_stays_however_often_it_is_copied(spark):
+    popular = prose(1000, 200)
+    texts = [prose(seed, 200) for seed in range(600)]
+    texts += [popular] * 50 + [f"{popular} {prose(seed, 3)}" for seed in range(50)]
+    rows = documents(spark, texts)
+    assert judge_quality(rows, fit_kneser_ney(rows)).where("NOT kept").isEmpty()
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark, large_dir):
     labels = queries.read_corpus_table(spark, large_dir, "labels")
     judged = queries.quality_rules(spark, large_dir).join(labels, "doc_id").toPandas()
