@@ -38,9 +38,9 @@ from clickloom.schema import ID, LABEL, LEARNER_SCORES, ROW_ID, TIME
 from clickloom.sources.folders import Folder
 from clickloom.sources.tables import read_table
 
-ROUND_LIMIT = 40
+ROUND_LIMIT = 30
 # The default for the queries that fit 15 to 80 models.
-ENSEMBLE_ROUND_LIMIT = 15
+ENSEMBLE_ROUND_LIMIT = 10
 
 CURVE_FEATURES = (
     "creative_width", "creative_height", "creative_type", "advert_id", "app_cate_id", "app_id",
