@@ -154,7 +154,7 @@ def test_ablation_compares_each_block_with_the_base(spark, medium_dir):
     assert (found.valid_loss < mean_log_loss(labels, np.mean(labels))).all()
 
 
-def test_the_multi_seed_query_averages_eight_seeds(spark, small_dir, out):
+def test_the_multi_seed_query_averages_eight_seeds(spark, medium_dir, out):
     scores = models.multi_seed_scoring_job(spark, medium_dir, out.path, round_limit=1).toPandas()
     assert_rows(_records(scores, "instance_id", "click"), run_sql(medium_dir, ALL_ROWS_SQL)[1])
     labelled = scores[scores.click >= 0]
