@@ -198,9 +198,9 @@ class Boosting:
         """All trees that were grown, and the model of the best round.
 
         MLlib has no patience and cannot resume a fit. So the first try grows a quarter more trees
-        than are expected, and each further one twice as many.
+        than are expected, and a further one at least twice as many as were best so far.
         """
-        tree_count = math.ceil(1.25 * (self.expected_rounds or 2 * self.patience))
+        tree_count = math.ceil(1.25 * self.expected_rounds) or 3 * self.patience
         while True:
             # A try so near the limit would save little, and might have to be repeated.
             tree_count = self.round_limit if 1.5 * tree_count >= self.round_limit else tree_count
@@ -211,7 +211,8 @@ class Boosting:
                 best = _best_trees(train.sparkSession, trees, losses[:stalled])
                 reason = PATIENCE if stalled else ROUND_LIMIT
                 return trees, BoostedModel(best, losses[:stalled], reason)
-            tree_count *= 2
+            best_round = losses.index(min(losses)) + 1
+            tree_count = max(2 * best_round, math.ceil(1.25 * (best_round + self.patience)))
 
 
 @dataclass(frozen=True)

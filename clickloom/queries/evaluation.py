@@ -84,9 +84,9 @@ def score_sink(
     spark: SparkSession, data_dir: str, learner: str = "pred_1", out: str | None = None
 ) -> DataFrame:
     """One model's blended scores as a consumer gets them: read back from the written CSV files."""
-    out = Folder.at(spark, out)
-    blend_job(read_table(spark, data_dir, "past_fold_scores"), out, [learner])
-    files = (out / SUBMISSION / learner).path
+    folder = Folder.at(spark, out)
+    blend_job(read_table(spark, data_dir, "past_fold_scores"), folder, [learner])
+    files = (folder / SUBMISSION / learner).path
     return spark.read.csv(files, f"{ID} bigint, {SCORE} double", header=True, enforceSchema=False)
 
 
