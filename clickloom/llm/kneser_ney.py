@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.frames import text_of
 from clickloom.llm.tasks import count_keys
-from clickloom.llm.texts import Ragged, factorize, mix, ranges
+from clickloom.llm.texts import Ragged, factorize, mix
 from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, fit_vocabulary, word_keys
 from clickloom.sources.scratch import pin_as_table
 
