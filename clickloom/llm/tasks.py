@@ -39,9 +39,15 @@ def map_batches(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
+    def tidily(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch
+            _return_free_memory()
+
     def run(batches: Batches) -> Batches:
-        for columns in work(batches):
+        for columns in work(tidily(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -140,6 +146,12 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and allocators keep what they once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library, by way of an archive in the shared folder."""
     context = spark.sparkContext
