@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.frames import attach_to_corpus
 from clickloom.llm.tasks import Group, map_groups
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
@@ -51,7 +52,7 @@ def map_tiles(
         filter(parts, p -> coalesce(p.part != part, true)),
         p -> transform(sequence(0L, p.blocks - 1), number -> xxhash64(p.part, number))))"""
     tiles = (
-        attach(members, Lookup.build(parts, ["group"]))
+        attach_to_corpus(members, pin_as_table(parts), "group")
         .selectExpr("*", f"{own} AS block")
         .selectExpr("* EXCEPT (parts, part, load)", f"explode({others}) AS other")
         .selectExpr("*", "xxhash64(group, least(block, other), greatest(block, other)) AS tile")
