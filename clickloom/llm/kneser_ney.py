@@ -2,8 +2,7 @@
 
 Spark counts and smooths the n-grams; tasks score texts against sorted arrays of their hashes.
 Rare words are predicted as their shape, a finer form of the usual unknown-word token. A model too
-large for one task is cut into shards by the word before the predicted one. All that a position
-needs lies in one shard, so the shards' results add up to the exact total.
+large for one task is applied in parts by ``model_shards``.
 
 The model judges the corpus that it is counted from, so it must not learn passages by heart, or a
 good text with many copies would look like spam. A hash of the words around each position puts it
@@ -15,10 +14,9 @@ An n-gram's key is a 1 bit, its half and its word numbers, so a shift gives the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -64,34 +62,34 @@ class HashArray(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Shard:
-    """The part of a model that predicts what follows the word numbers in ``previous``."""
+class ModelArrays:
+    """A model, or a shard of one, in the form that a task holds."""
 
-    vocabulary: Vocabulary
     order: int
-    previous: range
+    outcomes: int
     shares: HashArray
     backoffs: HashArray
 
+    @classmethod
+    def build(cls, entries: pa.Table, order: int, outcomes: int) -> ModelArrays:
+        keys = entries["key"].to_numpy()
+        shares = HashArray.build(keys, entries["share"].to_numpy())
+        backoffs = HashArray.build(keys >> WORD_BITS, entries["backoff"].to_numpy())
+        return cls(order, outcomes, shares, backoffs)
+
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word after the others, in its own half."""
         halves = grams >> WORD_BITS * self.order
-        chance = np.full(len(grams), 1 / (len(self.vocabulary) + 1))
+        chance = np.full(len(grams), 1 / self.outcomes)
         for length in range(1, self.order + 1):
             keys = grams & BASE**length - 1 | halves << WORD_BITS * length
             backoffs = self.backoffs.get(keys >> WORD_BITS, 1.0)
             chance = self.shares.get(keys, 0.0) + backoffs * chance
         return chance
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the information in those of its words that this shard predicts."""
-        grams = word_grams(texts, self.vocabulary, self.order)
-        previous = grams.values >> WORD_BITS & BASE - 1
-        own = (previous >= self.previous.start) & (previous < self.previous.stop)
-        bits = np.zeros(len(own))
-        in_other_half = grams.values[own] ^ BASE**self.order
-        bits[own] = -np.log2(self.probabilities(in_other_half))
-        return grams.totals(bits)
+    def bits(self, grams: Ragged) -> np.ndarray:
+        """Per text, the information in its ``word_grams``, each judged by the other half."""
+        return grams.totals(-np.log2(self.probabilities(grams.values ^ BASE**self.order)))
 
 
 @dataclass(frozen=True)
@@ -102,25 +100,16 @@ class KneserNeyModel:
     vocabulary: Vocabulary
     order: int
 
-    def shards(self, most_entries: int) -> Iterator[Shard]:
-        """The model in parts of up to ``most_entries`` n-grams, fetched one at a time.
-
-        Every part also has the unigrams, and what follows one word is never split.
-        """
-        previous = F.expr(f"IF(key < {BASE**2}, NULL, (key >> {WORD_BITS}) % {BASE})")
-        sizes = self.table.where(previous.isNotNull()).groupBy(previous).count().collect()
-        cuts, held = [0], 0
-        for word, size in sorted(sizes):
-            if held and held + size > most_entries:
-                cuts.append(word)
-                held = 0
-            held += size
-        for start, stop in pairwise([*cuts, BASE]):
-            part = self.table.where(previous.isNull() | previous.between(start, stop - 1)).toArrow()
-            keys = part["key"].to_numpy()
-            shares = HashArray.build(keys, part["share"].to_numpy())
-            backoffs = HashArray.build(keys >> WORD_BITS, part["backoff"].to_numpy())
-            yield Shard(self.vocabulary, self.order, range(start, stop), shares, backoffs)
+    @property
+    def outcomes(self) -> int:
+        """How many things can come next: a word number, or the end of the text."""
+        return len(self.vocabulary) + 1
+
+    def arrays(self, most_entries: int) -> ModelArrays | None:
+        """The whole model in memory, or None if it has over ``most_entries`` n-grams."""
+        if self.table.count() > most_entries:
+            return None
+        return ModelArrays.build(self.table.toArrow(), self.order, self.outcomes)
 
 
 def fit_kneser_ney(

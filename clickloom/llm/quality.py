@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, text_of
-from clickloom.llm.kneser_ney import KneserNeyModel, Shard
+from clickloom.llm.kneser_ney import KneserNeyModel, word_grams
+from clickloom.llm.model_shards import sharded_entropies
 from clickloom.llm.tasks import annotate
 from clickloom.llm.texts import GOLDEN, Ragged, byte_set, factorize, ranges, shingles, split_words
 from clickloom.operators.lookups import Lookup, attach
@@ -60,7 +61,9 @@ def judge_quality(
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, the ``perplexity`` per
     word, the ``lower_band`` and ``upper_band`` it is held against, and the row's ``fingerprint``.
 
-    Whole texts are scored, with at most ``shard_entries`` n-grams of the model in a task at once.
+    Whole texts are scored. A model of up to ``shard_entries`` n-grams is broadcast; a larger one is
+    cut into shards of about that size, with the same result.
+
     A null text counts as empty and so fails. Rows without a language share one pair of bands, a
     perplexity right on a band is kept, and repeated rows each get the same verdict.
     """
@@ -70,20 +73,9 @@ def judge_quality(
         _fingerprint(doc_id, text, language).alias("fingerprint"),
         text_of(text),
     )
-    shards = model.shards(shard_entries)
-    measured = _score(rows, next(shards), rows.columns[:-1], with_statistics=True)
-    for shard in shards:
-        more = _score(rows, shard, ["fingerprint"]).groupBy("fingerprint").agg(F.max("bits"))
-        joined = measured.join(more.toDF("fingerprint", "more"), "fingerprint")
-        measured = pin_as_table(joined.withColumn("bits", F.expr("bits + more")).drop("more"))
-
+    measured = _measure(rows, model, shard_entries)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = measured.withColumns(
-        {
-            "base_failed": (F.col("n_words") < rules.min_words) | repetitive,
-            "entropy": F.expr("bits / (n_words + 1)"),
-        }
-    )
+    measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
     quartiles = Lookup.build(_quartiles(measured, rules.min_band_documents), ["language"])
     room = F.greatest(F.expr("third - first"), F.lit(rules.min_range_bits))
     room *= F.expr("sqrt(greatest(1, usual_words / (n_words + 1)))")
@@ -155,19 +147,24 @@ def _fingerprint(doc_id: str, text: str, language: str) -> Column:
     return F.unhex(F.md5(F.to_json(parts)))
 
 
-def _score(
-    rows: DataFrame, shard: Shard, keep: Sequence[str], with_statistics: bool = False
-) -> DataFrame:
-    """One pass over the texts, for the ``bits`` that fall to ``shard``."""
-    shared = rows.sparkSession.sparkContext.broadcast(shard)
+def _measure(rows: DataFrame, model: KneserNeyModel, shard_entries: int) -> DataFrame:
+    """Store the rows with the ``STATISTICS`` and the ``entropy`` per word in place of the text."""
+    keep, schema = rows.drop("text").columns, ", ".join(f"{name} long" for name in STATISTICS)
+    arrays = model.arrays(shard_entries)
+    if arrays is None:
+        counted = pin_as_table(annotate(rows, "text", text_statistics, schema, keep))
+        entropies = Lookup.build(sharded_entropies(rows, model, shard_entries), ["fingerprint"])
+        return pin_as_table(attach(counted, entropies))
+
+    shared, vocabulary = rows.sparkSession.sparkContext.broadcast(arrays), model.vocabulary
 
     def measure(texts: pa.Array) -> Sequence:
-        return shared.value.bits(texts), *(text_statistics(texts) if with_statistics else ())
+        grams = word_grams(texts, vocabulary, shared.value.order)
+        return *text_statistics(texts), shared.value.bits(grams) / grams.sizes
 
-    schema = ", ".join(["bits double", *(f"{name} long" for name in STATISTICS if with_statistics)])
-    scored = pin_as_table(annotate(rows, "text", measure, schema, keep))
+    measured = pin_as_table(annotate(rows, "text", measure, f"{schema}, entropy double", keep))
     shared.destroy()
-    return scored
+    return measured
 
 
 def _quartiles(measured: DataFrame, min_documents: int) -> DataFrame:

@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 
 from clickloom.llm import queries
 from clickloom.llm.kneser_ney import BASE, END, START, fit_kneser_ney, word_grams
+from clickloom.llm.model_shards import ShardMap
 from clickloom.llm.quality import drop_low_quality, judge_quality, text_statistics
 from clickloom.llm.vocabulary import fit_vocabulary
+from clickloom.session import setting
 from tests.llm.brute_force import words_of
 from tests.llm.prose import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, table, tuples
@@ -85,12 +87,27 @@ def test_statistics_equal_plain_counting(texts):
 
 @pytest.mark.parametrize("shard_entries", [10**6, 900])
 def test_perplexities_equal_the_textbook_model_in_any_number_of_shards(spark, model, shard_entries):
-    assert (len(list(model.shards(shard_entries))) > 1) == (shard_entries == 900)
+    assert (model.arrays(shard_entries) is None) == (shard_entries == 900)
+    assert ShardMap.plan(model, shard_entries).first.any() == (shard_entries == 900)
     judged = judge_quality(documents(spark, TEXTS), model, shard_entries=shard_entries)
     found = [value for _, value in sorted(tuples(judged.select("doc_id", "perplexity")))]
     assert found == pytest.approx(_textbook_perplexities(model.vocabulary), 1e-5)
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_split_words_and_hot_rows_score_as_under_the_whole_model(spark, as_if_large, order):
+    rows = documents(spark, TEXTS)
+    fitted = fit_kneser_ney(rows, order=order)
+    assert (ShardMap.plan(fitted, 40).count.max() > 1) == (order > 2)
+    hot = rows.union(table(spark, [(3, "unseen " * 500, None, None)] * 40, DOCUMENT_SCHEMA))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+        assert_rows(judge_quality(hot, fitted, shard_entries=40), judge_quality(hot, fitted))
+
+
+def test_a_sharded_model_takes_an_empty_table(spark, model):
+    assert not tuples(judge_quality(documents(spark, []), model, shard_entries=40))
+
+
 def test_the_vocabulary_counts_every_word(spark):
     vocabulary = fit_vocabulary(documents(spark, TEXTS), 1e-5)
     counts = Counter(word for text in TEXTS for word in words_of(text))
@@ -101,9 +118,9 @@ def test_the_vocabulary_counts_every_word(spark):
 
 @pytest.mark.parametrize("context", [(START, START), (16, 17), (3, 200)])
 def test_probabilities_sum_to_one(model, context):
-    [shard], outcomes = model.shards(10**6), np.array([*range(len(model.vocabulary)), END])
+    arrays, outcomes = model.arrays(10**6), np.array([*range(len(model.vocabulary)), END])
     grams = ((2 * BASE + context[0]) * BASE + context[1]) * BASE + outcomes
-    assert shard.probabilities(grams).sum() == pytest.approx(1, 1e-5)
+    assert arrays.probabilities(grams).sum() == pytest.approx(1, 1e-5)
 
 
 def test_each_language_has_its_own_two_bands(spark):
