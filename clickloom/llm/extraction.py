@@ -31,6 +31,7 @@ PRIOR_SHARES = {
     markup.FURNITURE: 0.9,
     markup.INNER_BOX: 0.8,
     markup.TEXT_BOX: 0.5,
+    markup.MENU_ENTRY: 0.25,
     **dict.fromkeys(markup.TEXT_BLOCKS, 0.95),
     **dict.fromkeys(markup.BOXES, 0.07),
     "section": 0.3,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -12,13 +13,16 @@ from typing import NamedTuple
 # Kinds of token, besides the names of tags. A box word stands in a box without any paragraph.
 WORD, BOX_WORD, LINK_WORD = WORDS = "#word", "#box-word", "#link-word"
 FURNITURE, TEXT_BOX, INNER_BOX = "#furniture", "#text-box", "#inner-box"
+# The tags around a block of nothing but links, outside the declared content: a menu entry.
+MENU_ENTRY = "#menu-entry"
 
 # HTML elements by their part in a page's layout. All others flow within a line of text.
 LANDMARKS = frozenset("html head body main article".split())
 BOXES = frozenset("div section center header".split())
 FURNITURE_TAGS = frozenset("nav menu aside footer form dialog".split())
-TEXT_BLOCKS = frozenset(
-    """p h1 h2 h3 h4 h5 h6 hgroup blockquote pre address hr ul ol li dl dt dd figure figcaption
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset(
+    """p hgroup blockquote pre address hr ul ol li dl dt dd figure figcaption
     table caption thead tbody tfoot tr th td details summary fieldset""".split()
 )
 BLOCKS = LANDMARKS | BOXES | FURNITURE_TAGS | TEXT_BLOCKS
@@ -48,7 +52,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" or "category-social" describe an element's state or subject.
-_STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 
 class Item(NamedTuple):
@@ -69,31 +75,61 @@ class _Element(NamedTuple):
     in_content: bool = False
 
 
+# A tag or text: its element, whether it opens, its text, and the element that it lies in.
+_Token = tuple[_Element | None, bool, str, _Element]
+
+
+@dataclass
+class _Skipped:
+    """A stretch of furniture: its amount of text, and where the tags around its headline start."""
+
+    characters: int = 0
+    around_headline: Collection[int] = ()
+
+
 def page_items(html: str) -> list[Item]:
-    """The page's block-level tags and text blocks in order; inline tags count with their block."""
-    items, pieces, tokens, in_link, in_article = [], [], {}, False, False
+    """The page's block-level tags and text blocks in order; inline tags count with their block.
+
+    Some sites wrap the whole page in a form, or in a box with a name like "sidebar-right". So
+    furniture that holds both a headline and most of the page's text is read after all.
+    """
+    skipped = []
+    items = _items(_visible_tokens(html, (), skipped))
+    total = sum(len(item.text) for item in items) + sum(part.characters for part in skipped)
+    for part in skipped:
+        if part.around_headline and 2 * part.characters > total:
+            return _items(_visible_tokens(html, part.around_headline, []))
+    return items
+
+
+def _items(visible: Iterator[_Token]) -> list[Item]:
+    items, pieces, tokens = [], [], {}
+    in_link = in_headline = False
+    around = _Element()
 
     def end_block() -> None:
+        if tokens.keys() & WORDS == {LINK_WORD} and not around.in_content:
+            tokens[MENU_ENTRY] = max(1, tokens.pop("a", 0) // 2)
         if tokens:
-            items.append(Item(dict(tokens), " ".join("".join(pieces).split()), in_article))
+            items.append(Item(dict(tokens), " ".join("".join(pieces).split()), around.in_article))
         pieces.clear()
         tokens.clear()
 
     last, word = None, WORD
-    for element, opens, text, inside in _visible_tokens(html):
+    for element, opens, text, parent in visible:
         if element is None:
             pieces.append(text)
             if words := len(text.split()):
-                last, in_article = LINK_WORD if in_link else word, inside
+                last, around = LINK_WORD if in_link and not in_headline else word, parent
                 tokens[last] = tokens.get(last, 0) + words
         elif element.name in BLOCKS or element.name == last == "br":
             end_block()
-            items.append(Item({element.kind: 1}, "", inside))
+            items.append(Item({element.kind: 1}, "", parent.in_article))
             if element.name != "br":
                 bare = opens and element.name in BOXES and not element.in_content
-                word = BOX_WORD if bare else WORD
+                word, in_headline = BOX_WORD if bare else WORD, opens and element.name == "h1"
         else:
-            last, in_article = element.kind, inside
+            last, around = element.kind, parent
             tokens[last] = tokens.get(last, 0) + 1
             if last == "a":
                 in_link = opens
@@ -103,62 +139,84 @@ def page_items(html: str) -> list[Item]:
     return items
 
 
-def _visible_tokens(html: str) -> Iterator[tuple[_Element | None, bool, str, bool]]:
-    """Per tag or text: its element, whether it opens, its text and whether it is in an article.
+def _visible_tokens(
+    html: str, wrappers: Collection[int], skipped: list[_Skipped]
+) -> Iterator[_Token]:
+    """The page's tokens. Scripts, styles and comments give none, furniture only its opening tag.
 
-    Scripts, styles and comments give nothing. Furniture gives only its opening tag.
+    Each stretch of furniture is added to ``skipped``. Tags that start at the places ``wrappers``
+    are not taken for furniture on account of their class, or for being a form.
     """
-    stack, open_names = [_Element()], Counter()
+    stack, open_names, skipped_starts = [_Element()], Counter(), []
 
     def close(name: str) -> _Element:
         while True:
             element = stack.pop()
             open_names[element.name] -= 1
+            if element.skipped:
+                skipped_starts.pop()
             if element.name == name:
                 return element
 
     for token in _TOKEN.finditer(html):
         text, _, closes, name, attributes = token.groups()
         if not name:
-            if text and not stack[-1].skipped:
-                yield None, False, unescape(text), stack[-1].in_article
+            if text and stack[-1].skipped:
+                skipped[-1].characters += len(text.strip())
+            elif text:
+                yield None, False, unescape(text), stack[-1]
             continue
         name = name.lower()
         if closes:
             if open_names[name] and not (element := close(name)).skipped:
-                yield element, False, "", stack[-1].in_article
+                yield element, False, "", stack[-1]
             continue
         if stack[-1].name == "p" and name in BLOCKS or stack[-1].name == name in ("li", "td"):
             close(stack[-1].name)
         parent = stack[-1]
         starts_with_text = html[token.end() : token.end() + 80].lstrip()[:1] not in "<"
         read = _open if len(attributes) < LONGEST_CACHED_TAG else _open.__wrapped__
-        element = read(name, attributes, parent, starts_with_text)
+        element = read(name, attributes, parent, starts_with_text, token.start() in wrappers)
         if not (parent.skipped and element.skipped):
-            yield element, True, "", parent.in_article
+            yield element, True, "", parent
+        elif name == "h1" and not skipped[-1].around_headline:
+            skipped[-1].around_headline = frozenset(skipped_starts)
         if name not in VOID_TAGS and not (attributes.endswith("/") and name != "a"):
             stack.append(element)
             open_names[name] += 1
+            if element.skipped:
+                if not skipped_starts:
+                    skipped.append(_Skipped())
+                skipped_starts.append(token.start())
 
 
 @lru_cache(maxsize=1024)
-def _open(name: str, attributes: str, parent: _Element, starts_with_text: bool) -> _Element:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+def _open(
+    name: str, attributes: str, parent: _Element, starts_with_text: bool, wraps: bool
+) -> _Element:
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    # A heading's id repeats its words, and says nothing about its part in the page.
+    keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    labels = " ".join(values.get(key, "") for key in keys)
+    labels = f"{labels} {_CAMEL_HUMP.sub('-', labels)}".lower()
     hints = set(re.findall("[a-z]+", _STATE_NAME.sub("", labels)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # Some sites wrap the whole page in a form, or never close their menu.
+    hidden = (
+        "hidden" in values
+        or values.get("aria-hidden") == "true"
+        or _HIDING_STYLE.search(values.get("style", ""))
+    )
+    # Some sites never close their menu.
     resumes = name == "main" or name == "article" and parent.name in ("form", "nav", "header")
     skipped = name not in ("html", "body", "main") and (
         hidden
-        or name in FURNITURE_TAGS
+        or name in FURNITURE_TAGS and not (wraps and name == "form")
         or name in UNREAD_TAGS
         or "header" in (name, *hints) and not parent.in_content
-        or not hints.isdisjoint(FURNITURE_HINTS) and parent.name not in ("pre", "code")
+        or not (wraps or hints.isdisjoint(FURNITURE_HINTS) or parent.name in ("pre", "code"))
     )
     if skipped or parent.skipped and not resumes:
         return parent._replace(name=name, kind=FURNITURE, skipped=True)
-    kind = name
+    kind = "span" if name == "a" and "href" not in values else name
     if name in BOXES and (parent.in_content or starts_with_text):
         kind = INNER_BOX if parent.in_content else TEXT_BOX
     content = name in ("article", "main") or name in BOXES and not hints.isdisjoint(CONTENT_HINTS)

@@ -17,6 +17,7 @@ from tests.support import table, tuples
 FIRST, SECOND, OTHER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 BOTH = f"{FIRST}\n\n{SECOND}"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY, TITLED = f"<h1>Title</h1>{BODY}", f"Title\n\n{BOTH}"
 MENU = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 8 + "</ul>"
 
 PAGES = {
@@ -41,6 +42,19 @@ PAGES = {
     f"{BODY}<p class='cut off": BOTH,
     "<article>" + BODY * 3000: "\n\n".join([BOTH] * 3000),
     "<div>" * 20_000 + BODY: BOTH,
+    f"<p>Log in or sign up today</p>{MENU}{BODY}{MENU}<p>All rights are reserved</p>": BOTH,
+    f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}Buy one, get one free</table>": TITLED,
+    f"<div class='page sidebar-right'><div>{STORY}</div><div class=sidebar>{OTHER}</div>": TITLED,
+    f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{OTHER}</aside>": TITLED,
+    f"<form><div>{MENU}</div><div id=content>{STORY}</div><footer>{OTHER}</footer></form>": TITLED,
+    "<div class=widget>" * 20_000 + STORY: TITLED,
+    f"<div class=banner><h1>Site</h1><p>Our motto</div>{BODY}": BOTH,
+    "<header><h1>Site</h1><p>Our motto</header>": "",
+    f"<article class='post comments-open'>{BODY}</article>": BOTH,
+    f"<div>{BODY}</div><div id=userComments><p>{OTHER * 3}</div><p class=sideBar>{OTHER}": BOTH,
+    f"<p>{FIRST}<h2 id=related-work>More</h2><p>{SECOND}": f"{FIRST}\n\nMore\n\n{SECOND}",
+    f"{BODY}<p aria-hidden=true>{OTHER}<p style='Visibility: hidden'>{OTHER}": BOTH,
+    f"<a name=top><article><h1><a href=/x>Title</a></h1>{BODY}</article>": TITLED,
 }
 
 
