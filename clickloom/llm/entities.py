@@ -32,6 +32,10 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señor|Señora|My name is"
 GENDERED_ENDINGS = "ova|ová|eva|ska|ski|ова|ева|ина|ая|ов|ев|ин|ий|ου|ος|ης|ας"
 
+# The words that end a street address, and how well-known kinds of access token start.
+STREET_WORDS = "Street|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
+TOKEN_PREFIXES = "AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abp]-"
+
 NAME, GIVEN_NAME = "name", "given name"
 
 
@@ -60,11 +64,15 @@ FORMS = (
     ),
     Form(
         "secret",
-        r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
-        r"""["']? ?[:=] ?["']?""",
+        r"(?i:password|passwd|passphrase|pwd|(?:client)?secret|(?:access|api|auth|refresh)?token"
+        r"""|(?:api|access|private|secret)[_-]?key)["']? ?[:=] ?["']?""",
         r"""[^\s"']{5,}[A-Za-z0-9]""",
     ),
-    Form("secret", "(?:AKIA|ASIA|gh[oprsu]_|sk-|sk_live_|xox[abp]-|Bearer )", r"[\w-]{16,}+"),
+    # A web token, a prefixed or bearer token, a password in a URL, and a private key.
+    Form("secret", "", r"eyJ[\w-]{8,}+(?:\.[\w-]{8,}+){2}"),
+    Form("secret", f"(?:(?:Bearer )?(?:{TOKEN_PREFIXES})|Bearer )", r"[\w-]{16,}+(?:\.[\w-]++)*+"),
+    Form("secret", r"[a-z][a-z0-9+]{1,15}+://[^\s:/@]{1,64}+:", r"[^\s/@]{1,128}+", r"@[\w.-]++"),
+    Form("secret", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{16,}+", "-----END"),
     Form("iban", "[A-Z]{2}", r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Form("card", "", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19}"),
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
@@ -72,6 +80,9 @@ FORMS = (
     Form("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\(?\d{1,4}\)?(?:[ .-]?\d){6,10}"),
+    Form("mac", "", r"[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}"),
+    Form("phone", r"(?<!\d[.,])0", r"[1-9](?:[ .-]\d\d){4}|[1-9]\d{1,3}[ /-]\d{3,4} ?\d{3,4}"),
+    Form("street", "", rf"\d{{1,5}}(?: {_CAPITALIZED}){{1,3}}", f" (?:{STREET_WORDS})"),
 )
 
 # Most words are plain letters and a space. The lookahead turns them away before any form is tried.

@@ -42,7 +42,7 @@ ALPHABETS = (
 )
 HEX_LETTERS = "abcdef"
 # In these kinds only letters and digits identify the entity, not the separators between them.
-GROUPED_KINDS = ("phone", "card", "ssn", "iban")
+GROUPED_KINDS = ("phone", "card", "ssn", "iban", "mac")
 # An entity that has used up its draws gets up to this many more digits, from its digest.
 OVERFLOW_DIGITS = 18
 
@@ -163,7 +163,7 @@ def _generate(kind: Column, body: Column, digest: Column, draw: Column) -> Colum
 
         return F.array_join(F.transform(F.split(body, ""), character), "")
 
-    hexadecimal = kind.isin("secret", "ipv6") & body.rlike("^[0-9A-Fa-f:-]+$")
+    hexadecimal = kind.isin("secret", "ipv6", "mac") & body.rlike("^[0-9A-Fa-f:-]+$")
     address = F.array_join(F.transform(F.split(body, r"\."), octet), ".")
     return F.when(kind == "ipv4", address).otherwise(
         _let(
