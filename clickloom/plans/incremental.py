@@ -7,6 +7,7 @@ merging the same name again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ def merge_daily_counts(
 ) -> DeliveryTable:
     """Add a delivery's labelled rows to the counts per key and day, and refresh the rates."""
     folder.claim(zone=zone)
-    table = DeliveryTable(folder, keys=[key, PERIOD])
+    table = DeliveryTable(folder, keys=[key, PERIOD], cluster_by=[key])
     labelled = with_periods(log.where(is_labelled(LABEL)), zone)
     counts = labelled.groupBy(key, PERIOD).agg(*label_counts(LABEL))
-    table.merge(delivery, lambda stored: add_counts(stored, counts, [key]))
+    table.combine(delivery, counts, partial(add_counts, keys=[key]))
     return table
 
 

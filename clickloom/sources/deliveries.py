@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.sources.folders import Folder
+from clickloom.sources.scratch import pin
 
-VERSION = "_version"
-KEYS_FILE = "_keys.json"
+VERSION, PART = "_version", "_key_part"
+# A clustered table deals its keys into this many parts.
+PARTS = 4096
+KEYS_FILE, CLUSTER_FILE = "_keys.json", "_cluster_by.json"
 COMMIT_NAME = re.compile(r"(?P<version>\d{9})-(?P<kind>changes|whole)-(?P<delivery>.*)")
 
 
@@ -28,11 +32,17 @@ class DeliveryTable:
     rows it changes and the newest version of a key wins. After ``compact_after`` such
     deliveries the next one saves the whole table, which keeps reads short. The table remembers
     its keys, so a reader need not give them.
+
+    With ``cluster_by``, some of the keys, rows are stored in order of their hash, and a merge can
+    skip the parts of the files that it does not touch. A ``sole_writer`` lists the folder only
+    once, and so must be the only one to write there for as long as it is used.
     """
 
     folder: Folder
     keys: Sequence[str] = ()
     compact_after: int = 16
+    cluster_by: Sequence[str] = ()
+    sole_writer: bool = False
 
     def read(self) -> DataFrame:
         """The table as of the last finished delivery."""
@@ -49,27 +59,65 @@ class DeliveryTable:
         """Like ``append``, for ``changes(table so far)``. The first delivery gets None."""
         return self._commit(delivery, lambda live: changes(self._read(live) if live else None))
 
+    def combine(
+        self,
+        delivery: str,
+        arrived: DataFrame,
+        changes: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> bool:
+        """Like ``merge``, for ``changes(stored, arrived)``, reading only the parts that arrived."""
+
+        def from_touched(live: list[str]) -> DataFrame:
+            if not live:
+                return changes(None, arrived)
+            rows = pin(arrived)
+            parts = [part for (part,) in rows.select(self._part).distinct().collect()]
+            return changes(self._read(live, parts), rows)
+
+        return self._commit(delivery, from_touched)
+
+    @property
+    def _part(self) -> Column:
+        """Keys are hashed as text, so that a key keeps its part if its type is widened."""
+        keys = (F.col(key).cast("string") for key in self.cluster_by)
+        return F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+
     def _commits(self) -> list[re.Match]:
         return [found for name in self.folder.entries() if (found := COMMIT_NAME.fullmatch(name))]
 
+    @cached_property
+    def _own_commits(self) -> list[re.Match]:
+        return self._commits()
+
     def _commit(self, delivery: str, changes: Callable[[list[str]], DataFrame]) -> bool:
-        commits, delivery = self._commits(), quote(delivery, safe="")
+        commits = self._own_commits if self.sole_writer else self._commits()
+        delivery = quote(delivery, safe="")
         if any(commit["delivery"] == delivery for commit in commits):
             return False
         keys = self.folder.json(KEYS_FILE, lambda: list(self.keys))
         if keys != list(self.keys):
             raise ValueError(f"{self.folder.path} holds a table with the keys {keys}")
+        clustered = self.folder.json(CLUSTER_FILE, lambda: [] if commits else list(self.cluster_by))
+        if clustered != list(self.cluster_by):
+            raise ValueError(f"{self.folder.path} holds a table clustered by {clustered}")
         live = _live(commits)
         version = int(commits[-1]["version"]) + 1 if commits else 0
         rows, kind = changes(live).withColumn(VERSION, F.lit(version)), "changes"
         if keys and len(live) >= self.compact_after:
-            rows, kind = _newest(self.folder.read(*live).unionByName(rows), keys), "whole"
-        self.folder.save(f"{version:09d}-{kind}-{delivery}", lambda: rows)
+            earlier = self.folder.read(*live).drop(PART)
+            rows, kind = _newest(earlier.unionByName(rows), keys), "whole"
+        if clustered:
+            rows = rows.withColumn(PART, self._part).repartition(PART).sortWithinPartitions(PART)
+        name = f"{version:09d}-{kind}-{delivery}"
+        self.folder.save(name, lambda: rows)
+        commits.append(COMMIT_NAME.fullmatch(name))
         return True
 
-    def _read(self, live: list[str]) -> DataFrame:
+    def _read(self, live: list[str], parts: Sequence[int] | None = None) -> DataFrame:
         rows, keys = self.folder.read(*live), self.folder.read_json(KEYS_FILE)
-        return (_newest(rows, keys) if keys and len(live) > 1 else rows).drop(VERSION)
+        if parts is not None and len(parts) < PARTS:
+            rows = rows.where(f"{PART} IN ({', '.join(map(str, parts)) or 'NULL'})")
+        return (_newest(rows, keys) if keys and len(live) > 1 else rows).drop(VERSION, PART)
 
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

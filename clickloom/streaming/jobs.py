@@ -6,6 +6,7 @@ Each job takes a streaming DataFrame from any source, and ``every`` as in ``feed
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def ingest_line_stream(lines: DataFrame, folder: Folder, every: str | None = Non
 
     A file may span batches, if its header comes in the first of them: headers are remembered.
     """
-    headers = DeliveryTable(folder / "headers", ["file_name"])
+    headers = DeliveryTable(folder / "headers", ["file_name"], sole_writer=True)
 
     def with_headers(delivery: str, batch: DataFrame) -> DataFrame:
         firsts = pin(header_lines(batch))
@@ -86,16 +87,16 @@ def daily_rate_stream(
     """Keep the counts and the earlier click rate of every category and day.
 
     The table itself is the state: a batch's counts are added to it, whatever their day, and
-    the rates of the categories it touches are worked out again.
+    the rates of the categories it touches are worked out again. Only their parts of it are read.
     """
     folder.claim(zone=zone)
 
-    def changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame) -> DataFrame:
         counts = period_counts(with_periods(batch, zone), columns, LABEL)
-        renamed = counts.withColumnsRenamed(dict(zip((COLUMN, CATEGORY), RATE_KEYS)))
-        return add_counts(stored, renamed, RATE_KEYS)
+        return counts.withColumnsRenamed(dict(zip((COLUMN, CATEGORY), RATE_KEYS)))
 
-    return upsert_stream(log, DeliveryTable(folder, [*RATE_KEYS, PERIOD]), changes, every)
+    table = DeliveryTable(folder, [*RATE_KEYS, PERIOD], cluster_by=RATE_KEYS, sole_writer=True)
+    return upsert_stream(log, table, summarize, partial(add_counts, keys=RATE_KEYS), every)
 
 
 def ad_exposure_stream(
@@ -115,23 +116,25 @@ def ad_exposure_stream(
     cells = cells.withColumn(CATEGORY, F.unhex(F.md5(CATEGORY)))
     totals = cells.groupBy(cells.columns).agg(F.expr("count(*) AS row_count"))
     seen = totals.unionByName(cells, allowMissingColumns=True)
+    latest_count = F.max("row_count").alias("row_count")
 
-    def changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame) -> DataFrame:
         touched = batch.groupBy("adid", COLUMN, CATEGORY).agg(
             F.expr("max(row_count) AS row_count"),
             F.expr("bigint(max(row_count) = count_if(row_count IS NULL)) AS is_new"),
         )
-        latest_count = F.max("row_count").alias("row_count")
         new_values = reach_columns("adid", columns, "is_new")
-        gained = touched.groupBy("adid").agg(latest_count, *new_values)
+        return touched.groupBy("adid").agg(latest_count, *new_values)
+
+    def changes(stored: DataFrame | None, gained: DataFrame) -> DataFrame:
         if stored is None:
             return gained
-        gained = pin(gained)
         reach = [F.sum(name).alias(name) for name in gained.drop("adid", "row_count").columns]
         known = stored.join(gained, "adid", "semi")
         return gained.unionByName(known).groupBy("adid").agg(latest_count, *reach)
 
-    return upsert_stream(seen, DeliveryTable(folder, ["adid"]), changes, every)
+    table = DeliveryTable(folder, ["adid"], cluster_by=["adid"], sole_writer=True)
+    return upsert_stream(seen, table, summarize, changes, every)
 
 
 def _ingest(
@@ -140,7 +143,9 @@ def _ingest(
     folder: Folder,
     every: str | None,
 ) -> LiveTable:
-    accepted, quarantined = (DeliveryTable(folder / name) for name in Ingested._fields)
+    accepted, quarantined = (
+        DeliveryTable(folder / name, sole_writer=True) for name in Ingested._fields
+    )
 
     def store(delivery: str, batch: DataFrame) -> None:
         parsed = Ingested.from_sorted(pin(sort_lines(to_lines(delivery, batch))))

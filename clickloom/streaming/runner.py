@@ -68,7 +68,7 @@ def append_stream(
     every: str | None = None,
 ) -> LiveTable:
     """Append ``transform(batch)`` to the table in ``folder``."""
-    table = DeliveryTable(folder)
+    table = DeliveryTable(folder, sole_writer=True)
 
     def store(delivery: str, batch: DataFrame) -> None:
         table.append(delivery, lambda: transform(batch))
@@ -79,13 +79,14 @@ def append_stream(
 def upsert_stream(
     rows: DataFrame,
     table: DeliveryTable,
+    summarize: Callable[[DataFrame], DataFrame],
     changes: Callable[[DataFrame | None, DataFrame], DataFrame],
     every: str | None = None,
 ) -> LiveTable:
-    """Upsert ``changes(table so far, batch)`` into ``table``."""
+    """Upsert ``changes(stored rows, summarize(batch))`` into a clustered ``table``."""
 
     def store(delivery: str, batch: DataFrame) -> None:
-        if not table.merge(delivery, lambda stored: changes(stored, batch)):
+        if not table.combine(delivery, summarize(batch), changes):
             # The table has this batch already, but Spark's state advances only if it is read.
             batch.write.format("noop").mode("append").save()
 

@@ -11,6 +11,7 @@ from clickloom.plans.incremental import merge_daily_counts, merge_dictionary
 from clickloom.queries.encoding import DICTIONARY_MERGE_SQL
 from clickloom.queries.rates import DAILY_COUNTS_MERGE_SQL
 from clickloom.sources.deliveries import DeliveryTable
+from clickloom.sources.folders import Folder
 from clickloom.sources.scratch import checkpoint_folder
 from clickloom.sources.tables import read_logs
 from tests.support import assert_matches_sql, assert_rows, tuples
@@ -81,6 +82,42 @@ def test_the_newest_version_of_a_key_wins_across_compactions(spark, out):
         DeliveryTable(out, keys=["v"]).append("another", lambda: rows)
 
 
+def test_a_clustered_table_adds_up_across_compactions_and_empty_deliveries(spark, out):
+    def add(stored, arrived):
+        both = arrived if stored is None else arrived.union(stored.join(arrived, "id", "semi"))
+        return both.groupBy("id").sum("n").toDF("id", "n")
+
+    table, sizes = DeliveryTable(out, ["id"], compact_after=2, cluster_by=["id"]), (30, 0, 50, 3)
+    for size in sizes:
+        assert table.combine(str(size), spark.range(size).selectExpr("id", "1L AS n"), add)
+    expected = [(key, sum(key < size for size in sizes)) for key in range(50)]
+    assert_rows(DeliveryTable(out).read(), expected)
+    with pytest.raises(ValueError, match="clustered"):
+        DeliveryTable(out, ["id"]).append("another", table.read)
+
+
+def test_a_small_delivery_scans_a_small_share_of_a_clustered_table(spark, out):
+    def note_scan(stored, arrived):
+        assert (7,) in stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 50_000
+        return arrived
+
+    table = DeliveryTable(out, ["id"], cluster_by=["id"])
+    table.append("large", lambda: spark.range(1_000_000))
+    assert table.combine("small", spark.range(7, 8), note_scan)
+
+
+def test_a_sole_writer_lists_its_folder_once(spark, out, monkeypatch):
+    table = DeliveryTable(out, sole_writer=True)
+    table.append("first", lambda: spark.range(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "entries", lambda folder: pytest.fail("listed again"))
+        assert table.append("second", lambda: spark.range(1, 2))
+        assert not table.append("second", lambda: pytest.fail("stored twice"))
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_counts_depend_on_neither_the_order_nor_repeats_of_deliveries(spark, awkward_dir, out):
     logs = read_logs(spark, awkward_dir)
     for name in ("impressions", "early_impressions", "impressions"):
