@@ -2,7 +2,8 @@
 
 A vector is described by its nearest pivots in order, and is listed under each of them. Two
 vectors are candidates if they share enough pivots, and are linked if their exact cosine reaches
-the threshold. Each pair is judged once, in the list of its lowest shared pivot.
+the threshold. Each pair is judged once, in the list of its lowest shared pivot. The lists hold
+coarse sketches, and a whole vector goes only to those in which it may have a link.
 
 Pivots are seeded random directions. The chance of finding a pair then depends on its angle alone,
 not on the data, so it can be measured on simulated pairs before the index is built.
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.coarse_vectors import may_reach, sketch
 from clickloom.llm.components import connected_components
 from clickloom.llm.frames import column
 from clickloom.llm.tasks import Batches, Group, map_batches
@@ -78,8 +80,8 @@ class PivotIndex:
             found.append(np.take_along_axis(near, order, axis=1).astype(np.int32))
         return np.concatenate(found)
 
-    def link_tile(self, rows: Group, left: Places, right: Places) -> Sequence[np.ndarray]:
-        """For the vectors with links in a tile: key, id, the rows linked, and a common root."""
+    def candidates(self, rows: Group, left: Places, right: Places) -> np.ndarray:
+        """The pairs of a tile that share enough pivots, and none below that of their list."""
         described, own_pivot = np.stack(rows["pivots"]), rows["group"][0] % 2**32
         pivots, places, uses = np.unique(described, return_inverse=True, return_counts=True)
         listed = np.zeros((len(described), len(pivots)), bool)
@@ -89,12 +91,24 @@ class PivotIndex:
             incidence = listed[:, chosen & (uses > 1)].astype(np.float32)
             return incidence[left] @ incidence[right].T
 
-        linked = shared(pivots < own_pivot) == 0
-        linked &= shared(pivots >= own_pivot) >= self.min_shared
+        found = shared(pivots < own_pivot) == 0
+        found &= shared(pivots >= own_pivot) >= self.min_shared
+        return np.triu(found, 1) if np.array_equal(left, right) else found
+
+    def screen_tile(self, rows: Group, left: Places, right: Places) -> Sequence[np.ndarray]:
+        """The group and id of the members with a candidate that the sketches cannot rule out."""
+        close = may_reach(rows["sketch"], rows["group"][0] >> 32, left, right, self.threshold)
+        close &= left[:, None] != right
+        if close.any():
+            close &= self.candidates(rows, left, right)
+        places = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
+        return rows["group"][places], rows["id"][places]
+
+    def link_tile(self, rows: Group, left: Places, right: Places) -> Sequence[np.ndarray]:
+        """For the vectors with links in a tile: key, id, the rows linked, and a common root."""
         vectors = unit_vectors(np.stack(rows["vector"]))
+        linked = self.candidates(rows, left, right)
         linked &= vectors[left] @ vectors[right].T >= self.threshold
-        if np.array_equal(left, right):
-            linked = np.triu(linked, 1)
         links = np.zeros(len(vectors), np.int64)
         links[left] += linked @ rows["copies"][right]
         links[right] += rows["copies"][left] @ linked
@@ -120,19 +134,8 @@ def link_embeddings(
     rows = embeddings.select(
         column(vec_id).cast("long").alias("id"), column(embedding).alias("vector")
     ).withColumn("key", F.expr(f"IF({usable}, xxhash64(vector), NULL)"))
-    distinct = pin_as_table(
-        rows.where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.expr("first(vector) vector"))
-    )
-    vectors = _mark_cores(_describe(distinct, index), index)
-
-    listed = vectors.selectExpr(
-        "*",
-        f"explode(transform(pivots, pivot -> size(vector) * {2**32} + pivot)) AS group",
-        f"1D / {index.block_rows} AS load",
-    )
-    compared = map_tiles(listed, index.link_tile, "key long, id long, links long, root long")
+    vectors = _mark_cores(_describe(rows.where("key IS NOT NULL"), index), index)
+    compared = _compare(vectors, index)
     in_cores = vectors.where("part IS NOT NULL")
     cores = in_cores.groupBy("part").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
     in_cores = in_cores.join(F.broadcast(cores), "part")
@@ -166,13 +169,31 @@ def _pivots(seed: int, dimension: int, count: int) -> np.ndarray:
     return directions / np.linalg.norm(directions, axis=1, keepdims=True)
 
 
-def _describe(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add each vector's ``pivots``. Every dimension has pivots of its own."""
-    sizes = vectors.groupBy(F.size("vector")).count().collect()
-    counts = {dimension: index.pivot_count(dimension, rows) for dimension, rows in sizes}
-    return _add_column(
-        vectors, "pivots array<int>", lambda units: index.describe(units, counts[units.shape[1]])
+def _describe(rows: DataFrame, index: PivotIndex) -> DataFrame:
+    """The distinct vectors with ``pivots`` and a ``sketch``. Each dimension has its own pivots."""
+    sizes = rows.groupBy(F.size("vector")).agg(F.count_distinct("key")).collect()
+    counts = {dimension: index.pivot_count(dimension, vectors) for dimension, vectors in sizes}
+    distinct = rows.groupBy("key").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.expr("first(vector) vector")
+    )
+
+    def describe(units: np.ndarray) -> Sequence:
+        return index.describe(units, counts[units.shape[1]]), sketch(units)
+
+    return _add_columns(distinct, "pivots array<int>, sketch binary", describe)
+
+
+def _compare(vectors: DataFrame, index: PivotIndex) -> DataFrame:
+    """Screen all pivot lists, and give the results of ``link_tile`` for what is left of them."""
+    load = f"1D / {index.block_rows} AS load"
+    groups = f"explode(transform(pivots, pivot -> size(vector) * {2**32} + pivot)) AS group"
+    listed = vectors.selectExpr("id", "part", "pivots", "sketch", groups, load)
+    passed = map_tiles(listed, index.screen_tile, "group long, id long")
+    lists = Lookup.build(passed.groupBy("id").agg(F.collect_set("group").alias("groups")), ["id"])
+    shortlisted = attach(vectors.drop("sketch"), lists).selectExpr(
+        "* EXCEPT (groups)", "explode(groups) AS group", load
     )
+    return map_tiles(shortlisted, index.link_tile, "key long, id long, links long, root long")
 
 
 def _mark_cores(vectors: DataFrame, index: PivotIndex) -> DataFrame:
@@ -197,15 +218,15 @@ def _mark_cores(vectors: DataFrame, index: PivotIndex) -> DataFrame:
         for number, centre in reversed(list(enumerate(centres))):
             if len(centre) == units.shape[1]:
                 cores[units @ centre >= near] = number
-        return cores
+        return [cores]
 
-    return _add_column(vectors, "part long", core_of)
+    return _add_columns(vectors, "part long", core_of)
 
 
-def _add_column(
-    vectors: DataFrame, field: str, compute: Callable[[np.ndarray], Sequence]
+def _add_columns(
+    vectors: DataFrame, fields: str, compute: Callable[[np.ndarray], Sequence]
 ) -> DataFrame:
-    """Store the rows with one more column, computed from the unit vectors of each dimension."""
+    """Store the rows with more columns, computed from the unit vectors of each dimension."""
 
     def work(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -213,8 +234,9 @@ def _add_column(
             for dimension in np.unique(dimensions):
                 places = np.flatnonzero(dimensions == dimension)
                 values = batch["vector"].take(places).flatten().to_numpy()
-                added.update(zip(places, compute(unit_vectors(values.reshape(-1, dimension)))))
-            yield *batch.columns, [added[place] for place in range(len(batch))]
+                columns = compute(unit_vectors(values.reshape(-1, dimension)))
+                added.update(zip(places, zip(*columns)))
+            yield *batch.columns, *map(list, zip(*(added[place] for place in range(len(batch)))))
 
-    schema = ", ".join([*map(" ".join, vectors.dtypes), field])
+    schema = ", ".join([*map(" ".join, vectors.dtypes), fields])
     return pin_as_table(map_batches(vectors, work, schema))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clickloom.llm.coarse_vectors import may_reach, sketch
 from clickloom.llm.pivot_index import PivotIndex, link_embeddings, unit_vectors
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.prose import with_clashes
@@ -35,6 +36,21 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark, di
     assert found[:, 1].sum() >= 0.95 * truth.sum()
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 767])
+@pytest.mark.parametrize("power", [1, 5])
+def test_sketches_never_rule_out_a_pair_at_the_threshold(dimension, power):
+    random, one, other = np.random.default_rng(7), np.array([0]), np.array([1])
+    base = unit_vectors(random.normal(size=(500, dimension)) ** power)
+    pairs = zip(sketch(base), sketch(_turned(base, 0.9, random)))
+    assert all(may_reach(pair, dimension, one, other, 0.9).all() for pair in pairs)
+
+
+def test_sketches_rule_out_unrelated_vectors():
+    sketches = sketch(unit_vectors(np.random.default_rng(8).normal(size=(300, 64))))
+    assert {len(one) for one in sketches} == {33}
+    assert (may_reach(sketches, 64, np.arange(300), np.arange(300), 0.9) == np.eye(300)).all()
+
+
 def test_hot_groups_of_near_and_exact_copies_are_counted_exactly(spark, as_if_large):
     random = np.random.default_rng(6)
     base = unit_vectors(random.normal(size=(40, 16)))
