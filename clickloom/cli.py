@@ -12,10 +12,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.models.learners import DEEP_TREES, STANDARD_TREES, Boosting
+from clickloom.models.learners import DEEP_TREES, LEAF_TREES, STANDARD_TREES, Boosting
 from clickloom.models.vectors import FeatureSet
 from clickloom.operators.cleaning import append, append_logs
-from clickloom.plans import diagnostics, features, incremental, scoring, stacking
+from clickloom.plans import diagnostics, features, incremental, model_reports, scoring, stacking
+from clickloom.plans.backtest import backtest_job
+from clickloom.plans.delivery_scoring import delivery_scoring_job, fit_delivery_scorer
 from clickloom.plans.ingest import ingest_files, land_files, validation_report
 from clickloom.plans.serving import SERVING_TREES, Enricher, Scorer
 from clickloom.schema import IMPRESSION_SCHEMA
@@ -85,6 +87,36 @@ def ablate(spark: SparkSession, args: Namespace, out: Folder) -> None:
         out.csv("ablation", diagnostics.block_ablation(saved, learner))
 
 
+def fit_delivery(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """Save the feature definitions and fold models for score-delivery."""
+    fit_delivery_scorer(Folder(spark, args.features), out, _learner(args), args.folds)
+
+
+def score_delivery(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """Score new tab-separated files with saved feature definitions and fold models."""
+    delivery_scoring_job(Folder(spark, args.scorer), land_files(args.files, out / "landing"), out)
+
+
+def backtest(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """Score each day with a model and click rates of the days before it."""
+    backtest_job(append(_logs(spark, args).values()), out, _learner(args), args.zone)
+
+
+def report_training(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """Record each fold model's losses after every round."""
+    model_reports.training_record_job(_features(spark, args), out, _learner(args), args.folds)
+
+
+def report_importance(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """Measure how much the fold models gain from each feature."""
+    model_reports.importance_job(Folder(spark, args.features), out, _learner(args), args.folds)
+
+
+def report_leaves(spark: SparkSession, args: Namespace, out: Folder) -> None:
+    """List the leaves of the leaf trees, with the ROC area after each tree."""
+    model_reports.leaf_report_job(_features(spark, args), out, _learner(args))
+
+
 def merge_counts(spark: SparkSession, args: Namespace, out: Folder) -> None:
     """Merge logs into stored daily counts per ad. A log is known by its path."""
     for path, log in _logs(spark, args).items():
@@ -147,6 +179,7 @@ def build_parser() -> ArgumentParser:
     saved = _option("features", help="output folder of build-features")
     arrivals = _option("arrivals", help="folder in which Parquet impression files arrive")
     fitted = _option("fitted", help="output folder of fit-lookups or fit-scorer")
+    scorer = _option("scorer", help="output folder of fit-delivery")
     every = _option("--every", help="keep running at this interval, such as '1 minute'")
     zone = _option("--zone", default="UTC", help="time zone of day and hour (default: UTC)")
     seeds = _option("--seeds", type=int, nargs="+", default=scoring.FOLD_SEEDS, help="fold seeds")
@@ -162,6 +195,12 @@ def build_parser() -> ArgumentParser:
         score_stack: [*matrix, _boosting(STANDARD_TREES), _folds(5)],
         run: [files, _boosting(DEEP_TREES), _folds(5), zone],
         ablate: [saved, _boosting(STANDARD_TREES)],
+        fit_delivery: [saved, _boosting(DEEP_TREES), _folds(5)],
+        score_delivery: [scorer, files],
+        backtest: [logs, _boosting(STANDARD_TREES), zone],
+        report_training: [*matrix, _boosting(DEEP_TREES), _folds(5)],
+        report_importance: [saved, _boosting(DEEP_TREES), _folds(5)],
+        report_leaves: [*matrix, _boosting(LEAF_TREES)],
         merge_counts: [logs, zone],
         merge_dictionary: [logs],
         fit_lookups: [logs],

@@ -30,16 +30,24 @@ def attach_diversity(rows: DataFrame, subject: str, columns: Sequence[str]) -> D
     return enriched.selectExpr(*map(identifier, [*rows.columns, *names]))
 
 
-def attach_exposure(rows: DataFrame, subject: str, columns: Sequence[str]) -> DataFrame:
-    """Add four figures per column: the subject's distinct values and rows, then the reverse.
+def exposure_totals(rows: DataFrame, subject: str, columns: Sequence[str]) -> DataFrame:
+    """The table behind ``attach_exposure``: a row per category, and one per column and subject.
 
     Both directions are roll-ups of the distinct (subject, value) pairs, which are counted once.
     """
     pairs = group_categories(rows, columns, also_by=[subject]).count()
-    totals = pin(
-        pairs.groupingSets([[COLUMN, CATEGORY], [COLUMN, subject]], COLUMN, CATEGORY, subject)
-        .agg(*_pair_totals())
-    )
+    directions = [[COLUMN, CATEGORY], [COLUMN, subject]]
+    return pairs.groupingSets(directions, COLUMN, CATEGORY, subject).agg(*_pair_totals())
+
+
+def attach_exposure(
+    rows: DataFrame, subject: str, columns: Sequence[str], totals: DataFrame | None = None
+) -> DataFrame:
+    """Add four figures per column: the subject's distinct values and rows, then the reverse.
+
+    They are counted in ``rows``, or looked up in saved ``totals``; a value not in those gets nulls.
+    """
+    totals = pin(exposure_totals(rows, subject, columns)) if totals is None else totals
     per_category = totals.where(f"{CATEGORY} IS NOT NULL")
     per_subject = (
         totals.where(f"{identifier(subject)} IS NOT NULL")

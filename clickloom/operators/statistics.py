@@ -100,9 +100,14 @@ def attach_history_statistics(
     return attach(rows, Lookup.build(table, keys)).fillna(0, subset=zeros)
 
 
-def attach_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``{column}_count_num``: the number of rows that share the row's value."""
-    counts = pin(group_categories(rows, columns).count())
+def attach_frequencies(
+    rows: DataFrame, columns: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``{column}_count_num``: the number of rows that share the row's value.
+
+    With a saved category table of ``counts``, it is looked up there, and is null for other values.
+    """
+    counts = pin(group_categories(rows, columns).count()) if counts is None else counts
     return attach_categories(rows, counts, columns, {"count": "{}_count_num"})
 
 

@@ -53,16 +53,20 @@ def baseline_design(
         f"'{TAGS}' AS {COLUMN}", f"{TOKEN} AS {CATEGORY}", "labelled_rows", "clicks"
     )
     features, width = _select(base, append([categories, tags]), [*BASELINE_COLUMNS, TAGS], percent)
+    return Design(attach_baseline_design(base, features), features, width)
+
+
+def attach_baseline_design(base: DataFrame, features: DataFrame) -> DataFrame:
+    """Add ``feature_indices`` by the stored ``features`` of a baseline design."""
     vocabulary = features.where(f"{COLUMN} = '{TAGS}'").withColumnsRenamed(
         {CATEGORY: TOKEN, INDEX: TOKEN_INDEX}
     )
-    rows = (
+    return (
         attach_indicators(base, features, BASELINE_COLUMNS)
         .transform(attach_token_counts, TAGS, vocabulary)
         .withColumn(INDICES, F.concat(INDICES, TOKEN_INDICES))
         .drop(TOKEN_INDICES, TOKEN_COUNTS)
     )
-    return Design(rows, features, width)
 
 
 def category_design(base: DataFrame, percent: int = KEPT_PERCENT) -> Design:

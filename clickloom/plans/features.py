@@ -102,7 +102,7 @@ def load_features(
         if stage == DESIGN:
             design = load_design(folder)
             tables[stage] = design.rows
-            sparse.append(_indicator_block(design))
+            sparse.append(indicator_block(design))
         else:
             tables[stage] = folder.read(stage)
     require_same_rows(tables, ROW_KEY)
@@ -125,7 +125,7 @@ def category_and_tag_features(log: DataFrame, zone: str = "UTC") -> FeatureSet:
     rows = categories.rows.selectExpr(
         ID, LABEL, *BASE_ROLES.numeric, INDICES, TOKEN_INDICES, TOKEN_COUNTS
     )
-    sparse = [_indicator_block(categories), SparseBlock(TOKEN_INDICES, tags.width, TOKEN_COUNTS)]
+    sparse = [indicator_block(categories), SparseBlock(TOKEN_INDICES, tags.width, TOKEN_COUNTS)]
     return FeatureSet(rows, BASE_ROLES.numeric, sparse)
 
 
@@ -153,7 +153,7 @@ def pin_with_row_ids(rows: DataFrame) -> DataFrame:
     return pin_as_table(_with_row_ids(rows))
 
 
-def _indicator_block(design: Design) -> SparseBlock:
+def indicator_block(design: Design) -> SparseBlock:
     """A design's indicators, in which those of each column but the tags exclude each other."""
     one_hot = design.features.where(f"{COLUMN} != '{TAGS}'").groupBy(COLUMN)
     spans = one_hot.agg(F.min(INDEX), F.max(INDEX) + 1).collect()

@@ -164,6 +164,23 @@ def raw_log_job(
     return fold_job(features, out, learner, folds, keep_models=keep_models)
 
 
+def save_fold_models(
+    features: FeatureSet, out: Folder, learner: Learner, folds: int = 5, seed: int = SPLIT_SEED
+) -> list[Folder]:
+    """Fit and save the models of ``fold_job`` without scoring. Those it left in ``out`` are used."""
+    out.claim(features.rows, job="folds", learner=learner, folds=folds, seed=seed)
+    if len(saved_models(out)) < folds:
+        dealt = by_folds(folds, {FOLD: seed})
+        with training_vectors(features, learner.bins, dealt, folds) as vectors:
+            fit_folds(vectors, LABEL, {SCORE: learner}, folds, out / MODELS)
+    return saved_models(out)
+
+
+def saved_models(out: Folder) -> list[Folder]:
+    """The folders of the finished models that a job has kept in ``out``."""
+    return [out / MODELS / name for name in (out / MODELS).entries()]
+
+
 def save_scores(out: Folder, scored: DataFrame, models: Mapping[str, Model]) -> None:
     """Save the ``scores`` of ``out``, and the record of the model behind each score column."""
     out.json(TRAINING, lambda: {column: model.record for column, model in models.items()})

@@ -22,8 +22,10 @@ from clickloom.operators.blending import blend_fold_scores
 from clickloom.operators.cleaning import Split
 from clickloom.operators.rates import PERIOD
 from clickloom.operators.sampling import FOLD, ROW_SET
-from clickloom.plans import diagnostics, scoring, stacking
+from clickloom.plans import diagnostics, model_reports, scoring, stacking
+from clickloom.plans.backtest import backtest_job
 from clickloom.plans.blocks import BLOCKS
+from clickloom.plans.delivery_scoring import delivery_scoring_job, fit_delivery_scorer
 from clickloom.plans.features import (
     MODEL_STAGES,
     NUMERIC_STAGES,
@@ -32,7 +34,7 @@ from clickloom.plans.features import (
     recipe_features,
 )
 from clickloom.plans.scoring import SCORE
-from clickloom.queries.common import all_logs, main_log
+from clickloom.queries.common import all_logs, labelled_logs, main_log
 from clickloom.queries.features import saved_features
 from clickloom.schema import ID, LABEL, LEARNER_SCORES, ROW_ID, TIME
 from clickloom.sources.folders import Folder
@@ -42,6 +44,9 @@ ROUND_LIMIT = 30
 # The default for the queries that fit 15 to 80 models.
 ENSEMBLE_ROUND_LIMIT = 10
 
+# Where the viewers of the logged ads live.
+AUDIENCE_ZONE = "Asia/Shanghai"
+
 CURVE_FEATURES = (
     "creative_width", "creative_height", "creative_type", "advert_id", "app_cate_id", "app_id",
     "nnt", "os", "hour",
@@ -186,9 +191,60 @@ def feature_block_ablation(
     return diagnostics.block_ablation(saved, trees(STANDARD_TREES, limits))
 
 
+def new_delivery_scoring_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
+    """Fit features and fold models on the three logs, then score the delivered lines by them."""
+    saved, folder = _saved_and_folder(spark, data_dir, out)
+    fitted = fit_delivery_scorer(saved, folder / "fitted", trees(DEEP_TREES, limits))
+    return delivery_scoring_job(fitted, read_table(spark, data_dir, "log_lines"), folder)
+
+
+def next_day_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    zone: str = AUDIENCE_ZONE,
+    **limits: int,
+) -> DataFrame:
+    """Each local day's scores by the rates and a model of earlier days, boosted until it stalls."""
+    learner = replace(STANDARD_TREES, **limits)
+    return backtest_job(labelled_logs(spark, data_dir), Folder.at(spark, out), learner, zone)
+
+
+def fold_training_record(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
+    """The losses of the five deep fold models after every round, boosted until they stall."""
+    features, folder = _features_and_folder(spark, data_dir, out)
+    return model_reports.training_record_job(features, folder, replace(DEEP_TREES, **limits))
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
+    """What each position of the training matrix means, and how much the fold models gain by it."""
+    saved, folder = _saved_and_folder(spark, data_dir, out)
+    return model_reports.importance_job(saved, folder, trees(DEEP_TREES, limits))
+
+
+def leaf_model_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
+) -> DataFrame:
+    """The rows, clicks and value of each leaf of the ten leaf trees, and their training ROC area."""
+    features, folder = _features_and_folder(spark, data_dir, out)
+    return model_reports.leaf_report_job(features, folder, replace(LEAF_TREES, **limits))
+
+
 def _features_and_folder(
     spark: SparkSession, data_dir: str, out: str | None, stages: tuple[str, ...] = MODEL_STAGES
 ) -> tuple[FeatureSet, Folder]:
-    folder = Folder.at(spark, out)
-    saved = saved_features(spark, data_dir, stages, (folder / "features").path)
+    saved, folder = _saved_and_folder(spark, data_dir, out, stages)
     return load_features(saved, stages), folder
+
+
+def _saved_and_folder(
+    spark: SparkSession, data_dir: str, out: str | None, stages: tuple[str, ...] = MODEL_STAGES
+) -> tuple[Folder, Folder]:
+    folder = Folder.at(spark, out)
+    return saved_features(spark, data_dir, stages, (folder / "features").path), folder
