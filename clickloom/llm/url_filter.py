@@ -7,8 +7,6 @@ explicit allow rule outranks that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +41,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     links = pin_as_table(links.toDF("source", "target"))
     ends = [urls.normal_address(F.col(end)) for end in links.columns]
     components = connected_components(links.select(*ends)).toDF("address", "component")
-    lookups = [*_rule_lookups(rules), Lookup.from_stored(components, ["address"])]
-
     known = pages.select(column(url).alias("url")).union(links.selectExpr("explode(array(*))"))
-    blocked = _classify(known, lookups).where(F.col("ruling") == BLOCK).groupBy("resource")
+    lookups = _rulings(_with_parts(known), rules), Lookup.from_stored(components, ["address"])
+
+    def classify(rows: DataFrame) -> DataFrame:
+        resource = F.coalesce("component", "address")
+        return attach(_with_parts(rows), *lookups).withColumn("resource", resource)
+
+    blocked = classify(known).where(f"ruling = '{BLOCK}'").groupBy("resource")
     inherited = Lookup.build(blocked.agg(F.min("rule").alias("inherited")), ["resource"])
 
-    judged = attach(_classify(set_aside(pages, column(url).alias("url")), lookups), inherited)
+    judged = attach(classify(set_aside(pages, column(url).alias("url"))), inherited)
     verdicts = {
         "verdict": F.expr(f"coalesce(ruling, IF(inherited IS NULL, '{ALLOW}', '{BLOCK}'))"),
         "blocked_by": F.expr(f"IF(ruling = '{ALLOW}', NULL, coalesce(rule, inherited))"),
@@ -58,55 +60,41 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     return restore(judged.withColumns(verdicts), *added)
 
 
-def _rule_lookups(rules: DataFrame) -> list[Lookup]:
-    """The rules of each host, in one lookup per number of labels that the hosts have."""
-    entry = F.expr(
-        f"struct(length(host || path) AS length, verdict = '{ALLOW}' AS allows,"
-        " host || path AS rule, path, verdict)"
-    )
-    by_host = pin_as_table(
-        rules.selectExpr("lower(host) AS host", "path", "verdict")
+def _with_parts(rows: DataFrame) -> DataFrame:
+    parts = {"host": urls.host_of, "path": urls.path_of, "address": urls.normal_address}
+    return rows.withColumns({name: part(F.col("url")) for name, part in parts.items()})
+
+
+def _rulings(places: DataFrame, rules: DataFrame) -> Lookup:
+    """The deciding ``rule`` and its ``ruling`` for each ``host`` and ``path`` that has one.
+
+    A place looks up its host's suffixes, and then its path's prefixes of the lengths that such a
+    host's rules have. So a host's rules are never gathered, however many it has.
+    """
+    rules = pin_as_table(
+        rules.selectExpr("lower(host) AS suffix", "path AS prefix", "verdict")
         .dropna()
-        .groupBy("host")
-        .agg(F.collect_set(entry).alias("rules"))
-        .withColumn("labels", F.size(F.split("host", r"\.")))
+        .groupBy("suffix", "prefix")
+        .agg(F.expr(f"bool_or(verdict = '{ALLOW}') AS allows"))
     )
-    depths = {row.labels for row in by_host.select("labels").distinct().collect()}
-    return [
-        Lookup.from_stored(
-            by_host.where(F.col("labels") == labels).selectExpr(
-                f"host AS suffix_{labels}", f"rules AS rules_{labels}"
-            ),
-            [f"suffix_{labels}"],
-        )
-        for labels in sorted(depths | {1})
-    ]
-
-
-def _classify(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Add the parts of each ``url``, its own ``rule`` and ``ruling``, and its ``resource``."""
-    url = F.col("url")
-    *by_suffix, _ = lookups
-    suffixes = {
-        key: F.substring_index("host", ".", -int(key.removeprefix("suffix_")))
-        for lookup in by_suffix
-        for key in lookup.keys
-    }
-    parts = {"host": urls.host_of(url), "path": urls.path_of(url)}
-    parsed = rows.withColumns(parts).withColumns({**suffixes, "address": urls.normal_address(url)})
-    lists = [name for lookup in by_suffix for name in lookup.outputs]
-    fitting = F.filter(
-        F.flatten(F.array_compact(F.array(*lists))), lambda rule: F.startswith("path", rule.path)
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    labels = rules.select(F.size(F.split("suffix", r"\."))).distinct()
+    depths = {depth for (depth,) in labels.collect()}
+    suffixes = F.array(*(F.substring_index("host", ".", -depth) for depth in sorted(depths | {1})))
+    hosts = places.select("host", "path", F.explode(F.array_distinct(suffixes)).alias("suffix"))
+    prefixes = (
+        attach(hosts, Lookup.build(lengths, ["suffix"]))
+        .select("host", "path", "suffix", F.explode("lengths").alias("length"))
+        .where("length <= length(path)")
+        .withColumn("prefix", F.left("path", "length"))
     )
-    return (
-        attach(parsed, *lookups)
-        .withColumn("best", F.array_max(fitting))
-        .selectExpr(
-            *rows.columns,
-            "host",
-            "path",
-            "best.rule",
-            "best.verdict AS ruling",
-            "coalesce(component, address) AS resource",
-        )
+    best = (
+        attach(prefixes, Lookup.from_stored(rules, ["suffix", "prefix"]))
+        .where("allows IS NOT NULL")
+        .withColumn("rule", F.concat("suffix", "prefix"))
+        .groupBy("host", "path")
+        .agg(F.expr("max(struct(length(rule), allows, rule)) AS best"))
     )
+    ruling = f"IF(best.allows, '{ALLOW}', '{BLOCK}') AS ruling"
+    decided = pin_as_table(best.selectExpr("host", "path", "best.rule", ruling))
+    return Lookup.from_stored(decided, ["host", "path"])

@@ -68,6 +68,19 @@ def test_blocks_spread_to_aliases_but_not_past_an_allow_rule(spark, rules, eithe
     assert_rows(judged.select("url", "verdict", "blocked_by"), [(c[0], *c[2:]) for c in cases])
 
 
+def test_one_host_may_have_most_of_the_rules(spark, either_size):
+    users = [("blogs.com", f"/user{n}/", "block") for n in range(0, 60_000, 2)]
+    rules = table(spark, [*users, ("blogs.com", "/user4/open", "allow")], RULE_SCHEMA)
+    cases = [
+        (f"https://www.blogs.com/user{n}/open", *((None, "allow") if n % 2 else (rule, "block")))
+        for n in range(5, 3000, 7)
+        for rule in [f"blogs.com/user{n}/"]
+    ] + [("https://blogs.com/user4/open", "blogs.com/user4/open", "allow")]
+    pages = table(spark, [case[:1] for case in cases], "url string")
+    judged = judge_urls(pages, rules, table(spark, [], LINK_SCHEMA))
+    assert_rows(judged.select("url", "rule", "verdict"), cases)
+
+
 def test_references_resolve_as_in_a_browser(spark):
     bases = ["https://a.com", "https://a.com/", "http://a.com/b/c.html?q=/1#f"]
     references = ["http://z.org/y", "//z.org/y", "/y", "y/z", "?p=2", "#top"]
