@@ -73,7 +73,7 @@ FORMS = (
     Form("secret", f"(?:(?:Bearer )?(?:{TOKEN_PREFIXES})|Bearer )", r"[\w-]{16,}+(?:\.[\w-]++)*+"),
     Form("secret", r"[a-z][a-z0-9+]{1,15}+://[^\s:/@]{1,64}+:", r"[^\s/@]{1,128}+", r"@[\w.-]++"),
     Form("secret", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{16,}+", "-----END"),
-    Form("iban", "[A-Z]{2}", r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Form("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Form("card", "", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,19}"),
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),

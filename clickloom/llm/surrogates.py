@@ -2,8 +2,8 @@
 
 A surrogate follows from a keyed digest of its entity, so all mentions of one entity agree across
 the corpus, whatever their case or separators. It keeps the format: digits stay digits, letters keep
-script, case and vowels, and card numbers pass the Luhn check. A given name becomes another of the
-same gender and script.
+script, case and vowels, and card and account numbers pass their checks. A given name becomes
+another of the same gender and script.
 
 Collisions are checked over the whole corpus. An entity whose surrogate is a real entity, or is
 taken by another, draws again. Only these exceptions are joined back to the texts, and the stored
@@ -41,6 +41,8 @@ ALPHABETS = (
     (r"\p{L}", "bcdfghjklmnpqrstvwxyz"),
 )
 HEX_LETTERS = "abcdef"
+# Digits with which both an area code and a social security number may always start.
+LEADING_DIGITS = "234578"
 # In these kinds only letters and digits identify the entity, not the separators between them.
 GROUPED_KINDS = ("phone", "card", "ssn", "iban", "mac")
 # An entity that has used up its draws gets up to this many more digits, from its digest.
@@ -153,6 +155,8 @@ def _generate(kind: Column, body: Column, digest: Column, draw: Column) -> Colum
             place = F.when(kind.isin(*GROUPED_KINDS), unseparated_index).otherwise(index)
             low = F.lower(old)
             alphabet = F.when(hexadecimal & low.rlike("[a-f]"), HEX_LETTERS)
+            leads = kind.isin("phone", "ssn") & (place == 0) & low.rlike(r"\d")
+            alphabet = alphabet.when(leads, LEADING_DIGITS)
             for pattern, letters in ALPHABETS:
                 alphabet = alphabet.when(low.rlike(pattern), letters)
             new = _let(
@@ -163,14 +167,25 @@ def _generate(kind: Column, body: Column, digest: Column, draw: Column) -> Colum
 
         return F.array_join(F.transform(F.split(body, ""), character), "")
 
+    def checked(new: Column) -> Column:
+        card = F.when(kind == "card", _valid_card(body, new))
+        return card.when(kind == "iban", _valid_iban(body, new)).otherwise(new)
+
     hexadecimal = kind.isin("secret", "ipv6", "mac") & body.rlike("^[0-9A-Fa-f:-]+$")
     address = F.array_join(F.transform(F.split(body, r"\."), octet), ".")
-    return F.when(kind == "ipv4", address).otherwise(
-        _let(
-            _let(hexadecimal, scramble),
-            lambda new: F.when(kind == "card", _valid_card(body, new)).otherwise(new),
-        )
-    )
+    return F.when(kind == "ipv4", address).otherwise(_let(_let(hexadecimal, scramble), checked))
+
+
+def _valid_iban(old: Column, new: Column) -> Column:
+    """``new`` with the country of ``old``, and with the check digits that make it 1 modulo 97."""
+    country, account = F.substring(old, 1, 2), F.substr(new, F.lit(5))
+    rotated = F.split(F.concat(_unseparated(account), country, F.lit("00")), "")
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    check = 98 - F.aggregate(rotated, F.lit(0), append)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
 
 def _valid_card(old: Column, new: Column) -> Column:
