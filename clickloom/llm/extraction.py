@@ -1,8 +1,8 @@
 """The main text of web pages, as the maximum-scoring subsequence of their words and tags.
 
 Words score positive and tags negative, and one linear scan finds the stretch with the highest
-sum. The weights come from labelled pages: those that mark their content with ``<article>``.
-Spark counts how often each kind of token lies inside and outside that mark, and the weights then
+sum. The weights come from labelled pages: those with a known main text, or with an ``<article>``.
+Spark counts how often each kind of token lies inside and outside the content, and the weights then
 serve all pages, marked or not. Scripts and declared furniture (menus, adverts, comments) count as
 markup without words, so an advert in the middle of an article is passed over.
 """
@@ -43,14 +43,19 @@ PRIOR_TOKENS = 20
 LEAST_PRIOR_WEIGHT = 0.25
 
 
-def fit_token_weights(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """A weight per kind of token, from every page that has words inside an ``<article>``.
+def fit_token_weights(
+    pages: DataFrame, html: str = "html", main_text: str | None = None
+) -> dict[str, float]:
+    """A weight per kind of token, from every labelled page.
 
-    A word earns its chance of being content; a tag costs its odds of not being content. Null and
-    unmarked pages teach nothing, and without any marked page the prior shares decide.
+    The column ``main_text`` may hold a page's true text, a block per line. A page that has none is
+    labelled by its ``<article>``. A word earns its chance of being content; a tag costs its odds of
+    not being content. Null pages and those with no word in their label teach nothing, and without
+    any labelled page the prior shares decide.
     """
+    truth = (text_of(main_text) if main_text else F.lit("")).alias("truth")
     partial = map_batches(
-        pages.select(text_of(html)), _count_tokens, "kind string, inside long, total long"
+        pages.select(text_of(html), truth), _count_tokens, "kind string, inside long, total long"
     )
     counts = partial.groupBy("kind").agg(F.sum("inside"), F.sum("total")).collect()
     shares = dict(PRIOR_SHARES)
@@ -103,16 +108,24 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _align(items: Sequence[markup.Item], truth: str) -> list[bool]:
+    """Which items lie in the stretch that agrees best with the lines of the true text."""
+    blocks = {" ".join(line.split()) for line in truth.split("\n")}
+    region = best_region(len(item.text) * (1 if item.text in blocks else -1) for item in items)
+    return [region.start <= place < region.stop for place in range(len(items))]
+
+
 def _count_tokens(batches: Batches) -> Iterator[Sequence]:
     inside, total = Counter(), Counter()
     for part in text_slices(batches):
-        for page in part["text"].to_pylist():
+        for page, truth in zip(part["text"].to_pylist(), part["truth"].to_pylist()):
             items = markup.page_items(page)
-            if not any(item.in_article and item.text for item in items):
+            labels = _align(items, truth) if truth else [item.in_article for item in items]
+            if not any(is_content and item.text for item, is_content in zip(items, labels)):
                 continue
-            for item in items:
+            for item, is_content in zip(items, labels):
                 for name, count in item.tokens.items():
                     kind = name if name in PRIOR_SHARES else INLINE_TAG
                     total[kind] += count
-                    inside[kind] += count * item.in_article
+                    inside[kind] += count * is_content
     yield list(total), [inside[kind] for kind in total], list(total.values())

@@ -91,6 +91,22 @@ def test_weights_follow_the_labelled_pages(spark):
     assert list_weight(f"{MENU}<article>{BODY}") < -1 < list_weight(f"<article>{BODY}{MENU}")
 
 
+def test_true_texts_teach_a_layout_that_has_no_marks(spark):
+    def labelled(seed: int) -> tuple[int, str, str]:
+        blocks = [" ".join(prose(10 * seed + n, 4 + 4 * n).split()) for n in range(8)]
+        boxes = "".join(f"<section><section><p>{block}</p></section></section>" for block in blocks)
+        return seed, f"{MENU}{boxes}{MENU}", "\n\n".join(blocks)
+
+    odd = [(100, None, "lost"), (102, BODY, None), (104, BODY, "not on the page")]
+    pages = table(spark, [*map(labelled, range(40)), *odd], "id long, html string, truth string")
+
+    def right_pages(**labels: str) -> int:
+        weights = fit_token_weights(pages.where("id % 2 = 0"), **labels)
+        return extract_main_text(pages.where("id % 2 = 1"), weights).where("text = truth").count()
+
+    assert (right_pages(), right_pages(main_text="truth")) == (0, 20)
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = table(spark, [], "html string")
     assert not tuples(extract_main_text(pages, fit_token_weights(pages)))
