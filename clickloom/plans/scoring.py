@@ -167,7 +167,7 @@ def raw_log_job(
 def save_fold_models(
     features: FeatureSet, out: Folder, learner: Learner, folds: int = 5, seed: int = SPLIT_SEED
 ) -> list[Folder]:
-    """Fit and save the models of ``fold_job`` without scoring. Those it left in ``out`` are used."""
+    """Fit and save the models of ``fold_job`` without scoring; reuse those saved in ``out``."""
     out.claim(features.rows, job="folds", learner=learner, folds=folds, seed=seed)
     if len(saved_models(out)) < folds:
         dealt = by_folds(folds, {FOLD: seed})

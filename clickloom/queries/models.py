@@ -231,7 +231,7 @@ def feature_importance(
 def leaf_model_report(
     spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
 ) -> DataFrame:
-    """The rows, clicks and value of each leaf of the ten leaf trees, and their training ROC area."""
+    """The rows, clicks and value of each leaf of ten trees, and their training ROC area."""
     features, folder = _features_and_folder(spark, data_dir, out)
     return model_reports.leaf_report_job(features, folder, replace(LEAF_TREES, **limits))
 
