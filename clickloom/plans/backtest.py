@@ -5,12 +5,19 @@ Random folds let a model see the future, and so overstate how well it will do to
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import is_labelled, label_counts, row_log_loss
 from clickloom.models.learners import STANDARD_TREES, Boosting
-from clickloom.models.validation import cached_for_training, fits_at_once, holdout_sets
+from clickloom.models.validation import (
+    ROWS_PER_TASK,
+    cached_for_training,
+    fits_at_once,
+    holdout_sets,
+)
 from clickloom.models.vectors import FeatureSet
 from clickloom.operators.metrics import roc_auc
 from clickloom.operators.rates import PERIOD, attach_expanding_rates
@@ -49,7 +56,8 @@ def backtest_job(
             str(period), lambda draft: _score_period(vectors, period, learner, draft)
         )
 
-    days = map_concurrently(out.spark, replay, periods, fits_at_once(vectors))
+    as_trained = vectors.coalesce(math.ceil(vectors.count() / ROWS_PER_TASK) or 1)
+    days = map_concurrently(out.spark, replay, periods, fits_at_once(as_trained))
     tables = [f"periods/{period}/{SCORES}" for period in periods]
     nothing = _shown(vectors.limit(0).withColumn(SCORE, F.lit(0.0)), 0.0)
     scores = out.read(*tables) if tables else nothing

@@ -61,6 +61,12 @@ def trees(preset: Boosting, limits: Mapping[str, int], round_limit: int = ROUND_
     return replace(preset, **{"round_limit": round_limit, **limits})
 
 
+def stalling_trees(preset: Boosting, limits: Mapping[str, int]) -> Boosting:
+    """A learner that boosts until the loss stalls, and expects that to happen early."""
+    learner = replace(preset, **limits)
+    return replace(learner, expected_rounds=3 * learner.patience // 2)
+
+
 def scoring_job(
     spark: SparkSession, data_dir: str, out: str | None = None, **limits: int
 ) -> DataFrame:
@@ -208,7 +214,7 @@ def next_day_backtest(
     **limits: int,
 ) -> DataFrame:
     """Each local day's scores by the rates and a model of earlier days, boosted until it stalls."""
-    learner = replace(STANDARD_TREES, **limits)
+    learner = stalling_trees(STANDARD_TREES, limits)
     return backtest_job(labelled_logs(spark, data_dir), Folder.at(spark, out), learner, zone)
 
 
@@ -217,7 +223,7 @@ def fold_training_record(
 ) -> DataFrame:
     """The losses of the five deep fold models after every round, boosted until they stall."""
     features, folder = _features_and_folder(spark, data_dir, out)
-    return model_reports.training_record_job(features, folder, replace(DEEP_TREES, **limits))
+    return model_reports.training_record_job(features, folder, stalling_trees(DEEP_TREES, limits))
 
 
 def feature_importance(
