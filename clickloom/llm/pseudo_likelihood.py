@@ -1,8 +1,12 @@
 """Scoring texts by masked pseudo-likelihood, with a small bidirectional window network.
 
 Each word is hidden in turn and predicted from the words on both sides of it. The sum of these log
-probabilities is the text's score. The network predicts the word's class, and the corpus counts
-give the word's share of that class, so the cost per word does not grow with the vocabulary.
+probabilities is the text's score. The network predicts the word's class. Each of the two adjacent
+words then predicts the word within that class, from how often they were seen together. These
+counts are discounted by one, the freed mass follows the word counts, and the sides are averaged.
+
+All words and pairs seen twice are in a stored table, which grows with the corpus. Those seen once
+need no entry: a word without one counts once, and such a pair is discounted to nothing.
 
 Training reads the whole corpus. In each step every task improves the current weights on its part
 of the texts, and Spark averages the results by the number of words seen. A task's work depends
@@ -22,14 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import text_of
-from clickloom.llm.tasks import Batches, annotate, map_batches, text_slices
-from clickloom.llm.texts import Ragged
-from clickloom.llm.vocabulary import SHAPES, CountedVocabulary, fit_vocabulary
+from clickloom.llm.key_tables import SHARD_ENTRIES, Find, annotate_from_table
+from clickloom.llm.tasks import Batches, map_batches, text_slices
+from clickloom.llm.texts import GOLDEN, Ragged, mix
+from clickloom.llm.vocabulary import (
+    SHAPES,
+    CountedVocabulary,
+    collect_vocabulary,
+    count_words,
+    word_keys,
+)
+from clickloom.sources.scratch import pin_as_table
 
 # The commonest words are classes of their own. All others are classed by shape, and by whether
-# they have an embedding, are merely in the vocabulary, or are rare.
-OWN_CLASSES = 48
-CLASSES = 3 * SHAPES + OWN_CLASSES
+# they have an embedding.
+CLASSES = 96
+OWN_CLASSES = CLASSES - 2 * SHAPES
 BATCH_WORDS = 2048
 
 
@@ -83,8 +95,8 @@ class WindowNetwork:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A ``network`` with its ``weights``, over the words of a ``vocabulary``."""
+class ClassModel:
+    """A ``network`` with its ``weights``, and the ``vocabulary`` of the words that it embeds."""
 
     vocabulary: CountedVocabulary
     network: WindowNetwork
@@ -94,19 +106,19 @@ class MaskedModel:
     def classes(self) -> np.ndarray:
         """The class of each word number."""
         numbers = np.arange(len(self.vocabulary))
-        band = np.searchsorted([SHAPES, self.network.inputs], numbers, side="right")
-        own = (numbers >= SHAPES) & (numbers < SHAPES + OWN_CLASSES)
-        return np.where(own, numbers + 2 * SHAPES, band * SHAPES + self.vocabulary.shapes)
+        embedded = numbers >= SHAPES
+        own = embedded & (numbers < SHAPES + OWN_CLASSES)
+        return np.where(own, numbers + SHAPES, embedded * SHAPES + self.vocabulary.shapes)
 
     @cached_property
     def class_counts(self) -> np.ndarray:
         return np.bincount(self.classes, self.vocabulary.counts, CLASSES)
 
     @cached_property
-    def log_shares(self) -> np.ndarray:
-        """Each word's log share of its class. Rare words, and one unseen word, share equally."""
-        frequent = self.vocabulary.counts[SHAPES:] / self.class_counts[self.classes[SHAPES:]]
-        return np.log(np.concatenate([1 / (self.vocabulary.rare_words + 1), frequent]))
+    def unit_shares(self) -> np.ndarray:
+        """Per word number, one occurrence's share of its class. Shapes allow for an unseen word."""
+        sizes = self.class_counts + (np.arange(CLASSES) < SHAPES)
+        return 1 / sizes[self.classes]
 
     def windows(self, words: Ragged) -> np.ndarray:
         """The embedding rows of each word's neighbours; the last row stands for a text's edge."""
@@ -116,9 +128,9 @@ class MaskedModel:
         return padded[places[:, None] + [step for step in range(-reach, reach + 1) if step]]
 
     def log_probabilities(self, words: Ragged) -> np.ndarray:
-        """The natural log probability of each word, given its neighbours."""
+        """The natural log probability of each numbered word's class, given its neighbours."""
         windows, targets = self.windows(words), self.classes[words.values]
-        scores = self.log_shares[words.values]
+        scores = np.zeros(len(targets))
         for start in range(0, len(targets), BATCH_WORDS):
             batch = slice(start, start + BATCH_WORDS)
             *_, odds = self.network.forward(self.weights, windows[batch])
@@ -127,11 +139,34 @@ class MaskedModel:
         return scores
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A ``classifier``, and a ``table`` with the ``key`` and ``count`` of words, pairs and slots.
+
+    A slot is the place before or after a word, for one class; ``kinds`` of words were seen there.
+    """
+
+    classifier: ClassModel
+    table: DataFrame
+
+
+def log_probabilities(words: Ragged, classifier: ClassModel, find: Find) -> np.ndarray:
+    """The natural log probability of each of the ``word_keys``, given its neighbours."""
+    numbers = classifier.vocabulary.number(words)
+    shares = np.maximum(find(words.values)[0], 1) * classifier.unit_shares[numbers.values]
+    starts, after, before = _slots(words, classifier)
+    together = np.maximum(find(after ^ before)[0] - 1, 0)
+    sides = np.array([shares, shares])
+    for side, slots, places in zip(sides, (after, before), (starts + 1, starts)):
+        total, kinds = np.maximum(find(slots), 1)
+        side[places] = (together + kinds * shares[places]) / total
+    return classifier.log_probabilities(numbers) + np.log(sides.mean(axis=0))
+
+
 def fit_masked_model(
     documents: DataFrame,
     text: str = "text",
     network: WindowNetwork = WindowNetwork(),
-    min_word_share: float = 4e-6,
     steps: int = 3,
     epochs: int = 1,
     rate: float = 0.01,
@@ -145,7 +180,10 @@ def fit_masked_model(
     """
     random = np.random.default_rng(seed)
     weights = random.normal(0, 0.15, sum(map(math.prod, network.shapes))).astype(np.float32)
-    model = MaskedModel(fit_vocabulary(documents, min_word_share, text), network, weights)
+    counts = count_words(documents, text)
+    repeated = counts.where("count > 1")
+    embedded = repeated.orderBy(F.desc("count"), "key").limit(network.inputs - SHAPES)
+    model = ClassModel(collect_vocabulary(counts, embedded), network, weights)
     *_, second, second_bias = network.layers(weights)
     second[:] = 0
     second_bias[:] = np.log((model.class_counts + 1) / (model.class_counts + 1).sum())
@@ -154,30 +192,75 @@ def fit_masked_model(
     for step in range(epochs * steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps)
         model = _train_step(model, part, rate * (1 - step / (epochs * steps)), seed + step)
-    return model
+    return MaskedModel(model, _count_table(repeated, texts if epochs else texts.limit(0), model))
 
 
 def score_texts(
-    documents: DataFrame, model: MaskedModel, text: str = "text", keep: Sequence[str] | None = None
+    documents: DataFrame,
+    model: MaskedModel,
+    text: str = "text",
+    keep: Sequence[str] | None = None,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> DataFrame:
     """Add ``n_words``, the ``pseudo_log_likelihood`` of them all, and the ``pseudo_perplexity``.
 
     A text that is null or has no word scores 0 and has a null perplexity. Each row is scored
-    alone, repeated or not; ``keep`` names the columns to carry, all by default.
+    alone, repeated or not; ``keep`` names the columns to carry, all by default. A table of over
+    ``shard_entries`` words and pairs is sharded instead of broadcast, with the same result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    classifier = model.classifier
 
-    def score(texts: pa.Array) -> Sequence:
-        words = shared.value.vocabulary.encode(texts)
-        total = words.totals(shared.value.log_probabilities(words))
+    def keys_of(texts: pa.Array) -> np.ndarray:
+        words = word_keys(texts)
+        _, after, before = _slots(words, classifier)
+        return np.concatenate([words.values, after, before, after ^ before])
+
+    def score(texts: pa.Array, find: Find) -> Sequence:
+        words = word_keys(texts)
+        total = words.totals(log_probabilities(words, classifier, find))
         perplexity = np.exp(-total / np.maximum(words.sizes, 1))
         return words.sizes, total, pa.array(perplexity, mask=words.sizes == 0)
 
     schema = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return annotate(documents, text, score, schema, keep)
+    return annotate_from_table(
+        documents, text, model.table, keys_of, score, schema, keep, shard_entries
+    )
+
 
+def _slots(words: Ragged, classifier: ClassModel) -> Sequence[np.ndarray]:
+    """Per pair of adjacent words: its place, the slot after its first and that before its second.
 
-def _train_step(model: MaskedModel, texts: DataFrame, rate: float, seed: int) -> MaskedModel:
+    The pair's own key is the XOR of the two slots' keys.
+    """
+    starts, keys = np.flatnonzero(np.diff(words.owners) == 0), words.values.view(np.uint64)
+    classes = classifier.classes[classifier.vocabulary.number(words).values].astype(np.uint64)
+    after = mix(keys[starts] + (classes[starts + 1] + 1) * GOLDEN)
+    before = mix(keys[starts + 1] - (classes[starts] + 1) * GOLDEN)
+    return starts, after.view(np.int64), before.view(np.int64)
+
+
+def _count_table(words: DataFrame, texts: DataFrame, classifier: ClassModel) -> DataFrame:
+    """The stored table of a ``MaskedModel``, from counted ``words`` and all pairs of the texts."""
+
+    def adjacent(batches: Batches) -> Iterator[Sequence]:
+        for part in text_slices(batches):
+            yield _slots(word_keys(part["text"]), classifier)[1:]
+
+    pairs = map_batches(texts, adjacent, "after long, before long")
+    keys = "IF(count > 1, array(after, before, after ^ before), array(after, before))"
+    repeated = (
+        pairs.groupBy("after", "before")
+        .count()
+        .selectExpr(f"explode({keys}) AS key", "count")
+        .groupBy("key")
+        .agg(F.expr("sum(count) AS count"), F.expr("count(*) AS kinds"))
+        .where("count > kinds")
+    )
+    table = repeated.union(words.selectExpr("key", "count", "1L"))
+    return pin_as_table(table.selectExpr("key", "float(count) AS count", "float(kinds) AS kinds"))
+
+
+def _train_step(model: ClassModel, texts: DataFrame, rate: float, seed: int) -> ClassModel:
     """Run Adam in every task, and average the tasks' weights."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
 

@@ -55,10 +55,9 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class CountedVocabulary(Vocabulary):
-    """Also how often each number occurs, and how many ``rare_words`` each shape stands for."""
+    """Also how often each number occurs."""
 
     counts: np.ndarray
-    rare_words: np.ndarray
 
 
 def word_keys(texts: pa.Array) -> Ragged:
@@ -81,17 +80,27 @@ def fit_vocabulary(
     So there are never over ``1 / min_share`` of them, however large the corpus is. The commonest
     come first.
     """
+    counts = count_words(documents, text, keys_of)
+    [(total,)] = counts.agg(F.sum("count")).collect()
+    least = max(2.0, min_share * (total or 0))
+    return collect_vocabulary(counts, counts.where(F.col("count") >= least))
+
+
+def count_words(
+    documents: DataFrame, text: str = "text", keys_of: Callable[[pa.Array], Ragged] = word_keys
+) -> DataFrame:
+    """A stored table of the ``key`` and ``count`` of every word."""
     counted = count_keys(documents.select(text_of(text)), lambda part: keys_of(part["text"]).values)
-    counts = pin_as_table(counted)
-    occurrences, words = np.zeros((2, SHAPES), np.int64)
-    by_shape = counts.groupBy(F.pmod("key", F.lit(SHAPES))).agg(F.sum("count"), F.count("*"))
-    for shape, seen, different in by_shape.collect():
-        occurrences[shape], words[shape] = seen, different
-
-    least = max(2.0, min_share * int(occurrences.sum()))
-    frequent = counts.where(F.col("count") >= least).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("key", "ascending")])
+    return pin_as_table(counted)
+
+
+def collect_vocabulary(counts: DataFrame, chosen: DataFrame) -> CountedVocabulary:
+    """Number the ``chosen`` rows of ``count_words``, the commonest first."""
+    occurrences = np.zeros(SHAPES, np.int64)
+    for shape, seen in counts.groupBy(F.pmod("key", F.lit(SHAPES))).sum("count").collect():
+        occurrences[shape] = seen
+
+    frequent = chosen.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     keys, seen = frequent["key"].to_numpy(), frequent["count"].to_numpy()
     np.subtract.at(occurrences, keys % SHAPES, seen)
-    np.subtract.at(words, keys % SHAPES, 1)
-    return CountedVocabulary(keys, np.concatenate([occurrences, seen]), words)
+    return CountedVocabulary(keys, np.concatenate([occurrences, seen]))

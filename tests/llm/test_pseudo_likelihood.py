@@ -2,17 +2,24 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from clickloom.llm import queries
-from clickloom.llm.pseudo_likelihood import WindowNetwork, fit_masked_model, score_texts
+from clickloom.llm.key_tables import KeyArrays
+from clickloom.llm.pseudo_likelihood import (
+    WindowNetwork,
+    fit_masked_model,
+    log_probabilities,
+    score_texts,
+)
 from clickloom.llm.texts import Ragged
-from clickloom.llm.vocabulary import SHAPES
-from tests.llm.prose import ODD_TEXTS, documents, with_clashes
-from tests.support import tuples
+from clickloom.llm.vocabulary import SHAPES, word_keys
+from tests.llm.prose import ODD_TEXTS, documents, prose, with_clashes
+from tests.support import assert_rows, tuples
 
 
 def _couples(seed: int, count: int = 400) -> str:
@@ -20,6 +27,17 @@ def _couples(seed: int, count: int = 400) -> str:
     return " ".join(f"a{n} b{n}" for n in random.Random(seed).choices(range(20), k=count))
 
 
+def _chances(model, words: Ragged) -> np.ndarray:
+    arrays = KeyArrays.build(model.table.toArrow())
+    return np.exp(log_probabilities(words, model.classifier, arrays.find))
+
+
+def _total_chance(model, around: np.ndarray, keys: np.ndarray) -> float:
+    """The chance that one of the words, or an unseen one of any shape, is amid four others."""
+    texts = np.array([np.insert(around, 2, middle) for middle in [*range(SHAPES), *keys]])
+    return _chances(model, Ragged.of_sizes(texts.ravel(), [5] * len(texts)))[2::5].sum()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_masked_model(documents(spark, [_couples(seed) for seed in range(900)]).coalesce(3))
@@ -40,28 +58,56 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_words_are_predicted_from_both_sides(model):
-    chances = np.exp(model.log_probabilities(model.vocabulary.encode(pa.array([_couples(-1)]))))
+    chances = _chances(model, word_keys(pa.array([_couples(-1)])))
     assert chances[::2].mean() > 0.7 and chances[1::2].mean() > 0.7
 
 
 def test_the_hidden_word_is_not_seen_and_its_probabilities_sum_to_one(model):
-    size = len(model.vocabulary)
-    texts = np.array([[20, 21, middle, 22, 23] for middle in range(size)])
-    chances = np.exp(model.log_probabilities(Ragged.of_sizes(texts.ravel(), [5] * size)))[2::5]
-    chances[:SHAPES] *= model.vocabulary.rare_words + 1
-    assert chances.sum() == pytest.approx(1, abs=0.01)
+    keys = model.classifier.vocabulary.keys
+    assert _total_chance(model, keys[4:8], keys) == pytest.approx(1, abs=0.01)
+
+
+def test_probabilities_sum_to_one_over_rare_words_too(spark):
+    texts = [prose(seed, 300) for seed in range(60)]
+    fitted = fit_masked_model(documents(spark, texts), network=WindowNetwork(inputs=200))
+    keys = word_keys(pa.array(texts)).values
+    assert _total_chance(fitted, keys[:4], np.unique(keys)) == pytest.approx(1, abs=0.005)
+
+
+def test_the_model_grows_with_the_corpus_and_keeps_words_seen_twice(spark):
+    small = ["seldom seldom", _couples(0)]
+    large = [*small, *map(_couples, range(900)), " ".join(f"w{n} w{n}" for n in range(5000))]
+    few, many = (fit_masked_model(documents(spark, texts)) for texts in (small, large))
+    known, unseen = score_texts(documents(spark, ["seldom", "xqzvkj"]), many).collect()
+    assert known.pseudo_log_likelihood > unseen.pseudo_log_likelihood + 0.5
+    assert many.table.count() >= few.table.count() + 5000
+
+
+def test_words_without_an_embedding_are_predicted_from_both_sides(spark):
+    fitted = fit_masked_model(documents(spark, [f"a{n} b{n}" for n in range(3000)] * 5))
+    texts = pa.array([f"a{n} b{(n + shift) % 3000}" for shift in (0, 1) for n in range(3000)])
+    matched, mixed_up = _chances(fitted, word_keys(texts)).reshape(2, -1)
+    rare = fitted.classifier.vocabulary.encode(texts).values.reshape(2, -1) < SHAPES
+    assert matched[rare[0]].min() > 100 * mixed_up[rare[1]].max()
+
+
+@pytest.mark.parametrize("texts", [[], [None], [*ODD_TEXTS, *[_couples(1, 300_000), "a1 b1"] * 2]])
+def test_a_sharded_table_gives_the_same_scores(spark, model, texts):
+    rows = with_clashes(documents(spark, texts), "n_words", "block", "data").coalesce(1)
+    assert_rows(score_texts(rows, model, shard_entries=3), score_texts(rows, model))
 
 
 def test_training_beats_the_word_counts_on_held_out_documents(spark, large_dir):
     corpus = queries.read_corpus_table(spark, large_dir)
     train, held_out = (corpus.where(f"(xxhash64(text) % 4 = 0) = {side}") for side in (False, True))
-    counted, trained = (
-        score_texts(held_out, fit_masked_model(train, epochs=epochs), keep=[])
+    untrained, fitted = (fit_masked_model(train, epochs=epochs) for epochs in (0, 1))
+    counted, trained, with_pairs = (
+        score_texts(held_out, model, keep=[])
         .selectExpr("sum(pseudo_log_likelihood) / sum(n_words)")
         .first()[0]
-        for epochs in (0, 1)
+        for model in (untrained, replace(fitted, table=untrained.table), fitted)
     )
-    assert trained > counted + 0.5
+    assert with_pairs > trained > counted + 0.5
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
