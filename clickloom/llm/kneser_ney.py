@@ -1,32 +1,38 @@
 """An interpolated modified Kneser-Ney model of word n-grams (Chen and Goodman, 1998).
 
 Spark counts and smooths the n-grams; tasks score texts against sorted arrays of their hashes.
-Rare words are predicted as their shape, a finer form of the usual unknown-word token. A model too
-large for one task is applied in parts by ``model_shards``.
+Every corpus is modelled twice. The *word model* knows all words, under 64-bit hashes, and grows
+with the corpus; it tells real words from garbled ones. The *shape model* sees the commonest words
+and only the shapes of the others, and so tells prose from lists and word salad. When they are too
+large for one task, ``key_tables`` and ``model_shards`` apply them in parts.
 
 The model judges the corpus that it is counted from, so it must not learn passages by heart, or a
 good text with many copies would look like spam. A hash of the words around each position puts it
 in one of two halves, which are modelled apart, and the position is predicted by the other half.
 All copies of a passage fall alike, so none vouches for another.
 
-An n-gram's key is a 1 bit, its half and its word numbers, so a shift gives the key of its context.
+In the shape model an n-gram's key is a 1 bit, its half and its word numbers, so a shift gives the
+key of its context. In the word model it is the XOR of the keys of its context and its last word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.llm.copies import Copies
 from clickloom.llm.frames import text_of
-from clickloom.llm.tasks import count_keys
-from clickloom.llm.texts import Ragged, factorize, mix
+from clickloom.llm.key_tables import Find
+from clickloom.llm.spelling import Spelling, fit_spelling
+from clickloom.llm.tasks import Batches, count_keys, map_batches, text_slices
+from clickloom.llm.texts import GOLDEN, Ragged, factorize, mix
 from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, fit_vocabulary, word_keys
 from clickloom.sources.scratch import pin_as_table
 
@@ -92,13 +98,67 @@ class ModelArrays:
         return grams.totals(-np.log2(self.probabilities(grams.values ^ BASE**self.order)))
 
 
+@dataclass(frozen=True)
+class WordModel:
+    """A ``table`` with the ``key`` of n-grams and contexts, which backs off to words' ``spelling``.
+
+    An n-gram's ``mass`` is its discounted count. A context's is what the discounts take from the
+    ``total`` of its counts.
+    """
+
+    table: DataFrame
+    spelling: Spelling
+
+
+class HashedGrams(NamedTuple):
+    """The key of each word and text end, and those of its ``contexts`` of 0, 1 and more words.
+
+    A context's lowest bit is its half, and the next tells whether it starts a text.
+    """
+
+    words: Ragged
+    contexts: list[np.ndarray]
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array, order: int, other_half: bool = False) -> HashedGrams:
+        """Positions are counted in their own half, and predicted by the ``other_half``."""
+        ended = _ended_words(texts)
+        words = mix(ended.values.view(np.uint64) + GOLDEN)
+        framed, places = Ragged(words, ended.bounds).padded(order - 1, 0)
+        contexts = [(_halves(ended) ^ other_half).astype(np.uint64)]
+        for back in range(1, order):
+            earlier = framed[places - back]
+            marks = (earlier == 0) * np.uint64(2) | contexts[0]
+            contexts.append(mix((contexts[-1] + 1) * GOLDEN + earlier) << 2 | marks)
+        words, *contexts = (keys.view(np.int64) for keys in (words, *contexts))
+        return cls(Ragged(words, ended.bounds), contexts)
+
+    @property
+    def keys(self) -> np.ndarray:
+        """All that ``entropies`` looks up."""
+        return np.concatenate(self.contexts + [keys ^ self.words.values for keys in self.contexts])
+
+    def entropies(self, find: Find, spelled: np.ndarray) -> np.ndarray:
+        """Per text, the bits per word under a ``WordModel``, given its ``Spelling.chances``."""
+        chance = spelled.copy()
+        for contexts in self.contexts:
+            (own, _), (freed, total) = find(contexts ^ self.words.values), find(contexts)
+            np.divide(own + freed * chance, total, out=chance, where=total > 0)
+        return self.words.totals(-np.log2(chance)) / self.words.sizes
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A ``table`` of each n-gram's ``key``, discounted ``share`` and its context's ``backoff``."""
+    """The shape model, the model of all ``words``, and the ``copies`` in their corpus.
+
+    The ``table`` has each n-gram's ``key``, discounted ``share`` and its context's ``backoff``.
+    """
 
     table: DataFrame
     vocabulary: Vocabulary
     order: int
+    words: WordModel
+    copies: Copies
 
     @property
     def outcomes(self) -> int:
@@ -121,8 +181,10 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count every n-gram of every text, and smooth the counts. A null text counts as empty.
 
-    Words under ``min_word_share`` of either half count as their shape. An n-gram seen under
-    ``min_count`` times is not stored, and gives its whole mass to the shorter contexts.
+    An n-gram seen under ``min_count`` times in its half is not stored, and gives its whole mass to
+    the shorter contexts. In the shape model alone, words under ``min_word_share`` of either half
+    count as their shape. The word model reads one text of each group of near copies: their edits
+    would move positions to the other half, until both knew the text by heart.
     """
     if not 2 <= order <= 4 or min_word_share < 1 / 32_000:
         raise ValueError("The order must be 2, 3 or 4, and min_word_share at least 1 / 32000")
@@ -135,14 +197,8 @@ def fit_kneser_ney(
 
     # Each half has its own discounts for each length.
     group = F.expr(f"int(2 * (length - 1) + (key >> {WORD_BITS} * length) % 2)")
-    spectra = [{} for _ in range(2 * order)]
-    rare = counts.where("adjusted <= 4").groupBy(group, "adjusted").count()
-    for number, adjusted, grams in rare.collect():
-        spectra[number][adjusted] = grams
-    by_group = F.array(*(F.lit(list(discounts(spectrum))) for spectrum in spectra))
-    usual = by_group[group][F.expr("int(least(adjusted, 3)) - 1")]
     kept = F.col("seen") >= min_count
-    discount = F.when(kept, usual).otherwise(F.col("adjusted"))
+    discount = _discount(counts, group, kept, order)
 
     # A context has at most one row per word number, so these windows are small in any corpus.
     context = Window.partitionBy("context")
@@ -153,7 +209,9 @@ def fit_kneser_ney(
         ((F.col("adjusted") - discount) / total).cast("float").alias("share"),
         (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
     )
-    return KneserNeyModel(pin_as_table(table.where(kept).drop("seen")), vocabulary, order)
+    table, copies = pin_as_table(table.where(kept).drop("seen")), Copies.find(documents, text)
+    words = _fit_word_model(copies.originals(), order, min_count)
+    return KneserNeyModel(table, vocabulary, order, words, copies)
 
 
 def discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
@@ -167,8 +225,7 @@ def discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
 
 def word_grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Ragged:
     """The key of the n-gram that ends in each word of a text, and of the one at its end."""
-    words = word_keys(texts)
-    ended = Ragged.of_sizes(np.insert(words.values, words.bounds[1:], 0), words.sizes + 1)
+    ended = _ended_words(texts)
     numbers = vocabulary.number(ended)
     numbers.values[numbers.bounds[1:] - 1] = END
     framed, places = numbers.padded(order - 1, START)
@@ -178,6 +235,54 @@ def word_grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Ragged:
     return Ragged(keys, ended.bounds)
 
 
+def _fit_word_model(texts: DataFrame, order: int, min_count: int) -> WordModel:
+    """Count and smooth the n-grams of all words, with counts as in ``_adjusted_counts``."""
+
+    def positions(batches: Batches) -> Iterator[Sequence]:
+        for part in text_slices(batches):
+            grams = HashedGrams.of_texts(part["text"], order)
+            yield grams.words.values, *grams.contexts
+
+    names, levels = ["word", *(f"context_{size}" for size in range(order))], []
+    level = map_batches(texts, positions, ", ".join(f"{name} long" for name in names))
+    level = level.withColumn("seen", F.lit(1))
+    for length in range(order, 0, -1):
+        grouped = level.groupBy(*names[: length + 1])
+        level = pin_as_table(grouped.agg(F.expr("sum(seen) seen"), F.expr("count(*) n")))
+        context = f"{names[length]} AS context"
+        adjusted = f"IF({names[length]} & 2 = 2, seen, n) AS adjusted"
+        levels.append(level.selectExpr(f"{length} AS length", context, "word", "seen", adjusted))
+
+    counts, kept = reduce(DataFrame.union, levels), F.col("seen") >= min_count
+    discount = _discount(counts, F.expr("int(2 * (length - 1) + (context & 1))"), kept, order)
+    counts = counts.withColumn("discount", discount)
+    grams = counts.where(kept).selectExpr("context ^ word", "float(adjusted - discount)", "0F")
+    contexts = (
+        counts.groupBy(F.col("context").alias("key"))
+        .agg(*map(F.expr, ("sum(discount) mass", "sum(adjusted) total", "max(seen) seen")))
+        .where(kept)
+        .selectExpr("key", "float(mass) AS mass", "float(total) AS total")
+    )
+    return WordModel(pin_as_table(contexts.union(grams)), fit_spelling(texts))
+
+
+def _discount(counts: DataFrame, group: Column, kept: Column, order: int) -> Column:
+    """What an n-gram gives up: the discount of its ``group`` if it is ``kept``, or else all."""
+    spectra = [{} for _ in range(2 * order)]
+    rare = counts.where("adjusted <= 4").groupBy(group, "adjusted").count()
+    for number, adjusted, grams in rare.collect():
+        spectra[number][adjusted] = grams
+    by_group = F.array(*(F.lit(list(discounts(spectrum))) for spectrum in spectra))
+    usual = by_group[group][F.expr("int(least(adjusted, 3)) - 1")]
+    return F.when(kept, usual).otherwise(F.col("adjusted"))
+
+
+def _ended_words(texts: pa.Array) -> Ragged:
+    """The ``word_keys``, with a 0 for the end of each text."""
+    words = word_keys(texts)
+    return Ragged.of_sizes(np.insert(words.values, words.bounds[1:], 0), words.sizes + 1)
+
+
 def _halves(words: Ragged) -> np.ndarray:
     """0 or 1 for each word: the parity of one hash bit of every word within reach."""
     marks, places = Ragged((words.values >> 8).astype(np.uint8), words.bounds).padded(REACH, 0)

@@ -1,7 +1,8 @@
 """Quality filtering by length, repetition and n-gram perplexity.
 
 A text that is much harder to predict than others of its language is garbled; one that is much
-easier is a list, a template or spam. Both bands of a language come from the quartiles of all its
+easier is a list, a template or spam. It is judged under the shape model and under the word model,
+each with its own pair of bands. The bands of a language come from the quartiles of all its
 documents that pass the basic rules, so a corpus without outliers loses nothing.
 """
 
@@ -16,15 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, text_of
-from clickloom.llm.kneser_ney import KneserNeyModel, word_grams
+from clickloom.llm.key_tables import SHARD_ENTRIES, Find, annotate_from_table
+from clickloom.llm.kneser_ney import HashedGrams, KneserNeyModel, word_grams
 from clickloom.llm.model_shards import sharded_entropies
-from clickloom.llm.tasks import annotate
 from clickloom.llm.texts import GOLDEN, Ragged, byte_set, factorize, ranges, shingles, split_words
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 5
+# What the columns of the shape model and of the word model start with.
+MODELS = ("", "word_")
 
 _SYMBOLS = byte_set(b"#*$%&|<>")
 
@@ -56,10 +59,11 @@ def judge_quality(
     doc_id: str = "doc_id",
     text: str = "text",
     language: str = "lang",
-    shard_entries: int = 3_000_000,
+    shard_entries: int = SHARD_ENTRIES,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, the ``perplexity`` per
     word, the ``lower_band`` and ``upper_band`` it is held against, and the row's ``fingerprint``.
+    The perplexity and its bands are the shape model's; the word model's start with ``word_``.
 
     Whole texts are scored. A model of up to ``shard_entries`` n-grams is broadcast; a larger one is
     cut into shards of about that size, with the same result.
@@ -77,20 +81,17 @@ def judge_quality(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
     quartiles = Lookup.build(_quartiles(measured, rules.min_band_documents), ["language"])
-    room = F.greatest(F.expr("third - first"), F.lit(rules.min_range_bits))
-    room *= F.expr("sqrt(greatest(1, usual_words / (n_words + 1)))")
-    lower = F.col("first") - rules.lower_reach * room
-    upper = F.col("third") + rules.upper_reach * room
-    within = F.coalesce(F.col("entropy").between(lower, upper), F.lit(True))
+    kept, figures = ~F.col("base_failed"), []
+    for prefix in MODELS:
+        entropy, first, third = (F.col(prefix + name) for name in ("entropy", "first", "third"))
+        room = F.greatest(third - first, F.lit(rules.min_range_bits))
+        room *= F.expr("sqrt(greatest(1, usual_words / (n_words + 1)))")
+        lower, upper = first - rules.lower_reach * room, third + rules.upper_reach * room
+        kept &= F.coalesce(entropy.between(lower, upper), F.lit(True))
+        bits = {"perplexity": entropy, "lower_band": lower, "upper_band": upper}
+        figures += [F.pow(2.0, value).alias(prefix + name) for name, value in bits.items()]
     return attach(measured, quartiles).select(
-        "doc_id",
-        *STATISTICS,
-        "base_failed",
-        (~F.col("base_failed") & within).alias("kept"),
-        F.pow(2.0, "entropy").alias("perplexity"),
-        F.pow(2.0, lower).alias("lower_band"),
-        F.pow(2.0, upper).alias("upper_band"),
-        "fingerprint",
+        "doc_id", *STATISTICS, "base_failed", kept.alias("kept"), *figures, "fingerprint"
     )
 
 
@@ -148,23 +149,33 @@ def _fingerprint(doc_id: str, text: str, language: str) -> Column:
 
 
 def _measure(rows: DataFrame, model: KneserNeyModel, shard_entries: int) -> DataFrame:
-    """Store the rows with the ``STATISTICS`` and the ``entropy`` per word in place of the text."""
-    keep, schema = rows.drop("text").columns, ", ".join(f"{name} long" for name in STATISTICS)
+    """Store the rows with the ``STATISTICS`` and each model's ``entropy`` in place of the text."""
     arrays = model.arrays(shard_entries)
-    if arrays is None:
-        counted = pin_as_table(annotate(rows, "text", text_statistics, schema, keep))
-        entropies = Lookup.build(sharded_entropies(rows, model, shard_entries), ["fingerprint"])
-        return pin_as_table(attach(counted, entropies))
+    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+    vocabulary, order, spelling = model.vocabulary, model.order, model.words.spelling
 
-    shared, vocabulary = rows.sparkSession.sparkContext.broadcast(arrays), model.vocabulary
+    def keys_of(texts: pa.Array) -> np.ndarray:
+        return HashedGrams.of_texts(texts, order, other_half=True).keys
 
-    def measure(texts: pa.Array) -> Sequence:
-        grams = word_grams(texts, vocabulary, shared.value.order)
-        return *text_statistics(texts), shared.value.bits(grams) / grams.sizes
+    def measure(texts: pa.Array, find: Find) -> Sequence:
+        hashed = HashedGrams.of_texts(texts, order, other_half=True)
+        bits = [hashed.entropies(find, spelling.chances(texts))]
+        if shared.value is not None:
+            grams = word_grams(texts, vocabulary, order)
+            bits.append(shared.value.bits(grams) / grams.sizes)
+        return *text_statistics(texts), *bits
 
-    measured = pin_as_table(annotate(rows, "text", measure, f"{schema}, entropy double", keep))
+    keep, schema = rows.drop("text").columns, ", ".join(f"{name} long" for name in STATISTICS)
+    schema += ", word_entropy double" + ("" if arrays is None else ", entropy double")
+    table = model.words.table
+    measured = pin_as_table(
+        annotate_from_table(rows, "text", table, keys_of, measure, schema, keep, shard_entries)
+    )
     shared.destroy()
-    return measured
+    if arrays is not None:
+        return measured
+    entropies = Lookup.build(sharded_entropies(rows, model, shard_entries), ["fingerprint"])
+    return pin_as_table(attach(measured, entropies))
 
 
 def _quartiles(measured: DataFrame, min_documents: int) -> DataFrame:
@@ -175,13 +186,16 @@ def _quartiles(measured: DataFrame, min_documents: int) -> DataFrame:
     histogram = (
         measured.where("NOT base_failed")
         .withColumn("entropy", F.round("entropy", 2))
+        .withColumn("word_entropy", F.round("word_entropy", 2))
         .withColumn("size", F.expr("round(log2(n_words + 1), 1)"))
-        .groupBy("language", "entropy", "size")
+        .groupBy("language", "entropy", "word_entropy", "size")
         .count()
     )
     summary = histogram.groupBy("language").agg(
         F.expr("percentile(entropy, 0.25, count) AS first"),
         F.expr("percentile(entropy, 0.75, count) AS third"),
+        F.expr("percentile(word_entropy, 0.25, count) AS word_first"),
+        F.expr("percentile(word_entropy, 0.75, count) AS word_third"),
         F.expr("pow(2, percentile(size, 0.5, count)) AS usual_words"),
         F.expr("sum(count) AS documents"),
     )

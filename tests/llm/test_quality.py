@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from itertools import pairwise
 from statistics import geometric_mean
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ from clickloom.llm import queries
 from clickloom.llm.kneser_ney import BASE, END, START, fit_kneser_ney, word_grams
 from clickloom.llm.model_shards import ShardMap
 from clickloom.llm.quality import drop_low_quality, judge_quality, text_statistics
-from clickloom.llm.vocabulary import fit_vocabulary
+from clickloom.llm.vocabulary import Vocabulary, fit_vocabulary, word_keys
 from clickloom.session import setting
 from tests.llm.brute_force import words_of
 from tests.llm.prose import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose, with_clashes
@@ -38,7 +41,7 @@ def _statistics(text: str) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def _textbook_model(trigrams: list[tuple], outcomes: int) -> Callable[[tuple], float]:
+def _textbook_model(trigrams: list[tuple], base: dict[int, float]) -> Callable[[tuple], float]:
     seen = Counter(gram[cut:] for gram in trigrams for cut in range(3))
     extensions = Counter(gram[1:] for gram in seen)
     counts = {g: seen[g] if len(g) == 3 or g[0] == START else extensions[g] for g in seen}
@@ -58,21 +61,35 @@ def _textbook_model(trigrams: list[tuple], outcomes: int) -> Callable[[tuple], f
         freed[gram[:-1]] += discount(gram)
 
     def chance(gram: tuple) -> float:
-        lower = chance(gram[1:]) if len(gram) > 1 else 1 / outcomes
+        lower = chance(gram[1:]) if len(gram) > 1 else base[gram[0]]
         own = counts[gram] - discount(gram) if gram in counts else 0
         return (own + freed[gram[:-1]] * lower) / totals[gram[:-1]] if totals[gram[:-1]] else lower
 
     return chance
 
 
-def _textbook_perplexities(vocabulary) -> list[float]:
+def _textbook_spelling(vocabulary) -> dict[int, float]:
+    blanks = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+    data = (" " + "".join(f"{text or ''}  " for text in TEXTS)).encode().translate(blanks)
+    pairs, firsts = Counter(pairwise(data)), Counter(data[:-1])
+
+    def chance(word: str) -> float:
+        steps = pairwise(f" {word} ".encode())
+        return max(math.prod((pairs[a, b] + 1 / 256) / (firsts[a] + 1) for a, b in steps), 2**-64)
+
+    words = list({word for text in TEXTS for word in words_of(text)})
+    return dict(zip([*vocabulary.encode(pa.array(words)).values, END], map(chance, [*words, ""])))
+
+
+def _textbook_perplexities(vocabulary, base: dict[int, float] | None = None) -> list[float]:
     texts = []
     for text in (pa.array([text or ""]) for text in TEXTS):
         framed = [START, START, *vocabulary.encode(text).values.tolist(), END]
         halves = word_grams(text, vocabulary, 3).values // BASE**3 % 2
         texts.append(list(zip(halves, zip(framed, framed[1:], framed[2:]), strict=True)))
     others = [[gram for text in texts for half, gram in text if half != own] for own in (0, 1)]
-    models = [_textbook_model(trigrams, len(vocabulary) + 1) for trigrams in others]
+    base = base or defaultdict(lambda: 1 / (len(vocabulary) + 1))
+    models = [_textbook_model(trigrams, base) for trigrams in others]
     return [1 / geometric_mean(models[half](gram) for half, gram in text) for text in texts]
 
 
@@ -92,6 +109,9 @@ def test_perplexities_equal_the_textbook_model_in_any_number_of_shards(spark, mo
     judged = judge_quality(documents(spark, TEXTS), model, shard_entries=shard_entries)
     found = [value for _, value in sorted(tuples(judged.select("doc_id", "perplexity")))]
     assert found == pytest.approx(_textbook_perplexities(model.vocabulary), 1e-5)
+    words = Vocabulary(np.unique(word_keys(pa.array([text or "" for text in TEXTS])).values))
+    found = [value for _, value in sorted(tuples(judged.select("doc_id", "word_perplexity")))]
+    assert found == pytest.approx(_textbook_perplexities(words, _textbook_spelling(words)), 1e-5)
 
 
 @pytest.mark.parametrize("order", [2, 4])
@@ -150,6 +170,14 @@ def test_a_clean_text_stays_however_often_it_is_copied(spark):
     assert judge_quality(rows, fit_kneser_ney(rows)).where("NOT kept").isEmpty()
 
 
+def test_a_clean_text_stays_when_its_copies_are_edited_everywhere(spark):
+    popular = prose(1000, 200).split()
+    edited = [" ".join([*popular[: n % 200], f"ka{n}", *popular[n % 200 :]]) for n in range(600)]
+    rows = documents(spark, [prose(seed, 200) for seed in range(600)] + edited)
+    judged = judge_quality(rows, fit_kneser_ney(rows))
+    assert judged.where("word_perplexity NOT BETWEEN word_lower_band AND word_upper_band").isEmpty()
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark, large_dir):
     labels = queries.read_corpus_table(spark, large_dir, "labels")
     judged = queries.quality_rules(spark, large_dir).join(labels, "doc_id").toPandas()
@@ -159,6 +187,24 @@ def test_labelled_junk_goes_and_clean_documents_stay(spark, large_dir):
     assert kept[0] < 0.25 and kept[1] > 0.995
 
 
+def test_texts_with_garbled_content_words_go(spark, medium_dir):
+    corpus = queries.read_corpus_table(spark, medium_dir).select("doc_id", "text", "lang", "source")
+    rows, dice = sorted(tuples(corpus)), random.Random(0)
+    counts = Counter(word for row in rows for word in words_of(row[1]))
+    least = 2e-4 * counts.total()
+
+    # The corrupted texts are made up for the test: infrequent words keep only their shape.
+    def garble(word: str) -> str:
+        letters = (dice.choice(ascii_lowercase) if c in ascii_lowercase else c for c in word)
+        return word if counts[word] >= least else "".join(letters)
+
+    long = [row for row in rows if row[2] == "en" and len(words_of(row[1])) > 300][:10]
+    junk = [(-1, " ".join(map(garble, words_of(row[1]))), "en", None) for row in long]
+    mixed = corpus.union(table(spark, junk, DOCUMENT_SCHEMA))
+    judged = judge_quality(mixed, fit_kneser_ney(mixed)).where("doc_id = -1").collect()
+    assert len(judged) == 10 and [row for row in judged if row.kept] == []
+
+
 def test_an_empty_corpus(spark):
     nothing = documents(spark, [])
     empty = fit_kneser_ney(nothing)
