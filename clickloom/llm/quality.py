@@ -2,8 +2,9 @@
 
 A text that is much harder to predict than others of its language is garbled; one that is much
 easier is a list, a template or spam. It is judged under the shape model and under the word model,
-each with its own pair of bands. The bands of a language come from the quartiles of all its
-documents that pass the basic rules, so a corpus without outliers loses nothing.
+each with its own pair of bands. A language's bands come from the median and the median absolute
+deviation of its documents that pass the basic rules, with each group of copies counted once. So a
+corpus without outliers loses nothing, and junk cannot make room for itself by being copied.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.llm.copies import Copies
 from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, text_of
 from clickloom.llm.key_tables import SHARD_ENTRIES, Find, annotate_from_table
 from clickloom.llm.kneser_ney import HashedGrams, KneserNeyModel, word_grams
@@ -37,11 +39,12 @@ class QualityRules:
     """When a document is rejected.
 
     It fails the basic rules with under ``min_words`` words, or with over ``max_repeat_percent``
-    of them in repeated five-word windows. Otherwise its log perplexity must lie no more than
-    ``lower_reach`` interquartile ranges below its language's first quartile, and ``upper_reach``
-    above the third. A range counts as ``min_range_bits`` at least, and texts shorter than their
-    language's median get more room, as their perplexity is less certain. A language with under
-    ``min_band_documents`` documents has no bands.
+    of them in repeated five-word windows. Otherwise its log perplexities must lie no more than
+    ``lower_reach`` ranges below its language's usual range, and ``upper_reach`` above it. That
+    range is the median plus and minus the median absolute deviation, and counts as
+    ``min_range_bits`` wide at least. Texts shorter than their language's median get more room, as
+    their perplexity is less certain. A language with under ``min_band_documents`` documents,
+    copies aside, has no bands.
     """
 
     min_words: int = 10
@@ -75,22 +78,26 @@ def judge_quality(
         column(doc_id).alias("doc_id"),
         F.coalesce(column(language).cast("string"), F.lit("")).alias("language"),
         _fingerprint(doc_id, text, language).alias("fingerprint"),
+        F.xxhash64(text_of(text)).alias("text_key"),
         text_of(text),
     )
     measured = _measure(rows, model, shard_entries)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
-    quartiles = Lookup.build(_quartiles(measured, rules.min_band_documents), ["language"])
+    copies = model.copies
+    if copies.documents is not documents or copies.text != text:
+        copies = Copies.find(documents, text)
+    usual = Lookup.build(_usual_ranges(measured, copies, rules.min_band_documents), ["language"])
     kept, figures = ~F.col("base_failed"), []
     for prefix in MODELS:
-        entropy, first, third = (F.col(prefix + name) for name in ("entropy", "first", "third"))
-        room = F.greatest(third - first, F.lit(rules.min_range_bits))
+        entropy, low, high = (F.col(prefix + name) for name in ("entropy", "low", "high"))
+        room = F.greatest(high - low, F.lit(rules.min_range_bits))
         room *= F.expr("sqrt(greatest(1, usual_words / (n_words + 1)))")
-        lower, upper = first - rules.lower_reach * room, third + rules.upper_reach * room
+        lower, upper = low - rules.lower_reach * room, high + rules.upper_reach * room
         kept &= F.coalesce(entropy.between(lower, upper), F.lit(True))
         bits = {"perplexity": entropy, "lower_band": lower, "upper_band": upper}
         figures += [F.pow(2.0, value).alias(prefix + name) for name, value in bits.items()]
-    return attach(measured, quartiles).select(
+    return attach(measured, usual).select(
         "doc_id", *STATISTICS, "base_failed", kept.alias("kept"), *figures, "fingerprint"
     )
 
@@ -178,25 +185,33 @@ def _measure(rows: DataFrame, model: KneserNeyModel, shard_entries: int) -> Data
     return pin_as_table(attach(measured, entropies))
 
 
-def _quartiles(measured: DataFrame, min_documents: int) -> DataFrame:
-    """Per language, the quartiles of the bits per word and the median length.
+def _usual_ranges(measured: DataFrame, copies: Copies, min_documents: int) -> DataFrame:
+    """Per language, the median length and each model's usual bits per word, ``low`` to ``high``.
 
-    They are read off a fine histogram, whose size does not depend on the number of documents.
+    A group of copies counts once, with its mean. The medians are read off fine histograms, whose
+    size does not depend on the number of documents.
     """
-    histogram = (
-        measured.where("NOT base_failed")
-        .withColumn("entropy", F.round("entropy", 2))
-        .withColumn("word_entropy", F.round("word_entropy", 2))
-        .withColumn("size", F.expr("round(log2(n_words + 1), 1)"))
-        .groupBy("language", "entropy", "word_entropy", "size")
+    variants = Lookup.from_stored(copies.variants, ["text_key"])
+    bins = ", ".join(f"'{prefix}entropy', round(avg({prefix}entropy), 2)" for prefix in MODELS)
+    histograms = pin_as_table(
+        attach(measured.where("NOT base_failed"), variants)
+        .groupBy("language", F.coalesce("original", "text_key"))
+        .agg(F.expr(f"map({bins}, 'size', round(log2(avg(n_words) + 1), 1)) AS bins"))
+        .selectExpr("language", "explode(bins) AS (figure, bin)")
+        .groupBy("language", "figure", "bin")
         .count()
     )
-    summary = histogram.groupBy("language").agg(
-        F.expr("percentile(entropy, 0.25, count) AS first"),
-        F.expr("percentile(entropy, 0.75, count) AS third"),
-        F.expr("percentile(word_entropy, 0.25, count) AS word_first"),
-        F.expr("percentile(word_entropy, 0.75, count) AS word_third"),
-        F.expr("pow(2, percentile(size, 0.5, count)) AS usual_words"),
-        F.expr("sum(count) AS documents"),
+    by_figure = Window.partitionBy("language", "figure")
+    spreads = (
+        histograms.withColumn("median", F.percentile("bin", 0.5, F.col("count")).over(by_figure))
+        .groupBy("language", "figure", "median")
+        .agg(F.expr("percentile(abs(bin - median), 0.5, count) spread"), F.expr("sum(count) texts"))
+        .where(F.col("texts") >= min_documents)
     )
-    return summary.where(F.col("documents") >= min_documents).drop("documents")
+    ends = (
+        F.expr(f"max(IF(figure = '{prefix}entropy', median {sign} spread, NULL)) AS {prefix}{end}")
+        for prefix in MODELS
+        for end, sign in (("low", "-"), ("high", "+"))
+    )
+    length = F.expr("max(IF(figure = 'size', pow(2, median), NULL)) AS usual_words")
+    return spreads.groupBy("language").agg(length, *ends)

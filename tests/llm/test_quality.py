@@ -178,6 +178,16 @@ def test_a_clean_text_stays_when_its_copies_are_edited_everywhere(spark):
     assert judged.where("word_perplexity NOT BETWEEN word_lower_band AND word_upper_band").isEmpty()
 
 
+def test_copies_of_junk_in_a_third_of_the_rows_do_not_widen_the_bands(spark):
+    # The junk is made up: words drawn evenly from the lexicon, in exact and in near copies.
+    clean = [prose(seed, 200) for seed in range(600)]
+    lexicon = sorted({word for text in clean for word in text.split()})
+    salad = " ".join(random.Random(0).sample(lexicon, 200))
+    rows = documents(spark, clean + [salad] * 150 + [f"{salad} {word}" for word in lexicon[:150]])
+    kept = judge_quality(rows, fit_kneser_ney(rows)).where("kept")
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(600)])
+
+
 def test_labelled_junk_goes_and_clean_documents_stay(spark, large_dir):
     labels = queries.read_corpus_table(spark, large_dir, "labels")
     judged = queries.quality_rules(spark, large_dir).join(labels, "doc_id").toPandas()
