@@ -76,15 +76,13 @@ class Census:
         return runs
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, length: str = "length", slack: float = 0.0005
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> DataFrame:
     """Add each piece's ``sequence_id``, from 0 up, and its ``offset`` there, gapless from 0.
 
-    Once the waiting pieces would fill no more than the share ``slack`` of the sequences, those
-    without a gap stop waiting for one. Pieces of equal length are ordered by a hash of their row,
-    so the result does not depend on the partitioning, and repeated rows are packed each. A length
-    that is null, under 1 or over ``capacity`` gets nulls, and an empty table stays empty.
+    Sweeps go on until every piece is placed, and open only sequences that are sure to be needed.
+    Pieces of equal length are ordered by a hash of their row, so the result does not depend on the
+    partitioning, and repeated rows are packed each. A length that is null, under 1 or over
+    ``capacity`` gets nulls, and an empty table stays empty.
     """
     stored = pin_as_table(
         set_aside(pieces, column(length).try_cast("int").alias("size")).selectExpr(
@@ -98,8 +96,6 @@ def pack_pieces(
     while (census := Census.of(state, capacity)).pieces.any():
         if over_half := census.pieces[capacity // 2 + 1 :].sum():
             most = over_half
-        elif census.pieces @ census.sizes <= int(slack * sequences) * capacity:
-            most = census.pieces.sum()
         else:
             most = census.needed_sequences()
         openings = census.openings(int(most))

@@ -99,6 +99,12 @@ def test_few_sweeps_pack_as_tightly_as_sequential_best_fit(spark, monkeypatch, l
     _assert_well_packed(packed, 2048)
 
 
+def test_the_last_pieces_of_a_large_input_still_find_their_gaps(spark):
+    lengths = [2048] * 2000 + [1100, 500, 200, 100]
+    packed = pack_pieces(table(spark, [(length,) for length in lengths], "length long"))
+    assert packed.select("sequence_id").distinct().count() == _best_fit_decreasing(lengths, 2048)
+
+
 def test_unfit_lengths_get_nulls_and_the_partitioning_does_not_matter(spark, as_if_large):
     lengths = [None, 0, 11, 2**40, *[6, 4, 3] * 5]
     rows = table(spark, list(enumerate(lengths)), "n int, length long")
