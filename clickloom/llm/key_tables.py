@@ -1,16 +1,19 @@
 """Measuring texts against a stored table of any size, whose ``key`` is a 64-bit hash.
 
-A small table is broadcast. A large one is cut into shards by ranges of keys, and the texts into
-blocks. A block asks for each of its keys once, so frequent words make no shard hot, and it is
-measured when the answers are back. A task holds one shard or one block at a time.
+A table is stored in shards by ranges of keys. A small one is broadcast. For a large one the texts
+are cut into blocks. A block asks for each of its keys once, so frequent words make no shard hot,
+and it is measured when the answers are back. It sends only the first bits of a key, and gets every
+entry that starts so. A task holds one shard or one block at a time, and the table never moves.
+The texts take turns in waves, each of which frees its disk space before the next begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickloom.llm.frames import column, other_columns, text_of
+from clickloom.llm.parcels import (
+    Columns,
+    each_row,
+    joined,
+    pack_batch,
+    pack_sorted,
+    summed,
+    unpack_batch,
+    unpack_sorted,
+)
 from clickloom.llm.tasks import Batches, annotate, map_batches, run_bounds, text_slices
-from clickloom.llm.texts import factorize
-from clickloom.sources.scratch import pin_as_table
+from clickloom.sources.folders import Buckets, Folder
+from clickloom.sources.scratch import pin_as_table, pin_outcome
 
 # Gives one array for each column of a table but the key, with 0 where a key is not in the table.
 Find = Callable[[np.ndarray], np.ndarray]
 
 SHARD_ENTRIES = 3_000_000
-BLOCK_BYTES = 2 << 20
-BLOCKS_PER_TASK = 16
-
-
-class KeyArrays(NamedTuple):
+# A stored shard is added up in memory from about this many partial sums.
+SHARD_SUMS = 1_200_000
+# This many first bits of a key decide its shard.
+RANGE_BITS = 20
+# A request has this many more bits than it takes to number the entries, so few match by chance.
+SPARE_BITS = 3
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_TASK = 4
+# The texts go in so many waves, unless a wave would have too few bytes, or too many for a shard.
+WAVES = 8
+LEAST_WAVE_BYTES = 32 << 20
+MOST_WAVE_BYTES_PER_SHARD = 32 << 20
+
+SUMS_SCHEMA = "entries long, data binary"
+_MAIL_SCHEMA = "block long, shard long, data binary"
+
+
+@dataclass(frozen=True)
+class KeyArrays:
     """A table, or a part of one, as sorted ``keys`` and a row of ``values`` per column."""
 
     keys: np.ndarray
@@ -39,28 +66,108 @@ class KeyArrays(NamedTuple):
 
     @classmethod
     def build(cls, entries: pa.Table) -> KeyArrays:
-        keys, *values = (part.to_numpy() for part in entries.columns)
-        order = np.argsort(keys)
-        return cls(keys[order], np.array([part[order] for part in values]))
+        order = np.argsort(entries["key"].to_numpy())
+        return cls.of_sorted([part.to_numpy()[order] for part in entries.columns])
 
-    def find_sorted(self, keys: np.ndarray) -> np.ndarray:
-        """Like ``find``, and faster for keys that are distinct and ascending."""
-        if not len(self.keys):
-            return np.zeros((len(self.values), len(keys)), self.values.dtype)
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values.take(places, axis=1), 0)
+    @classmethod
+    def of_sorted(cls, columns: Columns) -> KeyArrays:
+        return cls(columns[0], np.array(columns[1:]))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        distinct, places = factorize(keys)
-        order, found = np.argsort(distinct), np.empty((len(self.values), len(distinct)))
-        found[:, order] = self.find_sorted(distinct[order])
-        return found.take(places, axis=1)
+        if not len(self.keys):
+            return np.zeros((len(self.values), len(keys)))
+        places = self._nearest(keys)
+        return np.multiply(self.values.take(places, axis=1), self.keys[places] == keys, dtype=float)
+
+    def starting_with(self, prefixes: np.ndarray, shift: int) -> Columns:
+        """The entries whose key, less its last ``shift`` bits, is among distinct ``prefixes``."""
+        places, found = self._nearest(prefixes << shift), []
+        while len(places):
+            places = places[self.keys[places] >> shift == prefixes]
+            found.append(places)
+            places = places[places + 1 < len(self.keys)]
+            places, prefixes = places + 1, self.keys[places] >> shift
+        places = np.sort(np.concatenate(found), kind="stable")
+        return [self.keys[places], *self.values.take(places, axis=1)]
+
+    @cached_property
+    def _slots(self) -> tuple[int, np.ndarray]:
+        """Hashes lie evenly, so their first bits tell where to start looking."""
+        span = int(self.keys[-1]) - int(self.keys[0])
+        shift = max(0, span.bit_length() - len(self.keys).bit_length() - 1)
+        sizes = np.bincount((self.keys >> shift) - (self.keys[0] >> shift) + 1)
+        return shift, np.cumsum(sizes, dtype=np.int32)
+
+    def _nearest(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first entry at or above each key, or else that of the last one."""
+        (shift, starts), keys = self._slots, keys.clip(self.keys[0], self.keys[-1])
+        places = starts[(keys >> shift) - (self.keys[0] >> shift)].astype(np.int64)
+        behind = np.flatnonzero(self.keys[places] < keys)
+        while len(behind):
+            places[behind] = moved = places[behind] + 1
+            behind = behind[self.keys[moved] < keys[behind]]
+        return places
+
+
+@dataclass(frozen=True)
+class KeyTable:
+    """``entries`` distinct keys with the float columns ``names``, in one parcel per shard."""
+
+    parcels: DataFrame
+    names: Sequence[str]
+    shards: int
+    entries: int
+
+    @classmethod
+    def build(
+        cls,
+        sums: DataFrame,
+        settle: Callable[[Columns], Columns],
+        names: Sequence[str],
+        folder: Folder,
+    ) -> KeyTable:
+        """Add up stored parcels of partial ``sums``, and save what ``settle`` makes of the totals.
+
+        The parcels have the ``SUMS_SCHEMA``. ``settle`` may drop keys, but must keep their order.
+        """
+        [(size,)] = sums.agg(F.sum("entries")).collect()
+        shards = max(folder.spark.sparkContext.defaultParallelism, -(-(size or 0) // SHARD_SUMS))
+
+        def offer(batches: Batches) -> Iterator[Sequence]:
+            for (data,) in each_row(batches):
+                yield _deal(unpack_sorted(data), shards)
+
+        def add_up(batches: Batches) -> Iterator[Sequence]:
+            for shard, parcels in groupby(each_row(batches), itemgetter(0)):
+                keys, *values = settle(summed([unpack_sorted(data) for _, data in parcels]))
+                if len(keys):
+                    yield [shard], [len(keys)], [pack_sorted([keys, *np.float32(values)])]
+
+        dealt = map_batches(sums.select("data"), offer, "shard long, data binary")
+        ordered = dealt.repartitionById(shards, F.expr("int(shard)")).sortWithinPartitions("shard")
+        settled = map_batches(ordered, add_up, f"shard long, {SUMS_SCHEMA}")
+        folder.save_bucketed("shards", lambda: settled, Buckets("shard", shards), in_place=True)
+        parcels = folder.read("shards")
+        [(entries,)] = parcels.agg(F.sum("entries")).collect()
+        return cls(parcels.drop("entries"), names, shards, entries or 0)
+
+    @property
+    def nothing(self) -> Columns:
+        return [np.empty(0, np.int64), *np.empty((len(self.names), 0), np.float32)]
+
+    def count(self) -> int:
+        return self.entries
+
+    def toArrow(self) -> pa.Table:
+        """Collect all entries, as a DataFrame would."""
+        parts = [unpack_sorted(data) for _, data in sorted(self.parcels.collect())]
+        return pa.table(joined([self.nothing, *parts]), ["key", *self.names])
 
 
 def annotate_from_table(
     rows: DataFrame,
     text: str,
-    table: DataFrame,
+    table: KeyTable,
     keys_of: Callable[[pa.Array], np.ndarray],
     measure: Callable[[pa.Array, Find], Sequence],
     schema: str,
@@ -69,11 +176,11 @@ def annotate_from_table(
 ) -> DataFrame:
     """Like ``annotate``, for a ``measure`` that looks up the ``keys_of`` its texts in ``table``.
 
-    The table is stored, and has a distinct ``key`` followed by float columns. Beyond
-    ``shard_entries`` rows it is sharded, with the same result.
+    Beyond ``shard_entries`` entries the table is not broadcast, with the same result. The rows are
+    then read once per wave, so they must be the same each time.
     """
-    entries, context = table.count(), rows.sparkSession.sparkContext
-    if entries <= shard_entries:
+    spark, context = rows.sparkSession, rows.sparkSession.sparkContext
+    if table.entries <= shard_entries:
         shared = context.broadcast(KeyArrays.build(table.toArrow()))
         return annotate(rows, text, lambda texts: measure(texts, shared.value.find), schema, keep)
 
@@ -82,91 +189,70 @@ def annotate_from_table(
     carried = [column(name).alias(f"_{place}") for place, name in enumerate(kept)]
     inputs = rows.select(*carried, text_of(text))
     fields = [StructField(field.name, field.dataType) for field in inputs.schema.fields[:-1]]
+    nothing, raw = table.nothing, column(text).cast("string")
+    [(size,)] = rows.agg(F.coalesce(F.sum(F.octet_length(raw)), F.lit(0))).collect()
+    needed = size // (MOST_WAVE_BYTES_PER_SHARD * table.shards) + 1
+    waves = max(needed, min(WAVES, size // LEAST_WAVE_BYTES + 1))
 
     def cut(batches: Batches) -> Iterator[Sequence]:
         for part in text_slices(batches, BLOCK_BYTES):
-            yield [[_pack(part)]]
+            yield [[pack_batch(part)]]
 
     def finish(batches: Batches) -> Iterator[Sequence]:
-        for _, parcels in groupby(_parcels(batches), itemgetter(0)):
+        for _, parcels in groupby(each_row(batches), itemgetter(0)):
             block, *answers = map(itemgetter(2), parcels)
-            found = ([part.to_numpy() for part in answer.columns] for answer in answers)
-            values = np.hstack([nothing, *found])
-            arrays = KeyArrays(_sorted_set(keys_of(block["text"])), values)
-            for part in text_slices([block]):
+            arrays = KeyArrays.of_sorted(joined([nothing, *map(unpack_sorted, answers)]))
+            for part in text_slices([unpack_batch(block)]):
                 yield *part.columns[:-1], *measure(part["text"], arrays.find)
 
-    nothing = np.empty((len(table.columns) - 1, 0), np.float32)
-    blocks = map_batches(inputs, cut, "data binary")
-    blocks = pin_as_table(blocks.select(F.monotonically_increasing_id().alias("block"), "data"))
-    tasks = max(context.defaultParallelism, blocks.count() // BLOCKS_PER_TASK)
-    answered = (
-        _answers(blocks, table, keys_of, max(tasks, -(-entries // shard_entries)), tasks)
-        .unionByName(blocks, allowMissingColumns=True)
-        .repartition(tasks, "block")
-        .sortWithinPartitions("block", "shard")
-    )
-    measured = map_batches(answered, finish, StructType(fields + added.fields))
-    return measured.toDF(*kept, *added.names)
+    def measured(wave: int) -> DataFrame:
+        chosen = rows.where(F.pmod(F.xxhash64(raw), F.lit(waves)) == wave)
+        blocks = map_batches(chosen.select(*carried, text_of(text)), cut, "data binary")
+        blocks = pin_as_table(blocks.select(F.monotonically_increasing_id().alias("block"), "data"))
+        tasks = max(context.defaultParallelism, size // (waves * BLOCK_BYTES * BLOCKS_PER_TASK))
+        answered = (
+            _answers(blocks, table, keys_of)
+            .unionByName(blocks, allowMissingColumns=True)
+            .repartition(tasks, "block")
+            .sortWithinPartitions("block", "shard")
+        )
+        return map_batches(answered, finish, StructType(fields + added.fields))
+
+    parts = [pin_outcome(spark, partial(measured, wave)) for wave in range(waves)]
+    return reduce(DataFrame.union, parts).toDF(*kept, *added.names)
 
 
 def _answers(
-    blocks: DataFrame,
-    table: DataFrame,
-    keys_of: Callable[[pa.Array], np.ndarray],
-    shards: int,
-    tasks: int,
+    blocks: DataFrame, table: KeyTable, keys_of: Callable[[pa.Array], np.ndarray]
 ) -> DataFrame:
-    """Per ``block`` and ``shard``, the values for the block's keys in ascending order."""
-    schema, width = "block long, shard long, data binary", len(table.columns) - 1
-
-    def deal(block: int | None, ascending: pa.RecordBatch) -> Sequence:
-        shard = ((ascending["key"].to_numpy() >> 32) + 2**31) * shards >> 32
-        bounds = run_bounds(shard)
-        parts = [_pack(ascending[start:stop]) for start, stop in pairwise(bounds)]
-        return [block] * len(parts), shard[bounds[:-1]], parts
-
-    def offer(batches: Batches) -> Iterator[Sequence]:
-        for batch in batches:
-            yield deal(None, batch.take(np.argsort(batch["key"].to_numpy())))
+    """Per ``block`` and ``shard``, the entries for the block's keys and a few others."""
+    shards, shift = table.shards, 64 - max(RANGE_BITS, table.entries.bit_length() + SPARE_BITS)
 
     def ask(batches: Batches) -> Iterator[Sequence]:
-        for block, part in _parcels(batches):
-            yield deal(block, pa.record_batch({"key": _sorted_set(keys_of(part["text"]))}))
-
-    def answer(batches: Batches) -> Iterator[Sequence]:
-        for shard, parcels in groupby(_parcels(batches), itemgetter(1)):
-            arrays = KeyArrays(np.empty(0, np.int64), np.empty((width, 0), np.float32))
-            for offered, run in groupby(parcels, lambda parcel: parcel[0] is None):
-                if offered:
-                    arrays = KeyArrays.build(pa.Table.from_batches(map(itemgetter(2), run)))
-                    continue
-                for block, _, asked in run:
-                    found = arrays.find_sorted(asked["key"].to_numpy())
-                    yield [block], [shard], [_pack(pa.record_batch(list(found), [""] * width))]
-
-    parcels = map_batches(table, offer, schema).union(map_batches(blocks, ask, schema))
-    ordered = parcels.repartition(4 * tasks, "shard").sortWithinPartitions("shard", "block")
-    return map_batches(ordered, answer, schema)
-
-
-def _sorted_set(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
-    return keys[run_bounds(keys)[:-1]]
-
-
-def _pack(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def _parcels(batches: Batches) -> Iterator[tuple]:
-    """The rows one by one, with the batch in the last column unpacked."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for batch in batches:
-        for *labels, data in zip(*batch.columns):
-            unpacked = pa.ipc.open_stream(data.as_py(), options=options).read_next_batch()
-            yield *(label.as_py() for label in labels), unpacked
+        for block, data in each_row(batches):
+            parts = [keys_of(part["text"]) >> shift for part in text_slices([unpack_batch(data)])]
+            # Numbers of 32 bits sort twice as fast.
+            prefixes = np.sort(np.concatenate(parts, dtype=np.int32 if shift >= 32 else np.int64))
+            distinct = prefixes[run_bounds(prefixes)[:-1]].astype(np.int64)
+            asked, requests = _deal([distinct], shards, shift)
+            yield [block] * len(asked), asked, requests
+
+    def answer(stored: pa.Table, requests: pa.Table) -> pa.Table:
+        if not len(stored) or not len(requests):
+            return requests[:0]
+        arrays = KeyArrays.of_sorted(unpack_sorted(stored["data"][0].as_py()))
+        asked = (unpack_sorted(data.as_py())[0] for data in requests["data"])
+        found = [pack_sorted(arrays.starting_with(prefixes, shift)) for prefixes in asked]
+        return requests.drop_columns("data").append_column("data", pa.array(found))
+
+    requests = map_batches(blocks, ask, _MAIL_SCHEMA).groupBy("shard")
+    return table.parcels.groupBy("shard").cogroup(requests).applyInArrow(answer, _MAIL_SCHEMA)
+
+
+def _deal(columns: Columns, shards: int, shift: int = 0) -> tuple[np.ndarray, list[bytes]]:
+    """The shards of ascending keys that lack their last ``shift`` bits, and a parcel for each."""
+    first_bits = (columns[0] >> 64 - RANGE_BITS - shift) + 2 ** (RANGE_BITS - 1)
+    shard = first_bits * shards >> RANGE_BITS
+    bounds = run_bounds(shard)
+    pieces = ([part[start:stop] for part in columns] for start, stop in pairwise(bounds))
+    return shard[bounds[:-1]], list(map(pack_sorted, pieces))

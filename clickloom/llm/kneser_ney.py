@@ -17,9 +17,9 @@ key of its context. In the word model it is the XOR of the keys of its context a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +29,15 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.copies import Copies
 from clickloom.llm.frames import text_of
-from clickloom.llm.key_tables import Find
+from clickloom.llm.key_tables import SUMS_SCHEMA, Find, KeyTable
+from clickloom.llm.parcels import Columns, group_sums, pack_sorted, summed
 from clickloom.llm.spelling import Spelling, fit_spelling
-from clickloom.llm.tasks import Batches, count_keys, map_batches, text_slices
+from clickloom.llm.tasks import count_keys
 from clickloom.llm.texts import GOLDEN, Ragged, factorize, mix
-from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, fit_vocabulary, word_keys
-from clickloom.sources.scratch import pin_as_table
+from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, count_words, frequent_words, word_keys
+from clickloom.llm.window_counts import PivotShards, sum_windows, totals_of
+from clickloom.sources.folders import Folder
+from clickloom.sources.scratch import passing_scratch, passing_shuffles, pin_as_table, pin_outcome
 
 WORD_BITS = 15
 BASE = 2**WORD_BITS
@@ -43,6 +46,8 @@ START, END = BASE - 2, BASE - 1
 REACH = 3
 # The discounts for counts of 1, 2 and more, where the corpus is too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# In this many waves, counting the words' n-grams takes about as much disk space as the corpus.
+COUNTING_WAVES = 3
 
 
 class HashArray(NamedTuple):
@@ -106,10 +111,34 @@ class WordModel:
     ``total`` of its counts.
     """
 
-    table: DataFrame
+    table: KeyTable
     spelling: Spelling
 
 
+class GramSums(NamedTuple):
+    """What shards know of the n-grams and contexts of a ``WordModel``, as columns that add up.
+
+    An n-gram was ``seen``, and has an ``adjusted`` count. A context has the sum of its n-grams'
+    counts, the part of it that is ``dropped``, and how many kept n-grams count ``once``, ``twice``
+    and ``more``. ``group`` tells the length and half, once for each of the ``parts`` added up.
+    """
+
+    key: np.ndarray
+    seen: np.ndarray
+    adjusted: np.ndarray
+    dropped: np.ndarray
+    once: np.ndarray
+    twice: np.ndarray
+    more: np.ndarray
+    group: np.ndarray
+    parts: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, **known: np.ndarray) -> GramSums:
+        zeros = np.zeros(len(key), np.int64)
+        return cls(**{**dict.fromkeys(cls._fields, zeros), "key": key, "parts": zeros + 1, **known})
+
+
 class HashedGrams(NamedTuple):
     """The key of each word and text end, and those of its ``contexts`` of 0, 1 and more words.
 
@@ -123,15 +152,10 @@ class HashedGrams(NamedTuple):
     def of_texts(cls, texts: pa.Array, order: int, other_half: bool = False) -> HashedGrams:
         """Positions are counted in their own half, and predicted by the ``other_half``."""
         ended = _ended_words(texts)
-        words = mix(ended.values.view(np.uint64) + GOLDEN)
+        words = _scrambled(ended.values)
         framed, places = Ragged(words, ended.bounds).padded(order - 1, 0)
-        contexts = [(_halves(ended) ^ other_half).astype(np.uint64)]
-        for back in range(1, order):
-            earlier = framed[places - back]
-            marks = (earlier == 0) * np.uint64(2) | contexts[0]
-            contexts.append(mix((contexts[-1] + 1) * GOLDEN + earlier) << 2 | marks)
-        words, *contexts = (keys.view(np.int64) for keys in (words, *contexts))
-        return cls(Ragged(words, ended.bounds), contexts)
+        earlier = [framed[places - back] for back in range(1, order)]
+        return cls(Ragged(words, ended.bounds), _contexts(_halves(ended) ^ other_half, earlier))
 
     @property
     def keys(self) -> np.ndarray:
@@ -188,29 +212,16 @@ def fit_kneser_ney(
     """
     if not 2 <= order <= 4 or min_word_share < 1 / 32_000:
         raise ValueError("The order must be 2, 3 or 4, and min_word_share at least 1 / 32000")
-    vocabulary = _common_vocabulary(documents, min_word_share, text)
-    longest = count_keys(
-        documents.select(text_of(text)),
-        lambda part: word_grams(part["text"], vocabulary, order).values,
-    )
-    counts = _adjusted_counts(longest, order)
-
-    # Each half has its own discounts for each length.
-    group = F.expr(f"int(2 * (length - 1) + (key >> {WORD_BITS} * length) % 2)")
-    kept = F.col("seen") >= min_count
-    discount = _discount(counts, group, kept, order)
-
-    # A context has at most one row per word number, so these windows are small in any corpus.
-    context = Window.partitionBy("context")
-    total = F.sum("adjusted").over(context)
-    table = counts.withColumn("context", F.shiftright("key", WORD_BITS)).select(
-        "key",
-        "seen",
-        ((F.col("adjusted") - discount) / total).cast("float").alias("share"),
-        (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
-    )
-    table, copies = pin_as_table(table.where(kept).drop("seen")), Copies.find(documents, text)
-    words = _fit_word_model(copies.originals(), order, min_count)
+    spark = documents.sparkSession
+    with passing_scratch(spark), passing_shuffles(spark):
+        counts = count_words(documents, text, _keys_by_half)
+        vocabulary = _common_vocabulary(counts, min_word_share)
+        unmarked = counts.withColumn("key", F.col("key").bitwiseAND(~SPARE_BIT))
+        layout = PivotShards.plan(unmarked, COUNTING_WAVES)
+    texts = documents.select(text_of(text))
+    table = pin_outcome(spark, lambda: _shape_table(texts, vocabulary, order, min_count))
+    copies = Copies.find(documents, text)
+    words = _fit_word_model(copies.originals(), layout, order, max(min_count, 1))
     return KneserNeyModel(table, vocabulary, order, words, copies)
 
 
@@ -235,35 +246,158 @@ def word_grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Ragged:
     return Ragged(keys, ended.bounds)
 
 
-def _fit_word_model(texts: DataFrame, order: int, min_count: int) -> WordModel:
-    """Count and smooth the n-grams of all words, with counts as in ``_adjusted_counts``."""
+def _shape_table(texts: DataFrame, vocabulary: Vocabulary, order: int, min_count: int) -> DataFrame:
+    longest = count_keys(texts, lambda part: word_grams(part["text"], vocabulary, order).values)
+    counts = _adjusted_counts(longest, order)
+
+    # Each half has its own discounts for each length.
+    group = F.expr(f"int(2 * (length - 1) + (key >> {WORD_BITS} * length) % 2)")
+    kept = F.col("seen") >= min_count
+    discount = _discount(counts, group, kept, order)
 
-    def positions(batches: Batches) -> Iterator[Sequence]:
-        for part in text_slices(batches):
-            grams = HashedGrams.of_texts(part["text"], order)
-            yield grams.words.values, *grams.contexts
-
-    names, levels = ["word", *(f"context_{size}" for size in range(order))], []
-    level = map_batches(texts, positions, ", ".join(f"{name} long" for name in names))
-    level = level.withColumn("seen", F.lit(1))
-    for length in range(order, 0, -1):
-        grouped = level.groupBy(*names[: length + 1])
-        level = pin_as_table(grouped.agg(F.expr("sum(seen) seen"), F.expr("count(*) n")))
-        context = f"{names[length]} AS context"
-        adjusted = f"IF({names[length]} & 2 = 2, seen, n) AS adjusted"
-        levels.append(level.selectExpr(f"{length} AS length", context, "word", "seen", adjusted))
-
-    counts, kept = reduce(DataFrame.union, levels), F.col("seen") >= min_count
-    discount = _discount(counts, F.expr("int(2 * (length - 1) + (context & 1))"), kept, order)
-    counts = counts.withColumn("discount", discount)
-    grams = counts.where(kept).selectExpr("context ^ word", "float(adjusted - discount)", "0F")
-    contexts = (
-        counts.groupBy(F.col("context").alias("key"))
-        .agg(*map(F.expr, ("sum(discount) mass", "sum(adjusted) total", "max(seen) seen")))
-        .where(kept)
-        .selectExpr("key", "float(mass) AS mass", "float(total) AS total")
+    # A context has at most one row per word number, so these windows are small in any corpus.
+    context = Window.partitionBy("context")
+    total = F.sum("adjusted").over(context)
+    table = counts.withColumn("context", F.shiftright("key", WORD_BITS)).select(
+        "key",
+        "seen",
+        ((F.col("adjusted") - discount) / total).cast("float").alias("share"),
+        (F.sum(discount).over(context) / total).cast("float").alias("backoff"),
     )
-    return WordModel(pin_as_table(contexts.union(grams)), fit_spelling(texts))
+    return table.where(kept).drop("seen")
+
+
+def _fit_word_model(texts: DataFrame, layout: PivotShards, order: int, min_count: int) -> WordModel:
+    """Count and smooth the n-grams of all words, with counts as in ``_adjusted_counts``."""
+    spark, folder = texts.sparkSession, Folder.scratch(texts.sparkSession)
+    with passing_scratch(spark), passing_shuffles(spark):
+        summarize = partial(_shard_sums, layout=layout, order=order, min_count=min_count)
+        sums = sum_windows(texts, layout, partial(_windows, order=order), summarize)
+
+        # No shard has the whole count of a split word, so these few are finished here.
+        halves = np.repeat([0, 1], len(layout.split))
+        words = np.tile(_scrambled(layout.split), 2) ^ halves
+        cells = _spectrum_keys(*np.mgrid[: 2 * order, 1:5]).ravel()
+        totals = totals_of(sums, np.concatenate([words, cells]), width=2)
+        (seen, adjusted), (_, spectra) = np.split(totals, [len(words)], axis=1)
+        halves, adjusted, kept = (part[seen > 0] for part in (halves, adjusted, seen >= min_count))
+        spectra = spectra.reshape(-1, 4)
+        spectra[:2] += _spectra(halves, adjusted)
+        rest = summed([_context_sums(1, halves, adjusted, kept, np.ones(len(kept), bool))])
+        parcel = pa.table([[len(rest[0])], [pack_sorted(rest)]], sums.columns)
+
+        by_group = np.array([discounts(dict(enumerate(row, 1))) for row in spectra.tolist()])
+        smooth = partial(_smoothed, by_group=by_group, min_count=min_count)
+        sums = sums.union(spark.createDataFrame(parcel, SUMS_SCHEMA))
+        table = KeyTable.build(sums, smooth, ["mass", "total"], folder)
+        return WordModel(table, fit_spelling(texts))
+
+
+def _windows(texts: pa.Array, order: int) -> Columns:
+    """Three words or more up to each position, tagged with its half and that of the one before."""
+    ended, width = _ended_words(texts), max(order, 3)
+    halves, (framed, places) = _halves(ended), ended.padded(width - 1, 0)
+    earlier = (framed[places - back] for back in range(1, width))
+    return [halves + 2 * np.roll(halves, 1), ended.values, *earlier]
+
+
+def _shard_sums(
+    windows: Columns, layout: PivotShards, order: int, min_count: int
+) -> Iterator[GramSums]:
+    """Reduce the counted ``_windows`` of one shard to its share of the model."""
+    counts, tags, last, *before = windows
+    words, earlier = _scrambled(last), [_scrambled(part) * (part != 0) for part in before]
+    contexts, split = _contexts(tags & 1, earlier[: order - 1]), layout.is_split(before[0])
+
+    rows, seen = np.arange(len(counts)), counts
+    for length in range(order, 1, -1):
+        rows, seen, kinds = _merged(contexts[length - 1] ^ words, rows, seen)
+        context = contexts[length - 1][rows]
+        adjusted = seen if length == order else np.where(context & 2, seen, kinds)
+        yield from _level_sums(length, context, words[rows], seen, adjusted, split[rows], min_count)
+
+    # A split word is counted wherever it ends a pair, and any other where it is the pivot.
+    ends, keys = layout.is_split(last[rows]), contexts[0] ^ words
+    rows, seen, kinds = _merged(keys, rows[ends], seen[ends])
+    yield GramSums.of(keys[rows], seen=seen, adjusted=kinds, group=contexts[0][rows])
+
+    pivots, (halves, context) = earlier[0], _contexts(tags >> 1, earlier[1:2])
+    rows, seen, _ = _merged(context ^ pivots, np.flatnonzero(~split), counts[~split])
+    rows, seen, kinds = _merged(halves ^ pivots, rows, seen)
+    shared = np.ones(len(rows), bool)
+    yield from _level_sums(1, halves[rows], pivots[rows], seen, kinds, shared, min_count)
+
+
+def _merged(keys: np.ndarray, rows: np.ndarray, seen: np.ndarray) -> Columns:
+    """Per distinct key among ``rows``: one of its rows, their total ``seen``, and their number."""
+    places, seen, kinds = group_sums(keys[rows], seen, np.ones(len(rows), np.uint8))
+    return rows[places], seen, kinds
+
+
+def _level_sums(
+    length: int,
+    contexts: np.ndarray,
+    words: np.ndarray,
+    seen: np.ndarray,
+    adjusted: np.ndarray,
+    shared: np.ndarray,
+    min_count: int,
+) -> Iterator[GramSums]:
+    """The kept ones among fully counted n-grams, their contexts, and the spectra of them all."""
+    kept, halves, first = seen >= min_count, contexts & 1, 2 * (length - 1)
+    keys, groups = contexts[kept] ^ words[kept], first + halves[kept]
+    yield GramSums.of(keys, seen=seen[kept], adjusted=adjusted[kept], group=groups)
+    yield _context_sums(length, contexts, adjusted, kept, shared)
+    cells = _spectrum_keys(*np.mgrid[first : first + 2, 1:5])
+    yield GramSums.of(cells.ravel(), adjusted=_spectra(halves, adjusted).ravel())
+
+
+def _context_sums(
+    length: int, contexts: np.ndarray, adjusted: np.ndarray, kept: np.ndarray, shared: np.ndarray
+) -> GramSums:
+    """The contexts that have a ``kept`` n-gram, or are ``shared`` with shards that may have one."""
+    classes = np.minimum(adjusted, 3).astype(np.uint8) * kept
+    amounts = kept | shared, adjusted, adjusted * ~kept, classes == 1, classes == 2, classes == 3
+    places, needed, *sums = group_sums(contexts, *amounts)
+    needed = np.flatnonzero(needed)
+    keys, names = contexts[places[needed]], ("adjusted", "dropped", "once", "twice", "more")
+    known = {name: part[needed] for name, part in zip(names, sums)}
+    return GramSums.of(keys, group=2 * (length - 1) + (keys & 1), **known)
+
+
+def _spectra(halves: np.ndarray, adjusted: np.ndarray) -> np.ndarray:
+    """Per half, how many n-grams have the counts 1 to 4."""
+    return np.bincount(6 * halves + np.minimum(adjusted, 5), minlength=12).reshape(2, 6)[:, 1:5]
+
+
+def _spectrum_keys(group: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Small numbers above 0 and 1, which are the keys of the empty contexts."""
+    return 1 + 4 * group + count
+
+
+def _smoothed(totals: Columns, by_group: np.ndarray, min_count: int) -> Columns:
+    """The ``key``, ``mass`` and ``total`` of the kept n-grams and of their contexts."""
+    sums = GramSums(*totals)
+    group, is_gram = sums.group // sums.parts, sums.seen >= min_count
+    own = sums.adjusted - by_group[group, sums.adjusted.clip(1, 3) - 1]
+    grams = sums.once, sums.twice, sums.more
+    freed = sums.dropped + sum(part * usual[group] for part, usual in zip(grams, by_group.T))
+    columns = sums.key, np.where(is_gram, own, freed), np.where(is_gram, 0, sums.adjusted)
+    kept = is_gram | (sum(grams) > 0)
+    return [part[kept] for part in columns]
+
+
+def _scrambled(words: np.ndarray) -> np.ndarray:
+    return mix(words.view(np.uint64) + GOLDEN).view(np.int64)
+
+
+def _contexts(halves: np.ndarray, earlier: Columns) -> list[np.ndarray]:
+    """The keys of ever longer contexts, from scrambled words with 0 before the start of a text."""
+    contexts = [halves.astype(np.uint64)]
+    for words in earlier:
+        marks = (words == 0) * np.uint64(2) | contexts[0]
+        contexts.append(mix((contexts[-1] + 1) * GOLDEN + words.view(np.uint64)) << 2 | marks)
+    return [keys.view(np.int64) for keys in contexts]
 
 
 def _discount(counts: DataFrame, group: Column, kept: Column, order: int) -> Column:
@@ -290,14 +424,14 @@ def _halves(words: Ragged) -> np.ndarray:
     return np.bitwise_xor.reduce(bits)[places] & 1
 
 
-def _common_vocabulary(documents: DataFrame, min_share: float, text: str) -> Vocabulary:
-    """The words that are frequent in both halves, and so not just in one much copied place."""
+def _keys_by_half(texts: pa.Array) -> Ragged:
+    words = word_keys(texts)
+    return Ragged(words.values | _halves(words) * SPARE_BIT, words.bounds)
 
-    def keys_by_half(texts: pa.Array) -> Ragged:
-        words = word_keys(texts)
-        return Ragged(words.values | _halves(words) * SPARE_BIT, words.bounds)
 
-    keys = fit_vocabulary(documents, min_share / 2, text, keys_by_half).keys
+def _common_vocabulary(counts: DataFrame, min_share: float) -> Vocabulary:
+    """The words that are frequent in both halves, and so not just in one much copied place."""
+    keys = frequent_words(counts, min_share / 2).keys
     return Vocabulary(keys[(keys & SPARE_BIT == 0) & np.isin(keys | SPARE_BIT, keys)])
 
 

@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import text_of
-from clickloom.llm.key_tables import SHARD_ENTRIES, Find, annotate_from_table
+from clickloom.llm.key_tables import SHARD_ENTRIES, SUMS_SCHEMA, Find, KeyTable, annotate_from_table
+from clickloom.llm.parcels import Columns, group_sums, pack_sorted, summed
 from clickloom.llm.tasks import Batches, map_batches, text_slices
 from clickloom.llm.texts import GOLDEN, Ragged, mix
 from clickloom.llm.vocabulary import (
@@ -36,13 +38,16 @@ from clickloom.llm.vocabulary import (
     count_words,
     word_keys,
 )
-from clickloom.sources.scratch import pin_as_table
+from clickloom.llm.window_counts import PivotShards, sum_windows
+from clickloom.sources.folders import Folder
+from clickloom.sources.scratch import passing_scratch, passing_shuffles, pin_as_table
 
 # The commonest words are classes of their own. All others are classed by shape, and by whether
 # they have an embedding.
 CLASSES = 96
 OWN_CLASSES = CLASSES - 2 * SHAPES
 BATCH_WORDS = 2048
+BATCHES_PER_PARCEL = 64
 
 
 @dataclass(frozen=True)
@@ -147,7 +152,7 @@ class MaskedModel:
     """
 
     classifier: ClassModel
-    table: DataFrame
+    table: KeyTable
 
 
 def log_probabilities(words: Ragged, classifier: ClassModel, find: Find) -> np.ndarray:
@@ -180,19 +185,24 @@ def fit_masked_model(
     """
     random = np.random.default_rng(seed)
     weights = random.normal(0, 0.15, sum(map(math.prod, network.shapes))).astype(np.float32)
-    counts = count_words(documents, text)
-    repeated = counts.where("count > 1")
-    embedded = repeated.orderBy(F.desc("count"), "key").limit(network.inputs - SHAPES)
-    model = ClassModel(collect_vocabulary(counts, embedded), network, weights)
-    *_, second, second_bias = network.layers(weights)
-    second[:] = 0
-    second_bias[:] = np.log((model.class_counts + 1) / (model.class_counts + 1).sum())
-
-    texts = documents.select(text_of(text))
-    for step in range(epochs * steps):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps)
-        model = _train_step(model, part, rate * (1 - step / (epochs * steps)), seed + step)
-    return MaskedModel(model, _count_table(repeated, texts if epochs else texts.limit(0), model))
+    spark, folder = documents.sparkSession, Folder.scratch(documents.sparkSession)
+    with passing_scratch(spark), passing_shuffles(spark):
+        counts = count_words(documents, text)
+        repeated = counts.where("count > 1")
+        embedded = repeated.orderBy(F.desc("count"), "key").limit(network.inputs - SHAPES)
+        model = ClassModel(collect_vocabulary(counts, embedded), network, weights)
+        *_, second, second_bias = network.layers(weights)
+        second[:] = 0
+        second_bias[:] = np.log((model.class_counts + 1) / (model.class_counts + 1).sum())
+
+        texts = documents.select(text_of(text))
+        for step in range(epochs * steps):
+            part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps)
+            model = _train_step(model, part, rate * (1 - step / (epochs * steps)), seed + step)
+        layout = PivotShards.plan(counts, most_waves=1)
+        pairs = _pair_sums(texts if epochs else texts.limit(0), layout, model)
+        sums = pairs.union(_word_sums(repeated))
+        return MaskedModel(model, KeyTable.build(sums, _repeated, ["count", "kinds"], folder))
 
 
 def score_texts(
@@ -232,32 +242,56 @@ def _slots(words: Ragged, classifier: ClassModel) -> Sequence[np.ndarray]:
 
     The pair's own key is the XOR of the two slots' keys.
     """
-    starts, keys = np.flatnonzero(np.diff(words.owners) == 0), words.values.view(np.uint64)
-    classes = classifier.classes[classifier.vocabulary.number(words).values].astype(np.uint64)
-    after = mix(keys[starts] + (classes[starts + 1] + 1) * GOLDEN)
-    before = mix(keys[starts + 1] - (classes[starts] + 1) * GOLDEN)
-    return starts, after.view(np.int64), before.view(np.int64)
+    starts, keys = np.flatnonzero(np.diff(words.owners) == 0), words.values
+    salts = _class_salts(keys, classifier)
+    return starts, *_slot_keys(keys[starts], keys[starts + 1], salts[starts], salts[starts + 1])
 
 
-def _count_table(words: DataFrame, texts: DataFrame, classifier: ClassModel) -> DataFrame:
-    """The stored table of a ``MaskedModel``, from counted ``words`` and all pairs of the texts."""
+def _class_salts(keys: np.ndarray, classifier: ClassModel) -> np.ndarray:
+    numbers = classifier.vocabulary.number(Ragged.of_sizes(keys, [len(keys)]))
+    return (classifier.classes[numbers.values].astype(np.uint64) + 1) * GOLDEN
 
-    def adjacent(batches: Batches) -> Iterator[Sequence]:
-        for part in text_slices(batches):
-            yield _slots(word_keys(part["text"]), classifier)[1:]
-
-    pairs = map_batches(texts, adjacent, "after long, before long")
-    keys = "IF(count > 1, array(after, before, after ^ before), array(after, before))"
-    repeated = (
-        pairs.groupBy("after", "before")
-        .count()
-        .selectExpr(f"explode({keys}) AS key", "count")
-        .groupBy("key")
-        .agg(F.expr("sum(count) AS count"), F.expr("count(*) AS kinds"))
-        .where("count > kinds")
-    )
-    table = repeated.union(words.selectExpr("key", "count", "1L"))
-    return pin_as_table(table.selectExpr("key", "float(count) AS count", "float(kinds) AS kinds"))
+
+def _slot_keys(first: np.ndarray, second: np.ndarray, *salts: np.ndarray) -> Columns:
+    after, before = mix(first.view(np.uint64) + salts[1]), mix(second.view(np.uint64) - salts[0])
+    return after.view(np.int64), before.view(np.int64)
+
+
+def _pair_sums(texts: DataFrame, layout: PivotShards, classifier: ClassModel) -> DataFrame:
+    """Parcels with the ``count`` and ``kinds`` of repeated pairs, and partial ones of slots."""
+
+    def adjacent(part: pa.Array) -> Columns:
+        words = word_keys(part)
+        starts = np.flatnonzero(np.diff(words.owners) == 0)
+        return np.zeros(len(starts), np.uint8), words.values[starts + 1], words.values[starts]
+
+    def summarize(pairs: Columns) -> Iterator[Columns]:
+        seen, _, second, first = pairs
+        salts = (_class_salts(keys, classifier) for keys in (first, second))
+        after, before = _slot_keys(first, second, *salts)
+        places, seen = group_sums(after ^ before, seen)
+        after, before, ones = after[places], before[places], np.ones(len(seen), np.uint8)
+        split = layout.is_split(first[places])
+        yield _repeated([after ^ before, seen, ones])
+        yield _repeated(summed([[part[~split] for part in (after, seen, ones)]]))
+        yield [part[split] for part in (after, seen, ones)]
+        yield before, seen, ones
+
+    return sum_windows(texts, layout, adjacent, summarize)
+
+
+def _word_sums(words: DataFrame) -> DataFrame:
+    def wrap(batches: Batches) -> Iterator[Sequence]:
+        for parts in batched(batches, BATCHES_PER_PARCEL):
+            sums = summed([[column.to_numpy() for column in part.columns] for part in parts])
+            yield [len(sums[0])], [pack_sorted(sums)]
+
+    return pin_as_table(map_batches(words.selectExpr("key", "count", "1L"), wrap, SUMS_SCHEMA))
+
+
+def _repeated(sums: Columns) -> Columns:
+    _, count, kinds = sums
+    return [part[count > kinds] for part in sums]
 
 
 def _train_step(model: ClassModel, texts: DataFrame, rate: float, seed: int) -> ClassModel:

@@ -80,7 +80,11 @@ def fit_vocabulary(
     So there are never over ``1 / min_share`` of them, however large the corpus is. The commonest
     come first.
     """
-    counts = count_words(documents, text, keys_of)
+    return frequent_words(count_words(documents, text, keys_of), min_share)
+
+
+def frequent_words(counts: DataFrame, min_share: float) -> CountedVocabulary:
+    """``fit_vocabulary`` for the result of ``count_words``."""
     [(total,)] = counts.agg(F.sum("count")).collect()
     least = max(2.0, min_share * (total or 0))
     return collect_vocabulary(counts, counts.where(F.col("count") >= least))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickloom.sources.scratch import checkpoint_folder
 from clickloom.sources.tables import SCHEMAS
 
 WINDOW_IN_ONE_TASK = r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
@@ -99,3 +101,22 @@ def assert_predictive(labels, scores) -> None:
     """Held-out scores rank well, but not so well as to suggest a leak, and beat a constant."""
     assert 0.65 <= pairwise_auc(labels, scores) <= 0.95
     assert mean_log_loss(labels, scores) < mean_log_loss(labels, np.mean(labels))
+
+
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return _files(checkpoint_folder(spark).removeprefix("file:"))
+
+
+def shuffle_files(spark: SparkSession, once_down_to: set[Path] | None = None) -> set[Path]:
+    """A local session's shuffle files. Spark drops them in the background, so this can wait."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    for _ in range(50):
+        found = {file for folder in folders for file in _files(folder) if "shuffle" in file.name}
+        if once_down_to is None or found <= once_down_to:
+            break
+        time.sleep(0.1)
+    return found
+
+
+def _files(folder: str) -> set[Path]:
+    return {parent / name for parent, _, names in Path(folder).walk() for name in names}
