@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.frames import attach_to_corpus, text_of
 from clickloom.llm.near_duplicates import near_duplicate_classes
-from clickloom.sources.scratch import pin_as_table
+from clickloom.sources.scratch import pin_outcome
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,12 @@ class Copies:
 
     @classmethod
     def find(cls, documents: DataFrame, text: str) -> Copies:
-        classes = near_duplicate_classes(_keyed(documents, text), doc_id="text_key")
-        variants = classes.where("NOT kept").selectExpr("doc_id text_key", "class_id original")
-        return cls(documents, text, pin_as_table(variants.distinct()))
+        def variants() -> DataFrame:
+            classes = near_duplicate_classes(_keyed(documents, text), doc_id="text_key")
+            others = classes.where("NOT kept")
+            return others.selectExpr("doc_id text_key", "class_id original").distinct()
+
+        return cls(documents, text, pin_outcome(documents.sparkSession, variants))
 
     def originals(self) -> DataFrame:
         """The ``text`` of every row that is no variant of another."""

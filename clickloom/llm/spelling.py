@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.llm.tasks import count_keys
+from clickloom.llm.tasks import Batches, map_batches, text_slices
 from clickloom.llm.texts import WHITE_SPACE, byte_set, split_words, text_bytes
 
 # Words are told apart by their hashes, so even a long key or address costs no more than one.
 HASH_BITS = 64
 
-_SYMBOLS = np.where(byte_set(WHITE_SPACE), ord(" "), np.arange(256))
+_SYMBOLS = np.where(byte_set(WHITE_SPACE), ord(" "), np.arange(256)).astype(np.uint16)
 
 
 class Spelling(NamedTuple):
@@ -40,11 +41,15 @@ class Spelling(NamedTuple):
 def fit_spelling(texts: DataFrame) -> Spelling:
     """Count all adjacent bytes of the column ``text``, which must not be null."""
 
-    def pairs_of(part: pa.RecordBatch) -> np.ndarray:
-        return _byte_pairs(text_bytes(part["text"], after=b"  ").values)
+    def count(batches: Batches) -> Iterator[Sequence]:
+        counts = np.zeros(256**2, np.int64)
+        for part in text_slices(batches):
+            pairs = _byte_pairs(text_bytes(part["text"], after=b"  ").values)
+            counts += np.bincount(pairs, minlength=len(counts))
+        yield np.flatnonzero(counts), counts[counts > 0]
 
-    counted = count_keys(texts, pairs_of).toArrow()
-    keys, counts = counted["key"].to_numpy(), counted["count"].to_numpy()
+    counted = map_batches(texts, count, "key long, count long").groupBy("key").sum("count")
+    keys, counts = (part.to_numpy() for part in counted.toArrow().columns)
     return Spelling.of_counts(np.bincount(keys, counts, 256**2))
 
 

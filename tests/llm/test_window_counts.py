@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import key_tables, window_counts
+from clickloom.llm.copies import Copies
 from clickloom.llm.key_tables import KeyArrays
 from clickloom.llm.kneser_ney import fit_kneser_ney
 from clickloom.llm.parcels import pack_sorted, unpack_sorted
@@ -55,3 +56,10 @@ def test_a_pinned_outcome_leaves_only_itself_on_disk(spark):
     assert not shuffle_files(spark, once_down_to=shuffled) - shuffled
     [folder] = {file.parent.name for file in scratch_files(spark) - stored}
     assert folder == Path(outcome.inputFiles()[0]).parent.name and outcome.count() == 1000
+
+
+def test_the_search_for_copies_keeps_only_its_result(spark):
+    stored = scratch_files(spark)
+    copies = Copies.find(documents(spark, [prose(1, 200), f"{prose(1, 200)} more"]), "text")
+    assert len({file.parent for file in scratch_files(spark) - stored}) == 1
+    assert copies.variants.count() == 1
