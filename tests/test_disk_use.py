@@ -6,10 +6,12 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from clickloom.operators.sparse import INDICES
 from clickloom.plans.blocks import BLOCKS
+from clickloom.plans.designs import attach_baseline_design
 from clickloom.plans.features import BASE, ROW_KEY, build_features
-from clickloom.queries.common import all_logs
-from tests.support import assert_rows, scratch_files, settings, shuffle_files
+from clickloom.queries.common import all_logs, base_rows
+from tests.support import assert_rows, scratch_files, settings, shuffle_files, table
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -22,6 +24,12 @@ def _shuffled_columns(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", names)) for names in inputs]
 
 
+def _few_features(spark):
+    entries = [("adid", str(ad)) for ad in range(100)] + [("user_tags", "ag_1"), ("os", "2")]
+    numbered = [(index, *entry) for index, entry in enumerate(entries)]
+    return table(spark, numbered, "feature_index int, column_name string, category string")
+
+
 def test_blocks_send_only_keys_to_large_lookups_and_leave_no_scratch(spark, awkward_dir, out):
     stages, shuffled, stored = ["exposure", "crosses"], shuffle_files(spark), scratch_files(spark)
     with settings(spark, {THRESHOLD: "600"}):
@@ -34,3 +42,21 @@ def test_blocks_send_only_keys_to_large_lookups_and_leave_no_scratch(spark, awkw
     assert moved and not any("instance_id" in names for names in moved)
     for stage in stages:
         assert_rows(out.read(stage), BLOCKS[stage](base, ROW_KEY))
+
+
+def test_the_design_of_a_bucketed_table_moves_only_keys(spark, awkward_dir, out):
+    build_features(all_logs(spark, awkward_dir), out, [])
+    base, features = out.read(BASE), _few_features(spark)
+    expected = attach_baseline_design(base, features).select(*ROW_KEY, INDICES)
+    with settings(spark, {THRESHOLD: "-1"}):
+        rows = attach_baseline_design(base, features, out.buckets(BASE)).select(*ROW_KEY, INDICES)
+        moved = _shuffled_columns(rows)
+        assert moved and not any("instance_id" in names for names in moved)
+        assert_rows(rows, expected)
+
+
+def test_tag_lists_do_not_follow_the_rows_to_a_large_column(spark, awkward_dir):
+    with settings(spark, {THRESHOLD: "1k"}):
+        rows = attach_baseline_design(base_rows(spark, awkward_dir), _few_features(spark))
+        moved = set().union(*_shuffled_columns(rows.select(INDICES)))
+    assert "adid" in moved and "user_tags" not in moved
