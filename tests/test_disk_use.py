@@ -6,12 +6,12 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from clickloom.operators.sparse import INDICES
+from clickloom.operators.sparse import INDICES, one_hot
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
 from clickloom.plans.features import BASE, ROW_KEY, build_features
 from clickloom.queries.common import all_logs, base_rows
-from tests.support import assert_rows, scratch_files, settings, shuffle_files, table
+from tests.support import assert_rows, physical_plan, scratch_files, settings, shuffle_files, table
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -60,3 +60,12 @@ def test_tag_lists_do_not_follow_the_rows_to_a_large_column(spark, awkward_dir):
         rows = attach_baseline_design(base_rows(spark, awkward_dir), _few_features(spark))
         moved = set().union(*_shuffled_columns(rows.select(INDICES)))
     assert "adid" in moved and "user_tags" not in moved
+
+
+def test_small_columns_are_encoded_before_the_rows_move_to_a_large_one(spark):
+    rows = spark.range(3000).selectExpr("id", "repeat('x', int(1 + id % 2)) AS few")
+    with settings(spark, {THRESHOLD: "10k"}):
+        encoded = one_hot(rows, ["id", "few"]).rows.select("id", INDICES)
+        assert "SortMergeJoin" in physical_plan(encoded)
+        assert not any("few" in names for names in _shuffled_columns(encoded))
+        assert_rows(encoded, [(n, [n, 3000 + n % 2]) for n in range(3000)])
