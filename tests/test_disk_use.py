@@ -6,6 +6,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from clickloom.models.validation import cached_for_training
 from clickloom.operators.sparse import INDICES, one_hot
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
@@ -69,3 +70,11 @@ def test_small_columns_are_encoded_before_the_rows_move_to_a_large_one(spark):
         assert "SortMergeJoin" in physical_plan(encoded)
         assert not any("few" in names for names in _shuffled_columns(encoded))
         assert_rows(encoded, [(n, [n, 3000 + n % 2]) for n in range(3000)])
+
+
+def test_training_tasks_follow_the_cores_until_they_would_grow_too_large(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(10)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(20 * cores)}):
+        for rows_per_core, tasks in [(400_000, cores), (900_000, 2 * cores)]:
+            with cached_for_training(rows, "id", cores * rows_per_core) as cached:
+                assert cached.rdd.getNumPartitions() == tasks
