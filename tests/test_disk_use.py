@@ -6,12 +6,17 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from clickloom.models.validation import cached_for_training
+from clickloom.operators.lookups import Lookup, attach
 from clickloom.operators.sparse import INDICES, one_hot
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
 from clickloom.plans.features import BASE, ROW_KEY, build_features
 from clickloom.queries.common import all_logs, base_rows
+from clickloom.sources.parts import PART, joins_by_parts, store_in_parts
 from tests.support import assert_rows, physical_plan, scratch_files, settings, shuffle_files, table
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -25,6 +30,19 @@ def _shuffled_columns(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", names)) for names in inputs]
 
 
+@pytest.fixture
+def moved_for_writing(monkeypatch) -> list[set[str]]:
+    """The ``_shuffled_columns`` of every table that is written as plain Parquet."""
+    moved, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        moved.extend(_shuffled_columns(writer._df))
+        parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return moved
+
+
 def _few_features(spark):
     entries = [("adid", str(ad)) for ad in range(100)] + [("user_tags", "ag_1"), ("os", "2")]
     numbered = [(index, *entry) for index, entry in enumerate(entries)]
@@ -78,3 +96,22 @@ def test_training_tasks_follow_the_cores_until_they_would_grow_too_large(spark):
         for rows_per_core, tasks in [(400_000, cores), (900_000, 2 * cores)]:
             with cached_for_training(rows, "id", cores * rows_per_core) as cached:
                 assert cached.rdd.getNumPartitions() == tasks
+
+
+def test_rows_in_parts_send_only_their_distinct_keys_to_large_lookups(spark, as_if_large):
+    rows = spark.range(0, 300, 1, 3).selectExpr("id DIV 2 AS n", "nullif(id % 5, 0) AS key")
+    squares = Lookup.build(spark.range(4).selectExpr("id AS key", "id * id AS square"), ["key"])
+    stored, parts = store_in_parts(rows)
+    with joins_by_parts(spark):
+        found = attach(stored, squares, buckets=parts).drop(PART)
+        moved = _shuffled_columns(found)
+        assert len(moved) == 3 and not any("n" in names for names in moved)
+        assert_rows(found, attach(rows, squares))
+    assert_rows(attach(stored, squares, buckets=parts).drop(PART), attach(rows, squares))
+
+
+def test_the_exposure_of_a_plain_log_moves_no_row(spark, awkward_dir, moved_for_writing, out):
+    with settings(spark, {THRESHOLD: "600"}):
+        out.save("exposure", lambda: BLOCKS["exposure"](base_rows(spark, awkward_dir)))
+    moved = set().union(*moved_for_writing)
+    assert "adid" in moved and "instance_id" not in moved
