@@ -14,7 +14,7 @@ from clickloom.operators.lookups import Lookup, attach
 from clickloom.operators.sparse import INDICES, one_hot
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
-from clickloom.plans.features import BASE, ROW_KEY, build_features
+from clickloom.plans.features import BASE, ROW_KEY, build_features, save_design
 from clickloom.queries.common import all_logs, base_rows
 from clickloom.sources.parts import PART, joins_by_parts, store_in_parts
 from tests.support import assert_rows, physical_plan, scratch_files, settings, shuffle_files, table
@@ -115,3 +115,12 @@ def test_the_exposure_of_a_plain_log_moves_no_row(spark, awkward_dir, moved_for_
         out.save("exposure", lambda: BLOCKS["exposure"](base_rows(spark, awkward_dir)))
     moved = set().union(*moved_for_writing)
     assert "adid" in moved and "instance_id" not in moved
+
+
+def test_the_design_of_a_plain_log_moves_no_row(spark, awkward_dir, moved_for_writing, out):
+    stored = scratch_files(spark)
+    with settings(spark, {THRESHOLD: "200"}):
+        save_design(base_rows(spark, awkward_dir), out, ["instance_id"])
+    assert any(PART in names for names in moved_for_writing)
+    assert not any({"instance_id", "token_indices"} <= names for names in moved_for_writing)
+    assert scratch_files(spark) <= stored
