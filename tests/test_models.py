@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 import pytest
@@ -44,6 +45,13 @@ def test_one_hot_features_become_numbers_and_other_indicators_bits(spark):
     assert packed == [[1, 0, 3, 1], [3, 0, 2, 0], [0, 2, 0, 0], [0, 0, 0, 0]]
 
 
+def test_packing_a_long_row_does_not_compare_all_pairs_of_its_entries(spark):
+    rows = spark.range(1).selectExpr("id", "sequence(int(id), 159999) AS places")
+    started = time.monotonic()
+    packed = _dense(FeatureSet(rows, [], [SparseBlock("places", 160_000)]).vectors(bins=4))
+    assert packed == [[3] * 80_000] and time.monotonic() - started < 30
+
+
 def test_training_vectors_decode_to_the_rows_of_the_assembled_matrix(spark, small_dir):
     features = load_features(saved_features(spark, small_dir))
     [block], numbers = features.sparse, len(features.numeric)
