@@ -28,11 +28,18 @@ from clickloom.llm.parcels import (
     joined,
     pack_batch,
     pack_sorted,
-    summed,
+    summed_in_slices,
     unpack_batch,
     unpack_sorted,
 )
-from clickloom.llm.tasks import Batches, annotate, map_batches, run_bounds, text_slices
+from clickloom.llm.tasks import (
+    Batches,
+    annotate,
+    map_batches,
+    run_bounds,
+    small_batches,
+    text_slices,
+)
 from clickloom.sources.folders import Buckets, Folder
 from clickloom.sources.scratch import pin_as_table, pin_outcome
 
@@ -139,9 +146,10 @@ class KeyTable:
 
         def add_up(batches: Batches) -> Iterator[Sequence]:
             for shard, parcels in groupby(each_row(batches), itemgetter(0)):
-                keys, *values = settle(summed([unpack_sorted(data) for _, data in parcels]))
-                if len(keys):
-                    yield [shard], [len(keys)], [pack_sorted([keys, *np.float32(values)])]
+                totals = summed_in_slices(unpack_sorted(data) for _, data in parcels)
+                kept = joined([keys, *np.float32(values)] for keys, *values in map(settle, totals))
+                if len(kept[0]):
+                    yield [shard], [len(kept[0])], [pack_sorted(kept)]
 
         dealt = map_batches(sums.select("data"), offer, "shard long, data binary")
         ordered = dealt.repartitionById(shards, F.expr("int(shard)")).sortWithinPartitions("shard")
@@ -218,7 +226,8 @@ def annotate_from_table(
         )
         return map_batches(answered, finish, StructType(fields + added.fields))
 
-    parts = [pin_outcome(spark, partial(measured, wave)) for wave in range(waves)]
+    with small_batches(spark):
+        parts = [pin_outcome(spark, partial(measured, wave)) for wave in range(waves)]
     return reduce(DataFrame.union, parts).toDF(*kept, *added.names)
 
 

@@ -32,7 +32,7 @@ from clickloom.llm.frames import text_of
 from clickloom.llm.key_tables import SUMS_SCHEMA, Find, KeyTable
 from clickloom.llm.parcels import Columns, group_sums, pack_sorted, summed
 from clickloom.llm.spelling import Spelling, fit_spelling
-from clickloom.llm.tasks import count_keys
+from clickloom.llm.tasks import count_keys, small_batches
 from clickloom.llm.texts import GOLDEN, Ragged, factorize, mix
 from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, count_words, frequent_words, word_keys
 from clickloom.llm.window_counts import PivotShards, sum_windows, totals_of
@@ -213,15 +213,16 @@ def fit_kneser_ney(
     if not 2 <= order <= 4 or min_word_share < 1 / 32_000:
         raise ValueError("The order must be 2, 3 or 4, and min_word_share at least 1 / 32000")
     spark = documents.sparkSession
-    with passing_scratch(spark), passing_shuffles(spark):
+    with passing_scratch(spark), passing_shuffles(spark), small_batches(spark):
         counts = count_words(documents, text, _keys_by_half)
         vocabulary = _common_vocabulary(counts, min_word_share)
         unmarked = counts.withColumn("key", F.col("key").bitwiseAND(~SPARE_BIT))
         layout = PivotShards.plan(unmarked, COUNTING_WAVES)
     texts = documents.select(text_of(text))
-    table = pin_outcome(spark, lambda: _shape_table(texts, vocabulary, order, min_count))
-    copies = Copies.find(documents, text)
-    words = _fit_word_model(copies.originals(), layout, order, max(min_count, 1))
+    with small_batches(spark):
+        table = pin_outcome(spark, lambda: _shape_table(texts, vocabulary, order, min_count))
+        copies = Copies.find(documents, text)
+        words = _fit_word_model(copies.originals(), layout, order, max(min_count, 1))
     return KneserNeyModel(table, vocabulary, order, words, copies)
 
 

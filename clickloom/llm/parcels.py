@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from clickloom.llm.tasks import Batches, run_bounds
 
 Columns = Sequence[np.ndarray]
 
+SLICE_KEYS = 1 << 15
+
 
 def pack_batch(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
@@ -52,7 +54,13 @@ def each_row(batches: Batches) -> Iterator[tuple]:
             yield tuple(cell.as_py() for cell in cells)
 
 
-def joined(parts: Sequence[Columns]) -> Columns:
+def narrowed(columns: Columns) -> Columns:
+    """Keys with their counts in the narrowest types that hold them, for keeping or adding up."""
+    keys, *amounts = columns
+    return [keys, *map(_narrow, amounts)]
+
+
+def joined(parts: Iterable[Columns]) -> Columns:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
@@ -60,8 +68,7 @@ def group_sums(keys: np.ndarray, *amounts: np.ndarray) -> Columns:
     """Per distinct key, in ascending order: the place of one of its rows, and its sums."""
     order = np.argsort(keys)
     ends = run_bounds(keys[order])[1:] - 1
-    running = (np.cumsum(part[order], dtype=np.int64)[ends] for part in amounts)
-    return [order[ends], *(np.diff(part, prepend=0) for part in running)]
+    return [order[ends], *(_run_sums(part.take(order), ends) for part in amounts)]
 
 
 def summed(parts: Sequence[Columns]) -> Columns:
@@ -71,6 +78,22 @@ def summed(parts: Sequence[Columns]) -> Columns:
     return [keys[places], *sums]
 
 
+def summed_in_slices(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """``summed`` in one slice or more, so that only a few keys have 64-bit sums at any time."""
+    keys, *amounts = joined(map(narrowed, parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    bounds = run_bounds(keys)
+    for first in range(0, max(len(bounds) - 1, 1), SLICE_KEYS):
+        edges = bounds[first : first + SLICE_KEYS + 1]
+        rows, ends = order[edges[0] : edges[-1]], edges[1:] - edges[0] - 1
+        yield [keys[edges[:-1]], *(_run_sums(part.take(rows), ends) for part in amounts)]
+
+
+def _run_sums(amounts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.diff(np.cumsum(amounts, dtype=np.int64).take(ends), prepend=0)
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     if values.dtype != np.int64:
         return values

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from clickloom.llm.frames import column, other_columns, text_of
+from clickloom.session import setting
 from clickloom.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,6 +29,9 @@ SLICE_BYTES = 1 << 19
 LEAST_ROW_BYTES = 256
 # A task hands its counts to the shuffle once it holds this many different keys.
 MOST_HELD_KEYS = 1 << 20
+BATCH_BYTES = 4 << 20
+# Memory that was returned is slow to get back, so a task returns it only after this much input.
+TIDYING_BYTES = 32 << 20
 
 PACKAGE_ARCHIVE = "clickloom-tasks.zip"
 
@@ -40,9 +45,13 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def tidily(batches: Batches) -> Batches:
+        size = 0
         for batch in batches:
             yield batch
-            _return_free_memory()
+            size += batch.nbytes
+            if size > TIDYING_BYTES:
+                size = 0
+                _return_free_memory()
 
     def run(batches: Batches) -> Batches:
         for columns in work(tidily(batches)):
@@ -52,6 +61,14 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the queries that run in this block pass their rows to Python a few megabytes at a time.
+
+    A task holds each batch several times over outside the heap, in the JVM and in its worker.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def annotate(
     rows: DataFrame,
     text: str,

@@ -27,9 +27,10 @@ from clickloom.llm.parcels import (
     each_row,
     group_sums,
     joined,
+    narrowed,
     pack,
     pack_sorted,
-    summed,
+    summed_in_slices,
     unpack,
     unpack_sorted,
 )
@@ -125,7 +126,7 @@ def sum_windows(
             size += len(held[-1][0])
             if size > MOST_HELD_KEYS:
                 yield layout.deal(_distinct(held))
-                held, size = [], 0
+                size = 0
         if size:
             yield layout.deal(_distinct(held))
 
@@ -140,7 +141,7 @@ def sum_windows(
                     size = len(held[0][0])
                     room = max(room, 2 * size)
             held = joined(held)
-            sums = summed(list(summarize(held)))
+            sums = joined(map(narrowed, summed_in_slices(summarize(held))))
             yield [len(sums[0])], [pack_sorted(sums)]
 
     def counted(wave: int) -> DataFrame:
@@ -170,8 +171,10 @@ def totals_of(sums: DataFrame, keys: np.ndarray, width: int) -> np.ndarray:
     return totals
 
 
-def _distinct(parts: Sequence[Columns]) -> Columns:
+def _distinct(parts: list[Columns]) -> Columns:
+    """Add up equal windows. ``parts`` is emptied, so that they are not held twice meanwhile."""
     seen, tags, *words = joined(parts)
+    parts.clear()
     hashes = tags.astype(np.uint64)
     for part in words:
         hashes = mix(hashes + GOLDEN) + part.view(np.uint64)

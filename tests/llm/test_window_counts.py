@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -7,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickloom.llm import key_tables, window_counts
+from clickloom.llm import key_tables, kneser_ney, window_counts
 from clickloom.llm.copies import Copies
 from clickloom.llm.key_tables import KeyArrays
 from clickloom.llm.kneser_ney import fit_kneser_ney
-from clickloom.llm.parcels import pack_sorted, unpack_sorted
+from clickloom.llm.parcels import joined, pack_sorted, summed, summed_in_slices, unpack_sorted
 from clickloom.llm.pseudo_likelihood import fit_masked_model
 from clickloom.llm.quality import judge_quality
+from clickloom.llm.tasks import map_batches
 from clickloom.sources.scratch import pin_as_table, pin_outcome
 from tests.llm.prose import ODD_TEXTS, documents, prose
 from tests.support import assert_rows, scratch_files, shuffle_files
@@ -63,3 +65,29 @@ def test_the_search_for_copies_keeps_only_its_result(spark):
     copies = Copies.find(documents(spark, [prose(1, 200), f"{prose(1, 200)} more"]), "text")
     assert len({file.parent for file in scratch_files(spark) - stored}) == 1
     assert copies.variants.count() == 1
+
+
+def test_long_texts_reach_the_counting_tasks_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def report_batches(rows, *_):
+        sizes = map_batches(rows, lambda batches: ([[b.nbytes]] for b in batches), "size long")
+        raise InterruptedError([size for (size,) in sizes.collect()])
+
+    monkeypatch.setattr(kneser_ney, "count_words", report_batches)
+    with pytest.raises(InterruptedError) as report:
+        fit_kneser_ney(spark.range(0, 200, 1, 1).selectExpr("repeat('word ', 20000) AS text"))
+    [sizes] = report.value.args
+    assert sum(sizes) > 20e6 and max(sizes) < 5e6
+
+
+def test_a_shard_is_added_up_in_less_memory_than_its_totals_take():
+    dice, size = np.random.default_rng(0), 200_000
+    parts = [[dice.integers(2**20, size=size), *dice.integers(256, size=(8, size))] for _ in "abc"]
+    whole = summed(parts)
+    assert np.array_equal(joined(summed_in_slices(parts)), whole)
+    tracemalloc.start()
+    try:
+        assert sum(len(keys) for keys, *_ in summed_in_slices(parts)) == len(whole[0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < sum(column.nbytes for column in whole)
