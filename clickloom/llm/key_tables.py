@@ -40,6 +40,7 @@ from clickloom.llm.tasks import (
     small_batches,
     text_slices,
 )
+from clickloom.operators.ordering import PLACE_BITS
 from clickloom.sources.folders import Buckets, Folder
 from clickloom.sources.scratch import pin_as_table, pin_outcome
 
@@ -62,11 +63,13 @@ MOST_WAVE_BYTES_PER_SHARD = 32 << 20
 
 SUMS_SCHEMA = "entries long, data binary"
 _MAIL_SCHEMA = "block long, shard long, data binary"
+# In SQL, the task that cut a block, and the block's place among those of that task.
+_SOURCE, _PLACE = f"(block >> {PLACE_BITS})", f"(block % {2**PLACE_BITS})"
 
 
 @dataclass(frozen=True)
 class KeyArrays:
-    """A table, or a part of one, as sorted ``keys`` and a row of ``values`` per column."""
+    """A table, or a part of one, as sorted ``keys`` and a row of ``values`` for each."""
 
     keys: np.ndarray
     values: np.ndarray
@@ -78,24 +81,27 @@ class KeyArrays:
 
     @classmethod
     def of_sorted(cls, columns: Columns) -> KeyArrays:
-        return cls(columns[0], np.array(columns[1:]))
+        return cls(columns[0], np.stack(columns[1:], axis=1))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
-            return np.zeros((len(self.values), len(keys)))
+            return np.zeros((self.values.shape[1], len(keys)))
         places = self._nearest(keys)
-        return np.multiply(self.values.take(places, axis=1), self.keys[places] == keys, dtype=float)
+        known = self.keys.take(places) == keys
+        found = self.values.take(places, axis=0).T.astype(float, order="C")
+        found *= known
+        return found
 
     def starting_with(self, prefixes: np.ndarray, shift: int) -> Columns:
         """The entries whose key, less its last ``shift`` bits, is among distinct ``prefixes``."""
         places, found = self._nearest(prefixes << shift), []
         while len(places):
-            places = places[self.keys[places] >> shift == prefixes]
+            places = places.compress(self.keys.take(places) >> shift == prefixes)
             found.append(places)
             places = places[places + 1 < len(self.keys)]
-            places, prefixes = places + 1, self.keys[places] >> shift
+            places, prefixes = places + 1, self.keys.take(places) >> shift
         places = np.sort(np.concatenate(found), kind="stable")
-        return [self.keys[places], *self.values.take(places, axis=1)]
+        return [self.keys.take(places), *self.values.take(places, axis=0).T.copy()]
 
     @cached_property
     def _slots(self) -> tuple[int, np.ndarray]:
@@ -108,11 +114,11 @@ class KeyArrays:
     def _nearest(self, keys: np.ndarray) -> np.ndarray:
         """The place of the first entry at or above each key, or else that of the last one."""
         (shift, starts), keys = self._slots, keys.clip(self.keys[0], self.keys[-1])
-        places = starts[(keys >> shift) - (self.keys[0] >> shift)].astype(np.int64)
-        behind = np.flatnonzero(self.keys[places] < keys)
+        places = starts.take((keys >> shift) - (self.keys[0] >> shift)).astype(np.int64)
+        behind = np.flatnonzero(self.keys.take(places) < keys)
         while len(behind):
-            places[behind] = moved = places[behind] + 1
-            behind = behind[self.keys[moved] < keys[behind]]
+            places[behind] = moved = places.take(behind) + 1
+            behind = behind.compress(self.keys.take(moved) < keys.take(behind))
         return places
 
 
@@ -181,11 +187,13 @@ def annotate_from_table(
     schema: str,
     keep: Sequence[str] | None = None,
     shard_entries: int = SHARD_ENTRIES,
+    store_texts: bool = False,
 ) -> DataFrame:
     """Like ``annotate``, for a ``measure`` that looks up the ``keys_of`` its texts in ``table``.
 
     Beyond ``shard_entries`` entries the table is not broadcast, with the same result. The rows are
-    then read once per wave, so they must be the same each time.
+    then read once per wave, so they must be the same each time. ``store_texts`` saves these reads,
+    for the disk space of a compressed copy.
     """
     spark, context = rows.sparkSession, rows.sparkSession.sparkContext
     if table.entries <= shard_entries:
@@ -201,6 +209,7 @@ def annotate_from_table(
     [(size,)] = rows.agg(F.coalesce(F.sum(F.octet_length(raw)), F.lit(0))).collect()
     needed = size // (MOST_WAVE_BYTES_PER_SHARD * table.shards) + 1
     waves = max(needed, min(WAVES, size // LEAST_WAVE_BYTES + 1))
+    turns = waves if store_texts else 1
 
     def cut(batches: Batches) -> Iterator[Sequence]:
         for part in text_slices(batches, BLOCK_BYTES):
@@ -213,24 +222,39 @@ def annotate_from_table(
             for part in text_slices([unpack_batch(block)]):
                 yield *part.columns[:-1], *measure(part["text"], arrays.find)
 
-    def measured(wave: int) -> DataFrame:
-        chosen = rows.where(F.pmod(F.xxhash64(raw), F.lit(waves)) == wave)
-        blocks = map_batches(chosen.select(*carried, text_of(text)), cut, "data binary")
-        blocks = pin_as_table(blocks.select(F.monotonically_increasing_id().alias("block"), "data"))
+    def measured(blocks: DataFrame) -> DataFrame:
         tasks = max(context.defaultParallelism, size // (waves * BLOCK_BYTES * BLOCKS_PER_TASK))
+        # A hash would spread so few blocks unevenly.
+        task = F.expr(f"int(({_SOURCE} + {_PLACE} DIV {turns}) % {tasks})")
         answered = (
             _answers(blocks, table, keys_of)
             .unionByName(blocks, allowMissingColumns=True)
-            .repartition(tasks, "block")
+            .repartitionById(tasks, task)
             .sortWithinPartitions("block", "shard")
         )
         return map_batches(answered, finish, StructType(fields + added.fields))
 
+    def in_turns(chosen: DataFrame) -> DataFrame:
+        blocks = map_batches(chosen.select(*carried, text_of(text)), cut, "data binary")
+        *earlier, last = _take_turns(blocks, turns)
+        parts = [pin_outcome(spark, partial(measured, part)) for part in earlier]
+        return reduce(DataFrame.union, [*parts, measured(last)])
+
+    wave = F.pmod(F.xxhash64(raw), F.lit(waves))
+    reads = [rows] if store_texts else [rows.where(wave == number) for number in range(waves)]
     with small_batches(spark):
-        parts = [pin_outcome(spark, partial(measured, wave)) for wave in range(waves)]
+        parts = [pin_outcome(spark, partial(in_turns, chosen)) for chosen in reads]
     return reduce(DataFrame.union, parts).toDF(*kept, *added.names)
 
 
+def _take_turns(blocks: DataFrame, waves: int) -> list[DataFrame]:
+    """Store each ``block`` under a number, and deal those of every task evenly to the waves."""
+    wave = F.expr(f"int(({_SOURCE} + {_PLACE}) % {waves})")
+    numbered = blocks.select(F.monotonically_increasing_id().alias("block"), "data")
+    stored = pin_as_table(numbered.withColumn("wave", wave), partition_by="wave")
+    return [stored.where(F.col("wave") == turn).drop("wave") for turn in range(waves)]
+
+
 def _answers(
     blocks: DataFrame, table: KeyTable, keys_of: Callable[[pa.Array], np.ndarray]
 ) -> DataFrame:

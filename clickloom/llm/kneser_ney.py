@@ -331,7 +331,9 @@ def _shard_sums(
 
 def _merged(keys: np.ndarray, rows: np.ndarray, seen: np.ndarray) -> Columns:
     """Per distinct key among ``rows``: one of its rows, their total ``seen``, and their number."""
-    places, seen, kinds = group_sums(keys[rows], seen, np.ones(len(rows), np.uint8))
+    # A word's keys in the two halves differ only in their last bit, which is slow to sort by.
+    spread = keys[rows].view(np.uint64) * GOLDEN
+    places, seen, kinds = group_sums(spread, seen, np.ones(len(rows), np.uint8))
     return rows[places], seen, kinds
 
 

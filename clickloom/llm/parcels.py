@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from clickloom.llm.keys import sort_keys
 from clickloom.llm.tasks import Batches, run_bounds
 
 Columns = Sequence[np.ndarray]
@@ -45,7 +46,7 @@ def pack_sorted(columns: Columns) -> bytes:
 
 def unpack_sorted(data: bytes) -> Columns:
     gaps, *values = unpack(data)
-    return [np.cumsum(gaps.reshape(8, -1).T.ravel().view(np.int64)), *values]
+    return [np.cumsum(np.stack(gaps.reshape(8, -1), axis=1).view(np.int64)), *values]
 
 
 def each_row(batches: Batches) -> Iterator[tuple]:
@@ -66,8 +67,8 @@ def joined(parts: Iterable[Columns]) -> Columns:
 
 def group_sums(keys: np.ndarray, *amounts: np.ndarray) -> Columns:
     """Per distinct key, in ascending order: the place of one of its rows, and its sums."""
-    order = np.argsort(keys)
-    ends = run_bounds(keys[order])[1:] - 1
+    order, keys = sort_keys(keys)
+    ends = run_bounds(keys)[1:] - 1
     return [order[ends], *(_run_sums(part.take(order), ends) for part in amounts)]
 
 
@@ -81,8 +82,7 @@ def summed(parts: Sequence[Columns]) -> Columns:
 def summed_in_slices(parts: Iterable[Columns]) -> Iterator[Columns]:
     """``summed`` in one slice or more, so that only a few keys have 64-bit sums at any time."""
     keys, *amounts = joined(map(narrowed, parts))
-    order = np.argsort(keys)
-    keys = keys[order]
+    order, keys = sort_keys(keys)
     bounds = run_bounds(keys)
     for first in range(0, max(len(bounds) - 1, 1), SLICE_KEYS):
         edges = bounds[first : first + SLICE_KEYS + 1]

@@ -18,8 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import batched
+from functools import cached_property, reduce
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.frames import text_of
 from clickloom.llm.key_tables import SHARD_ENTRIES, SUMS_SCHEMA, Find, KeyTable, annotate_from_table
+from clickloom.llm.keys import sort_keys
 from clickloom.llm.parcels import Columns, group_sums, pack_sorted, summed
-from clickloom.llm.tasks import Batches, map_batches, text_slices
+from clickloom.llm.tasks import Batches, map_batches, run_bounds, small_batches, text_slices
 from clickloom.llm.texts import GOLDEN, Ragged, mix
 from clickloom.llm.vocabulary import (
     SHAPES,
@@ -46,6 +47,7 @@ from clickloom.sources.scratch import passing_scratch, passing_shuffles, pin_as_
 # they have an embedding.
 CLASSES = 96
 OWN_CLASSES = CLASSES - 2 * SHAPES
+MOST_LOG_ODDS = 60
 BATCH_WORDS = 2048
 BATCHES_PER_PARCEL = 64
 
@@ -70,17 +72,21 @@ class WindowNetwork:
 
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of a flat weight vector: the embeddings, and each layer's matrix and bias."""
-        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self.shapes])[:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
+        spans = pairwise(accumulate(map(math.prod, self.shapes), initial=0))
+        return [weights[slice(*span)].reshape(shape) for span, shape in zip(spans, self.shapes)]
 
     def forward(self, weights: np.ndarray, windows: np.ndarray) -> Sequence[np.ndarray]:
         """Per window: the joined embeddings, the hidden layer and unnormalized class odds."""
         embeddings, first, first_bias, second, second_bias = self.layers(weights)
         joined = embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(joined @ first + first_bias)
-        odds = hidden @ second
+        hidden = joined @ first
+        hidden += first_bias
+        odds = np.tanh(hidden, out=hidden) @ second
         odds += second_bias
-        return joined, hidden, np.exp(odds.clip(-60, 60, out=odds), out=odds)
+        # The hidden layer lies between -1 and 1, so small weights cannot lead out of range.
+        if (np.abs(second).sum(axis=0) + np.abs(second_bias)).max() > MOST_LOG_ODDS - 1:
+            odds.clip(-MOST_LOG_ODDS, MOST_LOG_ODDS, out=odds)
+        return joined, hidden, np.exp(odds, out=odds)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy, as a flat vector."""
@@ -88,15 +94,25 @@ class WindowNetwork:
         joined, hidden, error = self.forward(weights, windows)
         error *= 1 / (error @ np.full((CLASSES, 1), len(targets), error.dtype))
         error[np.arange(len(targets)), targets] -= 1 / len(targets)
-        hidden_error = error @ second.T * (1 - hidden**2)
-        input_error = (first @ hidden_error.T).reshape(2 * self.reach, self.width, -1)
-        rows, ones = windows.T.ravel(), np.ones(len(targets), error.dtype)
-        embeddings = [
-            np.bincount(rows, input_error[:, place].ravel(), self.inputs + 1)
-            for place in range(self.width)
-        ]
-        parts = joined.T @ hidden_error, ones @ hidden_error, hidden.T @ error, ones @ error
-        return np.concatenate([np.transpose(embeddings), *parts], axis=None, dtype=weights.dtype)
+        ones = np.ones(len(targets), error.dtype)
+        of_second = hidden.T @ error, ones @ error
+        # Layers that have served are overwritten, which keeps a batch within the processor's cache.
+        hidden_error = error @ second.T
+        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        of_first = joined.T @ hidden_error, ones @ hidden_error
+        input_error = np.matmul(hidden_error, first.T, out=joined).reshape(*windows.shape, -1)
+        parts = self._by_embedding(windows, input_error), *of_first, *of_second
+        return np.concatenate(parts, axis=None, dtype=weights.dtype)
+
+    def _by_embedding(self, windows: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """Total the errors of each embedding, two columns at a time as one complex number."""
+        if self.width % 2:
+            errors = np.pad(errors, [(0, 0), (0, 0), (0, 1)])
+        rows, pairs = windows.T.ravel(), errors.view(np.result_type(errors, 1j)).T
+        totals = np.zeros((len(pairs), self.inputs + 1), complex)
+        for total, pair in zip(totals, pairs):
+            np.add.at(total, rows, pair.astype(complex, order="C").ravel())
+        return totals.T.copy().view(float)[:, : self.width]
 
 
 @dataclass(frozen=True)
@@ -127,20 +143,28 @@ class ClassModel:
 
     def windows(self, words: Ragged) -> np.ndarray:
         """The embedding rows of each word's neighbours; the last row stands for a text's edge."""
-        reach, edge, numbers = self.network.reach, self.network.inputs, words.values
-        rows = np.where(numbers < edge, numbers, self.vocabulary.shapes[numbers])
+        reach, edge, shapes = self.network.reach, self.network.inputs, self.vocabulary.shapes
+        rows = np.append(np.arange(edge), shapes[edge:]).take(words.values)
         padded, places = Ragged(rows, words.bounds).padded(reach, edge)
-        return padded[places[:, None] + [step for step in range(-reach, reach + 1) if step]]
+        steps = [step for step in range(-reach, reach + 1) if step]
+        return np.stack([padded.take(places + step) for step in steps], axis=1)
 
     def log_probabilities(self, words: Ragged) -> np.ndarray:
-        """The natural log probability of each numbered word's class, given its neighbours."""
-        windows, targets = self.windows(words), self.classes[words.values]
-        scores = np.zeros(len(targets))
-        for start in range(0, len(targets), BATCH_WORDS):
-            batch = slice(start, start + BATCH_WORDS)
-            *_, odds = self.network.forward(self.weights, windows[batch])
-            chosen = odds[np.arange(len(odds)), targets[batch]]
-            scores[batch] += np.log(chosen) - np.log(odds @ np.ones(CLASSES, odds.dtype))
+        """The natural log probability of each numbered word's class, given its neighbours.
+
+        Words with the same neighbours are sorted together, and share one pass through the network.
+        """
+        windows = self.windows(words)
+        hashes = reduce(lambda known, rows: (known + rows) * GOLDEN, windows.view(np.uint64).T, 0)
+        order, _ = sort_keys(hashes)
+        windows, targets = windows.take(order, axis=0), self.classes.take(words.values.take(order))
+        bounds, scores = run_bounds(*windows.T), np.zeros(len(targets))
+        for start in range(0, len(bounds) - 1, BATCH_WORDS):
+            edges = bounds[start : start + BATCH_WORDS + 1]
+            *_, odds = self.network.forward(self.weights, windows.take(edges[:-1], axis=0))
+            batch, rows = slice(edges[0], edges[-1]), np.arange(len(odds)).repeat(np.diff(edges))
+            totals = np.log(odds @ np.ones(CLASSES, odds.dtype))
+            scores[order[batch]] = np.log(odds.take(rows * CLASSES + targets[batch])) - totals[rows]
         return scores
 
 
@@ -200,7 +224,8 @@ def fit_masked_model(
             part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps)
             model = _train_step(model, part, rate * (1 - step / (epochs * steps)), seed + step)
         layout = PivotShards.plan(counts, most_waves=1)
-        pairs = _pair_sums(texts if epochs else texts.limit(0), layout, model)
+        with small_batches(spark):
+            pairs = _pair_sums(texts if epochs else texts.limit(0), layout, model)
         sums = pairs.union(_word_sums(repeated))
         return MaskedModel(model, KeyTable.build(sums, _repeated, ["count", "kinds"], folder))
 
@@ -233,7 +258,7 @@ def score_texts(
 
     schema = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
     return annotate_from_table(
-        documents, text, model.table, keys_of, score, schema, keep, shard_entries
+        documents, text, model.table, keys_of, score, schema, keep, shard_entries, store_texts=True
     )
 
 
@@ -291,7 +316,8 @@ def _word_sums(words: DataFrame) -> DataFrame:
 
 def _repeated(sums: Columns) -> Columns:
     _, count, kinds = sums
-    return [part[count > kinds] for part in sums]
+    places = np.flatnonzero(count > kinds)
+    return [part.take(places) for part in sums]
 
 
 def _train_step(model: ClassModel, texts: DataFrame, rate: float, seed: int) -> ClassModel:
@@ -305,7 +331,8 @@ def _train_step(model: ClassModel, texts: DataFrame, rate: float, seed: int) ->
         for part in text_slices(batches):
             words = start.vocabulary.encode(part["text"])
             order = random.permutation(len(words.values))
-            windows, targets = start.windows(words)[order], start.classes[words.values[order]]
+            windows = start.windows(words).take(order, axis=0)
+            targets = start.classes.take(words.values.take(order))
             for first in range(0, len(order), BATCH_WORDS):
                 batch = slice(first, first + BATCH_WORDS)
                 # The tiny term keeps the averages of unused weights from becoming slow subnormals.

@@ -5,14 +5,15 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.frames import text_of
+from clickloom.llm.keys import KeyIndex
 from clickloom.llm.tasks import count_keys
 from clickloom.llm.texts import Ragged, byte_set, split_words
 from clickloom.sources.scratch import pin_as_table
@@ -49,8 +50,12 @@ class Vocabulary:
 
     def number(self, words: Ragged) -> Ragged:
         """The numbers for the result of ``word_keys``."""
-        rank = pc.index_in(words.values, pa.array(self.keys)).fill_null(-1).to_numpy()
-        return Ragged(np.where(rank < 0, words.values & SHAPES - 1, rank + SHAPES), words.bounds)
+        ranks = self._index.places(words.values, (words.values & SHAPES - 1) - SHAPES)
+        return Ragged(ranks + SHAPES, words.bounds)
+
+    @cached_property
+    def _index(self) -> KeyIndex:
+        return KeyIndex.of(self.keys)
 
 
 @dataclass(frozen=True)

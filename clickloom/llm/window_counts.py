@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.key_tables import SUMS_SCHEMA
+from clickloom.llm.keys import KeyIndex, sort_keys
 from clickloom.llm.parcels import (
     Columns,
     each_row,
@@ -71,25 +72,34 @@ class PivotShards:
         return cls(waves, shards, np.append(0, split), pieces, np.unique(np.append(0, common)))
 
     def is_split(self, words: np.ndarray) -> np.ndarray:
-        return pc.is_in(words, pa.array(self.split)).to_numpy(zero_copy_only=False)
+        return self._split.places(words, -1) >= 0
 
     def wave_of(self, pivots: np.ndarray) -> np.ndarray:
         return (pivots >> 16 & 0xFFFF) * self.waves >> 16
 
     def shard_of(self, words: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        pieces = np.append(self.pieces, 1)[_places(pivots, self.split, -1)]
+        pieces = np.append(self.pieces, 1)[self._split.places(pivots, -1)]
         return ((pivots >> 32) + ((words >> 16 & 0xFFFFFF) * pieces >> 24)) % self.shards
 
-    def deal(self, windows: Columns) -> tuple[np.ndarray, list[bytes]]:
-        """The shards of counted windows, and a parcel for each."""
-        _, _, words, pivots, *_ = windows
-        shard = self.shard_of(words, pivots)
-        order = np.argsort(shard << 32 | pivots >> 32 & 0xFFFFFFFF)
-        shard, seen, tags, *words = (part[order] for part in (shard, *windows))
-        codes = [_places(part, self.common, RARE).astype(np.uint16) for part in words]
+    def ranks(self, windows: Columns) -> np.ndarray:
+        """Numbers that sort windows by shard, then by pivot, and bring equal ones together."""
+        _, words, pivots, *_ = windows
+        within = pivots >> 32 & 0xFFF00000 | _hashes(windows).view(np.int64) >> 44 & 0xFFFFF
+        return (self.shard_of(words, pivots) << 32 | within) << 31 - self.shards.bit_length()
+
+    def deal(self, ranked: list[Columns]) -> tuple[np.ndarray, list[bytes]]:
+        """Empty a list of ``ranks`` and windows into a parcel of counted windows for each shard."""
+        ranks, *windows = joined(ranked)
+        ranked.clear()
+        order, ranks = sort_keys(ranks)
+        windows = [part.take(order) for part in windows]
+        runs = run_bounds(*windows)
+        shard, seen = ranks.take(runs[:-1]) >> 63 - self.shards.bit_length(), np.diff(runs)
+        tags, *words = windows = [part.take(runs[:-1]) for part in windows]
+        codes = [self._common.places(part, RARE).astype(np.uint16) for part in words]
         bounds, parcels = run_bounds(shard), []
         for run in (slice(*ends) for ends in pairwise(bounds)):
-            rare = [part[run][code[run] == RARE] for part, code in zip(words, codes)]
+            rare = [part[run].compress(code[run] == RARE) for part, code in zip(words, codes)]
             coded = np.concatenate([code[run] for code in codes])
             parcels.append(pack([seen[run], tags[run], coded, np.concatenate(rare)]))
         return shard[bounds[:-1]], parcels
@@ -97,9 +107,17 @@ class PivotShards:
     def open(self, parcel: bytes) -> Columns:
         seen, tags, codes, rare = unpack(parcel)
         words = self.common.take(codes, mode="clip")
-        words[codes == RARE] = rare
+        words[np.flatnonzero(codes == RARE)] = rare
         return [seen, tags, *words.reshape(-1, len(seen))]
 
+    @cached_property
+    def _split(self) -> KeyIndex:
+        return KeyIndex.of(self.split)
+
+    @cached_property
+    def _common(self) -> KeyIndex:
+        return KeyIndex.of(self.common)
+
 
 def sum_windows(
     texts: DataFrame,
@@ -116,8 +134,10 @@ def sum_windows(
 
     def chosen(part: pa.RecordBatch, wave: int) -> Columns:
         windows = windows_of(part["text"])
-        places = np.flatnonzero(layout.wave_of(windows[2]) == wave)
-        return [np.ones(len(places), np.uint8), *(column[places] for column in windows)]
+        if layout.waves > 1:
+            places = np.flatnonzero(layout.wave_of(windows[2]) == wave)
+            windows = [column.take(places) for column in windows]
+        return [layout.ranks(windows), *windows]
 
     def send(wave: int, batches: Batches) -> Iterator[Sequence]:
         held, size = [], 0
@@ -125,10 +145,10 @@ def sum_windows(
             held.append(chosen(part, wave))
             size += len(held[-1][0])
             if size > MOST_HELD_KEYS:
-                yield layout.deal(_distinct(held))
+                yield layout.deal(held)
                 size = 0
         if size:
-            yield layout.deal(_distinct(held))
+            yield layout.deal(held)
 
     def count(batches: Batches) -> Iterator[Sequence]:
         for _, parcels in groupby(each_row(batches), itemgetter(0)):
@@ -173,13 +193,18 @@ def totals_of(sums: DataFrame, keys: np.ndarray, width: int) -> np.ndarray:
 
 def _distinct(parts: list[Columns]) -> Columns:
     """Add up equal windows. ``parts`` is emptied, so that they are not held twice meanwhile."""
-    seen, tags, *words = joined(parts)
+    seen, *windows = joined(parts)
     parts.clear()
+    places, seen = group_sums(_hashes(windows), seen)
+    return [seen, *(part[places] for part in windows)]
+
+
+def _hashes(windows: Columns) -> np.ndarray:
+    tags, *words = windows
     hashes = tags.astype(np.uint64)
     for part in words:
         hashes = mix(hashes + GOLDEN) + part.view(np.uint64)
-    places, seen = group_sums(hashes, seen)
-    return [seen, *(part[places] for part in (tags, *words))]
+    return hashes
 
 
 def _places(words: np.ndarray, known: np.ndarray, otherwise: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickloom.llm import queries
+from clickloom.llm import key_tables, queries
 from clickloom.llm.key_tables import KeyArrays
 from clickloom.llm.pseudo_likelihood import (
     WindowNetwork,
@@ -126,3 +126,29 @@ def test_an_empty_corpus(spark):
     assert not tuples(score_texts(documents(spark, []), empty))
     unseen = score_texts(documents(spark, ["new"]), empty).first()
     assert -math.inf < unseen.pseudo_log_likelihood < 0
+
+
+def test_words_with_the_same_neighbours_share_one_pass_through_the_network(model, monkeypatch):
+    classifier, forward, passed = model.classifier, WindowNetwork.forward, []
+    words = classifier.vocabulary.encode(pa.array([_couples(seed % 9) for seed in range(20)]))
+    windows, targets = classifier.windows(words), classifier.classes[words.values]
+    *_, odds = forward(classifier.network, classifier.weights, windows)
+    expected = np.log(odds[np.arange(len(odds)), targets] / odds.sum(axis=1))
+    monkeypatch.setattr(
+        WindowNetwork, "forward", lambda *args: passed.append(len(args[-1])) or forward(*args)
+    )
+    assert classifier.log_probabilities(words) == pytest.approx(expected, abs=1e-5)
+    assert sum(passed) == len(np.unique(windows, axis=0))
+
+
+def test_large_weights_leave_the_odds_finite():
+    network = WindowNetwork(inputs=5)
+    weights = np.full(sum(map(math.prod, network.shapes)), 9, np.float32)
+    *_, odds = network.forward(weights, np.zeros((2, 4), np.int64))
+    assert odds == pytest.approx(math.exp(60))
+
+
+def test_stored_texts_get_the_same_scores_in_waves(spark, model, monkeypatch):
+    rows = documents(spark, [_couples(seed) for seed in range(12)] + list(ODD_TEXTS)).coalesce(2)
+    monkeypatch.setattr(key_tables, "LEAST_WAVE_BYTES", 15_000)
+    assert_rows(score_texts(rows, model, shard_entries=1), score_texts(rows, model))
