@@ -124,3 +124,11 @@ def test_the_design_of_a_plain_log_moves_no_row(spark, awkward_dir, moved_for_wr
     assert any(PART in names for names in moved_for_writing)
     assert not any({"instance_id", "token_indices"} <= names for names in moved_for_writing)
     assert scratch_files(spark) <= stored
+
+
+@pytest.mark.parametrize("stage", ["codes", "flag_statistics"])
+def test_filling_nulls_leaves_the_rows_of_a_block_in_their_buckets(spark, awkward_dir, out, stage):
+    build_features(all_logs(spark, awkward_dir), out, [])
+    with settings(spark, {THRESHOLD: "-1"}):
+        moved = _shuffled_columns(BLOCKS[stage](out.read(BASE), ROW_KEY, out.buckets(BASE)))
+    assert moved and not any("instance_id" in names for names in moved)
