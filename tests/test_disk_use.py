@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -16,6 +17,7 @@ from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
 from clickloom.plans.features import BASE, ROW_KEY, build_features, save_design
 from clickloom.queries.common import all_logs, base_rows
+from clickloom.queries.features import assemble_features
 from clickloom.sources.parts import PART, joins_by_parts, store_in_parts
 from tests.support import assert_rows, physical_plan, scratch_files, settings, shuffle_files, table
 
@@ -132,3 +134,9 @@ def test_filling_nulls_leaves_the_rows_of_a_block_in_their_buckets(spark, awkwar
     with settings(spark, {THRESHOLD: "-1"}):
         moved = _shuffled_columns(BLOCKS[stage](out.read(BASE), ROW_KEY, out.buckets(BASE)))
     assert moved and not any("instance_id" in names for names in moved)
+
+
+def test_the_matrix_and_the_tables_of_its_rows_are_stored_compactly(spark, awkward_dir, out):
+    assemble_features(spark, awkward_dir, out.path)
+    for name in (BASE, "codes", "exposure", "design/rows", "matrix"):
+        assert {file.suffixes[-2] for file in Path(out.path, name).rglob("*.parquet")} == {".zstd"}
