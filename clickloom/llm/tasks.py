@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickloom.llm.frames import column, other_columns, text_of
 from clickloom.session import setting
-from clickloom.sources.folders import Folder
+from clickloom.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 Group = dict[str, np.ndarray]
@@ -33,14 +30,12 @@ BATCH_BYTES = 4 << 20
 # Memory that was returned is slow to get back, so a task returns it only after this much input.
 TIDYING_BYTES = 32 << 20
 
-PACKAGE_ARCHIVE = "clickloom-tasks.zip"
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -167,17 +162,3 @@ def _return_free_memory() -> None:
     """Python workers outlive their tasks, and allocators keep what they once needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, by way of an archive in the shared folder."""
-    context = spark.sparkContext
-    if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has shipped already.
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    context.addPyFile(Folder.scratch(spark).file(PACKAGE_ARCHIVE, content.getvalue()).path)

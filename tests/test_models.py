@@ -14,7 +14,7 @@ from clickloom.plans.scoring import holdout_job
 from clickloom.queries import models
 from clickloom.queries.common import labelled_logs
 from clickloom.queries.features import saved_features
-from tests.support import assert_rows, mean_log_loss, tuples
+from tests.support import assert_rows, mean_log_loss, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +52,16 @@ def test_packing_a_long_row_does_not_compare_all_pairs_of_its_entries(spark):
     assert packed == [[3] * 80_000] and time.monotonic() - started < 30
 
 
+def test_several_blocks_are_packed_side_by_side_without_going_through_text(spark):
+    rows = spark.range(0, 6000, 1, 1).selectExpr(
+        "id", "id % 3 AS x", "array(int(id % 2)) AS bits", "array(1) AS places", "array(1 + id) n"
+    )
+    blocks = [SparseBlock("bits", 2), SparseBlock("places", 2, "n")]
+    vectors = FeatureSet(rows, ["x"], blocks).vectors()
+    assert "json" not in physical_plan(vectors).lower()
+    assert _dense(vectors) == [[key % 3, 1 + key % 2, 0, 1 + key] for key in range(6000)]
+
+
 def test_training_vectors_decode_to_the_rows_of_the_assembled_matrix(spark, small_dir):
     features = load_features(saved_features(spark, small_dir))
     [block], numbers = features.sparse, len(features.numeric)
