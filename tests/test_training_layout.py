@@ -5,7 +5,25 @@ from __future__ import annotations
 import math
 
 from clickloom.models import validation
-from tests.support import settings
+from clickloom.models.vectors import FeatureSet
+from clickloom.plans.scoring import training_vectors
+from clickloom.sources.folders import Buckets
+from tests.support import physical_plan, settings
+
+
+def test_a_large_set_of_saved_features_trains_without_a_shuffle(spark, out, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(validation, "MOST_ROWS_PER_TASK", 50)
+    for name in ("a", "b"):
+        rows = spark.range(100 * cores).selectExpr("id AS row_id", f"id AS {name}")
+        out.save_bucketed(name, lambda rows=rows: rows, Buckets("row_id", 2 * cores))
+    features = FeatureSet(out.read("a"), ["a", "b"], others=[out.read("b")])
+    with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        with training_vectors(features, bins=4) as vectors:
+            assert "Exchange" not in physical_plan(vectors)
+            found = sorted((key, *vector.toArray()) for key, vector in vectors.collect())
+    assert found == [(key, key, key) for key in range(100 * cores)]
 
 
 def test_models_that_train_side_by_side_share_the_cores(spark):
