@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 from clickloom.models.validation import cached_for_training
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.operators.sparse import INDICES, one_hot
+from clickloom.operators.tokens import attach_token_counts
 from clickloom.plans.blocks import BLOCKS
 from clickloom.plans.designs import attach_baseline_design
 from clickloom.plans.features import BASE, ROW_KEY, build_features, save_design
@@ -112,6 +113,20 @@ def test_rows_in_parts_send_only_their_distinct_keys_to_large_lookups(spark, as_
     assert_rows(attach(stored, squares, buckets=parts).drop(PART), attach(rows, squares))
 
 
+def test_texts_in_parts_send_only_their_distinct_tokens_to_a_large_vocabulary(spark, as_if_large):
+    texts = ["bb,aa,bb", None, "", "zz", "bb,aa,bb", "cc,zz,cc,cc"]
+    stored, parts = store_in_parts(table(spark, list(enumerate(texts)), "n int, tags string"))
+    vocabulary = table(spark, [("aa", 0), ("bb", 1), ("cc", 5)], "token string, token_index int")
+    before = scratch_files(spark)
+    with joins_by_parts(spark):
+        found = attach_token_counts(stored, "tags", vocabulary, parts).drop(PART, "tags")
+        moved = set().union(*_shuffled_columns(found))
+        assert "token" in moved and not moved & {"n", "tags", "_text"}
+        bags = {0: ([0, 1], [1, 2]), 4: ([0, 1], [1, 2]), 5: ([5], [3])}
+        assert_rows(found, [(n, *bags.get(n, ([], []))) for n in range(len(texts))])
+    assert scratch_files(spark) <= before
+
+
 def test_the_exposure_of_a_plain_log_moves_no_row(spark, awkward_dir, moved_for_writing, out):
     with settings(spark, {THRESHOLD: "600"}):
         out.save("exposure", lambda: BLOCKS["exposure"](base_rows(spark, awkward_dir)))
