@@ -42,7 +42,7 @@ from clickloom.llm.tasks import (
 )
 from clickloom.operators.ordering import PLACE_BITS
 from clickloom.sources.folders import Buckets, Folder
-from clickloom.sources.scratch import pin_as_table, pin_outcome
+from clickloom.sources.scratch import passing_shuffles, pin_as_table, pin_outcome
 
 # Gives one array for each column of a table but the key, with 0 where a key is not in the table.
 Find = Callable[[np.ndarray], np.ndarray]
@@ -50,6 +50,7 @@ Find = Callable[[np.ndarray], np.ndarray]
 SHARD_ENTRIES = 3_000_000
 # A stored shard is added up in memory from about this many partial sums.
 SHARD_SUMS = 1_200_000
+ADDING_WAVES = 4
 # This many first bits of a key decide its shard.
 RANGE_BITS = 20
 # A request has this many more bits than it takes to number the entries, so few match by chance.
@@ -57,7 +58,7 @@ SPARE_BITS = 3
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
 # The texts go in so many waves, unless a wave would have too few bytes, or too many for a shard.
-WAVES = 8
+WAVES = 10
 LEAST_WAVE_BYTES = 32 << 20
 MOST_WAVE_BYTES_PER_SHARD = 32 << 20
 
@@ -142,13 +143,18 @@ class KeyTable:
         """Add up stored parcels of partial ``sums``, and save what ``settle`` makes of the totals.
 
         The parcels have the ``SUMS_SCHEMA``. ``settle`` may drop keys, but must keep their order.
+        The shards take turns, so that only a part of the sums lies on disk twice.
         """
         [(size,)] = sums.agg(F.sum("entries")).collect()
-        shards = max(folder.spark.sparkContext.defaultParallelism, -(-(size or 0) // SHARD_SUMS))
+        cores = folder.spark.sparkContext.defaultParallelism
+        shards = max(cores, -(-(size or 0) // SHARD_SUMS))
+        step = cores * -(-shards // (cores * ADDING_WAVES))
 
-        def offer(batches: Batches) -> Iterator[Sequence]:
+        def offer(wave: range, batches: Batches) -> Iterator[Sequence]:
             for (data,) in each_row(batches):
-                yield _deal(unpack_sorted(data), shards)
+                columns = unpack_sorted(data)
+                own = slice(*_shards_of(columns[0], shards).searchsorted([wave.start, wave.stop]))
+                yield _deal([part[own] for part in columns], shards)
 
         def add_up(batches: Batches) -> Iterator[Sequence]:
             for shard, parcels in groupby(each_row(batches), itemgetter(0)):
@@ -157,10 +163,15 @@ class KeyTable:
                 if len(kept[0]):
                     yield [shard], [len(kept[0])], [pack_sorted(kept)]
 
-        dealt = map_batches(sums.select("data"), offer, "shard long, data binary")
-        ordered = dealt.repartitionById(shards, F.expr("int(shard)")).sortWithinPartitions("shard")
-        settled = map_batches(ordered, add_up, f"shard long, {SUMS_SCHEMA}")
-        folder.save_bucketed("shards", lambda: settled, Buckets("shard", shards), in_place=True)
+        def settled(wave: range) -> DataFrame:
+            sent = map_batches(sums.select("data"), partial(offer, wave), "shard long, data binary")
+            dealt = sent.repartitionById(len(wave), F.expr(f"int(shard - {wave.start})"))
+            ordered = dealt.sortWithinPartitions("shard")
+            return map_batches(ordered, add_up, f"shard long, {SUMS_SCHEMA}")
+
+        waves = [settled(range(shards)[first : first + step]) for first in range(0, shards, step)]
+        with passing_shuffles(folder.spark):
+            folder.save_bucketed("shards", lambda: waves, Buckets("shard", shards), in_place=True)
         parcels = folder.read("shards")
         [(entries,)] = parcels.agg(F.sum("entries")).collect()
         return cls(parcels.drop("entries"), names, shards, entries or 0)
@@ -284,8 +295,12 @@ def _answers(
 
 def _deal(columns: Columns, shards: int, shift: int = 0) -> tuple[np.ndarray, list[bytes]]:
     """The shards of ascending keys that lack their last ``shift`` bits, and a parcel for each."""
-    first_bits = (columns[0] >> 64 - RANGE_BITS - shift) + 2 ** (RANGE_BITS - 1)
-    shard = first_bits * shards >> RANGE_BITS
+    shard = _shards_of(columns[0], shards, shift)
     bounds = run_bounds(shard)
     pieces = ([part[start:stop] for part in columns] for start, stop in pairwise(bounds))
     return shard[bounds[:-1]], list(map(pack_sorted, pieces))
+
+
+def _shards_of(keys: np.ndarray, shards: int, shift: int = 0) -> np.ndarray:
+    first_bits = (keys >> 64 - RANGE_BITS - shift) + 2 ** (RANGE_BITS - 1)
+    return first_bits * shards >> RANGE_BITS

@@ -33,7 +33,7 @@ from clickloom.llm.key_tables import SUMS_SCHEMA, Find, KeyTable
 from clickloom.llm.parcels import Columns, group_sums, pack_sorted, summed
 from clickloom.llm.spelling import Spelling, fit_spelling
 from clickloom.llm.tasks import count_keys, small_batches
-from clickloom.llm.texts import GOLDEN, Ragged, factorize, mix
+from clickloom.llm.texts import GOLDEN, Ragged, Words, factorize, mix
 from clickloom.llm.vocabulary import SPARE_BIT, Vocabulary, count_words, frequent_words, word_keys
 from clickloom.llm.window_counts import PivotShards, sum_windows, totals_of
 from clickloom.sources.folders import Folder
@@ -149,7 +149,7 @@ class HashedGrams(NamedTuple):
     contexts: list[np.ndarray]
 
     @classmethod
-    def of_texts(cls, texts: pa.Array, order: int, other_half: bool = False) -> HashedGrams:
+    def of_texts(cls, texts: pa.Array | Words, order: int, other_half: bool = False) -> HashedGrams:
         """Positions are counted in their own half, and predicted by the ``other_half``."""
         ended = _ended_words(texts)
         words = _scrambled(ended.values)
@@ -235,7 +235,7 @@ def discounts(spectrum: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def word_grams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Ragged:
+def word_grams(texts: pa.Array | Words, vocabulary: Vocabulary, order: int) -> Ragged:
     """The key of the n-gram that ends in each word of a text, and of the one at its end."""
     ended = _ended_words(texts)
     numbers = vocabulary.number(ended)
@@ -414,7 +414,7 @@ def _discount(counts: DataFrame, group: Column, kept: Column, order: int) -> Col
     return F.when(kept, usual).otherwise(F.col("adjusted"))
 
 
-def _ended_words(texts: pa.Array) -> Ragged:
+def _ended_words(texts: pa.Array | Words) -> Ragged:
     """The ``word_keys``, with a 0 for the end of each text."""
     words = word_keys(texts)
     return Ragged.of_sizes(np.insert(words.values, words.bounds[1:], 0), words.sizes + 1)

@@ -22,7 +22,16 @@ from clickloom.llm.frames import attach_to_corpus, column, restore, set_aside, t
 from clickloom.llm.key_tables import SHARD_ENTRIES, Find, annotate_from_table
 from clickloom.llm.kneser_ney import HashedGrams, KneserNeyModel, word_grams
 from clickloom.llm.model_shards import sharded_entropies
-from clickloom.llm.texts import GOLDEN, Ragged, byte_set, factorize, ranges, shingles, split_words
+from clickloom.llm.texts import (
+    GOLDEN,
+    Ragged,
+    Words,
+    byte_set,
+    factorize,
+    ranges,
+    shingles,
+    split_words,
+)
 from clickloom.operators.lookups import Lookup, attach
 from clickloom.sources.scratch import pin_as_table
 
@@ -117,9 +126,9 @@ def drop_low_quality(
     return restore(attach_to_corpus(rows, rejected, "fingerprint").where("kept IS NULL"))
 
 
-def text_statistics(texts: pa.Array) -> Sequence:
-    """The ``STATISTICS`` of each text."""
-    words = split_words(texts)
+def text_statistics(texts: pa.Array, words: Words | None = None) -> Sequence:
+    """The ``STATISTICS`` of each text. Its ``words`` are found here unless they are given."""
+    words = words or split_words(texts)
     data = words.data
     continuation_bytes = data.totals(data.values & 0xC0 == 0x80)
     return (
@@ -165,12 +174,13 @@ def _measure(rows: DataFrame, model: KneserNeyModel, shard_entries: int) -> Data
         return HashedGrams.of_texts(texts, order, other_half=True).keys
 
     def measure(texts: pa.Array, find: Find) -> Sequence:
-        hashed = HashedGrams.of_texts(texts, order, other_half=True)
-        bits = [hashed.entropies(find, spelling.chances(texts))]
+        words = split_words(texts)
+        hashed = HashedGrams.of_texts(words, order, other_half=True)
+        bits = [hashed.entropies(find, spelling.chances(words))]
         if shared.value is not None:
-            grams = word_grams(texts, vocabulary, order)
+            grams = word_grams(words, vocabulary, order)
             bits.append(shared.value.bits(grams) / grams.sizes)
-        return *text_statistics(texts), *bits
+        return *text_statistics(texts, words), *bits
 
     keep, schema = rows.drop("text").columns, ", ".join(f"{name} long" for name in STATISTICS)
     schema += ", word_entropy double" + ("" if arrays is None else ", entropy double")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.llm.tasks import Batches, map_batches, text_slices
-from clickloom.llm.texts import WHITE_SPACE, byte_set, split_words, text_bytes
+from clickloom.llm.texts import WHITE_SPACE, Words, byte_set, split_words, text_bytes
 
 # Words are told apart by their hashes, so even a long key or address costs no more than one.
 HASH_BITS = 64
@@ -28,7 +28,7 @@ class Spelling(NamedTuple):
         smoothed = counts.reshape(256, 256) + 1 / 256
         return cls(-np.log2(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel())
 
-    def chances(self, texts: pa.Array) -> np.ndarray:
+    def chances(self, texts: pa.Array | Words) -> np.ndarray:
         """The probability of each word, and of the empty one that ends its text."""
         words = split_words(texts)
         spans = np.column_stack([words.starts, words.ends + 1]).ravel()

@@ -89,8 +89,10 @@ def text_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> Ragg
     return Ragged(np.frombuffer(data, np.uint8, bounds[-1]), bounds)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the matches of ``WORD_PATTERN`` and hash each to 64 bits."""
+def split_words(texts: pa.Array | Words) -> Words:
+    """Find the matches of ``WORD_PATTERN`` and hash each to 64 bits, unless that is done."""
+    if isinstance(texts, Words):
+        return texts
     data = text_bytes(texts, after=b"\n")
     blank = (data.values == 0x20) | (data.values - 0x09 <= 0x0D - 0x09)
     edges = np.flatnonzero(np.diff(blank, prepend=True))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.frames import text_of
 from clickloom.llm.keys import KeyIndex
 from clickloom.llm.tasks import count_keys
-from clickloom.llm.texts import Ragged, byte_set, split_words
+from clickloom.llm.texts import Ragged, Words, byte_set, split_words
 from clickloom.sources.scratch import pin_as_table
 
 # A word's shape is the class of its first byte and the class of its last. Class 0 is all the rest.
@@ -65,7 +65,7 @@ class CountedVocabulary(Vocabulary):
     counts: np.ndarray
 
 
-def word_keys(texts: pa.Array) -> Ragged:
+def word_keys(texts: pa.Array | Words) -> Ragged:
     """Each word as a signed 64-bit hash that ends in the unset ``SPARE_BIT`` and its shape."""
     words = split_words(texts)
     data = words.data.values
