@@ -23,6 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickloom.llm.frames import column, other_columns, text_of
 from clickloom.llm.parcels import (
+    SLICE_KEYS,
     Columns,
     each_row,
     joined,
@@ -56,7 +57,8 @@ RANGE_BITS = 20
 # A request has this many more bits than it takes to number the entries, so few match by chance.
 SPARE_BITS = 3
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_TASK = 4
+# A task fetches all its blocks and their answers at once, into memory outside the heap.
+BLOCKS_PER_TASK = 2
 # The texts go in so many waves, unless a wave would have too few bytes, or too many for a shard.
 WAVES = 10
 LEAST_WAVE_BYTES = 32 << 20
@@ -109,8 +111,12 @@ class KeyArrays:
         """Hashes lie evenly, so their first bits tell where to start looking."""
         span = int(self.keys[-1]) - int(self.keys[0])
         shift = max(0, span.bit_length() - len(self.keys).bit_length() - 1)
-        sizes = np.bincount((self.keys >> shift) - (self.keys[0] >> shift) + 1)
-        return shift, np.cumsum(sizes, dtype=np.int32)
+        first, last = self.keys[[0, -1]] >> shift
+        sizes = np.zeros(last - first + 2, np.int32)
+        for start in range(0, len(self.keys), SLICE_KEYS):
+            slots = (self.keys[start : start + SLICE_KEYS] >> shift) - first
+            np.add.at(sizes[1:], slots, np.int32(1))
+        return shift, np.cumsum(sizes, dtype=np.int32, out=sizes)
 
     def _nearest(self, keys: np.ndarray) -> np.ndarray:
         """The place of the first entry at or above each key, or else that of the last one."""
@@ -226,12 +232,15 @@ def annotate_from_table(
         for part in text_slices(batches, BLOCK_BYTES):
             yield [[pack_batch(part)]]
 
+    def finish_block(parcels: Iterator[bytes]) -> Iterator[Sequence]:
+        block = next(parcels)
+        arrays = KeyArrays.of_sorted(joined([nothing, *map(unpack_sorted, parcels)]))
+        for part in text_slices([unpack_batch(block)]):
+            yield *part.columns[:-1], *measure(part["text"], arrays.find)
+
     def finish(batches: Batches) -> Iterator[Sequence]:
         for _, parcels in groupby(each_row(batches), itemgetter(0)):
-            block, *answers = map(itemgetter(2), parcels)
-            arrays = KeyArrays.of_sorted(joined([nothing, *map(unpack_sorted, answers)]))
-            for part in text_slices([unpack_batch(block)]):
-                yield *part.columns[:-1], *measure(part["text"], arrays.find)
+            yield from finish_block(map(itemgetter(2), parcels))
 
     def measured(blocks: DataFrame) -> DataFrame:
         tasks = max(context.defaultParallelism, size // (waves * BLOCK_BYTES * BLOCKS_PER_TASK))

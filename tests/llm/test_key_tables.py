@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrameWriter
 
 from clickloom.llm import key_tables
-from clickloom.llm.key_tables import SUMS_SCHEMA, KeyTable
+from clickloom.llm.key_tables import SUMS_SCHEMA, KeyArrays, KeyTable
 from clickloom.llm.parcels import pack_sorted
 from clickloom.llm.texts import mix
 from clickloom.sources.scratch import passing_shuffles
@@ -30,3 +32,13 @@ def test_a_large_table_is_added_up_in_waves_that_free_their_files(spark, out, mo
         table = KeyTable.build(sums, lambda totals: totals, ["total"], out)
     assert len(left) == 4 and max(left) < 2000
     assert table.toArrow().to_pydict() == {"key": list(keys), "total": list(range(0, 2 * count, 2))}
+
+
+def test_indexing_keys_takes_little_more_memory_than_the_index():
+    keys = np.sort(mix(np.arange(2**20, dtype=np.uint64)).view(np.int64))
+    arrays = KeyArrays.of_sorted([keys, np.arange(len(keys), dtype=np.float32)])
+    tracemalloc.start()
+    found = arrays.find(np.append(keys[[7, -1]], keys[7] + 1))
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tolist() == [[7, len(keys) - 1, 0]] and peak < 1.2 * held
