@@ -3,7 +3,6 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrameWriter
 
 from clickloom.llm import key_tables
@@ -18,7 +17,7 @@ def test_a_large_table_is_added_up_in_waves_that_free_their_files(spark, out, mo
     count = 400 * spark.sparkContext.defaultParallelism
     keys = np.sort(mix(np.arange(count, dtype=np.uint64)).view(np.int64))
     parcels = [pack_sorted([own, np.arange(len(own))]) for own in (keys, keys, keys[:1])]
-    sums = spark.createDataFrame(pa.table([[count, count, 1], parcels], ["n", "data"]), SUMS_SCHEMA)
+    sums = spark.createDataFrame(list(zip([count, count, 1], parcels)), SUMS_SCHEMA)
     before, left, save = shuffle_files(spark), [], DataFrameWriter.saveAsTable
 
     def record(writer, *args, **options):
