@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -43,6 +43,8 @@ SHARD_WINDOWS = 600_000
 LEAST_WAVE_WINDOWS = 8_000_000
 # The commonest words travel as two bytes instead of eight. The last code stands for all others.
 RARE = 2**16 - 1
+# A shard is summarized in slices, by so many first bits of its pivots.
+SLICE_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -89,19 +91,18 @@ class PivotShards:
 
     def deal(self, ranked: list[Columns]) -> tuple[np.ndarray, list[bytes]]:
         """Empty a list of ``ranks`` and windows into a parcel of counted windows for each shard."""
-        ranks, *windows = joined(ranked)
-        ranked.clear()
-        order, ranks = sort_keys(ranks)
-        windows = [part.take(order) for part in windows]
+        columns = _drained(ranked)
+        order, ranks = sort_keys(next(columns))
+        windows = [part.take(order) for part in columns]
         runs = run_bounds(*windows)
         shard, seen = ranks.take(runs[:-1]) >> 63 - self.shards.bit_length(), np.diff(runs)
-        tags, *words = windows = [part.take(runs[:-1]) for part in windows]
-        codes = [self._common.places(part, RARE).astype(np.uint16) for part in words]
+        del order, ranks
         bounds, parcels = run_bounds(shard), []
         for run in (slice(*ends) for ends in pairwise(bounds)):
-            rare = [part[run].compress(code[run] == RARE) for part, code in zip(words, codes)]
-            coded = np.concatenate([code[run] for code in codes])
-            parcels.append(pack([seen[run], tags[run], coded, np.concatenate(rare)]))
+            tags, *words = (part.take(runs[run]) for part in windows)
+            words = np.concatenate(words)
+            codes = self._common.places(words, RARE).astype(np.uint16)
+            parcels.append(pack([seen[run], tags, codes, words.compress(codes == RARE)]))
         return shard[bounds[:-1]], parcels
 
     def open(self, parcel: bytes) -> Columns:
@@ -129,7 +130,8 @@ def sum_windows(
 
     ``windows_of`` gives a small tag for each window, then its words from the last to the first.
     ``summarize`` gets how often windows were seen, followed by those columns; a window may be
-    listed more than once. It yields keys with columns of integers, which add up over the shards.
+    listed more than once. A call has all that a shard holds of its pivots. It yields keys with
+    columns of integers, which add up over the calls.
     """
 
     def chosen(part: pa.RecordBatch, wave: int) -> Columns:
@@ -160,8 +162,8 @@ def sum_windows(
                     held = [_distinct(held)]
                     size = len(held[0][0])
                     room = max(room, 2 * size)
-            held = joined(held)
-            sums = joined(map(narrowed, summed_in_slices(summarize(held))))
+            parts = chain.from_iterable(map(summarize, _by_pivots(held)))
+            sums = joined(map(narrowed, summed_in_slices(parts)))
             yield [len(sums[0])], [pack_sorted(sums)]
 
     def counted(wave: int) -> DataFrame:
@@ -191,10 +193,26 @@ def totals_of(sums: DataFrame, keys: np.ndarray, width: int) -> np.ndarray:
     return totals
 
 
+def _drained(parts: list[Columns]) -> Iterator[np.ndarray]:
+    """Join ``parts`` column by column, and empty the list, so that only one is ever held twice."""
+    columns = list(zip(*parts))
+    parts.clear()
+    while columns:
+        yield np.concatenate(columns.pop(0))
+
+
+def _by_pivots(parts: list[Columns]) -> Iterator[Columns]:
+    """Empty a list of counted windows into slices that keep those of each pivot together."""
+    _, _, _, pivots, *_ = windows = list(_drained(parts))
+    turns = (pivots.view(np.uint64) >> 64 - SLICE_BITS).astype(np.uint8)
+    for turn in range(2**SLICE_BITS):
+        if len(rows := np.flatnonzero(turns == turn)):
+            yield [part.take(rows) for part in windows]
+
+
 def _distinct(parts: list[Columns]) -> Columns:
     """Add up equal windows. ``parts`` is emptied, so that they are not held twice meanwhile."""
-    seen, *windows = joined(parts)
-    parts.clear()
+    seen, *windows = _drained(parts)
     places, seen = group_sums(_hashes(windows), seen)
     return [seen, *(part[places] for part in windows)]
 
