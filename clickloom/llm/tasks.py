@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from clickloom.llm.frames import column, other_columns, text_of
 from clickloom.session import setting
 from clickloom.sources.shipping import ship_package
+from clickloom.workers import spare_imports
 
 Batches = Iterator[pa.RecordBatch]
 Group = dict[str, np.ndarray]
@@ -49,6 +50,7 @@ def map_batches(
                 _return_free_memory()
 
     def run(batches: Batches) -> Batches:
+        spare_imports()
         for columns in work(tidily(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         _return_free_memory()
