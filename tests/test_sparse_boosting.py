@@ -112,3 +112,20 @@ def test_wide_vectors_cost_no_more_than_their_values(spark):
     train = spark.createDataFrame(rows, ["id", "y", "features"])
     scores = _scores(Boosting(depth=2, round_limit=2).fit(train, "y"), train)
     assert min(scores[::10]) > max(score for key, score in enumerate(scores) if key % 10)
+
+
+def test_a_tree_stores_new_scores_but_no_new_copy_of_the_features(spark, from_blocks, monkeypatch):
+    cells = np.random.default_rng(3).integers(1, 9, size=(1000, 200))
+    train = spark.createDataFrame([(int(row[0] > 4), Vectors.dense(row)) for row in cells])
+    sizes, settle, seen = [], sparse_boosting._settle, set()
+
+    def record(*args):
+        totals = settle(*args)
+        stored = {info.id(): info.memSize() for info in spark._jsc.sc().getRDDStorageInfo()}
+        sizes.append(sum(size for number, size in stored.items() if number not in seen))
+        seen.update(stored)
+        return totals
+
+    monkeypatch.setattr(sparse_boosting, "_settle", record)
+    Boosting(depth=1, round_limit=4).fit(train.toDF("y", "features").coalesce(1), "y")
+    assert sum(sizes) > cells.size > 4 * max(sizes[2:])
