@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
 from clickloom.models import learners, sparse_boosting, split_search
@@ -129,3 +130,10 @@ def test_a_tree_stores_new_scores_but_no_new_copy_of_the_features(spark, from_bl
     monkeypatch.setattr(sparse_boosting, "_settle", record)
     Boosting(depth=1, round_limit=4).fit(train.toDF("y", "features").coalesce(1), "y")
     assert sum(sizes) > cells.size > 4 * max(sizes[2:])
+
+
+def test_a_tree_on_few_positions_takes_one_job_per_level(mixed, from_blocks, monkeypatch):
+    jobs, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda items: jobs.append(1) or collect(items))
+    Boosting(depth=2, round_limit=3).fit(mixed, "y")
+    assert len(jobs) == 2 * 3 + 1
