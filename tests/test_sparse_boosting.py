@@ -137,3 +137,10 @@ def test_a_tree_on_few_positions_takes_one_job_per_level(mixed, from_blocks, mon
     monkeypatch.setattr(RDD, "collect", lambda items: jobs.append(1) or collect(items))
     Boosting(depth=2, round_limit=3).fit(mixed, "y")
     assert len(jobs) == 2 * 3 + 1
+
+
+def test_training_losses_are_measured_while_the_trees_grow(mixed, from_blocks, monkeypatch):
+    train, valid, losses = mixed.where("id % 5 > 0"), mixed.where("id % 5 = 0"), learners._losses
+    monkeypatch.setattr(learners, "_losses", lambda *args: pytest.fail("scored once more"))
+    curve = Boosting(depth=2, round_limit=3).learning_curve(train, "y", valid)
+    assert curve.train_losses == pytest.approx(losses(curve.model.trees, train), abs=1e-12)
