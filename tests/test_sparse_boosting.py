@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 
-from clickloom.models import learners, sparse_boosting, split_search
+from clickloom.models import binning, learners, sparse_boosting, split_search
 from clickloom.models.inspection import split_gains
 from clickloom.models.learners import BoostedModel, Boosting
 from tests.support import mean_log_loss, scratch_files, settings, tuples
@@ -144,3 +144,18 @@ def test_training_losses_are_measured_while_the_trees_grow(mixed, from_blocks, m
     monkeypatch.setattr(learners, "_losses", lambda *args: pytest.fail("scored once more"))
     curve = Boosting(depth=2, round_limit=3).learning_curve(train, "y", valid)
     assert curve.train_losses == pytest.approx(losses(curve.model.trees, train), abs=1e-12)
+
+
+def test_the_best_round_is_levelled_without_scoring_the_rows_again(mixed, from_blocks):
+    train, valid = mixed.where("y = 0 OR id % 3 = 0"), mixed.selectExpr("1 - y AS y", "features")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BoostedModel, "score", lambda *args: pytest.fail("scored once more"))
+        model = Boosting(depth=2, round_limit=3).fit(train, "y", valid)
+    plain = BoostedModel(model.trees)
+    expected = plain.levelled(plain.calibration(train, "y")).odds_factor
+    assert model.tree_count == 1 and model.odds_factor == pytest.approx(expected, abs=1e-12)
+
+
+def test_dense_vectors_reach_arrow_without_null_arrays(mixed):
+    entries = binning._entries(mixed.where("id % 3 = 0")).toArrow()
+    assert entries["indices"].to_pylist() == [[]] * 1000
