@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from clickloom.models import validation
 from clickloom.models.vectors import FeatureSet
 from clickloom.plans.scoring import training_vectors
 from clickloom.sources.folders import Buckets
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, scratch_files, settings
 
 
 def test_a_large_set_of_saved_features_trains_without_a_shuffle(spark, out, monkeypatch):
@@ -31,3 +32,22 @@ def test_models_that_train_side_by_side_share_the_cores(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": str(20 * cores)}):
         with validation.cached_for_training(spark.range(10), "id", cores * 150_000, 5) as cached:
             assert cached.rdd.getNumPartitions() == math.ceil(2 * cores / 5)
+
+
+def test_one_large_fit_reads_the_same_partitions_from_parquet(spark, out, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    buckets = Buckets("row_id", 2 * cores)
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(validation, "MOST_ROWS_PER_TASK", 50)
+    for name in ("a", "b"):
+        rows = spark.range(100 * cores).selectExpr("id AS row_id", f"id AS {name}")
+        out.save_bucketed(name, lambda rows=rows: rows, buckets)
+    features = FeatureSet(out.read("a"), ["a", "b"], others=[out.read("b")])
+    before = scratch_files(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        with training_vectors(features, bins=4) as vectors:
+            expected = vectors.rdd.glom().collect()
+        with training_vectors(replace(features, buckets=buckets), bins=4) as vectors:
+            assert "InMemoryTableScan" not in physical_plan(vectors)
+            assert vectors.rdd.glom().collect() == expected
+    assert scratch_files(spark) <= before
