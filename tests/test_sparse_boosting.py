@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from clickloom.models import binning, learners, sparse_boosting, split_search
 from clickloom.models.inspection import split_gains
 from clickloom.models.learners import BoostedModel, Boosting
-from tests.support import mean_log_loss, scratch_files, settings, tuples
+from tests.support import mean_log_loss, physical_plan, scratch_files, settings, tuples
 
 WIDTH = 12
 
@@ -159,3 +159,14 @@ def test_the_best_round_is_levelled_without_scoring_the_rows_again(mixed, from_b
 def test_dense_vectors_reach_arrow_without_null_arrays(mixed):
     entries = binning._entries(mixed.where("id % 3 = 0")).toArrow()
     assert entries["indices"].to_pylist() == [[]] * 1000
+
+
+def test_leaf_indicators_join_dense_and_sparse_vectors_in_one_step(mixed, from_blocks):
+    model = Boosting(depth=1, round_limit=2).fit(mixed, "y")
+    extended = model.append_leaf_indicators(mixed)
+    assert "UDF" not in physical_plan(extended).partition("MapInArrow")[0]
+    expected = {
+        key: [*vector.toArray(), *(float(leaf == side) for leaf in leaves for side in (0, 1))]
+        for key, _, vector, leaves in model.leaves(mixed, "leaves").collect()
+    }
+    assert {key: list(vector.toArray()) for key, _, vector in extended.collect()} == expected
