@@ -6,9 +6,10 @@ import pickle
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from clickloom.models.binning import BinnedRows, Block, Layout
+from clickloom.models.binning import BinnedRows, Block, Layout, _value_counts
 from clickloom.models.histograms import ROW_BITS, _tally_entries
 
 LAYOUT = Layout(2, np.zeros(50, np.uint8), {}, np.empty(0, np.int64))
@@ -39,3 +40,9 @@ def test_listed_values_are_summed_by_node_and_cell(nodes, share):
             expected[slot << LAYOUT.cell_bits | cell] += amounts[row]
     found = _tally_entries(_block(bins), rows, slots, amounts, LAYOUT)
     assert list(zip(*found)) == sorted(expected.items())
+
+
+def test_values_are_counted_before_they_leave_their_batch():
+    vectors = {"indices": [[0, 2], None, [], [2]], "values": [[7.0, 1.5], [7, 0, -1], [], [1.5]]}
+    [counted] = _value_counts(iter([pa.record_batch(vectors)]))
+    assert sorted(zip(*counted.to_pydict().values())) == [(0, 7, 2), (2, -1, 1), (2, 1.5, 2)]
