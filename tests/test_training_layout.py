@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from clickloom.models import validation
 from clickloom.models.vectors import FeatureSet
+from clickloom.plans import backtest
 from clickloom.plans.scoring import training_vectors
 from clickloom.sources.folders import Buckets
 from tests.support import physical_plan, scratch_files, settings
@@ -51,3 +52,9 @@ def test_one_large_fit_reads_the_same_partitions_from_parquet(spark, out, monkey
             assert "InMemoryTableScan" not in physical_plan(vectors)
             assert vectors.rdd.glom().collect() == expected
     assert scratch_files(spark) <= before
+
+
+def test_days_train_side_by_side_unless_their_histories_are_too_large(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (cores * rows for rows in (100_000, 250_000, 2_000_000))
+    assert [backtest._days_at_once(spark.range(size)) for size in sizes] == [10, 4, 2]
