@@ -170,3 +170,11 @@ def test_leaf_indicators_join_dense_and_sparse_vectors_in_one_step(mixed, from_b
         for key, _, vector, leaves in model.leaves(mixed, "leaves").collect()
     }
     assert {key: list(vector.toArray()) for key, _, vector in extended.collect()} == expected
+
+
+def test_the_histograms_of_the_last_level_are_not_cached(mixed, from_blocks, monkeypatch):
+    kept, cached = [], split_search.cached
+    monkeypatch.setattr(split_search, "cached", lambda items: kept.append(1) or cached(items))
+    _shuffle_all_histograms(monkeypatch)
+    [tree] = Boosting(depth=3, round_limit=1).fit(mixed, "y").trees.trees
+    assert (tree.depth, len(kept)) == (3, 2)
